@@ -63,9 +63,9 @@ def decide_issues(
         .agg(F.min("seq").alias("winner"))
     )
     outcome = (
-        F.when(~F.col("on_shelf") | (F.col("seq") > F.col("winner")), "unavailable")
-        .when(F.col("seq") == F.col("winner"), "issued")
-        .otherwise("rejected")
+        F.when(F.col("seq") == F.col("winner"), "issued")
+        .when(F.coalesce(F.col("seq") < F.col("winner"), "on_shelf"), "rejected")
+        .otherwise("unavailable")
     )
     contested = join_summary(screened, winners, "isbn", "left")
     return _decided(contested.withColumn("title", F.lit(None).cast("string")), outcome)
@@ -143,12 +143,12 @@ def _first_claims(issues: DataFrame, stored: DataFrame, used_ids: DataFrame | No
 
 
 def _screen_issues(library: Library, issues: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add the request's `fault`, if any, and whether its book starts `on_shelf`."""
-    available = library.books.where(F.col("status") == AVAILABLE).select("isbn")
+    """Add the request's `fault`, if any, and whether its book starts `on_shelf`, if it exists."""
+    shelf = library.books.select("isbn", F.col("status").eqNullSafe(AVAILABLE).alias("on_shelf"))
     flagged = flag_known(issues, "seq", claims.select("seq"), "id_is_new")
     flagged = flag_known(flagged, "member_id", library.keys(MEMBERS.name), "member_known")
     flagged = flag_known(flagged, "emp_id", library.keys(EMPLOYEES.name), "employee_known")
-    flagged = flag_known(flagged, "isbn", available, "on_shelf")
+    flagged = flagged.join(shelf, "isbn", "left")
     fault = (
         F.when(F.isnull("issued_id"), "null_key")
         .when(~fits("issued_id", LOANS.field("issued_id").max_length), "too_long")
@@ -198,8 +198,8 @@ def _place_in_turns(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     chance is certain unless it has a `loan_seq`. Starting on the shelf is a certain chance too.
     """
     is_issue, is_sound = F.col("kind") == ISSUE, F.isnull("fault")
-    may_free = is_sound & (F.col("stored") | F.isnotnull("loan_seq"))
-    events = calls.where(F.isnotnull("isbn") & (is_issue | may_free)).select(
+    may_free = is_sound & F.isnotnull("isbn") & (F.col("stored") | F.isnotnull("loan_seq"))
+    events = calls.where(F.isnotnull("on_shelf") | may_free).select(
         "isbn",
         "seq",
         "loan_seq",
