@@ -72,14 +72,8 @@ def member_households(library: Library, changes: DataFrame) -> DataFrame:
 
 def co_borrowed_books(library: Library, min_readers: int = 3) -> DataFrame:
     """All pairs of books with at least `min_readers` in common, and their readers' similarity."""
-    pairs = overlapping_sets(materialize(_readers(library)), "isbn", "member_id", min_readers)
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return pairs.select(
-        "isbn_a",
-        "isbn_b",
-        F.col("shared").alias("shared_readers"),
-        (F.col("shared") / either).alias("similarity"),
-    )
+    pairs = overlapping_sets(_readers(library), "isbn", "member_id", min_readers)
+    return pairs.withColumnRenamed("shared", "shared_readers")
 
 
 def book_rank(library: Library, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendwright.functions.text import fits, notice
 from lendwright.operators.chains import LINKS_PER_TASK, reachable
 from lendwright.operators.joins import flag_known, join_summary, rows_named_by, union_all
-from lendwright.operators.ordered import accumulate
+from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.policy import AVAILABLE, ISSUED_NOTICE, RETURNED_NOTICE, UNAVAILABLE_NOTICE
 from lendwright.schema import DESK_REQUESTS, EMPLOYEES, LOANS, MEMBERS, RETURNS
 from lendwright.session import materialize
@@ -46,19 +46,18 @@ def route_by_availability(library: Library, requests: DataFrame) -> DataFrame:
 def decide_returns(library: Library, requests: DataFrame) -> DataFrame:
     """Decide the return requests alone, against the stored loans. Their order does not matter."""
     returns = of_kind(requests, RETURN)
-    screened = _screen_returns(returns, _stored_loans(library, returns))
-    return _decided(screened, _return_outcome(F.col("stored")))
+    named = join_summary(returns, _stored_loans(library, returns), "issued_id", "left")
+    calls = named.withColumns({"isbn": F.col("loan_isbn"), "fault": _return_fault()})
+    return _decided(calls, _return_outcome(F.col("stored")))
 
 
 def decide_issues(
     library: Library, requests: DataFrame, used_ids: DataFrame | None = None
 ) -> DataFrame:
     """Decide the issue requests alone: the first sound request for an available book gets it."""
-    issues = of_kind(requests, ISSUE)
-    claims = _first_claims(issues, _stored_loans(library, issues), used_ids)
-    screened = materialize(_screen_issues(library, issues, claims))
+    calls = _screen(library, of_kind(requests, ISSUE), used_ids)
     winners = (
-        screened.where(F.col("on_shelf") & F.isnull("fault"))
+        calls.where(F.col("on_shelf") & F.isnull("fault"))
         .groupBy("isbn")
         .agg(F.min("seq").alias("winner"))
     )
@@ -67,8 +66,7 @@ def decide_issues(
         .when(F.coalesce(F.col("seq") < F.col("winner"), "on_shelf"), "rejected")
         .otherwise("unavailable")
     )
-    contested = join_summary(screened, winners, "isbn", "left")
-    return _decided(contested.withColumn("title", F.lit(None).cast("string")), outcome)
+    return _decided(join_summary(calls, winners, "isbn", "left"), outcome)
 
 
 def decide_log(
@@ -85,31 +83,13 @@ def decide_log(
     something frees the book during that turn. A return of a loan from this log frees the book only
     if that loan's request was granted, which makes the grants a question of reachability.
     """
-    issues = of_kind(requests, ISSUE)
-    stored = materialize(_stored_loans(library, requests))
-    claims = materialize(_first_claims(issues, stored, used_ids))
-    loans = union_all([stored, claims.withColumnRenamed("seq", "loan_seq")])
-    calls = materialize(
-        union_all(
-            [
-                _screen_issues(library, issues, claims),
-                _screen_returns(of_kind(requests, RETURN), loans),
-                requests.where(~F.col("kind").isin(ISSUE, RETURN)),
-            ]
-        ).withColumn("loan_seq", F.when(F.col("loan_seq") < F.col("seq"), F.col("loan_seq")))
-    )
-
+    calls = _screen(library, requests, used_ids)
     chances, faulty_issues = _place_in_turns(calls)
-    links = chances.dropna(subset="turn").select(
-        F.col("isbn").alias("chain"),
-        F.col("loan_seq").alias("source"),
-        F.col("turn").alias("target"),
-    )
+    links = chances.dropna(subset="turn").select("isbn", "loan_seq", "turn")
     granted = reachable(links, links_per_task)
 
-    # A return hangs on its loan's request, and any other call on itself.
-    flagged = flag_known(_hanging_on(calls), "hangs_on", granted, "granted")
-    flagged = flag_known(flagged, "seq", _found_book(faulty_issues, chances, granted), "found_book")
+    found_book = _found_book(faulty_issues, _flag_granted(chances, granted))
+    flagged = flag_known(_flag_granted(calls, granted), "seq", found_book, "found_book")
     outcome = (
         F.when(F.col("kind") == RETURN, _return_outcome(F.col("stored") | F.col("granted")))
         .when(F.col("kind") != ISSUE, "ignored")
@@ -123,47 +103,58 @@ def decide_log(
 def _stored_loans(library: Library, requests: DataFrame) -> DataFrame:
     return rows_named_by(library.loans, requests, "issued_id").select(
         "issued_id",
-        F.col("issued_book_isbn").alias("isbn"),
+        F.col("issued_book_isbn").alias("loan_isbn"),
         F.col("issued_book_name").alias("title"),
         F.lit(True).alias("stored"),
     )
 
 
-def _first_claims(issues: DataFrame, stored: DataFrame, used_ids: DataFrame | None) -> DataFrame:
-    """The first issue request with each loan id that is neither stored nor used before."""
-    taken = stored.select("issued_id")
+def _id_owners(library: Library, requests: DataFrame, used_ids: DataFrame | None) -> DataFrame:
+    """Who has each loan id: a `stored` loan, else an earlier batch, else request `owner_seq`."""
+    issues = of_kind(requests, ISSUE).select("issued_id", "isbn", "seq")
+    claims = [_stored_loans(library, requests), issues.toDF("issued_id", "loan_isbn", "owner_seq")]
     if used_ids is not None:
-        taken = taken.union(rows_named_by(used_ids, issues, "issued_id")).distinct()
-    return (
-        issues.dropna(subset="issued_id")
-        .groupBy("issued_id")
-        .agg(F.min("seq").alias("seq"), F.min_by("isbn", "seq").alias("isbn"))
-        .join(taken, "issued_id", "left_anti")
-    )
+        claims.append(rows_named_by(used_ids, requests, "issued_id"))
+    precedence = [F.desc_nulls_last("stored"), F.asc_nulls_first("owner_seq")]
+    return first_per_group(union_all(claims), ["issued_id"], precedence)
+
 
+def _screen(library: Library, requests: DataFrame, used_ids: DataFrame | None) -> DataFrame:
+    """The requests with all that can be known of them without the order of events.
 
-def _screen_issues(library: Library, issues: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add the request's `fault`, if any, and whether its book starts `on_shelf`, if it exists."""
+    That is their `fault`, if any; for an issue, whether its book starts `on_shelf`, which is null
+    for an unknown book; and for a return, its loan's `isbn` and `title`, and whether that loan is
+    `stored` or was asked for by the earlier request `loan_seq`.
+    """
     shelf = library.books.select("isbn", F.col("status").eqNullSafe(AVAILABLE).alias("on_shelf"))
-    flagged = flag_known(issues, "seq", claims.select("seq"), "id_is_new")
-    flagged = flag_known(flagged, "member_id", library.keys(MEMBERS.name), "member_known")
-    flagged = flag_known(flagged, "emp_id", library.keys(EMPLOYEES.name), "employee_known")
-    flagged = flagged.join(shelf, "isbn", "left")
-    fault = (
+    calls = flag_known(requests, "member_id", library.keys(MEMBERS.name), "member_known")
+    calls = flag_known(calls, "emp_id", library.keys(EMPLOYEES.name), "employee_known")
+    calls = calls.join(shelf, "isbn", "left")
+    calls = join_summary(calls, _id_owners(library, requests, used_ids), "issued_id", "left")
+
+    is_issue, is_return = F.col("kind") == ISSUE, F.col("kind") == RETURN
+    owner_seq = F.col("owner_seq")
+    issue_fault = (
         F.when(F.isnull("issued_id"), "null_key")
         .when(~fits("issued_id", LOANS.field("issued_id").max_length), "too_long")
-        .when(~F.col("id_is_new"), "duplicate_key")
+        .when(~owner_seq.eqNullSafe(F.col("seq")), "duplicate_key")
         .when(F.isnotnull("member_id") & ~F.col("member_known"), "unknown_member")
         .when(F.isnotnull("emp_id") & ~F.col("employee_known"), "unknown_employee")
     )
-    return flagged.select(*DESK_REQUESTS.columns, "on_shelf", fault.alias("fault"))
+    facts = {
+        "fault": F.when(is_issue, issue_fault).when(is_return, _return_fault()),
+        "on_shelf": F.when(is_issue, F.col("on_shelf")),
+        "isbn": F.when(is_return, F.col("loan_isbn")).otherwise(F.col("isbn")),
+        "stored": is_return & F.col("stored"),
+        "loan_seq": F.when(is_return & (owner_seq < F.col("seq")), owner_seq),
+    }
+    helpers = ("member_known", "employee_known", "loan_isbn", "owner_seq")
+    return materialize(calls.withColumns(facts).drop(*helpers))
 
 
-def _screen_returns(returns: DataFrame, loans: DataFrame) -> DataFrame:
-    """Add the request's `fault`, if any, and the columns of the loan that it names."""
+def _return_fault() -> Column:
     all_fit = F.least(*(fits(name, RETURNS.field(name).max_length) for name in RETURN_ARGUMENTS))
-    named = join_summary(returns.drop("isbn"), loans, "issued_id", "left")
-    return named.withColumn("fault", F.when(~all_fit, "too_long"))
+    return F.when(~all_fit, "too_long")
 
 
 def _return_outcome(loan_exists: Column) -> Column:
@@ -219,16 +210,17 @@ def _place_in_turns(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return both.where(~F.col("is_issue")), both.where("is_issue")
 
 
-def _hanging_on(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("hangs_on", F.coalesce("loan_seq", "seq"))
+def _flag_granted(calls: DataFrame, granted: DataFrame) -> DataFrame:
+    """Add `granted`, which on a return speaks of the request that asked for its loan."""
+    requests = calls.withColumn("request", F.coalesce("loan_seq", "seq"))
+    return flag_known(requests, "request", granted, "granted")
 
 
-def _found_book(faulty_issues: DataFrame, chances: DataFrame, granted: DataFrame) -> DataFrame:
+def _found_book(faulty_issues: DataFrame, chances: DataFrame) -> DataFrame:
     """The `seq` of the faulty issue requests that came after their turn's book was freed."""
     turn = F.struct("isbn", "turn").alias("book_turn")
     freed = (
-        flag_known(_hanging_on(chances), "hangs_on", granted, "granted")
-        .where(F.isnull("loan_seq") | F.col("granted"))
+        chances.where(F.isnull("loan_seq") | F.col("granted"))
         .groupBy(turn)
         .agg(F.min("seq").alias("freed_at"))
     )

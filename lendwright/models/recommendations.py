@@ -33,92 +33,96 @@ def recommend_books(library: Library, before: date, count: int = 10) -> DataFram
     Only loans of known members and books dated `before` a day are used. A book's `score` is its
     share of all readers plus the strength of the rules that lead to it from the member's books.
     """
-    history = _history(library, before)
-    books = _by_popularity(history)
-    members = history.groupBy("member_id").agg(F.count("*").alias("books_read"))
+    pairs = _history(library, before)
+    books = _by_popularity(pairs)
+    members = pairs.groupBy("member_id").agg(F.count("*").alias("books_read"))
+    history = materialize(
+        join_summary(pairs.join(books, "isbn"), members, "member_id").select(
+            "member_id", "book", "loans", "day", "books_read"
+        )
+    )
 
-    by_rule = history.join(_rules(history, books), "isbn").select(
+    by_rule = history.join(_rules(history, books), "book").select(
         "member_id",
-        F.col("other").alias("isbn"),
+        F.col("other").alias("book"),
         (F.sqrt("loans") * F.col("strength")).alias("affinity"),
         "popularity",
     )
     # Going as far down the chart as a member has read always leaves `count` unread books.
     by_chart = (
-        _chart_places(members, F.col("books_read") + count)
-        .join(books, "chart_place")
-        .select("member_id", "isbn", "popularity")
+        _top_of_chart(members, F.col("books_read") + count)
+        .join(books, "book")
+        .select("member_id", "book", "popularity")
     )
-    already_read = history.select("member_id", "isbn", F.lit(True).alias("is_read"))
+    already_read = history.select("member_id", "book", F.lit(True).alias("is_read"))
     score = F.max("popularity") + F.coalesce(F.sum("affinity"), F.lit(0.0))
     scored = (
         union_all([by_rule, by_chart, already_read])
-        .groupBy("member_id", "isbn")
-        .agg(F.round(score, 12).alias("score"), F.max("is_read").alias("is_read"))
+        .groupBy("member_id", "book")
+        .agg(_steady(score).alias("score"), F.max("is_read").alias("is_read"))
         .where(F.isnull("is_read"))
     )
-    best = top_per_group(scored, ["member_id"], [F.desc("score"), "isbn"], count)
-    return best.select("member_id", "place", "isbn", "score")
+    best = top_per_group(scored, ["member_id"], [F.desc("score"), "book"], count)
+    return best.join(books, "book").select("member_id", "place", "isbn", "score")
 
 
 def _history(library: Library, before: date) -> DataFrame:
-    """Each member's books, with their `loans`, first `day` and the member's number of `parts`."""
-    pairs = (
+    """Each member's books, with their number of `loans` and the `day` of the first."""
+    return materialize(
         with_parent_keys(library.loans.where(F.col("issued_date") < before))
         .groupBy("member_id", "isbn")
         .agg(F.count("*").alias("loans"), F.min("issued_date").alias("day"))
         .join(library.keys(BOOKS.name), "isbn")
-    )
-    members = (
-        pairs.groupBy("member_id")
-        .agg(F.ceil(F.count("*") / BOOKS_PER_READER).alias("parts"))
         .join(library.keys(MEMBERS.name), "member_id")
     )
-    return materialize(join_summary(pairs, members, "member_id"))
 
 
 def _by_popularity(history: DataFrame) -> DataFrame:
-    """Each book's `readers`, their share as `popularity`, and its `chart_place` from 0."""
+    """Each book's `readers`, their share as `popularity`, and its chart place from 0 as `book`."""
     books = materialize(history.groupBy("isbn").agg(F.count("*").alias("readers")))
     # Most books have very few readers; the fraction spreads these ties over the ranking's slices.
     position = F.pmod(F.xxhash64("isbn"), F.lit(1 << 20)) / (1 << 20) - F.col("readers")
-    ranked = accumulate(books, [], position, {"chart_place": (F.sum, F.lit(1))}, ties=["isbn"])
+    ranked = accumulate(books, [], position, {"book": (F.sum, F.lit(1))}, ties=["isbn"])
     popularity = F.col("readers") / max(history.count(), 1)
-    return materialize(ranked.fillna({"chart_place": 0}).withColumn("popularity", popularity))
+    return materialize(ranked.fillna({"book": 0}).withColumn("popularity", popularity))
 
 
-def _chart_places(members: DataFrame, depth: Column, page: int = 4096) -> DataFrame:
-    """Each member with the places from 0 below `depth`. A long list is made in separate pages."""
+def _top_of_chart(members: DataFrame, depth: Column, page: int = 4096) -> DataFrame:
+    """Each member with the first `depth` books of the chart. A long list is made in pages."""
     pages = members.withColumn("start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(page))))
     places = F.sequence("start", F.least(F.col("start") + page, depth) - 1)
-    return pages.repartition("member_id", "start").withColumn("chart_place", F.explode(places))
+    return pages.repartition("member_id", "start").withColumn("book", F.explode(places))
 
 
 def _rules(history: DataFrame, books: DataFrame) -> DataFrame:
-    """Rules that readers of `isbn` go on to `other`, with their `strength` and its `popularity`."""
-    reader = Window.partitionBy("member_id", "part").orderBy("day", "isbn")
-    following = F.collect_list("isbn").over(reader.rowsBetween(1, NEARBY_BOOKS))
-    whole = reader.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight = 1 / (F.least(F.col("books") - 1, F.lit(2 * NEARBY_BOOKS)) * F.col("parts"))
+    """Rules that readers of `book` go on to `other`, with their `strength` and its `popularity`."""
+    parts = F.ceil(F.col("books_read") / BOOKS_PER_READER)
+    reader = Window.partitionBy("member_id", F.pmod(F.xxhash64("book"), parts))
+    following = reader.orderBy("day", "book").rowsBetween(1, NEARBY_BOOKS)
+    weight = 1 / (F.least(F.col("books_read") - 1, F.lit(2 * NEARBY_BOOKS)) * parts)
     pairs = (
-        history.withColumn("part", F.pmod(F.xxhash64("isbn"), "parts"))
-        .withColumns({"following": following, "books": F.count("*").over(whole)})
+        history.withColumn("following", F.collect_list("book").over(following))
         .withColumn("other", F.explode("following"))
-        .groupBy(F.least("isbn", "other").alias("a"), F.greatest("isbn", "other").alias("b"))
-        .agg((F.sum(weight) * (1 - COINCIDENCE / F.count("*"))).alias("evidence"))
+        .groupBy(F.least("book", "other").alias("a"), F.greatest("book", "other").alias("b"))
+        .agg(_steady(F.sum(weight) * (1 - COINCIDENCE / F.count("*"))).alias("evidence"))
         .where(F.col("evidence") >= MIN_STRENGTH * PRIOR_READERS)
     )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("isbn", "other")
-    strength = F.round(F.col("evidence") / (F.col("readers") + PRIOR_READERS), 9)
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("book", "other")
+    strength = F.col("evidence") / (F.col("readers") + PRIOR_READERS)
     return (
         pairs.select(both_ways, "evidence")
-        .join(books.select("isbn", "readers"), "isbn")
-        .select("isbn", "other", strength.alias("strength"))
+        .join(books, "book")
+        .select("book", "other", strength.alias("strength"))
         .where(F.col("strength") >= MIN_STRENGTH)
-        .join(books.select(F.col("isbn").alias("other"), "popularity"), "other")
+        .join(books.select(F.col("book").alias("other"), "popularity"), "other")
     )
 
 
+def _steady(summed: Column) -> Column:
+    """A sum without its last digits, which vary with the order of adding and would break ties."""
+    return summed.cast("float").cast("double")
+
+
 def run_recommend_books(
     spark: SparkSession, data_dir: str, before: date = date(2025, 3, 1), count: int = 10
 ) -> DataFrame:

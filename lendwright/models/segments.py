@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, reporting_day
@@ -65,8 +65,7 @@ def _cluster(points: DataFrame, count: int) -> Column:
     MLlib's k-means starts at random and may leave clusters empty. This one starts from equal bands
     of engagement, and refills an empty cluster with the point farthest from its centre.
     """
-    axes = list(AXES.values())
-    point, mean = F.array(*axes), F.array(*(F.avg(axis) for axis in axes)).alias("mean")
+    mean = F.array(*(F.avg(axis) for axis in AXES.values())).alias("mean")
     engagement = F.col("frequency") + F.col("spending") - F.col("recency")
     bands = with_slices(points, engagement, count, "band").groupBy("band").agg(mean)
     centres = [row["mean"] for row in sorted(bands.collect())]
@@ -74,28 +73,26 @@ def _cluster(points: DataFrame, count: int) -> Column:
     while centres:
         distances = _squared_distances(centres)
         nearest = F.array_position(distances, F.array_min(distances)) - 1
-        clusters = sorted(
-            points.groupBy(nearest)
-            .agg(
-                mean,
-                F.count("*").alias("size"),
-                F.count_if(nearest != assigned).alias("moved"),
-                (F.min(point) != F.max(point)).alias("is_mixed"),
-                F.max(F.struct(F.array_min(distances), point)).alias("farthest"),
-            )
-            .collect()
-        )
-        moved, size = (sum(row[name] for row in clusters) for name in ("moved", "size"))
+        clusters = points.withColumn("cluster", nearest).groupBy("cluster")
+        changed = F.count_if(F.col("cluster") != assigned).alias("moved")
+        found = sorted(clusters.agg(mean, changed, F.count("*").alias("size")).collect())
+        moved, size = (sum(row[name] for row in found) for name in ("moved", "size"))
         if moved <= UNSETTLED_SHARE * size:
             break
-        centres, assigned = [row["mean"] for row in clusters], nearest
-        outliers = [row["farthest"] for row in clusters if row["is_mixed"]]
-        if len(centres) < count and outliers:
-            centres.append(max(outliers)[1])
-            assigned = F.lit(-1)
+        centres, assigned = [row["mean"] for row in found], nearest
+        if len(centres) < count and (outlier := _farthest_point(clusters, distances)):
+            centres, assigned = [*centres, outlier], F.lit(-1)
     return assigned
 
 
+def _farthest_point(clusters: GroupedData, distances: Column) -> list[float] | None:
+    """The point farthest from its centre, among the clusters that hold different points."""
+    point = F.array(*AXES.values())
+    farthest = F.max(F.struct(F.array_min(distances), point)).alias("farthest")
+    mixed = clusters.agg(farthest, (F.min(point) != F.max(point)).alias("mixed")).where("mixed")
+    return max((row["farthest"] for row in mixed.collect()), default=(0, None))[1]
+
+
 def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
     terms = (
         " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(AXES.values(), centre))

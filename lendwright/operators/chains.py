@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import flag_known
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 
 LINKS_PER_TASK = 250_000
 
@@ -19,30 +19,32 @@ LINKS_PER_TASK = 250_000
 def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each `target` that a chain of links leads to from a link without a source.
 
-    `links` has the columns `chain`, `source` and `target`. Nodes are numbers that belong to one
-    chain each, and a link leads from a lower to a higher one.
+    The three columns of `links` are a chain, a source or null, and a target. Nodes are numbers that
+    belong to one chain each, and a link leads from a lower to a higher one.
 
     The links are cut into ranges of bounded size, so a long chain spans many tasks. Each task
     shortens its links until they start at nothing, which settles them, or at a node before its
     range. Those few nodes form a much smaller problem of the same kind, which is solved in turn.
     """
-    links = materialize(links.select("chain", "source", "target").distinct())
-    tasks = math.ceil(links.count() / links_per_task)
-    shortened = materialize(_shorten(links, max(tasks, 1)))
-    is_settled = F.col("source").isNull()
-    settled = shortened.where(is_settled).select("target").distinct()
-    if tasks <= 1:
-        return materialize(settled)
+    tasks = max(math.ceil(links.count() / links_per_task), 1)
+    shortened = _shorten(links.toDF("chain", "source", "target").distinct(), tasks)
+    if tasks == 1:
+        return materialize(shortened.select("target"))
 
-    waiting = shortened.where(~is_settled)
-    if waiting.isEmpty():
-        return materialize(settled)
+    shortened = write_scratch_table(shortened)
+    is_settled = F.col("source").isNull()
+    settled, waiting = shortened.where(is_settled).select("target"), shortened.where(~is_settled)
     awaited = waiting.select(F.col("source").alias("target")).distinct()
     skeleton = flag_known(
-        shortened.join(awaited, "target", "left_semi"), "source", materialize(settled), "known"
-    ).withColumn("source", F.when(~F.col("known"), F.col("source")))
-    reached = reachable(skeleton, links_per_task).toDF("source")
-    return materialize(settled.union(waiting.join(reached, "source").select("target")).distinct())
+        shortened.join(awaited, "target", "left_semi"),
+        "source",
+        settled.join(awaited, "target", "left_semi").distinct(),
+        "known",
+    ).select("chain", F.when(~F.col("known"), F.col("source")).alias("source"), "target")
+    reached = reachable(materialize(skeleton), links_per_task).toDF("source")
+    return write_scratch_table(
+        settled.union(waiting.join(reached, "source").select("target")).distinct()
+    )
 
 
 def _shorten(links: DataFrame, tasks: int, max_origins: int = 16) -> DataFrame:

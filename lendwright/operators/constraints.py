@@ -69,15 +69,20 @@ def require_columns(rows: DataFrame, spec: TableSpec, *allowed: str) -> None:
 
 def check_column_types(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """One row per value that the table cannot take: `keep`, column_name, raw_value and problem."""
+    problems = _problems(rows, spec)
     findings = [
         F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(field.name).cast("string").alias("raw_value"),
-            value_problem(field, F.col(field.name)).alias("problem"),
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("raw_value"),
+            problem.alias("problem"),
         )
-        for field in _given_fields(rows, spec)
+        for name, problem in problems.items()
     ]
-    return rows.select(*keep, F.inline(F.array(*findings))).where(F.col("problem").isNotNull())
+    return (
+        rows.where(F.coalesce(*problems.values()).isNotNull())
+        .select(*keep, F.inline(F.array(*findings)))
+        .where(F.col("problem").isNotNull())
+    )
 
 
 def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
@@ -105,8 +110,7 @@ def find_faults(feed: DataFrame, spec: TableSpec, keys_of: Callable[[str], DataF
 
     `keys_of` gives the keys of a parent table by its name.
     """
-    problems = [value_problem(field, F.col(field.name)) for field in _given_fields(feed, spec)]
-    fault = F.when(F.coalesce(*problems).isNotNull(), "bad_value")
+    fault = F.when(F.coalesce(*_problems(feed, spec).values()).isNotNull(), "bad_value")
     if spec.key:
         fault = fault.when(F.col(spec.key).isNull(), "null_key")
     flagged = feed
@@ -154,6 +158,6 @@ def refused_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("outcome") != LOADED)
 
 
-def _given_fields(rows: DataFrame, spec: TableSpec) -> list[Field]:
-    given = set(rows.columns)
-    return [field for field in spec.fields if field.name in given]
+def _problems(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    given = [field for field in spec.fields if field.name in rows.columns]
+    return {field.name: value_problem(field, F.col(field.name)) for field in given}

@@ -1,14 +1,15 @@
-"""Iterative graph algorithms. Every step is checkpointed, so a lost executor costs one step."""
+"""Iterative graph algorithms. Every step is saved, so a lost executor costs one step."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary
-from lendwright.session import materialize
+from lendwright.operators.joins import join_summary, union_all, with_numbers
+from lendwright.session import materialize, write_scratch_table
 
 # The edges of one vertex are spread over join keys of about this many edges each.
 EDGES_PER_SHARD = 10_000
@@ -22,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a long path needs only a logarithmic number of steps.
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
-    edges = materialize(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
+    edges = edges.select(*ends).where(F.col("high") != F.col("low"))
     while True:
+        edges = write_scratch_table(edges.distinct())
         nodes = materialize(
             edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
             .groupBy("node")
@@ -37,11 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         least = lowered.groupBy("high").agg(F.min("low").alias("least"))
         handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        edges = materialize(
-            join_summary(lowered, least, "high")
-            .select(handed.alias("high"), F.col("least").alias("low"))
-            .distinct()
-        )
+        edges = join_summary(lowered, least, "high").select(handed, "least").toDF("high", "low")
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     the length of the known paths.
     """
     is_other = F.col("node") != F.col("ancestor")
-    paths = materialize(
+    paths = write_scratch_table(
         parents.toDF("node", "ancestor").where(is_other).withColumn("steps", F.lit(1))
     )
     length = 1
@@ -61,7 +59,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
             .join(paths.withColumnRenamed("node", "via"), "via")
             .select("node", "ancestor", (F.col("steps") + length).alias("steps"))
         )
-        paths = materialize(
+        paths = write_scratch_table(
             paths.union(extended.where(is_other))
             .groupBy("node", "ancestor")
             .agg(F.min("steps").alias("steps"))
@@ -75,68 +73,91 @@ def bipartite_rank(
 ) -> DataFrame:
     """The PageRank of a walk from item to link to item: `item`, `degree` and `score`.
 
-    `edges` holds each (item, link) once. Scores average 1. The iteration is accelerated with
-    Chebyshev weights, and ends when every score is provably within `tolerance` of its limit,
-    relative to its size. The edges are partitioned once per direction; only scores move after that.
+    `edges` holds each (item, link) once. Scores average 1, and each is provably within `tolerance`
+    of its limit, relative to its size. The edges are partitioned once per direction, with those of
+    a hub cut into shards; only scores move after that.
     """
+    edges = materialize(edges.toDF("item", "link"))
+    items = with_numbers(edges.groupBy("item").agg(F.count("*").alias("degree")), "item_no")
+    links = with_numbers(edges.groupBy("link").agg(F.count("*").alias("reach")), "link_no")
 
     def shards(degree: str) -> Column:
         return F.ceil(F.col(degree) / edges_per_shard)
 
-    def partitioned(by: str, other: str) -> DataFrame:
-        sharded = join_summary(edges, edges.groupBy(by).count(), by).select(
-            by, F.pmod(F.xxhash64(other), shards("count")).alias("shard"), other
-        )
-        fixed = materialize(sharded).repartition(by, "shard").sortWithinPartitions(by, "shard")
-        return fixed.persist()
+    def every_shard(degree: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), shards(degree) - 1)).alias("shard")
 
-    edges = materialize(edges.toDF("item", "link"))
-    by_item, by_link = partitioned("item", "link"), partitioned("link", "item")
-    scores = materialize(
-        edges.groupBy("item")
-        .agg(F.count("*").alias("degree"))
-        .withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+    numbered = materialize(edges.join(items, "item").join(links, "link").drop("item", "link"))
+    by_item, by_link = (
+        numbered.select(own, F.pmod(F.xxhash64(other), shards(degree)).alias("shard"), other)
+        .repartition(own, "shard")
+        .sortWithinPartitions(own, "shard")
+        .persist()
+        for own, degree, other in [("item_no", "degree", "link_no"), ("link_no", "reach", "item_no")]
     )
 
-    score, degree, previous = F.col("score"), F.col("degree"), F.col("previous")
-    every_shard = F.explode(F.sequence(F.lit(0), shards("degree") - 1)).alias("shard")
-    carried = [F.max(name).alias(name) for name in ("degree", "score", "previous")]
-    walked = (1 - damping + damping * F.sum("mass")).alias("walked")
-    residual = F.col("walked") - score
-    # The walk keeps both the uniform jump and the degrees in proportion, so each bounds the error.
-    error = F.least(
-        F.max(F.abs(residual)),
-        F.max(F.abs(residual) / degree) * F.max(degree / F.greatest(score, F.lit(1 - damping))),
-    ) / (1 - damping)
-    direction = score + residual * (2 / (2 - damping)) - previous
+    def walk(masses: DataFrame) -> DataFrame:
+        share = (F.col("mass") / F.col("degree")).alias("mass")
+        sent = masses.select("item_no", every_shard("degree"), share)
+        passed_on = (
+            by_item.join(sent, ["item_no", "shard"])
+            .groupBy("link_no")
+            .agg(F.avg("mass").alias("mass"), F.count("*").alias("reach"))
+            .select("link_no", every_shard("reach"), "mass")
+        )
+        return by_link.join(passed_on, ["link_no", "shard"]).select("item_no", "mass")
+
     try:
-        for weight in _chebyshev_weights(damping / (2 - damping)):
-            sent = scores.select("item", every_shard, (score / degree).alias("mass"))
-            passed_on = (
-                by_item.join(sent, ["item", "shard"])
-                .groupBy("link")
-                .agg(F.avg("mass").alias("mass"), F.count("*").alias("degree"))
-                .select("link", every_shard, "mass")
-            )
-            received = by_link.join(passed_on, ["link", "shard"]).select("item", "mass")
-            step = materialize(
-                scores.unionByName(received, allowMissingColumns=True)
-                .groupBy("item")
-                .agg(*carried, walked)
-            )
-            if (step.agg(error).first()[0] or 0) <= tolerance / (1 + tolerance):
-                return step.select("item", "degree", F.col("walked").alias("score"))
-            scores = step.select("item", "degree", previous + direction * weight, score).toDF(
-                *scores.columns
-            )
+        scores = _solve_rank(items.select("item_no", "degree"), walk, damping, tolerance)
     finally:
         by_item.unpersist()
         by_link.unpersist()
+    return items.join(scores, "item_no").drop("item_no")
 
 
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
+def _solve_rank(
+    items: DataFrame, walk: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
+    """Solve `score - damping * walk(score) = 1 - damping` for the score of each `item_no`.
+
+    Weighted by one over the degree, the walk is symmetric, so conjugate gradients apply and need a
+    fraction of the steps of plain iteration. This is their form with one aggregation per step
+    (Chronopoulos and Gear, 1989).
+    """
+    score, residual, degree = F.col("score"), F.col("residual"), F.col("degree")
+    echo = F.col("echo")
+    image = residual - echo
+    # Adding the residual to the score leaves its echo as the new residual. The walk keeps both
+    # the uniform jump and the degrees in proportion, so either one bounds the error that remains.
+    improved = F.greatest(score + residual, F.lit(1 - damping))
+    error = F.least(F.max(F.abs(echo)), F.max(F.abs(echo) / degree) * F.max(degree / improved))
+    sums = [error, F.sum(residual * residual / degree), F.sum(residual * image / degree)]
+
+    zero = F.lit(0.0)
+    state = items.withColumns(
+        {"score": zero, "residual": F.lit(1 - damping), "direction": zero, "its_image": zero}
+    )
+    carried = [F.max(name).alias(name) for name in state.columns if name != "item_no"]
+    last_norm = step = math.inf
     while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
+        walked = materialize(
+            union_all([state, walk(state.withColumnRenamed("residual", "mass"))])
+            .groupBy("item_no")
+            .agg(*carried, (damping * F.sum("mass")).alias("echo"))
+        )
+        worst, norm, curvature = walked.agg(*sums).first()
+        if not worst or worst / (1 - damping) <= tolerance / (1 + tolerance):
+            final = F.greatest(score + residual + echo, F.lit(1 - damping))
+            return walked.select("item_no", final.alias("score"))
+        momentum = norm / last_norm
+        step, last_norm = norm / (curvature - momentum * norm / step), norm
+        direction = residual + momentum * F.col("direction")
+        its_image = image + momentum * F.col("its_image")
+        state = walked.withColumns(
+            {
+                "score": score + step * direction,
+                "residual": residual - step * its_image,
+                "direction": direction,
+                "its_image": its_image,
+            }
+        ).drop("echo")

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwright.session import materialize
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; columns that a part lacks are null."""
@@ -33,9 +35,17 @@ def join_summary(
 
 def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether `column` is among `keys`, a single column without repeats."""
-    known = keys.toDF(column).withColumn(flag, F.lit(True))
-    flagged = rows.join(known, column, "left")
-    return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    known = keys.toDF(flag)
+    flagged = rows.join(known, F.col(column) == F.col(flag), "left")
+    return flagged.withColumn(flag, F.isnotnull(flag))
+
+
+def with_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique number, which many joins handle far faster than a text key.
+
+    The numbers depend on the order of arrival, so they are fixed before anything can use them.
+    """
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:

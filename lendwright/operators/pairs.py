@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary
+from lendwright.operators.joins import join_summary, with_numbers
 from lendwright.operators.ordered import top_per_group
 from lendwright.session import materialize
 
@@ -23,6 +23,9 @@ TILE_ROWS = 256
 # Sets that share at most this many elements are matched on three of them, larger ones on one.
 SMALL_OVERLAP = 16
 
+# An element in more sets than this is cheaper to look up than to pair on. Results do not change.
+COMMON_ABOVE = 256
+
 
 def pairs_sharing(
     rows: DataFrame, signature: Sequence[str], item: str, tile_rows: int = TILE_ROWS
@@ -148,58 +151,68 @@ def _subset_hashes(elements: Column, size: int, chosen: tuple[Column, ...] = ())
     return F.flatten(F.transform(elements, starting_at))
 
 
-def overlapping_sets(rows: DataFrame, item: str, element: str, min_overlap: int) -> DataFrame:
-    """Pairs of items with `shared` elements, at least `min_overlap`, and the sizes of both sets.
+def overlapping_sets(
+    rows: DataFrame, item: str, element: str, min_overlap: int, common_above: int = COMMON_ABOVE
+) -> DataFrame:
+    """Pairs of items with at least `min_overlap` `shared` elements, and their `similarity`.
 
-    `rows` holds each (item, element) once; sets may be of any size. Each item holds back its
-    `min_overlap - 1` most common elements. A qualifying pair shares an element that neither holds
-    back, so only those make candidates, and an element that is in most sets pairs nothing. The
-    held-back elements are then looked up per candidate, which makes the count exact.
+    `rows` holds each (item, element) once; sets may be of any size. Of its common elements, each
+    item holds back the `min_overlap - 1` most common. A qualifying pair shares an element that
+    neither holds back, so only those make candidates, and an element that is in most sets pairs
+    nothing. The held-back elements are then looked up per candidate, which makes the count exact.
     """
-    commonness = F.struct("count", element).alias("commonness")
-    ranked = materialize(
-        join_summary(rows, rows.groupBy(element).count(), element).select(item, commonness)
-    )
-    most_common = F.sort_array(F.collect_list("commonness"), asc=False)
-    profiles = materialize(
-        top_per_group(ranked, [item], [F.desc("commonness")], min_overlap)
+    rows = materialize(rows.select(item, element))
+    elements = with_numbers(rows.groupBy(element).count().where(F.col("count") > 1), "element_no")
+    commonness = F.struct("count", "element_no")
+    counted = rows.join(elements, element).select(item, commonness.alias("commonness"))
+    common = counted.where(F.col("commonness.count") > common_above)
+    held = (
+        top_per_group(common, [item], [F.desc("commonness")], min_overlap - 1)
         .groupBy(item)
-        .agg(
-            F.min("commonness").alias("boundary"),
-            F.slice(most_common[element], 1, min_overlap - 1).alias("held_back"),
-        )
-        .join(ranked.groupBy(item).agg(F.count("*").alias("size")), item)
-        .where(F.col("size") >= min_overlap)
+        .agg(F.sort_array(F.collect_list("commonness")).alias("held"))
     )
-    offered = (
-        ranked.join(profiles.select(item, "boundary"), item)
-        .where(F.col("commonness") <= F.col("boundary"))
-        .select(item, f"commonness.{element}")
+    sizes = rows.groupBy(item).agg(F.count("*").alias("size")).where(F.col("size") >= min_overlap)
+    items = with_numbers(sizes.join(held, item, "left"), "item_no")
+    memberships = materialize(
+        counted.join(items, item).select(
+            "item_no",
+            "commonness.element_no",
+            F.coalesce(F.array_size("held"), F.lit(0)).alias("unseen"),
+            (F.col("commonness") >= F.get("held", 0)).eqNullSafe(True).alias("is_held"),
+        )
     )
 
-    pair = [f"{item}_a", f"{item}_b"]
-    pairs = pairs_sharing(offered, [element], item).groupBy(*pair).agg(F.count("*").alias("shared"))
+    offered = memberships.where(~F.col("is_held")).drop("is_held")
+    pairs = (
+        pairs_sharing(offered, ["element_no"], "item_no")
+        .groupBy("item_no_a", "item_no_b", F.greatest("unseen_a", "unseen_b").alias("unseen"))
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") + F.col("unseen") >= min_overlap)
+    )
     for side in "ab":
-        named = profiles.toDF(*(f"{name}_{side}" for name in profiles.columns))
-        pairs = pairs.join(named, f"{item}_{side}")
-
-    # Every shared element not counted so far is held back by the side with the lower boundary.
-    a_is_lower = F.col("boundary_a") <= F.col("boundary_b")
-    pairs = pairs.select(
-        *pair,
-        "shared",
-        "size_a",
-        "size_b",
-        F.when(a_is_lower, F.col("held_back_a")).otherwise(F.col("held_back_b")).alias("held_back"),
-        F.when(a_is_lower, F.col(pair[1])).otherwise(F.col(pair[0])).alias(item),
+        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = pairs.join(described, f"item_no_{side}")
+
+    # Every shared element not counted so far is held back by the side that starts holding first.
+    a_holds = F.isnull("held_b") | (F.get("held_a", 0) <= F.get("held_b", 0))
+    pairs = pairs.withColumns(
+        {
+            "held": F.when(a_holds, F.col("held_a")).otherwise(F.col("held_b"))["element_no"],
+            "item_no": F.when(a_holds, F.col("item_no_b")).otherwise(F.col("item_no_a")),
+        }
     )
-    memberships = ranked.select(item, f"commonness.{element}", F.lit(1).alias("found"))
+    lookup = memberships.select("item_no", "element_no", F.lit(1).alias("found"))
     for index in range(min_overlap - 1):
         pairs = (
-            pairs.withColumn(element, F.col("held_back")[index])
-            .join(memberships, [item, element], "left")
+            pairs.withColumn("element_no", F.get("held", index))
+            .join(lookup, ["item_no", "element_no"], "left")
             .withColumn("shared", F.col("shared") + F.coalesce("found", F.lit(0)))
             .drop("found")
-            .where(F.col("shared") >= index + 2)
         )
-    return pairs.select(*pair, "shared", "size_a", "size_b")
+    names = f"{item}_a", f"{item}_b"
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return (
+        pairs.where(F.col("shared") >= min_overlap)
+        .select(F.least(*names), F.greatest(*names), "shared", F.col("shared") / either)
+        .toDF(*names, "shared", "similarity")
+    )

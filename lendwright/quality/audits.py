@@ -75,26 +75,26 @@ def reconcile_open_loans(library: Library) -> DataFrame:
 def overlapping_loans(library: Library) -> DataFrame:
     """The loans made while `still_out` loans of the same book from earlier days had not ended.
 
-    Loans are never paired. A loan raises its book's count on the day after it starts and lowers it
-    on the day it ends; a running sum over each book's days, which the calendar bounds, gives the
-    count that a new loan meets.
+    Loans are never paired. Starts and ends are counted per book and day, and a running sum over
+    each book's days, which the calendar bounds, gives the number that a new loan meets.
     """
     book_day = ["issued_book_isbn", "issued_date"]
     loans = library.loans.select("issued_id", *book_day).dropna(subset=book_day)
-    start, end = F.col("issued_date"), F.col("return_date")
-    lasts = ~F.col("returned") | (end > start)
-    steps = [(start, 0), (F.when(lasts, F.date_add(start, 1)), 1), (F.when(lasts, end), -1)]
-    events = F.array(*(F.struct(day.alias("day"), F.lit(by).alias("step")) for day, by in steps))
+    lasts = (~F.col("returned") | (F.col("return_date") > F.col("issued_date"))).eqNullSafe(True)
+    days = F.posexplode(F.array("issued_date", F.when(lasts, F.col("return_date"))))
     so_far = Window.partitionBy("issued_book_isbn").orderBy("day")
+    still_out = F.sum(F.coalesce("starts", F.lit(0)) - F.col("ends")).over(so_far) - F.col("starts")
     levels = (
         with_first_return(loans, library.returns)
-        .select("issued_book_isbn", F.inline(events))
-        .where(F.col("day").isNotNull())
+        .select("issued_book_isbn", lasts.cast("int").alias("lasts"), days.alias("is_end", "day"))
+        .dropna(subset="day")
         .groupBy("issued_book_isbn", "day")
-        .agg(F.sum("step").alias("step"), F.bool_or(F.col("step") == 0).alias("has_loan"))
-        .withColumn("still_out", F.sum("step").over(so_far))
-        .where(F.col("has_loan") & (F.col("still_out") > 0))
-        .select("issued_book_isbn", F.col("day").alias("issued_date"), "still_out")
+        .agg(
+            F.sum(F.when(F.col("is_end") == 0, F.col("lasts"))).alias("starts"),
+            F.sum("is_end").alias("ends"),
+        )
+        .select("issued_book_isbn", F.col("day").alias("issued_date"), still_out.alias("still_out"))
+        .where(F.col("still_out") > 0)
     )
     return join_summary(loans, levels, book_day).select("issued_id", *book_day, "still_out")
 
