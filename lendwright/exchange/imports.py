@@ -30,11 +30,13 @@ REFUSED_LINES = "refused_lines"
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's data lines, with their fields as text and whether they are `well_formed`."""
+    names = incoming_columns(spec)
     data = lines.where((F.col("table_name") == spec.name) & (F.col("line_no") > 1))
     # Exploding keeps Spark from inlining the parse into every field and filter that uses it.
-    record = F.explode(F.array(parse_record(F.col("line"), incoming_columns(spec))))
+    record = F.explode(F.array(parse_record(F.col("line"), len(names))))
+    fields = (F.get("record", index).alias(name) for index, name in enumerate(names))
     return data.withColumn("record", record).select(
-        *IMPORT_LINES.columns, "record.*", F.isnotnull("record").alias("well_formed")
+        *IMPORT_LINES.columns, *fields, F.isnotnull("record").alias("well_formed")
     )
 
 

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 NULL_WORD = "NULL"
 LINE_END = "\r\n"
@@ -20,6 +19,7 @@ READER_OPTIONS = {"escape": '"', "nullValue": NULL_WORD, "emptyValue": NULL_WORD
 
 # The quantifiers are possessive, so that a long field cannot overflow the matcher's stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CONTENT_AFTER_COMMA = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 
 
 def is_record(line: Column, field_count: int) -> Column:
@@ -27,11 +27,15 @@ def is_record(line: Column, field_count: int) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\r?\z")
 
 
-def parse_record(line: Column, names: Sequence[str]) -> Column:
-    """A line's fields as a struct of text; null if it is not a record of these fields."""
-    schema = StructType([StructField(name, StringType()) for name in names])
-    fields = F.from_csv(F.regexp_replace(line, r"\r\z", ""), schema.simpleString(), READER_OPTIONS)
-    return F.when(is_record(line, len(names)), fields)
+def parse_record(line: Column, field_count: int) -> Column:
+    """A line's fields as an array of text; null if it is not a record of so many fields."""
+    record = F.concat(F.lit(","), F.regexp_replace(line, r"\r\z", ""))
+
+    def value(content: Column) -> Column:
+        return F.when(~content.isin("", NULL_WORD), F.replace(content, F.lit('""'), F.lit('"')))
+
+    contents = F.regexp_extract_all(record, F.lit(_CONTENT_AFTER_COMMA))
+    return F.when(is_record(line, field_count), F.transform(contents, value))
 
 
 def format_record(names: Sequence[str]) -> Column:

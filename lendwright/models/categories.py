@@ -13,7 +13,7 @@ from lendwright.sources.library import Library
 
 # A token's spread over the categories is pulled towards that of all books with the weight of this
 # many books, so that a name seen once or twice says little.
-PRIOR_BOOKS = 10.0
+PRIOR_BOOKS = 2.0
 
 
 def suggest_categories(training: DataFrame, books: DataFrame) -> DataFrame:

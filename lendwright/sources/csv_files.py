@@ -41,13 +41,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Spark's CSV writer cannot quote every value and yet leave NULL bare, so records are written as
     text, and the first record of each partition brings the header with it.
     """
-    header, record = header_record(rows.columns), format_record(rows.columns)
-    if rows.isEmpty():
-        lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    else:
-        partition_start = F.shiftleft(F.spark_partition_id().cast("long"), 33)
-        is_first = F.monotonically_increasing_id() == partition_start
-        lines = rows.select(F.concat(F.when(is_first, header + LINE_END).otherwise(""), record))
+    records = rows.select(format_record(rows.columns).alias("record"))
+    # Spark writes a file for the first partition even if it is empty, so that one gets a blank.
+    blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("record"))
+    partition_start = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    header = F.when(F.monotonically_increasing_id() == partition_start, header_record(rows.columns))
+    lines = blank.union(records).select(F.concat_ws(LINE_END, header, "record"))
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 

@@ -19,8 +19,8 @@ TITLES = [
     " red  FOX ",
     'The "Best", Really',
     "Back\\slash\\",
-    "Café Noir",
-    "Café Noir",
+    "Caf\u00e9 Noir",
+    "Cafe\u0301 Noir",
     "a b c d",
     "a b c d e",
     "d c b a a",
