@@ -63,7 +63,7 @@ def publish_ledger(
     target = Folder(warehouse.spark, warehouse.new_folder(LOAN_LEDGER))
     # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
     rows.hint("rebalance", "issue_month").write.partitionBy("issue_month").parquet(target.path)
-    folders = [f"{target.path}/{name}" for name in target.names() if name.startswith("issue_month=")]
+    folders = [f"{target.path}/{name}" for name in target.names() if "=" in name]
     if month is not None:
         rewritten = f"/issue_month={month.replace(day=1)}"
         folders += [path for path in warehouse.folders(LOAN_LEDGER) if not path.endswith(rewritten)]

@@ -115,7 +115,8 @@ GROUP BY ROLLUP (branch_id, issue_month)
 
 TOP_EMPLOYEES_PER_BRANCH_SQL = """
 SELECT branch_id,
-       (row_number() OVER (PARTITION BY branch_id ORDER BY count(*) DESC, emp_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY branch_id ORDER BY count(*) DESC, emp_id))
+           ::INTEGER AS place,
        emp_id, emp_name, count(*) AS books_issued,
        count(*) / sum(count(*)) OVER (PARTITION BY branch_id) AS branch_share
 FROM employees JOIN issued_status ON emp_id = issued_emp_id

@@ -55,7 +55,9 @@ def decide_issues(
     library: Library, requests: DataFrame, used_ids: DataFrame | None = None
 ) -> DataFrame:
     """Decide the issue requests alone: the first sound request for an available book gets it."""
-    calls = _screen(library, of_kind(requests, ISSUE), used_ids)
+    screened = _screen(library, of_kind(requests, ISSUE), used_ids)
+    # No message names a title here, so the loans' titles need not be read.
+    calls = materialize(screened.withColumn("title", F.lit(None).cast("string")))
     winners = (
         calls.where(F.col("on_shelf") & F.isnull("fault"))
         .groupBy("isbn")
@@ -83,7 +85,7 @@ def decide_log(
     something frees the book during that turn. A return of a loan from this log frees the book only
     if that loan's request was granted, which makes the grants a question of reachability.
     """
-    calls = _screen(library, requests, used_ids)
+    calls = materialize(_screen(library, requests, used_ids))
     chances, faulty_issues = _place_in_turns(calls)
     links = chances.dropna(subset="turn").select("isbn", "loan_seq", "turn")
     granted = reachable(links, links_per_task)
@@ -149,7 +151,7 @@ def _screen(library: Library, requests: DataFrame, used_ids: DataFrame | None) -
         "loan_seq": F.when(is_return & (owner_seq < F.col("seq")), owner_seq),
     }
     helpers = ("member_known", "employee_known", "loan_isbn", "owner_seq")
-    return materialize(calls.withColumns(facts).drop(*helpers))
+    return calls.withColumns(facts).drop(*helpers)
 
 
 def _return_fault() -> Column:

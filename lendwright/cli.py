@@ -43,14 +43,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
         settings = {"default": parameter.default, "help": "default: %(default)s"}
+        if name == "as_of":
+            settings = {"default": None, "help": "default: today"}
         if kind is bool:
             settings["action"] = "store_true"
-        elif kind is date:
-            settings["type"] = _day_or_today if name == "as_of" else date.fromisoformat
         else:
-            settings["type"] = kind
+            settings["type"] = date.fromisoformat if kind is date else kind
         command.add_argument(f"--{name.replace('_', '-')}", **settings)
-
-
-def _day_or_today(text: str) -> date | None:
-    return None if text == "today" else date.fromisoformat(text)

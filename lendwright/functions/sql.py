@@ -24,7 +24,7 @@ _CSV_FIELD = '"(?:[^"]|"")*"|[^",]*'
 
 def fits(**limits: int) -> str:
     """Whether each named column is null or within its length limit."""
-    tests = (f"coalesce(length(rtrim({name}, ' ')), 0) <= {limit}" for name, limit in limits.items())
+    tests = (f"coalesce(length(rtrim({name}, ' ')), 0) <= {most}" for name, most in limits.items())
     return f"({' AND '.join(tests)})"
 
 
@@ -69,7 +69,8 @@ def csv_rows(table: str, columns: str) -> str:
         SELECT line_id, table_name, file_name, well_formed, {fields}
         FROM (
             SELECT *, ',' || regexp_replace(line, '\r$', '') AS record,
-                   regexp_full_match(record, '(?:,(?:{_CSV_FIELD})){{{len(names)}}}') AS well_formed,
+                   regexp_full_match(record, '(?:,(?:{_CSV_FIELD})){{{len(names)}}}')
+                       AS well_formed,
                    [nullif(nullif(if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw), ''), 'NULL')
                     FOR raw IN regexp_extract_all(record, ',({_CSV_FIELD})', 1)
                     IF well_formed] AS fields

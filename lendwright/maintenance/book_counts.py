@@ -17,22 +17,22 @@ MERGED_INCREMENTS = "book_cnts_increments"
 
 
 def merge_book_counts(
-    warehouse: Warehouse, books: DataFrame, loans: DataFrame, increment: str
+    warehouse: Warehouse, books: DataFrame, loans: DataFrame, increment: str, first: bool = False
 ) -> None:
     """Add `loans` to the saved counts, unless an increment of that name is already in them.
 
-    The first increment creates the table. Each row keeps its `previous_count` and the
+    The `first` increment starts the table anew. Each row keeps its `previous_count` and the
     `merge_action` of the latest merge: inserted, updated or unchanged.
     """
     merged_already = warehouse.marks.get(MERGED_INCREMENTS, [])
     if increment in merged_already:
         return
     counts = count_loans(loans, "isbn", "added")
-    if BOOK_COUNTS in warehouse:
+    if first:
+        counts, merged_already = counts.withColumn("previous_count", F.lit(0).cast("long")), []
+    else:
         saved = warehouse.read(BOOK_COUNTS).select("isbn", "no_issued")
         counts = counts.join(saved.withColumnRenamed("no_issued", "previous_count"), "isbn", "full")
-    else:
-        counts = counts.withColumn("previous_count", F.lit(0).cast("long"))
 
     previous, added = F.col("previous_count"), F.col("added")
     action = F.when(previous == 0, "inserted").when(added == 0, "unchanged").otherwise("updated")
@@ -56,6 +56,7 @@ def run_merge_book_counts(
     """Save the loan counts up to a day, then merge in the later and the undated loans."""
     library, warehouse = Library.open(spark, data_dir), Warehouse(spark, out_dir)
     earlier = F.col("issued_date").isNotNull() & (F.col("issued_date") < since)
-    merge_book_counts(warehouse, library.books, library.loans.where(earlier), f"before {since}")
-    merge_book_counts(warehouse, library.books, library.loans.where(~earlier), f"since {since}")
+    history, later = library.loans.where(earlier), library.loans.where(~earlier)
+    merge_book_counts(warehouse, library.books, history, f"before {since}", first=True)
+    merge_book_counts(warehouse, library.books, later, f"since {since}")
     return warehouse.read(BOOK_COUNTS)

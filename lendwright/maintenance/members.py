@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import clock_seconds
@@ -20,22 +20,17 @@ REFUSED_ADDRESS_CHANGES = "refused_address_changes"
 ADDRESS_HISTORY = "member_address_history"
 
 
-def screen_address_changes(library: Library, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid changes, and the refused ones with the `reason` unknown_member or too_long."""
-    limit = MEMBERS.field("member_address").max_length
-    reason = F.when(~F.col("known"), "unknown_member").when(~fits("new_address", limit), "too_long")
-    checked = (
-        flag_known(changes, "member_id", library.keys(MEMBERS.name), "known")
-        .withColumn("reason", reason)
-        .drop("known")
-    )
-    is_valid = F.col("reason").isNull()
-    return checked.where(is_valid).drop("reason"), checked.where(~is_valid)
+def refused_address_changes(library: Library, changes: DataFrame) -> DataFrame:
+    """The changes that cannot be applied, with the `reason` unknown_member or too_long."""
+    reason = F.when(~F.col("known"), "unknown_member").when(~_address_fits(), "too_long")
+    flagged = flag_known(changes, "member_id", library.keys(MEMBERS.name), "known")
+    return flagged.select(*changes.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def latest_address_changes(changes: DataFrame) -> DataFrame:
-    """Each member's last change; the higher id wins among changes of one moment."""
-    return first_per_group(changes, ["member_id"], [F.desc("changed_at"), F.desc("change_id")])
+    """The last change that fits for each member id; the higher change id wins within a moment."""
+    newest = [F.desc("changed_at"), F.desc("change_id")]
+    return first_per_group(changes.where(_address_fits()), ["member_id"], newest)
 
 
 def update_member_addresses(library: Library, changes: DataFrame) -> Changes:
@@ -43,10 +38,10 @@ def update_member_addresses(library: Library, changes: DataFrame) -> Changes:
 
     A null address clears the stored one. `change_id` names the change that a row now reflects.
     """
-    valid, refused = screen_address_changes(library, changes)
+    refused = refused_address_changes(library, changes)
     address = F.nvl2("change_id", "new_address", "member_address")
     members = (
-        library.members.join(latest_address_changes(valid), "member_id", "left")
+        library.members.join(latest_address_changes(changes), "member_id", "left")
         .withColumn("member_address", address)
         .select(*MEMBERS.columns, "change_id")
     )
@@ -74,8 +69,8 @@ def member_address_history(library: Library, changes: DataFrame) -> DataFrame:
 
     A change that repeats the address in force starts no new version.
     """
-    valid, _ = screen_address_changes(library, changes)
-    moments = first_per_group(valid, ["member_id", "changed_at"], [F.desc("change_id")])
+    fitting = changes.where(_address_fits())
+    moments = first_per_group(fitting, ["member_id", "changed_at"], [F.desc("change_id")])
     stored = library.members.select("member_id", "member_address")
     time = clock_seconds(F.col("changed_at"))
 
@@ -111,6 +106,10 @@ def member_address_history(library: Library, changes: DataFrame) -> DataFrame:
     return versions.join(ends, ["member_id", "version_no"], "left")
 
 
+def _address_fits() -> Column:
+    return fits("new_address", MEMBERS.field("member_address").max_length)
+
+
 def run_update_member_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

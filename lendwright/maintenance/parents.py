@@ -20,7 +20,7 @@ def delete_unreferenced_parents(library: Library, requests: DataFrame) -> Change
     """Delete the requested rows that no declared foreign key points to.
 
     Each request gets its number of `child_rows` and the `outcome` not_found, referenced or deleted.
-    All are judged against the tables as they were, so one deletion never makes room for another.
+    All are decided against the tables as they were, so one deletion never makes room for another.
     """
     usage = (
         union_all(_key_mentions(library, parent) for parent in PARENTS)
@@ -34,16 +34,16 @@ def delete_unreferenced_parents(library: Library, requests: DataFrame) -> Change
         .otherwise("deleted")
     )
     asked = requests.where(F.col("table_name").isin([parent.name for parent in PARENTS]))
-    judged = materialize(
+    outcomes = materialize(
         join_summary(asked, usage, ["table_name", "key_value"], "left")
         .select(*DELETE_REQUESTS.columns, outcome.alias("outcome"), "child_rows")
         .fillna({"child_rows": 0})
     )
 
-    tables = {DELETE_OUTCOMES: judged}
+    tables = {DELETE_OUTCOMES: outcomes}
     for parent in PARENTS:
         granted = (F.col("table_name") == parent.name) & (F.col("outcome") == "deleted")
-        keys = judged.where(granted).select(F.col("key_value").alias(parent.key)).distinct()
+        keys = outcomes.where(granted).select(F.col("key_value").alias(parent.key)).distinct()
         tables[parent.name] = library.table(parent.name).join(keys, parent.key, "left_anti")
     return Changes(replace=tables)
 

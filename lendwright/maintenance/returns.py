@@ -41,12 +41,12 @@ def consolidate_returns(library: Library) -> Changes:
     )
 
     reason = F.when(F.col("kept").isNull(), "unknown_loan").otherwise("surplus_return")
-    one_is_kept = F.max(sort_key.eqNullSafe(F.col("kept")).cast("int"))
+    copies = F.col("count") - sort_key.eqNullSafe(F.col("kept")).cast("int")
     refused = (
-        library.returns.join(kept, "issued_id", "left")
-        .where(~F.col("return_rows").eqNullSafe(1))
-        .groupBy(*RETURNS.columns, reason.alias("reason"))
-        .agg((F.count("*") - one_is_kept).alias("copies"))
+        library.returns.groupBy(*RETURNS.columns)
+        .count()
+        .join(kept, "issued_id", "left")
+        .select(*RETURNS.columns, reason.alias("reason"), copies.alias("copies"))
         .where(F.col("copies") > 0)
     )
     return Changes(

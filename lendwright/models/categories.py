@@ -39,8 +39,7 @@ def suggest_categories(training: DataFrame, books: DataFrame) -> DataFrame:
         .withColumn("weight", F.log1p(F.col("count") / (PRIOR_BOOKS * prior)))
     )
     candidates = (
-        books.select("isbn", _token())
-        .join(evidence, "token")
+        join_summary(books.select("isbn", _token()), evidence, "token")
         .groupBy("isbn", F.col("category").alias("suggestion"), "books")
         .agg(F.round(F.sum("weight") + F.log(F.col("books") / (most or 1)), 9).alias("lead"))
         .where(F.col("lead") > 0)
@@ -52,8 +51,9 @@ def suggest_categories(training: DataFrame, books: DataFrame) -> DataFrame:
 
 def _token() -> Column:
     """One row per distinct word of the title, and one each for the whole author and publisher."""
-    words = F.regexp_extract_all(F.lower("book_title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    names = (F.concat(F.lit(f"{name}:"), tidy(name)) for name in ("author", "publisher"))
+    # Going through upper case first also folds letters such as the sharp s.
+    words = F.regexp_extract_all(tidy(F.upper("book_title")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    names = (F.concat(F.lit(f"{name}:"), tidy(F.upper(name))) for name in ("author", "publisher"))
     tokens = F.concat(F.coalesce(words, F.array()), F.array_compact(F.array(*names)))
     return F.explode(F.array_distinct(tokens)).alias("token")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import first_day_of, month_number, month_number_of
@@ -16,16 +16,15 @@ from lendwright.sources.library import Library
 # Growth compares this many recent months with the same months a year earlier.
 TREND_MONTHS = 6
 
-# A category's share of one month is pulled towards its yearly share with the weight of this many
-# loans, so only a large library gets a season of its own per category.
-PRIOR_LOANS = 20_000
+# A category's own season is pulled towards the library's with the weight of this many loans.
+PRIOR_LOANS = 150
 
 
 def forecast_category_loans(library: Library, first_month: date, months: int = 6) -> DataFrame:
     """`forecast_loans` per category for up to twelve `months`, beside the `actual_loans` so far.
 
     The library's total repeats last year's month with its recent growth, and is divided among the
-    categories by their past shares. Only loans from before `first_month` affect the forecast.
+    categories by their shares and seasons. Only loans from before `first_month` affect it.
     """
     if not 1 <= months <= 12:
         raise ValueError("a forecast covers one to twelve months")
@@ -39,23 +38,26 @@ def forecast_category_loans(library: Library, first_month: date, months: int = 6
     )
     two_years = monthly.where(month.between(first - 24, first - 1))
     totals = dict(two_years.groupBy("month").agg(F.sum("loans")).collect())
-    last_year = [totals.get(first - 12 + step, 0) for step in range(12)]
-
-    yearly_share = F.sum(F.when(month >= first - 12, loans).otherwise(0)) / max(sum(last_year), 1)
-    grid = (
+    shares = (
         monthly.where(month < first)
         .groupBy("category")
-        .agg(yearly_share.alias("yearly_share"))
+        .agg(_share(totals, first - 12).alias("share"), _share(totals, first - 24).alias("usual"))
         .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(first + months - 1))))
     )
-    a_year_earlier = monthly.select("category", month + 12, loans).toDF("category", "month", "then")
-    share = (F.col("then") + PRIOR_LOANS * F.col("yearly_share")) / (
-        F.lit(last_year)[month - first] + float(PRIOR_LOANS)
-    )
-    forecast = share * F.lit(_forecast_totals(totals, first))[month - first]
+
+    # A past month speaks for its own month of the year and for the two beside it.
+    near = F.explode(F.array(*(F.pmod(month + shift - first, 12) + first for shift in (-1, 0, 1))))
+    own_season = two_years.withColumn("month", near).groupBy("category", "month").sum("loans")
+    library_season = [
+        float(sum(count for past, count in totals.items() if (past - ahead) % 12 in (11, 0, 1)))
+        for ahead in range(first, first + 12)
+    ]
+    expected = F.col("usual") * F.lit(library_season)[month - first]
+    season = (F.col("in_season") + PRIOR_LOANS) / (expected + PRIOR_LOANS)
+    forecast = F.lit(_forecast_totals(totals, first))[month - first] * F.col("share") * season
     return (
-        grid.join(monthly, ["category", "month"], "left")
-        .join(a_year_earlier, ["category", "month"], "left")
+        shares.join(monthly, ["category", "month"], "left")
+        .join(own_season.toDF("category", "month", "in_season"), ["category", "month"], "left")
         .fillna(0)
         .select(
             "category",
@@ -66,6 +68,12 @@ def forecast_category_loans(library: Library, first_month: date, months: int = 6
     )
 
 
+def _share(totals: Mapping[int, int], since: int) -> Column:
+    """A category's share of the loans from one month on."""
+    whole = sum(count for month, count in totals.items() if month >= since)
+    return F.sum(F.when(F.col("month") >= since, F.col("loans")).otherwise(0)) / max(whole, 1)
+
+
 def _forecast_totals(totals: Mapping[int, int], first: int) -> list[float]:
     """The twelve monthly totals from `first` on; the recent mean where last year is unknown."""
     opened = min(totals, default=first - 1)

@@ -29,8 +29,9 @@ def predict_late_returns(library: Library, first_day: date, last_day: date) -> D
     trains = F.col("issued_date") < first_day - timedelta(GRACE_DAYS)
     is_scored = F.col("issued_date").between(first_day, last_day)
     on_time = F.datediff("return_date", "issued_date") <= GRACE_DAYS
+    needed = library.loans.where(trains | is_scored)
     loans = materialize(
-        with_parent_keys(with_first_return(library.loans.where(trains | is_scored), library.returns))
+        with_parent_keys(with_first_return(needed, library.returns))
         .join(library.books, "isbn", "left")
         .select(
             "issued_id",

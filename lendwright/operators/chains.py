@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendwright.operators.joins import flag_known
 from lendwright.session import materialize, write_scratch_table
 
-LINKS_PER_TASK = 250_000
+LINKS_PER_TASK = 100_000
 
 
 def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

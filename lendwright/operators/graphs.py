@@ -88,13 +88,14 @@ def bipartite_rank(
         return F.explode(F.sequence(F.lit(0), shards(degree) - 1)).alias("shard")
 
     numbered = materialize(edges.join(items, "item").join(links, "link").drop("item", "link"))
-    by_item, by_link = (
-        numbered.select(own, F.pmod(F.xxhash64(other), shards(degree)).alias("shard"), other)
-        .repartition(own, "shard")
-        .sortWithinPartitions(own, "shard")
-        .persist()
-        for own, degree, other in [("item_no", "degree", "link_no"), ("link_no", "reach", "item_no")]
-    )
+
+    def partitioned(own: str, degree: str, other: str) -> DataFrame:
+        shard = F.pmod(F.xxhash64(other), shards(degree)).alias("shard")
+        sharded = numbered.select(own, shard, other).repartition(own, "shard")
+        return sharded.sortWithinPartitions(own, "shard").persist()
+
+    by_item = partitioned("item_no", "degree", "link_no")
+    by_link = partitioned("link_no", "reach", "item_no")
 
     def walk(masses: DataFrame) -> DataFrame:
         share = (F.col("mass") / F.col("degree")).alias("mass")

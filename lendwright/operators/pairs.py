@@ -89,20 +89,22 @@ def within_one_edit(rows: DataFrame, group: str, item: str, text: str) -> DataFr
     )
 
 
-def similar_sets(rows: DataFrame, item: str, element: str, threshold: float) -> DataFrame:
+def similar_sets(rows: DataFrame, item: str, elements: str, threshold: float) -> DataFrame:
     """Pairs of items whose small sets have a Jaccard `similarity` of at least `threshold`.
 
-    `rows` holds each (item, element) once, and one item's elements must fit in a row. With elements
-    ordered from rare to common, a set of n elements that shares at least m with another has their
-    k rarest shared ones among its first n - m + k. Its k-subsets of these are its signatures.
+    `rows` holds each item once, with an array of its different `elements`. With elements ordered
+    from rare to common, a set of n elements that shares at least m with another has their k rarest
+    shared ones among its first n - m + k. The k-subsets of these are its signatures.
     """
     ratio = Fraction(str(threshold))
     if not 0 < ratio <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", element)))[element]
-    sets = materialize(
-        join_summary(rows, rows.groupBy(element).count(), element)
-        .groupBy(item)
+    items = with_numbers(rows.select(item, F.col(elements).alias("elements")), "item_no")
+    parts = items.select("item_no", F.explode("elements").alias("element"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
+    sets = (
+        join_summary(parts, parts.groupBy("element").count(), "element")
+        .groupBy("item_no")
         .agg(rarest_first.alias("elements"))
     )
 
@@ -119,23 +121,21 @@ def similar_sets(rows: DataFrame, item: str, element: str, threshold: float) ->
         for k, needed in needs.items()
     ]
     signature = F.explode(F.array_distinct(F.flatten(F.array_compact(F.array(*signatures)))))
-    signed = sets.select(item, size.alias("size"), signature.alias("signature"))
+    signed = materialize(sets.select("item_no", size.alias("size"), signature.alias("signature")))
 
     def reaches(part: Column, whole: Column) -> Column:
         return part.cast("long") * ratio.denominator >= whole.cast("long") * ratio.numerator
 
-    pair = [f"{item}_a", f"{item}_b"]
     common = F.size(F.array_intersect("elements_a", "elements_b"))
     either = F.size("elements_a") + F.size("elements_b") - common
     return (
-        pairs_sharing(signed, ["signature"], item)
+        pairs_sharing(signed, ["signature"], "item_no")
         .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
-        .select(*pair)
+        .select("item_no_a", "item_no_b")
         .distinct()
-        .join(sets.toDF(pair[0], "elements_a"), pair[0])
-        .join(sets.toDF(pair[1], "elements_b"), pair[1])
+        .transform(_with_items, items)
         .where(reaches(common, either))
-        .select(*pair, (common / either).alias("similarity"))
+        .select(*_in_order(item), (common / either).alias("similarity"))
     )
 
 
@@ -188,10 +188,8 @@ def overlapping_sets(
         .groupBy("item_no_a", "item_no_b", F.greatest("unseen_a", "unseen_b").alias("unseen"))
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") + F.col("unseen") >= min_overlap)
+        .transform(_with_items, items)
     )
-    for side in "ab":
-        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = pairs.join(described, f"item_no_{side}")
 
     # Every shared element not counted so far is held back by the side that starts holding first.
     a_holds = F.isnull("held_b") | (F.get("held_a", 0) <= F.get("held_b", 0))
@@ -209,10 +207,19 @@ def overlapping_sets(
             .withColumn("shared", F.col("shared") + F.coalesce("found", F.lit(0)))
             .drop("found")
         )
-    names = f"{item}_a", f"{item}_b"
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return (
-        pairs.where(F.col("shared") >= min_overlap)
-        .select(F.least(*names), F.greatest(*names), "shared", F.col("shared") / either)
-        .toDF(*names, "shared", "similarity")
-    )
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    qualifying = pairs.where(F.col("shared") >= min_overlap)
+    return qualifying.select(*_in_order(item), "shared", similarity.alias("similarity"))
+
+
+def _with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of item numbers with the columns of both items."""
+    for side in "ab":
+        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = pairs.join(described, f"item_no_{side}")
+    return pairs
+
+
+def _in_order(item: str) -> tuple[Column, Column]:
+    a, b = f"{item}_a", f"{item}_b"
+    return F.least(a, b).alias(a), F.greatest(a, b).alias(b)

@@ -55,7 +55,7 @@ def audit_book_status(library: Library) -> DataFrame:
 
 
 def reconcile_open_loans(library: Library) -> DataFrame:
-    """The loans that the fines, unreturned and overdue reports judge differently.
+    """The loans that the fines, unreturned and overdue reports treat differently.
 
     For fines, any return row closes a loan. The unreturned titles still show it if a return row
     lacks an id, and the overdue loans if one lacks a date.

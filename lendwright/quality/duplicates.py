@@ -33,8 +33,8 @@ def edition_groups(library: Library) -> DataFrame:
 def similar_titles(library: Library, threshold: float = 0.8) -> DataFrame:
     """All pairs of different tidied titles that share at least `threshold` of their words."""
     titles = library.books.select(tidy("book_title").alias("title")).where(F.col("title") != "")
-    words = titles.distinct().withColumn("word", F.explode(F.array_distinct(F.split("title", " "))))
-    return similar_sets(words, "title", "word", threshold)
+    words = titles.distinct().withColumn("words", F.array_distinct(F.split("title", " ")))
+    return similar_sets(words, "title", "words", threshold)
 
 
 def duplicate_members(library: Library) -> DataFrame:

@@ -160,13 +160,12 @@ class Warehouse:
 
     def unused_folders(self, name: str) -> list[str]:
         """A table's superseded or abandoned folders, which this version does not read."""
-        paths = [
+        mentioned = json.dumps([self._tables, self.marks])
+        return [
             f"{self.root}/{name}/{folder}"
             for folder in self._folder.names(name)
-            if folder < f"v{self.version + 1:010d}"
+            if folder not in mentioned and folder < f"v{self.version + 1:010d}"
         ]
-        used = self.folders(name)
-        return [path for path in paths if not any(folder.startswith(path) for folder in used)]
 
     def _require_free(self, names: Iterable[str]) -> None:
         if taken := [name for name in names if name in self]:

@@ -8,12 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendwright.exchange.imports import parse_lines
 from lendwright.functions.records import is_record
-from lendwright.maintenance.loans import REFUSED_LOANS, screen_offline_loans
-from lendwright.maintenance.members import (
-    REFUSED_ADDRESS_CHANGES,
-    latest_address_changes,
-    screen_address_changes,
-)
+from lendwright.maintenance.loans import screen_offline_loans
+from lendwright.maintenance.members import latest_address_changes, refused_address_changes
 from lendwright.operators.constraints import loaded_rows, refused_rows
 from lendwright.schema import (
     ADDRESS_CHANGES,
@@ -30,6 +26,8 @@ from lendwright.streaming.sinks import KeyedTable, commit_each_batch
 from lendwright.streaming.sources import DELIVERIES, backfill
 
 MALFORMED_LINES = "malformed_lines"
+QUARANTINED_LOANS = "quarantined_loans"
+QUARANTINED_ADDRESSES = "quarantined_address_changes"
 INTAKE_OUTCOMES = "loan_intake_outcomes"
 DISTINCT_RETURNS = "distinct_returns"
 FILE_RECEIPTS = KeyedTable("file_receipts", ("table_name", "file_name"))
@@ -85,7 +83,7 @@ def keep_loan_intake(warehouse: Warehouse, intake: DataFrame) -> DataStreamWrite
         return Changes(
             append={
                 LOANS.name: loaded_rows(screened, LOANS),
-                REFUSED_LOANS: refused_rows(screened),
+                QUARANTINED_LOANS: refused_rows(screened),
                 INTAKE_OUTCOMES: screened.select("intake_id", "issued_id", "outcome"),
             }
         )
@@ -123,12 +121,12 @@ def keep_current_addresses(
     """
 
     def changes_of(batch: DataFrame) -> Changes:
-        valid, refused = screen_address_changes(library, batch)
-        latest = latest_address_changes(valid).select(
+        latest = latest_address_changes(batch).join(library.members, "member_id", "left_semi")
+        addresses = latest.select(
             "member_id", F.col("new_address").alias("member_address"), "changed_at", "change_id"
         )
-        quarantine = Changes(append={REFUSED_ADDRESS_CHANGES: refused})
-        return CURRENT_ADDRESSES.upsert(warehouse, latest) | quarantine
+        refused = {QUARANTINED_ADDRESSES: refused_address_changes(library, batch)}
+        return CURRENT_ADDRESSES.upsert(warehouse, addresses) | Changes(append=refused)
 
     return commit_each_batch(changes, warehouse, CURRENT_ADDRESSES.name, changes_of)
 

@@ -13,7 +13,6 @@ from lendwright.functions.money import total
 from lendwright.operators.joins import rows_named_by, union_all
 from lendwright.operators.loans import with_parent_keys
 from lendwright.policy import CLOSING_DATE, GRACE_DAYS
-from lendwright.reports.saved import PERFORMANCE_REPORT
 from lendwright.reports.staff import branch_staff
 from lendwright.schema import LOANS, RETURNS
 from lendwright.session import materialize
@@ -24,6 +23,7 @@ from lendwright.streaming.sources import DELIVERIES, backfill
 
 LIVE_BOOK_COUNTS = KeyedTable("live_book_counts", ("isbn",))
 OVERDUE_ALERTS = KeyedTable("overdue_alerts", ("issued_id",))
+LIVE_PERFORMANCE = "live_performance_report"
 PERFORMANCE_FACTS = "performance_facts"
 
 
@@ -74,7 +74,7 @@ def keep_branch_performance(
         if PERFORMANCE_FACTS in warehouse:
             earlier = rows_named_by(warehouse.read(PERFORMANCE_FACTS), batch, "issued_id")
             known.append(earlier.withColumn("is_new", F.lit(False)))
-            saved.append(warehouse.read(PERFORMANCE_REPORT))
+            saved.append(warehouse.read(LIVE_PERFORMANCE))
         report = (
             union_all([_performance_gains(union_all(known)), *saved])
             .groupBy("branch_id")
@@ -84,9 +84,9 @@ def keep_branch_performance(
                 total("revenue").alias("revenue"),
             )
         )
-        return Changes(replace={PERFORMANCE_REPORT: report}, append={PERFORMANCE_FACTS: facts})
+        return Changes(replace={LIVE_PERFORMANCE: report}, append={PERFORMANCE_FACTS: facts})
 
-    return commit_each_batch(events, warehouse, PERFORMANCE_REPORT, changes_of)
+    return commit_each_batch(events, warehouse, LIVE_PERFORMANCE, changes_of)
 
 
 def _performance_gains(facts: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def run_stream_branch_performance(
     filled = backfill(
         warehouse, data_dir, [LOANS, RETURNS], keep_branch_performance, deliveries, library=library
     )
-    return filled.read(PERFORMANCE_REPORT)
+    return filled.read(LIVE_PERFORMANCE)
 
 
 def run_stream_overdue_alerts(

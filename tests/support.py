@@ -17,9 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lendwright import schema
 from lendwright.jobs import JOB_PREFIX
 
-SPECS = {
-    spec.name: spec for spec in vars(schema).values() if isinstance(spec, schema.TableSpec)
-}
+SPECS = {spec.name: spec for spec in vars(schema).values() if isinstance(spec, schema.TableSpec)}
 
 SPARK_TYPES = {
     "VARCHAR": "string",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -59,3 +60,8 @@ def test_only_estimates_models_and_the_routine_lack_sql():
         "lendwright.analytics.networks",
         "lendwright.plans.routine",
     }
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in find_jobs() if f"| `{name}` |" not in readme] == []

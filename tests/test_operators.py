@@ -111,7 +111,7 @@ def test_tiles_make_each_pair_once(spark):
 
 
 def test_texts_within_one_edit(spark):
-    texts = ["".join(letters) for n in (1, 2, 3, 4) for letters in itertools.product("aé", repeat=n)]
+    texts = ["".join(letters) for n in range(1, 5) for letters in itertools.product("aé", repeat=n)]
     rows = list(enumerate(itertools.product("xy", texts + texts[:5])))
 
     def distance(a: str, b: str) -> int:
@@ -141,7 +141,8 @@ def test_no_similar_pair_of_sets_is_missed(spark, draw, threshold):
         for a, b in itertools.combinations(sorted(sets), 2)
         if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
-    assert_rows(similar_sets(memberships(spark, sets), "item", "element", threshold), expected)
+    table = memberships(spark, sets).groupBy("item").agg(F.collect_set("element").alias("words"))
+    assert_rows(similar_sets(table, "item", "words", threshold), expected)
 
 
 @pytest.mark.parametrize(("min_overlap", "common_above"), [(1, 0), (3, 0), (3, 20), (4, 10)])

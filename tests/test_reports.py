@@ -67,7 +67,8 @@ def test_overdue_loans_test_the_return_date_and_show_the_full_age(library):
 
 
 def test_fines_take_any_return_row_as_closing(library):
-    assert_rows(members.member_fines(library, MAY_DAY), [("C1", 1, "0.50", 2), ("C2", 0, "0.00", 1)])
+    fines = members.member_fines(library, MAY_DAY)
+    assert_rows(fines, [("C1", 1, "0.50", 2), ("C2", 0, "0.00", 1)])
 
 
 def test_reports_default_to_today(spark, library_of):
@@ -85,7 +86,8 @@ def test_unpriced_loans_count_but_do_not_lower_the_mean(library):
 
 
 def test_available_books_need_the_exact_flag_and_list_null_prices_first(library):
-    assert rows_of(catalogue.available_books(library, "Classic")) == [("Owl", None), ("Fox", "6.00")]
+    books = catalogue.available_books(library, "Classic")
+    assert rows_of(books) == [("Owl", None), ("Fox", "6.00")]
 
 
 def test_premium_books_lie_strictly_above_the_price_and_may_be_unlent(library):

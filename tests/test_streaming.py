@@ -54,7 +54,7 @@ def test_branch_performance_in_any_order(spark, awkward_dir, deliver_shuffled):
     library = Library.open(spark, awkward_dir)
     keep = reports.keep_branch_performance
     warehouse = deliver_shuffled(keep, "issued_status", "return_status", library=library)
-    report = warehouse.read("performance_report")
+    report = warehouse.read(reports.LIVE_PERFORMANCE)
     assert_matches_sql(report, sql.STREAM_BRANCH_PERFORMANCE_SQL, awkward_dir)
 
 

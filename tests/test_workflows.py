@@ -92,5 +92,5 @@ def test_the_command_line_passes_typed_options(spark, data_dir_of, out_dir, tmp_
     command = ["member_fines", data_dir, "--out-dir", out_dir]
     main([*command, "--as-of", "2024-02-03"])
     assert "1.50" in capsys.readouterr().out
-    main([*command, "--as-of", "today", "--overwrite", "--result-dir", str(tmp_path / "result")])
+    main([*command, "--overwrite", "--result-dir", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).first()["total_fines"] > 100
