@@ -11,6 +11,12 @@ from datetime import date
 from lendwright.jobs import find_jobs
 from lendwright.session import build_session
 
+COMMON_OPTIONS = {
+    "as_of": "the reporting day, as YYYY-MM-DD (default: today)",
+    "out_dir": "the warehouse to write to (default: a new one under spark.checkpoint.dir)",
+    "overwrite": "replace a saved table of the same name",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendwright", description="Run one lending library job.")
@@ -42,9 +48,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
-        settings = {"default": parameter.default, "help": "default: %(default)s"}
-        if name == "as_of":
-            settings = {"default": None, "help": "default: today"}
+        settings = {
+            "default": None if name == "as_of" else parameter.default,
+            "help": COMMON_OPTIONS.get(name, "default: %(default)s"),
+        }
         if kind is bool:
             settings["action"] = "store_true"
         else:

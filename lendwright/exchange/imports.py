@@ -115,7 +115,7 @@ def run_import_library_csv(
     With `from_files`, `data_dir` holds the files or folders `<table>*` instead of a feed of lines.
     """
     if from_files:
-        lines = read_lines(spark, {name: f"{data_dir}/{name}*" for name in STORED_TABLES})
+        lines = read_lines(spark, data_dir)
     else:
         lines = read_table(spark, data_dir, IMPORT_LINES)
     warehouse = Warehouse(spark, out_dir)

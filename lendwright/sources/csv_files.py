@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.types import StructType
 from lendwright.functions.records import LINE_END, READER_OPTIONS, format_record, header_record
 from lendwright.operators.constraints import conform
 from lendwright.operators.joins import join_summary, union_all
-from lendwright.schema import IMPORT_LINES, TableSpec
+from lendwright.schema import IMPORT_LINES, STORED_TABLES, TableSpec
 from lendwright.session import materialize
+from lendwright.sources.files import Folder
 
 # Files from other libraries predate this column of the returns table.
 NOT_IN_INCOMING_FILES = ("book_quality",)
@@ -50,23 +52,30 @@ def write_csv(rows: DataFrame, path: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Untrusted files as a feed of numbered lines. `paths` maps table names to files or folders.
+def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Untrusted files or folders `<csv_dir>/<table>*` as a feed of numbered lines.
 
     A large file is read in parallel pieces. Only the pieces' line counts are added up in order, so
     line numbers and ids follow table name, file name and position without sorting any line.
     """
+    paths = defaultdict(list)
+    for name, table in product(Folder(spark, csv_dir).names(), STORED_TABLES):
+        if name.startswith(table):
+            paths[table].append(f"{csv_dir}/{name}")
+    if not paths:
+        raise FileNotFoundError(f"nothing in {csv_dir} is named after a stored table")
+
     piece = ["table_name", "file_name", "offset"]
     lines = materialize(
         union_all(
-            spark.read.text(path, lineSep="\n").select(
+            spark.read.text(files, lineSep="\n").select(
                 F.lit(table).alias("table_name"),
                 F.col("_metadata.file_path").alias("file_name"),
                 F.col("_metadata.file_block_start").alias("offset"),
                 F.monotonically_increasing_id().alias("row"),
                 F.col("value").alias("line"),
             )
-            for table, path in paths.items()
+            for table, files in paths.items()
         )
     )
     in_file = Window.partitionBy("table_name", "file_name").orderBy("offset")

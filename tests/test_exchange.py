@@ -47,10 +47,11 @@ def test_an_unreadable_trusted_file_fails(spark, tmp_path, content):
 
 def test_lines_are_numbered_across_the_pieces_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    for name in "abc":
+    names = ["books_1", "books_2", "members"]
+    for name in names:
         (tmp_path / f"{name}.csv").write_text("".join(f"{name}{n}\n" for n in range(1, 401)))
-    lines = read_lines(spark, {"books": f"{tmp_path}/[ab].csv", "members": f"{tmp_path}/c.csv"})
-    expected = [(n, f"{name}{n}") for name in "abc" for n in range(1, 401)]
+    lines = read_lines(spark, str(tmp_path))
+    expected = [(n, f"{name}{n}") for name in names for n in range(1, 401)]
     assert rows_of(lines.orderBy("line_id"), "line_no", "line") == expected
     assert lines.select("line_id").distinct().count() == len(expected)
 
