@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.dates import month_start
 from lendwright.operators.joins import join_summary, union_all
-from lendwright.operators.loans import with_category, with_first_return, with_parent_keys
+from lendwright.operators.loans import (
+    join_on_loan,
+    with_category,
+    with_first_return,
+    with_parent_keys,
+)
 from lendwright.operators.ordered import top_per_group
 from lendwright.policy import CLOSING_DATE
 from lendwright.schema import BOOKS
@@ -102,7 +107,7 @@ def return_condition(library: Library) -> DataFrame:
     """How many of each category's returns came back in each `quality`. Exact copies count once."""
     recorded = F.nullif(F.lower(F.trim("book_quality")), F.lit(""))
     counts = materialize(
-        with_category(library.returns.distinct().join(library.loans, "issued_id"), library.books)
+        with_category(join_on_loan(library.returns.distinct(), library.loans), library.books)
         .groupBy("category", F.coalesce(recorded, F.lit("unrecorded")).alias("quality"))
         .agg(F.count("*").alias("return_count"))
     )

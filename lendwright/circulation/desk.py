@@ -63,10 +63,12 @@ def apply_in_batches(
         raise ValueError("there must be at least one batch")
     shares = [step / batches for step in range(1, batches + 1)]
     ends = pending_requests(warehouse, requests).agg(F.percentile_approx("seq", shares)).first()[0]
-    for end in sorted(set(ends or []))[:stop_after]:
-        warehouse.commit(apply_circulation(warehouse, requests.where(F.col("seq") <= end)))
-    if not ends and DESK_OUTCOMES not in warehouse:
-        warehouse.commit(apply_circulation(warehouse, requests))
+    if ends is None and DESK_OUTCOMES in warehouse:
+        return
+    # The ends are estimates, so the last batch takes all that is left.
+    cuts = sorted(set(ends or []))[:-1]
+    for batch in [*(requests.where(F.col("seq") <= cut) for cut in cuts), requests][:stop_after]:
+        warehouse.commit(apply_circulation(warehouse, batch))
 
 
 def pending_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lendwright.circulation.decisions import RETURN, of_kind
 from lendwright.functions.text import notice
-from lendwright.operators.loans import open_loans, with_parent_keys
+from lendwright.operators.joins import join_summary, rows_named_by
+from lendwright.operators.loans import join_on_loan, open_loans, with_parent_keys
 from lendwright.policy import RETURNED_NOTICE
 from lendwright.reports.loans import without_return_date
 from lendwright.schema import DESK_REQUESTS
@@ -74,7 +75,8 @@ def run_loan_slips(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_pending_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each return request with the book of the stored loan that it names, if there is one."""
     requests = of_kind(read_table(spark, data_dir, DESK_REQUESTS), RETURN)
-    named = requests.join(Library.open(spark, data_dir).loans, "issued_id", "left")
+    loans = rows_named_by(Library.open(spark, data_dir).loans, requests, "issued_id")
+    named = join_summary(requests, loans, "issued_id", "left")
     return named.select("seq", "issued_id", "issued_book_isbn", "issued_book_name")
 
 
@@ -82,5 +84,5 @@ def run_return_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprint the desk's thanks for each recorded return."""
     library = Library.open(spark, data_dir)
     message = notice(RETURNED_NOTICE, "issued_book_name").alias("message")
-    named = library.returns.join(library.loans, "issued_id", "left")
+    named = join_on_loan(library.returns, library.loans, "left")
     return named.select("return_id", "issued_id", message)

@@ -13,8 +13,8 @@ from lendwright.operators.constraints import (
     require_columns,
     screen_rows,
 )
-from lendwright.operators.joins import flag_known, rows_named_by
-from lendwright.operators.loans import open_loans, with_parent_keys
+from lendwright.operators.joins import flag_known
+from lendwright.operators.loans import open_loans, with_first_return, with_parent_keys
 from lendwright.operators.mutations import update_by_keys, update_where
 from lendwright.operators.ordered import first_per_group
 from lendwright.policy import AVAILABLE, OUT
@@ -74,7 +74,7 @@ def release_returned_books(library: Library) -> Changes:
         ["isbn"],
         [F.desc_nulls_last("issued_date"), F.desc("issued_id")],
     )
-    back = rows_named_by(latest, library.returns, "issued_id").select("isbn")
+    back = with_first_return(latest, library.returns).where("returned").select("isbn")
     is_back, status = F.col("is_back"), F.col("status")
     books = flag_known(library.books, "isbn", back, "is_back").withColumns(
         {

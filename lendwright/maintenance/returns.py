@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwright.operators.loans import join_on_loan
 from lendwright.schema import RETURNS
 from lendwright.session import materialize
 from lendwright.sources.library import Library
@@ -29,7 +30,7 @@ def consolidate_returns(library: Library) -> Changes:
     kept = materialize(
         library.returns.groupBy("issued_id")
         .agg(F.min(sort_key).alias("kept"), F.count("*").alias("return_rows"))
-        .join(library.loans, "issued_id")
+        .transform(join_on_loan, library.loans)
         .select("issued_id", "kept", "return_rows", "issued_book_name", "issued_book_isbn")
     )
     loan_title = F.substring("issued_book_name", 1, RETURNS.field("return_book_name").max_length)
@@ -45,7 +46,7 @@ def consolidate_returns(library: Library) -> Changes:
     refused = (
         library.returns.groupBy(*RETURNS.columns)
         .count()
-        .join(kept, "issued_id", "left")
+        .transform(join_on_loan, kept, "left")
         .select(*RETURNS.columns, reason.alias("reason"), copies.alias("copies"))
         .where(F.col("copies") > 0)
     )

@@ -102,7 +102,9 @@ def check_foreign_key(rows: DataFrame, column: str, parent_keys: DataFrame) -> D
         .groupBy(F.col(column).alias("missing_value"))
         .agg(F.count("*").alias("row_count"))
     )
-    return counts.join(parent_keys.toDF("missing_value"), "missing_value", "left_anti")
+    # The counts are already partitioned by the key, and the parent may be the largest table.
+    parents = parent_keys.toDF("missing_value").hint("merge")
+    return counts.join(parents, "missing_value", "left_anti")
 
 
 def find_faults(feed: DataFrame, spec: TableSpec, keys_of: Callable[[str], DataFrame]) -> DataFrame:

@@ -26,9 +26,18 @@ def count_loans(loans: DataFrame, key: str, name: str = "loans") -> DataFrame:
     return with_parent_keys(loans).groupBy(key).agg(F.count("*").alias(name))
 
 
+def join_on_loan(rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two inputs that both have about a row per loan, by `issued_id`.
+
+    Loan ids compress so well that Spark would take millions of them for a small table and
+    broadcast it. A merge join is faster long before that, and can spill.
+    """
+    return rows.join(others.hint("merge"), "issued_id", how)
+
+
 def open_loans(loans: DataFrame, returns: DataFrame) -> DataFrame:
     """The loans that no return row names."""
-    return loans.join(returns.select("issued_id").distinct(), "issued_id", "left_anti")
+    return join_on_loan(loans, returns.select("issued_id").distinct(), "left_anti")
 
 
 def with_return_summary(loans: DataFrame, returns: DataFrame, /, **measures: Column) -> DataFrame:
@@ -36,7 +45,7 @@ def with_return_summary(loans: DataFrame, returns: DataFrame, /, **measures: Col
     summary = returns.groupBy("issued_id").agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
-    return loans.join(summary, "issued_id", "left")
+    return join_on_loan(loans, summary, "left")
 
 
 def with_first_return(loans: DataFrame, returns: DataFrame) -> DataFrame:

@@ -19,7 +19,10 @@ OPEN_LOANS = "open_loans"
 
 
 def rebuild_library_tables(source: Library, warehouse: Warehouse) -> None:
-    """Drop the six tables if they exist, create them with their declared types, and fill them."""
+    """Drop the six tables if they exist, create them with their declared types, and fill them.
+
+    The warehouse's other tables and its records of progress stay as they are.
+    """
     warehouse.drop_tables(*STORED_TABLES)
     warehouse.create_tables({name: spec.schema for name, spec in STORED_TABLES.items()})
     warehouse.commit(Changes(append={name: source.table(name) for name in STORED_TABLES}))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import join_summary
-from lendwright.operators.loans import count_loans, open_loans, with_first_return
+from lendwright.operators.loans import count_loans, join_on_loan, open_loans, with_first_return
 from lendwright.policy import AVAILABLE, OUT
 from lendwright.schema import LOANS
 from lendwright.sources.library import Library
@@ -20,7 +20,7 @@ def audit_returns(library: Library) -> DataFrame:
     named = (
         library.returns.groupBy("issued_id")
         .agg(F.count("*").alias("return_rows"))
-        .join(loans, "issued_id", "left")
+        .transform(join_on_loan, loans, "left")
     )
     tests = {
         "unknown_loan": F.isnull("loan_exists"),
@@ -68,7 +68,7 @@ def reconcile_open_loans(library: Library) -> DataFrame:
             F.count_if(F.isnull("return_date")).alias("rows_without_date"),
         )
         .where(F.col("rows_without_id") + F.col("rows_without_date") > 0)
-        .join(library.keys(LOANS.name), "issued_id")
+        .transform(join_on_loan, library.keys(LOANS.name))
     )
 
 

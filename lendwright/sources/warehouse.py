@@ -95,14 +95,14 @@ class Warehouse:
         schema, folders = self.schema(name), self.folders(name)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        # Spark takes a column from folder names like "month=..." only under one common parent.
-        by_parent = defaultdict(list)
+        # Folders of different origin may be partitioned differently, so each origin is read alone.
+        origins = defaultdict(list)
         for folder in folders:
             parent, _, leaf = folder.rpartition("/")
-            by_parent[parent if "=" in leaf else None].append(folder)
+            origins[parent, "=" in leaf].append(folder)
         parts = []
-        for parent, paths in by_parent.items():
-            options = {"basePath": parent} if parent else {}
+        for (parent, are_partitions), paths in origins.items():
+            options = {"basePath": parent} if are_partitions else {}
             parts.append(self.spark.read.load(paths, "parquet", schema, **options))
         return union_all(parts).select(schema.names)
 

@@ -76,34 +76,23 @@ def keep_member_visits(warehouse: Warehouse, requests: DataFrame) -> DataStreamW
     """
 
     def changes_of(batch: DataFrame) -> Changes:
-        new_books = books = batch.select("member_id", "slot", "isbn").distinct()
+        has_history = MEMBER_VISITS.name in warehouse
         spans = batch.groupBy("member_id", "slot").agg(
             F.min("requested_at").alias("visit_start"),
             F.max("requested_at").alias("visit_end"),
             F.count("*").alias("requests"),
         )
-        if MEMBER_VISITS.name in warehouse:
+        if has_history:
             spans = union_all([spans, MEMBER_VISITS.read(warehouse, batch.select("member_id"))])
-            books = books.unionByName(warehouse.read(VISIT_BOOKS))
         spans = materialize(_with_merged_start(spans))
 
-        is_new = F.isnotnull("slot")
-        visits = (
-            spans.groupBy("member_id", F.col("merged_start").alias("visit_start"))
-            .agg(
-                F.max("visit_end").alias("visit_end"),
-                F.sum("requests").alias("requests"),
-                F.bool_or(is_new).alias("changed"),
-            )
-            .where("changed")
-            .withColumn("slot", F.explode(F.sequence(_slot("visit_start"), _slot("visit_end"))))
-            .join(books, ["member_id", "slot"])
-            .groupBy("member_id", "visit_start", "visit_end", "requests")
-            .agg(F.count_distinct("isbn").alias("distinct_books"))
-        )
-        absorbed = spans.where(~is_new & (F.col("visit_start") != F.col("merged_start")))
-        asked_for = Changes(append={VISIT_BOOKS: new_books})
-        return MEMBER_VISITS.upsert(warehouse, visits, absorbed) | asked_for
+        books = new_books = batch.select("member_id", "slot", "isbn").distinct()
+        if has_history:
+            earliest = spans.dropna(subset="slot").agg(F.min(_slot("merged_start"))).first()[0]
+            books = books.unionByName(warehouse.read(VISIT_BOOKS).where(F.col("slot") >= earliest))
+        absorbed = spans.where(F.isnull("slot") & (F.col("visit_start") != F.col("merged_start")))
+        visits = MEMBER_VISITS.upsert(warehouse, _changed_visits(spans, books), absorbed)
+        return visits | Changes(append={VISIT_BOOKS: new_books})
 
     issues = (
         of_kind(requests, ISSUE)
@@ -128,6 +117,23 @@ def _with_merged_start(spans: DataFrame) -> DataFrame:
     )
 
 
+def _changed_visits(spans: DataFrame, books: DataFrame) -> DataFrame:
+    """The visits that hold a new slot, with the distinct books asked for in all their slots."""
+    return (
+        spans.groupBy("member_id", F.col("merged_start").alias("visit_start"))
+        .agg(
+            F.max("visit_end").alias("visit_end"),
+            F.sum("requests").alias("requests"),
+            F.count("slot").alias("new_slots"),
+        )
+        .where(F.col("new_slots") > 0)
+        .withColumn("slot", F.explode(F.sequence(_slot("visit_start"), _slot("visit_end"))))
+        .join(books, ["member_id", "slot"])
+        .groupBy("member_id", "visit_start", "visit_end", "requests")
+        .agg(F.count_distinct("isbn").alias("distinct_books"))
+    )
+
+
 def run_stream_circulation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

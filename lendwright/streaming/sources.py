@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendwright.operators.ordered import with_slices
 from lendwright.schema import LOANS, RETURNS, STORED_TABLES, TableSpec
-from lendwright.session import in_parallel
+from lendwright.session import STATE_SETTINGS, default_settings, in_parallel
 from lendwright.sources.files import Folder
 from lendwright.sources.library import Library, read_table
 from lendwright.sources.warehouse import Changes, Warehouse
@@ -57,7 +57,9 @@ def backfill(
                 folder.move(waiting, f"inbox/{spec.name}/delivery-{number}")
         streams = [watch_folder(spark, f"{staging}/inbox/{spec.name}", spec) for spec in specs]
         writer = keep(Warehouse(spark, warehouse.root), *streams, **fixed)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        with default_settings(spark, STATE_SETTINGS):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     return Warehouse(spark, warehouse.root)
 
 

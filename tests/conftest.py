@@ -10,6 +10,9 @@ from lendwright import Library, Warehouse, build_session
 from tests.awkward_library import awkward_tables
 from tests.support import write_tables
 
+# Many tiny jobs finish sooner without the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
@@ -46,6 +50,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def data_dir_of(tmp_path):
     """Makes a data folder from rows given by table name."""

@@ -86,6 +86,12 @@ def test_a_stopped_run_resumes_with_other_cuts(spark, awkward_dir, out_dir):
     DeskModel(awkward_dir).apply().assert_equals(resumed)
 
 
+def test_the_last_batch_reaches_a_seq_that_no_double_can_hold(spark, data_dir_of):
+    requests = [(2**62 + 1, NOON, *issue("N1", "K1"))]
+    data_dir = data_dir_of(books=[("K1", None, None, None, "yes")], desk_requests=requests)
+    assert_rows(desk.run_resume_circulation(spark, data_dir), [("K1", "no", 1, 0)])
+
+
 @settings(
     max_examples=3,
     deadline=None,

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives that result, on ordinary and on awkward tables."""
+"""Every job whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()

@@ -91,6 +91,14 @@ def test_a_library_stays_at_its_version(spark, data_dir_of, out_dir):
     assert working_copy(spark, out_dir).read("members").count() == 0
 
 
+def test_a_partitioned_table_can_be_linked_and_appended_to(spark, library_of, tmp_path):
+    loans = library_of(issued_status=[("L1", None, None, "2025-01-01")]).loans
+    loans.write.partitionBy("issued_date").parquet(f"{tmp_path}/issued_status.parquet")
+    warehouse = working_copy(spark, str(tmp_path))
+    warehouse.commit(Changes(append={"issued_status": loans}))
+    assert_rows(warehouse.read("issued_status"), loans.collect() * 2)
+
+
 def test_a_library_can_be_queried_in_sql(spark, library_of):
     library_of(members=[("C1", "Ann")]).create_views()
     assert_rows(spark.sql("SELECT member_name FROM members"), [("Ann",)])
