@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from operator import mul
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary
 from lendwright.operators.loans import with_first_return, with_parent_keys
 from lendwright.policy import GRACE_DAYS
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
 
 # A group's late rate is pulled towards the overall one with the weight of this many loans.
 PRIOR_LOANS = {"member_id": 5, "isbn": 30, "category": 100}
 
+# The resolution of the features in training, on their logarithmic scale.
+GRID_STEP = 0.05
+
 
 def predict_late_returns(library: Library, first_day: date, last_day: date) -> DataFrame:
     """The `late_probability` of each loan issued between two days, beside whether it `was_late`.
@@ -41,22 +44,33 @@ def predict_late_returns(library: Library, first_day: date, last_day: date) -> D
             (~on_time.eqNullSafe(True)).alias("was_late"),
         )
     )
-    seen, late = loans.where("trains").agg(F.count("*"), F.count_if("was_late")).first()
+    training, scored = loans.where("trains"), loans.where(~F.col("trains"))
+    seen, late = training.agg(F.count("*"), F.count_if("was_late")).first()
     overall_rate = (late + 1) / (seen + 2)
-
+    probability = F.lit(overall_rate)
     if 0 < late < seen:
-        examples = materialize(_with_features(loans, overall_rate)).withColumns(
-            {"features": array_to_vector("features"), "label": F.col("was_late").cast("double")}
-        )
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.where("trains"))
-        scored = model.transform(examples.where(~F.col("trains")))
-        probability = vector_to_array("probability")[1]
-    else:
-        scored, probability = loans.where(~F.col("trains")), F.lit(overall_rate)
+        for group, record in _late_records(training).items():
+            training = training.join(record, group, "left")
+            scored = scored.join(record, group, "left")
+        model = _fit(training, _features(overall_rate))
+        terms = map(mul, _features(overall_rate), model.coefficients.toArray().tolist())
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return scored.select("issued_id", "was_late", F.round(probability, 6).alias("late_probability"))
 
 
-def _with_features(loans: DataFrame, overall_rate: float) -> DataFrame:
+def _late_records(training: DataFrame) -> dict[str, DataFrame]:
+    """For members, books and categories: how many loans each had, and how many were late."""
+    return {
+        group: write_scratch_table(
+            training.groupBy(group).agg(
+                F.count("*").alias(f"{group}_loans"), F.count_if("was_late").alias(f"{group}_late")
+            )
+        )
+        for group in PRIOR_LOANS
+    }
+
+
+def _features(overall_rate: float) -> list[Column]:
     """A training loan is left out of its own groups' rates, or they would give its label away."""
     own_loan = F.col("trains").cast("int")
     own_late = (F.col("trains") & F.col("was_late")).cast("int")
@@ -64,19 +78,21 @@ def _with_features(loans: DataFrame, overall_rate: float) -> DataFrame:
         F.log1p(F.greatest(F.col("rental_price").cast("double"), F.lit(0.0))),
         F.isnull("rental_price").cast("double"),
     ]
-    examples = loans
     for group, prior in PRIOR_LOANS.items():
-        seen, late = f"{group}_loans", f"{group}_late"
-        record = (
-            loans.where("trains")
-            .groupBy(group)
-            .agg(F.count("*").alias(seen), F.count_if("was_late").alias(late))
-        )
-        examples = join_summary(examples, record, group, "left")
-        known = (F.col(late) - own_late + prior * overall_rate) / (F.col(seen) - own_loan + prior)
-        rate = F.coalesce(known, F.lit(overall_rate))
+        late = F.col(f"{group}_late") - own_late + prior * overall_rate
+        rate = F.coalesce(late / (F.col(f"{group}_loans") - own_loan + prior), F.lit(overall_rate))
         features.append(F.log(rate / (1 - rate)))
-    return examples.select("issued_id", "trains", "was_late", F.array(*features).alias("features"))
+    return features
+
+
+def _fit(training: DataFrame, features: list[Column]) -> LogisticRegressionModel:
+    """Loans are counted per cell of a fine grid, so the optimizer's work stays bounded."""
+    cell = [F.rint(feature / GRID_STEP) * GRID_STEP for feature in features]
+    counts = training.groupBy(*cell, F.col("was_late").cast("double").alias("label")).agg(
+        array_to_vector(F.array(*cell)).alias("features"), F.count("*").alias("loans")
+    )
+    examples = materialize(counts.select("features", "label", "loans"))
+    return LogisticRegression(weightCol="loans", regParam=1e-3, tol=1e-4).fit(examples)
 
 
 def run_predict_late_returns(

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary, union_all
+from lendwright.operators.joins import union_all
 from lendwright.operators.loans import with_parent_keys
 from lendwright.operators.ordered import accumulate, top_per_group
 from lendwright.schema import BOOKS, MEMBERS
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
 
 # Two books go together if a member first borrowed them at most this many books apart.
@@ -35,11 +35,11 @@ def recommend_books(library: Library, before: date, count: int = 10) -> DataFram
     """
     pairs = _history(library, before)
     books = _by_popularity(pairs)
-    members = pairs.groupBy("member_id").agg(F.count("*").alias("books_read"))
+    members = write_scratch_table(pairs.groupBy("member_id").agg(F.count("*").alias("books_read")))
     history = materialize(
-        join_summary(pairs.join(books, "isbn"), members, "member_id").select(
-            "member_id", "book", "loans", "day", "books_read"
-        )
+        pairs.join(books, "isbn")
+        .join(members, "member_id")
+        .select("member_id", "book", "loans", "day", "books_read")
     )
 
     by_rule = history.join(_rules(history, books), "book").select(
@@ -84,7 +84,7 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     position = F.pmod(F.xxhash64("isbn"), F.lit(1 << 20)) / (1 << 20) - F.col("readers")
     ranked = accumulate(books, [], position, {"book": (F.sum, F.lit(1))}, ties=["isbn"])
     popularity = F.col("readers") / max(history.count(), 1)
-    return materialize(ranked.fillna({"book": 0}).withColumn("popularity", popularity))
+    return write_scratch_table(ranked.fillna({"book": 0}).withColumn("popularity", popularity))
 
 
 def _top_of_chart(members: DataFrame, depth: Column, page: int = 4096) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.session import materialize
+from lendwright.session import write_scratch_table
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -45,7 +45,7 @@ def with_numbers(rows: DataFrame, name: str) -> DataFrame:
 
     The numbers depend on the order of arrival, so they are fixed before anything can use them.
     """
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    return write_scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:

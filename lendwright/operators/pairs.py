@@ -7,7 +7,6 @@ signature are compared, and no matching pair is missed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -28,39 +27,42 @@ COMMON_ABOVE = 256
 
 
 def pairs_sharing(
-    rows: DataFrame, signature: Sequence[str], item: str, tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    signature: str,
+    item: str,
+    leads: Column | None = None,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Pairs of rows with one signature; their other columns get the suffixes `_a` and `_b`.
+    """Each pair of rows with one signature, once; their other columns get the suffixes `_a`, `_b`.
 
-    `item` is unique within a signature, and the lesser is on side a. A signature of many rows is
-    cut into blocks, and each pair of blocks is a join key of its own, so that no task has to make
-    all of its pairs.
+    `item` is unique within a signature. Side a is a row for which `leads` holds, by default any,
+    and the lesser item if it holds for both. A signature of many rows is cut into blocks, and each
+    pair of blocks is a join key of its own, so that no task has to make all of its pairs.
     """
+    marked = rows.withColumn("_leads", F.lit(True) if leads is None else leads)
     blocks = (
-        rows.groupBy(*signature)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*signature, F.ceil(F.col("count") / tile_rows).alias("_blocks"))
+        marked.groupBy(signature)
+        .agg(F.count_if("_leads").alias("a"), F.count("*").alias("b"))
+        .where((F.col("a") > 0) & (F.col("b") > 1))
+        .select(signature, *(F.ceil(F.col(side) / tile_rows) for side in "ab"))
+        .toDF(signature, "_blocks_a", "_blocks_b")
     )
-    shared = materialize(join_summary(rows, blocks, list(signature)))
-    own_block = F.pmod(F.xxhash64(item), "_blocks")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    payload = [name for name in rows.columns if name not in signature]
-
-    def side(suffix: str, other: str) -> DataFrame:
-        return shared.select(
-            *signature,
-            own_block.alias(f"_block_{suffix}"),
-            every_block.alias(f"_block_{other}"),
-            *(F.col(name).alias(f"{name}_{suffix}") for name in payload),
+    shared = materialize(join_summary(marked, blocks, signature))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.select(
+            signature,
+            F.pmod(F.xxhash64(item), f"_blocks_{own}").alias(f"_block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_blocks_{other}") - 1)).alias(f"_block_{other}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in marked.columns if name != signature),
         )
 
     # Spark's size estimate ignores the replication, so it must not choose a broadcast by it.
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), [*signature, "_block_a", "_block_b"])
-        .where(F.col(f"{item}_a") < F.col(f"{item}_b"))
-        .drop("_block_a", "_block_b")
+        tiled(shared.where("_leads"), "a", "b")
+        .join(tiled(shared, "b", "a").hint("merge"), [signature, "_block_a", "_block_b"])
+        .where((F.col(f"{item}_a") < F.col(f"{item}_b")) | ~F.col("_leads_b"))
+        .drop("_block_a", "_block_b", "_leads_a", "_leads_b")
     )
 
 
@@ -81,7 +83,7 @@ def within_one_edit(rows: DataFrame, group: str, item: str, text: str) -> DataFr
     # Equal texts share all their signatures; only the whole text's may pair them.
     counts_here = (text_a != text_b) | (F.col("variant") == F.xxhash64(f"{group}_a", text_a))
     return (
-        pairs_sharing(signed, ["variant"], item)
+        pairs_sharing(signed, "variant", item)
         .where((F.col(f"{group}_a") == F.col(f"{group}_b")) & counts_here)
         .select(f"{item}_a", f"{item}_b", F.levenshtein(text_a, text_b, 1).alias("distance"))
         .where(F.col("distance") >= 0)
@@ -92,11 +94,9 @@ def within_one_edit(rows: DataFrame, group: str, item: str, text: str) -> DataFr
 def similar_sets(rows: DataFrame, item: str, elements: str, threshold: float) -> DataFrame:
     """Pairs of items whose small sets have a Jaccard `similarity` of at least `threshold`.
 
-    `rows` holds each item once, with an array of its different `elements`. With elements ordered
-    from rare to common, a set of n elements that shares at least m with another has their k rarest
-    shared ones among its first n - m + k. The k-subsets of these are its signatures.
+    `rows` holds each item once, with an array of its different `elements`.
     """
-    ratio = Fraction(str(threshold))
+    ratio = Fraction(threshold).limit_denominator()
     if not 0 < ratio <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     items = with_numbers(rows.select(item, F.col(elements).alias("elements")), "item_no")
@@ -105,33 +105,19 @@ def similar_sets(rows: DataFrame, item: str, elements: str, threshold: float) ->
     sets = (
         join_summary(parts, parts.groupBy("element").count(), "element")
         .groupBy("item_no")
-        .agg(rarest_first.alias("elements"))
+        .agg(rarest_first.alias("elements"), F.count("*").alias("size"))
     )
 
-    size = F.size("elements").cast("long")
-    least_overlap = F.ceil(size * ratio.numerator / ratio.denominator)
-    # A pair's k follows from its overlap, so a set signs for each k that its partners may need.
-    needs = {
-        1: (least_overlap == 1) | (size > SMALL_OVERLAP),
-        2: (least_overlap <= 2) & (size >= 2),
-        3: (least_overlap <= SMALL_OVERLAP) & (size >= 3),
-    }
-    signatures = [
-        F.when(needed, _subset_hashes(F.slice("elements", 1, size - least_overlap + k), k))
-        for k, needed in needs.items()
-    ]
-    signature = F.explode(F.array_distinct(F.flatten(F.array_compact(F.array(*signatures)))))
-    signed = materialize(sets.select("item_no", size.alias("size"), signature.alias("signature")))
-
     def reaches(part: Column, whole: Column) -> Column:
         return part.cast("long") * ratio.denominator >= whole.cast("long") * ratio.numerator
 
     common = F.size(F.array_intersect("elements_a", "elements_b"))
     either = F.size("elements_a") + F.size("elements_b") - common
     return (
-        pairs_sharing(signed, ["signature"], "item_no")
+        pairs_sharing(materialize(_sign_sets(sets, ratio)), "signature", "item_no", F.col("leads"))
+        .where(F.col("item_no_a") != F.col("item_no_b"))
         .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
-        .select("item_no_a", "item_no_b")
+        .select(*_in_order("item_no"))
         .distinct()
         .transform(_with_items, items)
         .where(reaches(common, either))
@@ -139,16 +125,35 @@ def similar_sets(rows: DataFrame, item: str, elements: str, threshold: float) ->
     )
 
 
-def _subset_hashes(elements: Column, size: int, chosen: tuple[Column, ...] = ()) -> Column:
-    """A hash for each way to add `size` of the ordered elements to those already `chosen`."""
-    if size == 1:
-        return F.transform(elements, lambda last: F.xxhash64(*chosen, last))
+def _sign_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The signatures of sets whose `elements` are ordered from rare to common.
+
+    A set of n elements that shares at least m with another has their k rarest shared ones among its
+    first n - m + k, so the k-subsets of these are its signatures. As the smaller set of a pair it
+    must share more, which leaves fewer and rarer signatures; only under those `leads` is true.
+    """
+    size, k, skipped = F.col("size"), F.col("k"), F.col("skipped")
 
-    def starting_at(first: Column, index: Column) -> Column:
-        rest = F.slice(elements, index + 2, F.size(elements))
-        return _subset_hashes(rest, size - 1, (*chosen, first))
+    def at_least(share: Fraction) -> Column:
+        return F.ceil(size * share.numerator / share.denominator)
 
-    return F.flatten(F.transform(elements, starting_at))
+    # A pair's k follows from its overlap, so a set signs for each k that its partners may need.
+    overlap = at_least(ratio)
+    needed = F.array(
+        F.when((overlap == 1) | (size > SMALL_OVERLAP), 1),
+        F.when((overlap <= 2) & (size >= 2), 2),
+        F.when((overlap <= SMALL_OVERLAP) & (size >= 3), 3),
+    )
+    signed = sets.withColumn("k", F.explode(needed)).dropna(subset="k")
+    signed = signed.withColumns({"skipped": F.lit(0), "signature": F.lit(0)})
+    # A subset is built by skipping any number of elements before each of its picks.
+    for pick in range(3):
+        limit = F.when(k > pick, size - F.greatest(overlap, k)).otherwise(skipped)
+        picked = F.when(k > pick, F.get("elements", skipped.cast("int") + pick))
+        signed = signed.withColumn("skipped", F.explode(F.sequence(skipped, limit)))
+        signed = signed.withColumn("signature", F.xxhash64("signature", picked))
+    leads = skipped <= size - at_least(2 * ratio / (1 + ratio))
+    return signed.select("item_no", "size", "signature", leads.alias("leads"))
 
 
 def overlapping_sets(
@@ -184,7 +189,7 @@ def overlapping_sets(
 
     offered = memberships.where(~F.col("is_held")).drop("is_held")
     pairs = (
-        pairs_sharing(offered, ["element_no"], "item_no")
+        pairs_sharing(offered, "element_no", "item_no")
         .groupBy("item_no_a", "item_no_b", F.greatest("unseen_a", "unseen_b").alias("unseen"))
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") + F.col("unseen") >= min_overlap)

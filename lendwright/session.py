@@ -94,8 +94,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_scratch_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark knows the true size of the rows.
 
-    A checkpoint keeps its plan's size estimate, which multiplies at every join. A loop that joins
-    its result with itself would soon spend its time on estimates with millions of digits.
+    A checkpoint is cheaper, but keeps its plan's size estimate, which multiplies at every join. A
+    small summary would then look too large to broadcast, and a loop that joins its result with
+    itself would soon spend its time on estimates with millions of digits.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)

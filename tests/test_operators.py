@@ -106,10 +106,17 @@ def test_rank_is_within_tolerance_of_the_exact_solution(spark, draw):
 
 def test_tiles_make_each_pair_once(spark):
     rows = spark.range(41).withColumn("signature", F.col("id") < 40)
-    pairs = pairs_sharing(rows, ["signature"], "id", tile_rows=7)
+    pairs = pairs_sharing(rows, "signature", "id", tile_rows=7)
     assert_rows(pairs, itertools.combinations(range(40), 2), "id_a", "id_b")
 
 
+def test_two_rows_that_do_not_lead_are_not_paired(spark):
+    rows = spark.range(30).withColumn("signature", F.lit(0))
+    pairs = pairs_sharing(rows, "signature", "id", F.col("id") >= 20, tile_rows=7)
+    expected = [(a, b) for a in range(20, 30) for b in range(30) if b < 20 or a < b]
+    assert_rows(pairs, expected, "id_a", "id_b")
+
+
 def test_texts_within_one_edit(spark):
     texts = ["".join(letters) for n in range(1, 5) for letters in itertools.product("aé", repeat=n)]
     rows = list(enumerate(itertools.product("xy", texts + texts[:5])))
