@@ -1,4 +1,4 @@
-"""The exact analytics in plain DuckDB SQL, which the tests compare the jobs with."""
+"""The analytics in plain DuckDB SQL, which the tests compare the jobs with."""
 
 from lendwright.functions.sql import CLOSING_DAY, LOANS_WITH_RETURN, MONTH_ENDS, fines, tidy
 
@@ -222,3 +222,33 @@ FROM readers a JOIN readers b ON a.reader = b.reader AND a.isbn < b.isbn
 GROUP BY a.isbn, b.isbn, a.size, b.size
 HAVING count(*) >= 3
 """
+
+# The true values behind the estimates.
+
+EXACT_ACTIVE_MEMBERS_SQL = f"""
+SELECT month_end, count(issued_id) AS loans, count(DISTINCT issued_member_id) AS active_members
+FROM {MONTH_ENDS}
+LEFT JOIN issued_status ON date_diff('month', issued_date, month_end) BETWEEN 0 AND 17
+GROUP BY ALL
+"""
+
+EXACT_CATEGORY_BORROWERS_SQL = """
+SELECT category, year(issued_date) AS loan_year, count(*) AS loans,
+       count(DISTINCT issued_member_id) AS borrowers
+FROM issued_status JOIN books ON isbn = issued_book_isbn
+WHERE issued_date IS NOT NULL
+GROUP BY category, ROLLUP (loan_year)
+"""
+
+LOAN_DURATIONS_SQL = f"""
+SELECT category, list(first_return - issued_date) AS durations
+FROM {LOANS_WITH_RETURN} JOIN books ON isbn = issued_book_isbn
+WHERE first_return >= issued_date
+GROUP BY ALL
+"""
+
+LOANS_PER_KEY_SQL = """
+SELECT name AS column_name, value AS key_value, count(*) AS loans
+FROM (UNPIVOT issued_status ON issued_member_id, issued_book_isbn, issued_emp_id)
+GROUP BY ALL
+"""

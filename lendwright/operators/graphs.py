@@ -101,12 +101,12 @@ def bipartite_rank(
         share = (F.col("mass") / F.col("degree")).alias("mass")
         sent = masses.select("item_no", every_shard("degree"), share)
         passed_on = (
-            by_item.join(sent, ["item_no", "shard"])
+            by_item.join(sent.hint("merge"), ["item_no", "shard"])
             .groupBy("link_no")
             .agg(F.avg("mass").alias("mass"), F.count("*").alias("reach"))
             .select("link_no", every_shard("reach"), "mass")
         )
-        return by_link.join(passed_on, ["link_no", "shard"]).select("item_no", "mass")
+        return by_link.join(passed_on.hint("merge"), ["link_no", "shard"]).select("item_no", "mass")
 
     try:
         scores = _solve_rank(items.select("item_no", "degree"), walk, damping, tolerance)

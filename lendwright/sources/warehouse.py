@@ -145,14 +145,10 @@ class Warehouse:
         in_parallel(self.spark, lambda path: writes[path].write.parquet(path), writes)
         self._publish(tables, changes.marks)
 
-    def link(
-        self,
-        tables: Mapping[str, tuple[StructType, list[str]]],
-        marks: Mapping[str, Any] | None = None,
-    ) -> None:
+    def link(self, tables: Mapping[str, tuple[StructType, list[str]]]) -> None:
         """Publish existing Parquet folders as tables, without copying them."""
         linked = {name: _entry(schema, folders) for name, (schema, folders) in tables.items()}
-        self._publish({**self._tables, **linked}, marks or {})
+        self._publish({**self._tables, **linked}, {})
 
     def new_folder(self, name: str) -> str:
         """An unused path for rows of the named table."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import importlib
-import importlib.util
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
@@ -57,11 +56,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def sql_of(job: Callable) -> str | None:
     """The SQL that states a job's result, from the `sql` module of the job's package."""
     module_name = f"{job.__module__.rpartition('.')[0]}.sql"
-    if importlib.util.find_spec(module_name) is None:
-        return None
     constant = f"{job.__name__.removeprefix(JOB_PREFIX).upper()}_SQL"
     return getattr(importlib.import_module(module_name), constant, None)
 

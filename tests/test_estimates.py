@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from lendwright.analytics import estimates
-from lendwright.functions.sql import LOANS_WITH_RETURN, MONTH_ENDS
-from tests.support import connect
+from lendwright import Library
+from lendwright.analytics import estimates, sql
+from tests.support import fetch
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -14,11 +14,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir: str, sql: str) -> list[tuple]:
-    with connect(data_dir) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def assert_distinct_counts_close(result, expected: list[tuple]) -> None:
     """All columns but the last are equal; the last is within 5% or 2."""
     estimated = {row[:-1]: row[-1] for row in result.collect()}
@@ -27,33 +22,17 @@ def assert_distinct_counts_close(result, expected: list[tuple]) -> None:
 
 
 def test_active_members(spark, data_dir):
-    sql = f"""
-        SELECT month_end, count(issued_id), count(DISTINCT issued_member_id)
-        FROM {MONTH_ENDS}
-        LEFT JOIN issued_status ON date_diff('month', issued_date, month_end) BETWEEN 0 AND 17
-        GROUP BY ALL
-    """
     result = estimates.run_approx_active_members(spark, data_dir)
-    assert_distinct_counts_close(result, exact(data_dir, sql))
+    assert_distinct_counts_close(result, fetch(data_dir, sql.EXACT_ACTIVE_MEMBERS_SQL))
 
 
 def test_category_borrowers(spark, data_dir):
-    sql = """
-        SELECT category, year(issued_date), count(*), count(DISTINCT issued_member_id)
-        FROM issued_status JOIN books ON isbn = issued_book_isbn WHERE issued_date IS NOT NULL
-        GROUP BY category, ROLLUP (year(issued_date))
-    """
     result = estimates.run_approx_category_borrowers(spark, data_dir)
-    assert_distinct_counts_close(result, exact(data_dir, sql))
+    assert_distinct_counts_close(result, fetch(data_dir, sql.EXACT_CATEGORY_BORROWERS_SQL))
 
 
 def test_loan_durations(spark, data_dir):
-    sql = f"""
-        SELECT category, list(first_return - issued_date)
-        FROM {LOANS_WITH_RETURN} JOIN books ON isbn = issued_book_isbn
-        WHERE first_return >= issued_date GROUP BY ALL
-    """
-    durations = dict(exact(data_dir, sql))
+    durations = dict(fetch(data_dir, sql.LOAN_DURATIONS_SQL))
     result = estimates.run_approx_loan_durations(spark, data_dir).collect()
     assert {row[0]: row[1] for row in result} == {key: len(days) for key, days in durations.items()}
     for category, count, *quantiles in result:
@@ -66,13 +45,8 @@ def test_loan_durations(spark, data_dir):
 
 @pytest.mark.parametrize("share", [0.001, 0.05], ids=["roomy sketch", "overfull sketch"])
 def test_dominant_keys(spark, data_dir, share):
-    sql = """
-        SELECT name, value, count(*)
-        FROM (UNPIVOT issued_status ON issued_member_id, issued_book_isbn, issued_emp_id)
-        GROUP BY ALL
-    """
-    counts = {(column, key): count for column, key, count in exact(data_dir, sql)}
-    bar = share * exact(data_dir, "SELECT count(*) FROM issued_status")[0][0]
+    counts = {row[:2]: row[2] for row in fetch(data_dir, sql.LOANS_PER_KEY_SQL)}
+    bar = share * Library.open(spark, data_dir).loans.count()
     result = estimates.run_approx_dominant_keys(spark, data_dir, share).collect()
     assert {row[:2] for row in result} >= {key for key, count in counts.items() if count >= bar}
     for column, key, estimate in result:

@@ -9,13 +9,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lendwright.models import sql
 from lendwright.models.categories import run_suggest_categories
 from lendwright.models.forecast import run_forecast_category_loans
 from lendwright.models.late_returns import run_predict_late_returns
 from lendwright.models.recommendations import run_recommend_books
 from lendwright.models.segments import run_segment_members
 from tests.awkward_library import awkward_tables
-from tests.support import assert_rows, bag_of, connect
+from tests.support import assert_matches_sql, assert_rows, bag_of, fetch
 
 
 @pytest.fixture
@@ -39,13 +40,8 @@ def test_late_returns_are_ranked_and_calibrated(spark, medium_dir):
 
 def test_later_returns_change_labels_but_no_prediction(spark, awkward_dir, without_later):
     scored = run_predict_late_returns(spark, awkward_dir)
-    with connect(awkward_dir) as connection:
-        labels = connection.sql("""
-            SELECT issued_id, count(*) FILTER (return_date - issued_date <= 30) = 0
-            FROM issued_status LEFT JOIN return_status USING (issued_id)
-            WHERE issued_date BETWEEN '2025-04-01' AND '2025-07-31' GROUP BY issued_id
-        """).fetchall()
-    assert_rows(scored.where("late_probability BETWEEN 0 AND 1"), labels, "issued_id", "was_late")
+    labels = scored.where("late_probability BETWEEN 0 AND 1").drop("late_probability")
+    assert_matches_sql(labels, sql.LATE_LABELS_SQL, awkward_dir)
     blind = run_predict_late_returns(spark, without_later("return_status", "2025-04-01"))
     assert bag_of(blind.drop("was_late")) == bag_of(scored.drop("was_late"))
 
@@ -57,14 +53,8 @@ def test_without_a_history_a_loan_has_even_odds(spark, data_dir_of):
 
 def borrowed(data_dir: str) -> tuple[dict, dict]:
     """Each member's books before March 2025, and from then on."""
-    with connect(data_dir) as connection:
-        loans = connection.sql("""
-            SELECT member_id, isbn, issued_date FROM issued_status
-            JOIN members ON member_id = issued_member_id JOIN books ON isbn = issued_book_isbn
-            WHERE issued_date IS NOT NULL
-        """).fetchall()
     earlier, later = defaultdict(set), defaultdict(set)
-    for member, isbn, day in loans:
+    for member, isbn, day in fetch(data_dir, sql.KNOWN_BORROWINGS_SQL):
         (earlier if day < date(2025, 3, 1) else later)[member].add(isbn)
     return earlier, later
 
@@ -111,6 +101,7 @@ def test_the_forecast_is_close(spark, medium_dir):
 
 def test_later_loans_change_no_forecast(spark, awkward_dir, without_later):
     seen = run_forecast_category_loans(spark, awkward_dir).where("forecast_loans >= 0")
+    assert_matches_sql(seen.drop("forecast_loans"), sql.ACTUAL_CATEGORY_LOANS_SQL, awkward_dir)
     blind = run_forecast_category_loans(spark, without_later("issued_status", "2025-03-01"))
     assert bag_of(blind.drop("actual_loans")) == bag_of(seen.drop("actual_loans"))
 
@@ -139,15 +130,7 @@ def test_categories_come_from_training_books_only(spark, data_dir_of):
 
 def test_segments_are_tight_and_settled(spark, medium_dir):
     result = run_segment_members(spark, medium_dir)
-    with connect(medium_dir) as connection:
-        measures = connection.sql("""
-            SELECT member_id, DATE '2025-08-31' - max(issued_date), count(*),
-                   coalesce(sum(rental_price), 0)
-            FROM issued_status JOIN members ON member_id = issued_member_id
-            LEFT JOIN books ON isbn = issued_book_isbn
-            WHERE issued_date <= '2025-08-31' GROUP BY member_id
-        """).fetchall()
-    assert_rows(result.drop("segment"), measures)
+    assert_matches_sql(result.drop("segment"), sql.MEMBER_MEASURES_SQL, medium_dir)
 
     table = np.array([row[1:] for row in result.collect()], dtype=float)
     logs, segments = np.log1p(table[:, :3]), table[:, 3].astype(int) - 1
