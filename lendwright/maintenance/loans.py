@@ -73,13 +73,20 @@ def archive_closed_loans(
 
 
 def backfill_loan_titles(library: Library) -> Changes:
-    """Give loans without a title that of their book; `backfilled` marks those that got one."""
-    titles = library.books.select(F.col("isbn").alias("issued_book_isbn"), "book_title")
-    filled = F.col("issued_book_name").isNull() & F.col("book_title").isNotNull()
-    loans = library.loans.join(titles, "issued_book_isbn", "left").withColumns(
-        {"issued_book_name": F.coalesce("issued_book_name", "book_title"), "backfilled": filled}
+    """Give loans without a title that of their book; `backfilled` marks those that got one.
+
+    The many loans that have a title go around the join, so they are never shuffled.
+    """
+    has_title = F.col("issued_book_name").isNotNull()
+    titles = library.books.select("isbn", "book_title").toDF("issued_book_isbn", "issued_book_name")
+    looked_up = (
+        library.loans.where(~has_title)
+        .drop("issued_book_name")
+        .join(titles, "issued_book_isbn", "left")
+        .withColumn("backfilled", has_title)
     )
-    return Changes(replace={LOANS.name: loans.select(*LOANS.columns, "backfilled")})
+    untouched = library.loans.where(has_title).withColumn("backfilled", F.lit(False))
+    return Changes(replace={LOANS.name: untouched.unionByName(looked_up)})
 
 
 def run_append_offline_loans(

@@ -30,11 +30,12 @@ def forecast_category_loans(library: Library, first_month: date, months: int = 6
         raise ValueError("a forecast covers one to twelve months")
     first = month_number_of(first_month)
     month, loans = F.col("month"), F.col("loans")
+    per_book = library.loans.groupBy("issued_book_isbn", month_number("issued_date").alias("month"))
     monthly = materialize(
-        with_category(library.loans, library.books)
-        .dropna(subset=["category", "issued_date"])
-        .groupBy("category", month_number("issued_date").alias("month"))
-        .agg(F.count("*").alias("loans"))
+        with_category(per_book.count(), library.books)
+        .dropna(subset=["category", "month"])
+        .groupBy("category", "month")
+        .agg(F.sum("count").alias("loans"))
     )
     two_years = monthly.where(month.between(first - 24, first - 1))
     totals = dict(two_years.groupBy("month").agg(F.sum("loans")).collect())

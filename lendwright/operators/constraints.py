@@ -51,14 +51,16 @@ def value_problem(field: Field, value: Column) -> Column:
 
 def conform(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """Rows with the table's columns, order and types, then `keep`. Missing columns are null."""
-    given = set(rows.columns)
-    values = [
-        typed_value(field, F.col(field.name))
-        if field.name in given
-        else F.lit(None).cast(field.data_type)
-        for field in spec.fields
-    ]
-    return rows.select(*values, *keep).toDF(*spec.columns, *keep)
+    given = {column.name: column.dataType for column in rows.schema}
+
+    def value(field: Field) -> Column | str:
+        if field.name not in given:
+            return F.lit(None).cast(field.data_type).alias(field.name)
+        if given[field.name] != field.data_type:
+            return typed_value(field, F.col(field.name)).alias(field.name)
+        return field.name
+
+    return rows.select(*map(value, spec.fields), *keep)
 
 
 def require_columns(rows: DataFrame, spec: TableSpec, *allowed: str) -> None:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +15,17 @@ def with_slices(rows: DataFrame, position: Column, slices: int, name: str) -> Da
 
     Slices are numbered from 0 in rising order of position; there are at most `slices` of them.
     """
-    placed = rows.withColumn("_position", position.cast("double"))
+    value = position.cast("double")
     shares = [step / slices for step in range(1, slices)]
-    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.1 / slices))) if shares else []
-    if not cuts:
-        return rows.withColumn(name, F.lit(0))
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
-    return slicer.transform(placed).select(*rows.columns, F.col(name).cast("int").alias(name))
+    cuts = sorted(set(rows.select(value.alias(name)).approxQuantile(name, shares, 0.1 / slices)))
+
+    def search(passed: Column, step: Column) -> Column:
+        next_cut = F.get(F.lit(cuts).cast("array<double>"), passed + step - 1)
+        return F.when(next_cut <= F.col(name), passed + step).otherwise(passed)
+
+    halving_steps = [1 << bit for bit in reversed(range(slices.bit_length()))]
+    cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), search)
+    return rows.withColumn(name, value).withColumn(name, cuts_passed)
 
 
 def accumulate(
