@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lendwright.functions.dates import month_start
 from lendwright.functions.money import or_zero
 from lendwright.operators.joins import union_all
-from lendwright.operators.loans import count_loans, with_first_return, with_parent_keys
+from lendwright.operators.loans import count_loans, join_parent, with_first_return, with_price
 from lendwright.operators.ordered import top_per_group
 from lendwright.reports.staff import branch_staff
+from lendwright.session import write_scratch_table
 from lendwright.sources.library import Library
 
 
@@ -20,10 +21,9 @@ def branch_monthly_rollup(library: Library) -> DataFrame:
     Each dated loan of a known book and branch counts once, however often it was returned.
     """
     loans = (
-        with_parent_keys(with_first_return(library.loans, library.returns))
-        .dropna(subset="issued_date")
-        .join(library.books, "isbn")
-        .join(branch_staff(library), "emp_id")
+        with_first_return(library.loans.dropna(subset="issued_date"), library.returns)
+        .transform(with_price, library)
+        .transform(join_parent, write_scratch_table(branch_staff(library)), library.loans)
         .withColumn("issue_month", month_start("issued_date"))
     )
     grain = F.lit(["branch_month", "branch", "total"])[F.bit_count(F.grouping_id())]

@@ -56,7 +56,7 @@ def approx_active_members(
 def approx_category_borrowers(library: Library) -> DataFrame:
     """Dated loans and estimated distinct borrowers per category and year; a null year means all."""
     yearly = (
-        with_category(library.loans.dropna(subset="issued_date"), library.books)
+        with_category(library.loans.dropna(subset="issued_date"), library)
         .groupBy("category", F.year("issued_date").alias("loan_year"))
         .agg(F.count("*").alias("loans"), _sketch_of("member_id").alias("sketch"))
     )
@@ -73,7 +73,7 @@ def approx_loan_durations(library: Library) -> DataFrame:
     returned = with_first_return(library.loans, library.returns).where(duration >= 0)
     quantiles = F.percentile_approx(duration, list(DURATION_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        with_category(returned, library.books)
+        with_category(returned, library)
         .groupBy("category")
         .agg(
             F.count("*").alias("returned_loans"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, month_start
-from lendwright.operators.loans import with_first_return, with_parent_keys
+from lendwright.operators.loans import join_parent, with_first_return
 from lendwright.policy import CLOSING_DATE, GRACE_DAYS
 from lendwright.sources.files import Folder
 from lendwright.sources.library import Library
@@ -32,11 +32,12 @@ def loan_ledger(
     age, returned = age_in_days("issued_date", as_of), F.col("returned")
     state = F.when(returned, "returned").when(age > GRACE_DAYS, "overdue").otherwise("open")
     days_out = F.when(returned, F.datediff("return_date", "issued_date")).otherwise(age)
+    books = library.books.select("isbn", "book_title", "category", "rental_price")
     return (
-        with_parent_keys(with_first_return(loans, library.returns))
-        .join(library.employees, "emp_id", "left")
-        .join(library.members, "member_id", "left")
-        .join(library.books, "isbn", "left")
+        with_first_return(loans, library.returns)
+        .transform(join_parent, library.employees.select("emp_id", "branch_id"), loans, "left")
+        .transform(join_parent, library.members.select("member_id", "member_name"), loans, "left")
+        .transform(join_parent, books, loans, "left")
         .select(
             "issued_id",
             "issued_date",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, month_number, month_start, months_before
 from lendwright.functions.money import days_late, fine, or_zero, total
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.loans import with_first_return, with_parent_keys
 from lendwright.policy import ACTIVE_MONTHS, CLOSING_DATE
 from lendwright.schema import MEMBERS
@@ -29,8 +30,9 @@ def member_accounts(library: Library, as_of: date | None = None) -> DataFrame:
             F.sum(F.when(is_open, days_late(age_in_days("issued_date", as_of)))).alias("late_days"),
         )
     )
+    prices, like = library.books.select("isbn", "rental_price"), with_parent_keys(library.loans)
     per_member = (
-        per_book.join(library.books, "isbn", "left")
+        join_skewed(per_book, prices, "isbn", "left", like=like)
         .groupBy("member_id")
         .agg(
             F.sum("loans").alias("loans"),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.text import tidy
 from lendwright.operators.graphs import ancestors, bipartite_rank, connected_components
-from lendwright.operators.joins import join_summary
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.loans import with_parent_keys
 from lendwright.operators.pairs import overlapping_sets
 from lendwright.reports.staff import employee_managers
 from lendwright.schema import ADDRESS_CHANGES, MEMBERS
-from lendwright.session import materialize
+from lendwright.session import write_scratch_table
 from lendwright.sources.library import Library, read_table
 
 
@@ -22,7 +22,7 @@ def management_chain(library: Library) -> DataFrame:
     Only managers can be above anyone, so the chains are followed among them alone. Nobody is their
     own superior, and in a circle everyone is above each of the others once.
     """
-    reports_to = materialize(
+    reports_to = write_scratch_table(
         employee_managers(library)
         .where(F.col("emp_id") != F.col("manager_id"))
         .select("emp_id", "manager_id")
@@ -33,7 +33,7 @@ def management_chain(library: Library) -> DataFrame:
     names = library.employees.select("emp_id", "emp_name").toDF("superior_id", "superior_name")
     superiors = above.union(themselves).toDF("manager_id", "superior_id", "steps")
     return (
-        reports_to.join(superiors.join(names, "superior_id"), "manager_id")
+        join_skewed(reports_to, superiors.join(names, "superior_id"), "manager_id")
         .where(F.col("emp_id") != F.col("superior_id"))
         .select("emp_id", "superior_id", "superior_name", (F.col("steps") + 1).alias("levels_up"))
     )
@@ -45,8 +45,8 @@ def member_households(library: Library, changes: DataFrame) -> DataFrame:
     Everyone at an address is linked to its least member only, so a crowded one makes no pairs.
     """
     members = library.keys(MEMBERS.name)
-    reported = changes.select("member_id", "new_address").join(members, "member_id")
-    residences = materialize(
+    reported = join_skewed(changes.select("member_id", "new_address"), members, "member_id")
+    residences = write_scratch_table(
         library.members.select("member_id", "member_address")
         .union(reported)
         .select("member_id", tidy("member_address").alias("address"))
@@ -57,14 +57,14 @@ def member_households(library: Library, changes: DataFrame) -> DataFrame:
         .agg(F.min("member_id").alias("head"), F.count("*").alias("residents"))
         .where(F.col("residents") > 1)
     )
-    links = join_summary(residences, heads, "address").select("member_id", "head")
+    links = join_skewed(residences, heads, "address").select("member_id", "head")
     dependants = connected_components(links).toDF("member_id", "household_id")
     sizes = dependants.groupBy("household_id").agg((F.count("*") + 1).alias("household_size"))
     housed = members.join(dependants, "member_id", "left").withColumn(
         "household_id", F.coalesce("household_id", "member_id")
     )
     return (
-        join_summary(housed, sizes, "household_id", "left")
+        join_skewed(housed, sizes, "household_id", "left", like=dependants)
         .select("member_id", "household_id", "household_size")
         .fillna({"household_size": 1})
     )

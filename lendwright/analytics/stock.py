@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import month_start
-from lendwright.operators.joins import join_summary, union_all
+from lendwright.operators.joins import join_skewed, union_all
 from lendwright.operators.loans import (
     join_on_loan,
     with_category,
@@ -18,7 +18,7 @@ from lendwright.operators.loans import (
 from lendwright.operators.ordered import top_per_group
 from lendwright.policy import CLOSING_DATE
 from lendwright.schema import BOOKS
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
 
 _DAYS_PER_WORD = 62
@@ -34,7 +34,7 @@ def daily_open_loans(library: Library, first_day: date, last_day: date) -> DataF
     loans = with_first_return(library.loans.dropna(subset="issued_date"), library.returns)
     end = F.when(F.col("returned"), F.greatest("issued_date", "return_date"))
     moves = materialize(
-        with_category(loans, library.books)
+        with_category(loans, library)
         .select("category", F.posexplode(F.array("issued_date", end)).alias("is_end", "day"))
         .dropna(subset="day")
         .groupBy("category", F.col("day").alias("calendar_day"))
@@ -106,16 +106,18 @@ def top_books_per_category(library: Library, count: int = 3) -> DataFrame:
 def return_condition(library: Library) -> DataFrame:
     """How many of each category's returns came back in each `quality`. Exact copies count once."""
     recorded = F.nullif(F.lower(F.trim("book_quality")), F.lit(""))
-    counts = materialize(
-        with_category(join_on_loan(library.returns.distinct(), library.loans), library.books)
-        .groupBy("category", F.coalesce(recorded, F.lit("unrecorded")).alias("quality"))
-        .agg(F.count("*").alias("return_count"))
+    quality = F.coalesce(recorded, F.lit("unrecorded")).alias("quality")
+    per_loan = library.returns.distinct().groupBy("issued_id", quality).count()
+    counts = write_scratch_table(
+        with_category(join_on_loan(per_loan, library.loans), library)
+        .groupBy("category", "quality")
+        .agg(F.sum("count").alias("return_count"))
     )
     # Quality is free text, so a category may have too many rows for a window.
     shelf = F.struct("category").alias("shelf")
     totals = counts.groupBy(shelf).agg(F.sum("return_count").alias("returns"))
     return (
-        join_summary(counts.select("*", shelf), totals, "shelf")
+        join_skewed(counts.select("*", shelf), totals, "shelf")
         .withColumn("category_share", F.col("return_count") / F.col("returns"))
         .select("category", "quality", "return_count", "category_share")
     )

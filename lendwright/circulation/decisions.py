@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.text import fits, notice
 from lendwright.operators.chains import LINKS_PER_TASK, reachable
-from lendwright.operators.joins import flag_known, join_summary, rows_named_by, union_all
+from lendwright.operators.joins import flag_known, join_skewed, rows_named_by, union_all
 from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.policy import AVAILABLE, ISSUED_NOTICE, RETURNED_NOTICE, UNAVAILABLE_NOTICE
 from lendwright.schema import DESK_REQUESTS, EMPLOYEES, LOANS, MEMBERS, RETURNS
@@ -36,17 +36,15 @@ def of_kind(requests: DataFrame, kind: str) -> DataFrame:
 def route_by_availability(library: Library, requests: DataFrame) -> DataFrame:
     """Each issue request with its book's stored flag and the `route` available or unavailable."""
     route = F.when(F.col("status") == AVAILABLE, "available").otherwise("unavailable")
-    return (
-        of_kind(requests, ISSUE)
-        .join(library.books, "isbn", "left")
-        .select("seq", "isbn", "book_title", "status", route.alias("route"))
-    )
+    books = library.books.select("isbn", "book_title", "status")
+    routed = join_skewed(of_kind(requests, ISSUE).select("seq", "isbn"), books, "isbn", "left")
+    return routed.select("seq", *books.columns, route.alias("route"))
 
 
 def decide_returns(library: Library, requests: DataFrame) -> DataFrame:
     """Decide the return requests alone, against the stored loans. Their order does not matter."""
     returns = of_kind(requests, RETURN)
-    named = join_summary(returns, _stored_loans(library, returns), "issued_id", "left")
+    named = join_skewed(returns, _stored_loans(library, returns), "issued_id", "left")
     calls = named.withColumns({"isbn": F.col("loan_isbn"), "fault": _return_fault()})
     return _decided(calls, _return_outcome(F.col("stored")))
 
@@ -68,7 +66,7 @@ def decide_issues(
         .when(F.coalesce(F.col("seq") < F.col("winner"), "on_shelf"), "rejected")
         .otherwise("unavailable")
     )
-    return _decided(join_summary(calls, winners, "isbn", "left"), outcome)
+    return _decided(join_skewed(calls, winners, "isbn", "left", like=requests), outcome)
 
 
 def decide_log(
@@ -129,10 +127,12 @@ def _screen(library: Library, requests: DataFrame, used_ids: DataFrame | None) -
     `stored` or was asked for by the earlier request `loan_seq`.
     """
     shelf = library.books.select("isbn", F.col("status").eqNullSafe(AVAILABLE).alias("on_shelf"))
-    calls = flag_known(requests, "member_id", library.keys(MEMBERS.name), "member_known")
-    calls = flag_known(calls, "emp_id", library.keys(EMPLOYEES.name), "employee_known")
-    calls = calls.join(shelf, "isbn", "left")
-    calls = join_summary(calls, _id_owners(library, requests, used_ids), "issued_id", "left")
+    members, employees = library.keys(MEMBERS.name), library.keys(EMPLOYEES.name)
+    owners = _id_owners(library, requests, used_ids)
+    calls = flag_known(requests, "member_id", members, "member_known", like=requests)
+    calls = flag_known(calls, "emp_id", employees, "employee_known", like=requests)
+    calls = join_skewed(calls, shelf, "isbn", "left", like=requests)
+    calls = join_skewed(calls, owners, "issued_id", "left", like=requests)
 
     is_issue, is_return = F.col("kind") == ISSUE, F.col("kind") == RETURN
     owner_seq = F.col("owner_seq")
@@ -227,7 +227,7 @@ def _found_book(faulty_issues: DataFrame, chances: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("freed_at"))
     )
     return (
-        join_summary(faulty_issues.select("seq", turn), freed, "book_turn")
+        join_skewed(faulty_issues.select("seq", turn), freed, "book_turn")
         .where(F.col("freed_at") <= F.col("seq"))
         .select("seq")
     )

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lendwright.circulation.decisions import RETURN, of_kind
 from lendwright.functions.text import notice
-from lendwright.operators.joins import join_summary, rows_named_by
-from lendwright.operators.loans import join_on_loan, open_loans, with_parent_keys
+from lendwright.operators.joins import join_skewed, rows_named_by, union_all
+from lendwright.operators.loans import join_parent, open_loans, with_parent_keys, with_price
+from lendwright.operators.ordered import repeat_in_order
 from lendwright.policy import RETURNED_NOTICE
 from lendwright.reports.loans import without_return_date
-from lendwright.schema import DESK_REQUESTS
+from lendwright.schema import DESK_REQUESTS, LOANS
 from lendwright.sources.library import Library, read_table
 
 
@@ -26,8 +27,7 @@ def run_staff_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_loan_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each loan of a known book with its price."""
     library = Library.open(spark, data_dir)
-    charged = with_parent_keys(library.loans).join(library.books, "isbn")
-    return charged.select("issued_id", "isbn", "rental_price")
+    return with_price(library.loans, library).select("issued_id", "isbn", "rental_price")
 
 
 def run_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def run_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     library = Library.open(spark, data_dir)
     loans = with_parent_keys(library.loans).select("isbn", "issued_id", "issued_date")
     books = library.books.select("isbn", "book_title")
-    # This is a left join in two halves, since Spark cannot split a hot key on a left join's right.
+    # This is a left join in two halves, since a hot key on a left join's right cannot be split.
     never_lent = books.join(loans.select("isbn").distinct(), "isbn", "left_anti")
-    return books.join(loans, "isbn").unionByName(never_lent, allowMissingColumns=True)
+    return union_all([never_lent, join_skewed(loans, books, "isbn")])
 
 
 def run_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def run_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_loans_without_return_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the open loans, and the others once for each return row that lacks a date."""
     library = Library.open(spark, data_dir)
-    return without_return_date(library.loans, library.returns)
+    loans = without_return_date(library.loans, library.returns)
+    return repeat_in_order(loans, F.col("entries"), ["issued_id"]).select(LOANS.columns)
 
 
 def run_pay_against_manager(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +64,11 @@ def run_pay_against_manager(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_loan_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each loan of a known member and book, with who issued it and where, if that is known."""
     library = Library.open(spark, data_dir)
+    loans, staff = library.loans, library.employees.join(library.branch, "branch_id", "left")
     return (
-        with_parent_keys(library.loans)
-        .join(library.employees.join(library.branch, "branch_id", "left"), "emp_id", "left")
-        .join(library.members, "member_id")
-        .join(library.books, "isbn")
+        join_parent(loans, staff.select("emp_id", "emp_name", "branch_address"), loans, "left")
+        .transform(join_parent, library.members.select("member_id", "member_name"), loans)
+        .transform(join_parent, library.books.select("isbn", "book_title"), loans)
         .select("issued_id", "member_name", "book_title", "emp_name", "branch_address")
     )
 
@@ -76,7 +77,7 @@ def run_pending_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each return request with the book of the stored loan that it names, if there is one."""
     requests = of_kind(read_table(spark, data_dir, DESK_REQUESTS), RETURN)
     loans = rows_named_by(Library.open(spark, data_dir).loans, requests, "issued_id")
-    named = join_summary(requests, loans, "issued_id", "left")
+    named = join_skewed(requests, loans, "issued_id", "left")
     return named.select("seq", "issued_id", "issued_book_isbn", "issued_book_name")
 
 
@@ -84,5 +85,6 @@ def run_return_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprint the desk's thanks for each recorded return."""
     library = Library.open(spark, data_dir)
     message = notice(RETURNED_NOTICE, "issued_book_name").alias("message")
-    named = join_on_loan(library.returns, library.loans, "left")
+    returns = library.returns.select("return_id", "issued_id")
+    named = join_skewed(returns, library.loans, "issued_id", "left", like=library.returns)
     return named.select("return_id", "issued_id", message)

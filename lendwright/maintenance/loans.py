@@ -14,6 +14,7 @@ from lendwright.operators.constraints import (
     require_columns,
     screen_rows,
 )
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.loans import with_first_return
 from lendwright.operators.mutations import delete_by_keys, delete_where
 from lendwright.policy import ACTIVE_MONTHS, CLOSING_DATE
@@ -82,7 +83,7 @@ def backfill_loan_titles(library: Library) -> Changes:
     looked_up = (
         library.loans.where(~has_title)
         .drop("issued_book_name")
-        .join(titles, "issued_book_isbn", "left")
+        .transform(join_skewed, titles, "issued_book_isbn", "left")
         .withColumn("backfilled", has_title)
     )
     untouched = library.loans.where(has_title).withColumn("backfilled", F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwright.functions.dates import clock_seconds
 from lendwright.functions.text import fits
 from lendwright.operators.constraints import check_foreign_key
-from lendwright.operators.joins import flag_known
+from lendwright.operators.joins import flag_known, join_skewed
 from lendwright.operators.mutations import insert_rows, update_where
 from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.schema import ADDRESS_CHANGES, LOAN_INTAKE, MEMBERS
@@ -23,7 +23,7 @@ ADDRESS_HISTORY = "member_address_history"
 def refused_address_changes(library: Library, changes: DataFrame) -> DataFrame:
     """The changes that cannot be applied, with the `reason` unknown_member or too_long."""
     reason = F.when(~F.col("known"), "unknown_member").when(~_address_fits(), "too_long")
-    flagged = flag_known(changes, "member_id", library.keys(MEMBERS.name), "known")
+    flagged = flag_known(changes, "member_id", library.keys(MEMBERS.name), "known", like=changes)
     return flagged.select(*changes.columns, reason.alias("reason")).dropna(subset="reason")
 
 
@@ -75,7 +75,7 @@ def member_address_history(library: Library, changes: DataFrame) -> DataFrame:
     time = clock_seconds(F.col("changed_at"))
 
     with_previous = accumulate(
-        materialize(moments.join(stored, "member_id")),
+        materialize(join_skewed(moments, stored, "member_id", like=changes)),
         ["member_id"],
         time,
         {"previous": (F.max, F.struct("changed_at", "new_address"))},

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary, union_all
+from lendwright.operators.joins import join_skewed, union_all
 from lendwright.operators.mutations import child_columns
 from lendwright.schema import BOOKS, BRANCH, DELETE_REQUESTS, EMPLOYEES, MEMBERS, TableSpec
 from lendwright.session import materialize
@@ -35,7 +35,7 @@ def delete_unreferenced_parents(library: Library, requests: DataFrame) -> Change
     )
     asked = requests.where(F.col("table_name").isin([parent.name for parent in PARENTS]))
     outcomes = materialize(
-        join_summary(asked, usage, ["table_name", "key_value"], "left")
+        join_skewed(asked, usage, ["table_name", "key_value"], "left")
         .select(*DELETE_REQUESTS.columns, outcome.alias("outcome"), "child_rows")
         .fillna({"child_rows": 0})
     )

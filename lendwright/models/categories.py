@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.text import tidy
-from lendwright.operators.joins import join_summary
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.ordered import first_per_group
 from lendwright.session import materialize
 from lendwright.sources.library import Library
@@ -39,7 +39,7 @@ def suggest_categories(training: DataFrame, books: DataFrame) -> DataFrame:
         .withColumn("weight", F.log1p(F.col("count") / (PRIOR_BOOKS * prior)))
     )
     candidates = (
-        join_summary(books.select("isbn", _token()), evidence, "token")
+        join_skewed(books.select("isbn", _token()), evidence, "token")
         .groupBy("isbn", F.col("category").alias("suggestion"), "books")
         .agg(F.round(F.sum("weight") + F.log(F.col("books") / (most or 1)), 9).alias("lead"))
         .where(F.col("lead") > 0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import first_day_of, month_number, month_number_of
-from lendwright.operators.loans import with_category
+from lendwright.operators.loans import with_parent_keys
 from lendwright.session import materialize
 from lendwright.sources.library import Library
 
@@ -30,9 +30,11 @@ def forecast_category_loans(library: Library, first_month: date, months: int = 6
         raise ValueError("a forecast covers one to twelve months")
     first = month_number_of(first_month)
     month, loans = F.col("month"), F.col("loans")
-    per_book = library.loans.groupBy("issued_book_isbn", month_number("issued_date").alias("month"))
     monthly = materialize(
-        with_category(per_book.count(), library.books)
+        with_parent_keys(library.loans)
+        .groupBy("isbn", month_number("issued_date").alias("month"))
+        .count()
+        .join(library.books, "isbn")
         .dropna(subset=["category", "month"])
         .groupBy("category", "month")
         .agg(F.sum("count").alias("loans"))

@@ -7,10 +7,11 @@ from operator import mul
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.operators.loans import with_first_return, with_parent_keys
+from lendwright.operators.joins import join_skewed
+from lendwright.operators.loans import join_parent, with_first_return
 from lendwright.policy import GRACE_DAYS
 from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
@@ -33,9 +34,10 @@ def predict_late_returns(library: Library, first_day: date, last_day: date) -> D
     is_scored = F.col("issued_date").between(first_day, last_day)
     on_time = F.datediff("return_date", "issued_date") <= GRACE_DAYS
     needed = library.loans.where(trains | is_scored)
+    books = library.books.select("isbn", "category", "rental_price")
     loans = materialize(
-        with_parent_keys(with_first_return(needed, library.returns))
-        .join(library.books, "isbn", "left")
+        with_first_return(needed, library.returns)
+        .transform(join_parent, books, library.loans, "left")
         .select(
             "issued_id",
             *PRIOR_LOANS,
@@ -50,8 +52,8 @@ def predict_late_returns(library: Library, first_day: date, last_day: date) -> D
     probability = F.lit(overall_rate)
     if 0 < late < seen:
         for group, record in _late_records(training).items():
-            training = training.join(record, group, "left")
-            scored = scored.join(record, group, "left")
+            training = join_skewed(training, record, group, "left", like=loans)
+            scored = join_skewed(scored, record, group, "left", like=loans)
         model = _fit(training, _features(overall_rate))
         terms = map(mul, _features(overall_rate), model.coefficients.toArray().tolist())
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import union_all
+from lendwright.operators.joins import join_skewed, union_all
 from lendwright.operators.loans import with_parent_keys
-from lendwright.operators.ordered import accumulate, top_per_group
+from lendwright.operators.ordered import accumulate, repeat_in_order, top_per_group
 from lendwright.schema import BOOKS, MEMBERS
 from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
@@ -37,12 +37,12 @@ def recommend_books(library: Library, before: date, count: int = 10) -> DataFram
     books = _by_popularity(pairs)
     members = write_scratch_table(pairs.groupBy("member_id").agg(F.count("*").alias("books_read")))
     history = materialize(
-        pairs.join(books, "isbn")
-        .join(members, "member_id")
+        join_skewed(pairs, books, "isbn")
+        .transform(join_skewed, members, "member_id", like=pairs)
         .select("member_id", "book", "loans", "day", "books_read")
     )
 
-    by_rule = history.join(_rules(history, books), "book").select(
+    by_rule = join_skewed(history, _rules(history, books), "book").select(
         "member_id",
         F.col("other").alias("book"),
         (F.sqrt("loans") * F.col("strength")).alias("affinity"),
@@ -50,7 +50,8 @@ def recommend_books(library: Library, before: date, count: int = 10) -> DataFram
     )
     # Going as far down the chart as a member has read always leaves `count` unread books.
     by_chart = (
-        _top_of_chart(members, F.col("books_read") + count)
+        repeat_in_order(members, F.col("books_read") + count, ["member_id"])
+        .withColumnRenamed("copy", "book")
         .join(books, "book")
         .select("member_id", "book", "popularity")
     )
@@ -68,12 +69,12 @@ def recommend_books(library: Library, before: date, count: int = 10) -> DataFram
 
 def _history(library: Library, before: date) -> DataFrame:
     """Each member's books, with their number of `loans` and the `day` of the first."""
+    loans = with_parent_keys(library.loans.where(F.col("issued_date") < before))
     return materialize(
-        with_parent_keys(library.loans.where(F.col("issued_date") < before))
-        .groupBy("member_id", "isbn")
+        loans.groupBy("member_id", "isbn")
         .agg(F.count("*").alias("loans"), F.min("issued_date").alias("day"))
-        .join(library.keys(BOOKS.name), "isbn")
-        .join(library.keys(MEMBERS.name), "member_id")
+        .transform(join_skewed, library.keys(BOOKS.name), "isbn", like=loans)
+        .transform(join_skewed, library.keys(MEMBERS.name), "member_id", like=loans)
     )
 
 
@@ -87,13 +88,6 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     return write_scratch_table(ranked.fillna({"book": 0}).withColumn("popularity", popularity))
 
 
-def _top_of_chart(members: DataFrame, depth: Column, page: int = 4096) -> DataFrame:
-    """Each member with the first `depth` books of the chart. A long list is made in pages."""
-    pages = members.withColumn("start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(page))))
-    places = F.sequence("start", F.least(F.col("start") + page, depth) - 1)
-    return pages.repartition("member_id", "start").withColumn("book", F.explode(places))
-
-
 def _rules(history: DataFrame, books: DataFrame) -> DataFrame:
     """Rules that readers of `book` go on to `other`, with their `strength` and its `popularity`."""
     parts = F.ceil(F.col("books_read") / BOOKS_PER_READER)

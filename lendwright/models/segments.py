@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, reporting_day
 from lendwright.functions.money import or_zero
-from lendwright.operators.loans import with_parent_keys
+from lendwright.operators.loans import with_price
 from lendwright.operators.ordered import with_slices
 from lendwright.policy import CLOSING_DATE
 from lendwright.schema import MEMBERS
@@ -29,9 +29,9 @@ def segment_members(library: Library, as_of: date | None = None, segments: int =
 
     Segments are k-means clusters of the measures' standardized logarithms.
     """
+    loans = library.loans.where(F.col("issued_date") <= reporting_day(as_of))
     members = materialize(
-        with_parent_keys(library.loans.where(F.col("issued_date") <= reporting_day(as_of)))
-        .join(library.books, "isbn", "left")
+        with_price(loans, library, "left")
         .groupBy("member_id")
         .agg(
             age_in_days(F.max("issued_date"), as_of).alias("recency_days"),

@@ -120,8 +120,8 @@ def find_faults(feed: DataFrame, spec: TableSpec, keys_of: Callable[[str], DataF
     flagged = feed
     for foreign_key in spec.declared_keys:
         if foreign_key.column in feed.columns:
-            known = f"{foreign_key.column}_known"
-            flagged = flag_known(flagged, foreign_key.column, keys_of(foreign_key.parent), known)
+            known, parents = f"{foreign_key.column}_known", keys_of(foreign_key.parent)
+            flagged = flag_known(flagged, foreign_key.column, parents, known, like=feed)
             orphan = F.col(foreign_key.column).isNotNull() & ~F.col(known)
             fault = fault.when(orphan, "missing_parent")
     return flagged.select(*feed.columns, fault.alias("outcome"))

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary, union_all, with_numbers
+from lendwright.operators.joins import join_skewed, union_all, with_numbers
 from lendwright.session import materialize, write_scratch_table
 
 # The edges of one vertex are spread over join keys of about this many edges each.
@@ -34,12 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         # Each node hands its greater neighbours, and then its lesser ones, to its least neighbour.
-        lowered = edges.join(nodes.withColumnRenamed("node", "low"), "low").select(
+        lowered = join_skewed(edges, nodes.withColumnRenamed("node", "low"), "low").select(
             "high", F.col("least").alias("low")
         )
         least = lowered.groupBy("high").agg(F.min("low").alias("least"))
         handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        edges = join_summary(lowered, least, "high").select(handed, "least").toDF("high", "low")
+        with_least = join_skewed(lowered, least, "high", like=edges)
+        edges = with_least.select(handed, "least").toDF("high", "low")
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def bipartite_rank(
     def every_shard(degree: str) -> Column:
         return F.explode(F.sequence(F.lit(0), shards(degree) - 1)).alias("shard")
 
-    numbered = materialize(edges.join(items, "item").join(links, "link").drop("item", "link"))
+    numbered = join_skewed(join_skewed(edges, items, "item"), links, "link", like=edges)
+    numbered = materialize(numbered.drop("item", "link"))
 
     def partitioned(own: str, degree: str, other: str) -> DataFrame:
         shard = F.pmod(F.xxhash64(other), shards(degree)).alias("shard")

@@ -1,9 +1,8 @@
 """Joins that stay balanced when one member, book or employee holds a large share of the rows.
 
 Jobs aggregate before they join wherever the result allows it, which leaves one row per key. Where
-every row must survive the join, adaptive execution splits the hot key's partition over many
-tasks. It does so only if both inputs come straight from a shuffle, which the helpers here ensure.
-No side is ever forced into a broadcast: Spark picks one when a side's size allows it.
+every row must survive the join, `join_skewed` salts the hot keys. No side is ever forced into a
+broadcast: Spark picks one when a side's size allows it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.session import write_scratch_table
+from lendwright.session import shuffle_partitions, write_scratch_table
+
+# This many of the most frequent keys are salted, as found in this share of the rows.
+SALTED_KEYS = 32
+SAMPLE_SHARE = 0.01
+
+# Salts fall on partitions by chance, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -22,22 +28,52 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Join skewed `rows` to a `summary` that was just grouped or joined on the same key.
+    """An inner or left join of `rows`, where a key may be hot, to a `lookup` with few rows per key.
 
-    Spark would reuse the summary's partitioning and then could not split the hot partition of
-    `rows`. Rebalancing the summary, which has one row per key, gives that freedom back.
+    Unless one side is small, the most frequent keys are salted: their rows are spread over all
+    shuffle partitions, by the column `spread_by` or else by all columns, and their lookup rows are
+    copied to each. The keys are found in a sample of `like`, a table that has them in about the
+    same proportions as `rows` but is cheaper to read. Which are found never affects the result,
+    and adaptive execution can still split the lesser ones.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
-
+    keys = [on] if isinstance(on, str) else on
+    like = rows if like is None else like
+    if _is_small(like) or _is_small(lookup):
+        return rows.join(lookup, keys, how)
+
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    counts = like.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
+    is_hot = key.isin([row["key"] for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)])
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt = F.when(is_hot, F.pmod(F.hash(spread_by or "*"), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    # Spark's size estimate ignores the copies, so it must not choose a broadcast by it.
+    copies = lookup.withColumn("_salt", every_salt).hint("merge")
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def flag_known(
+    rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the boolean `flag`: whether `column` is among `keys`, a single column without repeats.
 
-def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean `flag`: whether `column` is among `keys`, a single column without repeats."""
-    known = keys.toDF(flag)
-    flagged = rows.join(known, F.col(column) == F.col(flag), "left")
-    return flagged.withColumn(flag, F.isnotnull(flag))
+    Where a value of `column` may be hot, give `like` as for `join_skewed`.
+    """
+    known = keys.toDF(column).withColumn(flag, F.lit(True))
+    if like is None:
+        flagged = rows.join(known, column, "left")
+    else:
+        flagged = join_skewed(rows, known, column, "left", like=like)
+    return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def with_numbers(rows: DataFrame, name: str) -> DataFrame:
@@ -55,3 +91,9 @@ def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:
     Spark send the feed's keys to the scan instead, when they are few enough.
     """
     return table.join(feed.select(*key).distinct(), list(key), "left_semi")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwright.operators.joins import join_skewed
+from lendwright.sources.library import Library
+
 _PARENT_KEYS = {
     "issued_member_id": "member_id",
     "issued_book_isbn": "isbn",
@@ -56,6 +59,22 @@ def with_first_return(loans: DataFrame, returns: DataFrame) -> DataFrame:
     return summarized.withColumn("returned", F.col("returned").isNotNull())
 
 
-def with_category(loans: DataFrame, books: DataFrame) -> DataFrame:
-    """The loans of known books, with parent keys and their book's `category`."""
-    return with_parent_keys(loans).join(books.select("isbn", "category"), "isbn")
+def join_parent(
+    loans: DataFrame, parent: DataFrame, stored: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Loans with parent keys, joined to the books, members or employees by their first column.
+
+    `stored` is the table that the loans derive from, in which the hot keys are cheaper to find.
+    """
+    rows, like = with_parent_keys(loans), with_parent_keys(stored)
+    return join_skewed(rows, parent, parent.columns[0], how, like=like, spread_by="issued_id")
+
+
+def with_category(loans: DataFrame, library: Library) -> DataFrame:
+    """Those of the library's `loans` that are of known books, with their book's `category`."""
+    return join_parent(loans, library.books.select("isbn", "category"), library.loans)
+
+
+def with_price(loans: DataFrame, library: Library, how: str = "inner") -> DataFrame:
+    """Some of the library's `loans` with their book's current `rental_price`."""
+    return join_parent(loans, library.books.select("isbn", "rental_price"), library.loans, how)

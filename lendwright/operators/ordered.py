@@ -1,4 +1,4 @@
-"""Running totals and neighbours in order, without giving one task all the rows of a key."""
+"""Running totals, rankings and repeats, without giving one task all the rows of a key."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwright.session import shuffle_partitions
+
 Merge = Callable[[str], Column]
 
 
@@ -44,7 +46,7 @@ def accumulate(
     there are shuffle partitions. Each slice of each key is summarized, the summaries of the earlier
     slices are carried into a slice as one leading row, and the window runs within the slice.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     sliced = with_slices(rows, position, slices, "_slice").withColumns(
         {"_order": position, **{name: value for name, (_, value) in measures.items()}}
     )
@@ -85,3 +87,16 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1).drop("place")
+
+
+def repeat_in_order(
+    rows: DataFrame, times: Column, order: Sequence[str], page: int = 4096
+) -> DataFrame:
+    """Each row so many `times`, numbered from 0 in `copy`, sorted by `order`.
+
+    The copies are sorted as pages and written out afterwards, so many tasks share a large count.
+    """
+    first_copies = F.sequence(F.lit(0), times - 1, F.lit(page))
+    pages = rows.where(times > 0).withColumn("copy", F.explode(first_copies))
+    copies = F.sequence("copy", F.least(F.col("copy") + page, times) - 1)
+    return pages.orderBy(*order, "copy").withColumn("copy", F.explode(copies))

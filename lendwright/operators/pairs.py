@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary, with_numbers
+from lendwright.operators.joins import join_skewed, with_numbers
 from lendwright.operators.ordered import top_per_group
 from lendwright.session import materialize
 
@@ -47,7 +47,7 @@ def pairs_sharing(
         .select(signature, *(F.ceil(F.col(side) / tile_rows) for side in "ab"))
         .toDF(signature, "_blocks_a", "_blocks_b")
     )
-    shared = materialize(join_summary(marked, blocks, signature))
+    shared = materialize(join_skewed(marked, blocks, signature))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.select(
@@ -103,7 +103,7 @@ def similar_sets(rows: DataFrame, item: str, elements: str, threshold: float) ->
     parts = items.select("item_no", F.explode("elements").alias("element"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
     sets = (
-        join_summary(parts, parts.groupBy("element").count(), "element")
+        join_skewed(parts, parts.groupBy("element").count(), "element")
         .groupBy("item_no")
         .agg(rarest_first.alias("elements"), F.count("*").alias("size"))
     )
@@ -169,7 +169,7 @@ def overlapping_sets(
     rows = materialize(rows.select(item, element))
     elements = with_numbers(rows.groupBy(element).count().where(F.col("count") > 1), "element_no")
     commonness = F.struct("count", "element_no")
-    counted = rows.join(elements, element).select(item, commonness.alias("commonness"))
+    counted = join_skewed(rows, elements, element).select(item, commonness.alias("commonness"))
     common = counted.where(F.col("commonness.count") > common_above)
     held = (
         top_per_group(common, [item], [F.desc("commonness")], min_overlap - 1)
@@ -179,7 +179,7 @@ def overlapping_sets(
     sizes = rows.groupBy(item).agg(F.count("*").alias("size")).where(F.col("size") >= min_overlap)
     items = with_numbers(sizes.join(held, item, "left"), "item_no")
     memberships = materialize(
-        counted.join(items, item).select(
+        join_skewed(counted, items, item, like=rows).select(
             "item_no",
             "commonness.element_no",
             F.coalesce(F.array_size("held"), F.lit(0)).alias("unseen"),

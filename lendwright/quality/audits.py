@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_summary
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.loans import count_loans, join_on_loan, open_loans, with_first_return
 from lendwright.policy import AVAILABLE, OUT
 from lendwright.schema import LOANS
@@ -31,7 +31,7 @@ def audit_returns(library: Library) -> DataFrame:
     }
     flags = [test.eqNullSafe(True).alias(name) for name, test in tests.items()]
     return (
-        join_summary(library.returns, named, "issued_id", "left")
+        join_skewed(library.returns, named, "issued_id", "left", spread_by="return_id")
         .select("return_id", "issued_id", "return_date", *flags)
         .where(F.greatest(*tests))
     )
@@ -96,7 +96,7 @@ def overlapping_loans(library: Library) -> DataFrame:
         .select("issued_book_isbn", F.col("day").alias("issued_date"), still_out.alias("still_out"))
         .where(F.col("still_out") > 0)
     )
-    return join_summary(loans, levels, book_day).select("issued_id", *book_day, "still_out")
+    return join_skewed(loans, levels, book_day).select("issued_id", *book_day, "still_out")
 
 
 def run_audit_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.text import tidy
-from lendwright.operators.joins import join_summary
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.loans import count_loans
 from lendwright.operators.pairs import similar_sets, within_one_edit
 from lendwright.sources.library import Library
@@ -45,7 +45,7 @@ def duplicate_members(library: Library) -> DataFrame:
         tidy("member_address").alias("address"),
     ).where((F.col("name") != "") & (F.col("address") != ""))
     shared_addresses = members.groupBy("address").count().where(F.col("count") > 1)
-    neighbours = join_summary(members, shared_addresses, "address")
+    neighbours = join_skewed(members, shared_addresses, "address")
     pairs = within_one_edit(neighbours, "address", "member", "name")
     return pairs.withColumnRenamed("distance", "name_distance")
 

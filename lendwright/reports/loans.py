@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, days_before
-from lendwright.operators.loans import open_loans, with_parent_keys, with_return_summary
+from lendwright.operators.loans import join_parent, open_loans, with_return_summary
+from lendwright.operators.ordered import repeat_in_order
 from lendwright.policy import CLOSING_DATE, GRACE_DAYS
 from lendwright.sources.library import Library
 
@@ -31,12 +32,9 @@ def unreturned_titles(library: Library) -> DataFrame:
 
 
 def without_return_date(loans: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each loan without return rows once, and the others once per undated return row.
-
-    One left join would say the same, but could not spread a loan's many return rows over tasks.
-    """
-    undated = returns.where(F.col("return_date").isNull()).select("issued_id")
-    return open_loans(loans, returns).unionByName(loans.join(undated, "issued_id"))
+    """The loans that lack a return date, with their `entries`: one, or one per undated return."""
+    counted = with_return_summary(loans, returns, entries=F.count_if(F.isnull("return_date")))
+    return counted.fillna({"entries": 1}).where(F.col("entries") > 0)
 
 
 def overdue_loans(
@@ -44,14 +42,15 @@ def overdue_loans(
 ) -> DataFrame:
     """Loans older than the grace period that lack a return date, in order of member.
 
-    Member and book must be known. `over_dues_days` is the loan's full age, grace days included.
+    Member and book must be known, and a loan with several undated returns is listed for each.
+    `over_dues_days` is the loan's full age, grace days included.
     """
     old = library.loans.where(F.col("issued_date") < days_before(as_of, grace_days))
     return (
-        with_parent_keys(without_return_date(old, library.returns))
-        .join(library.books.select("isbn", "book_title"), "isbn")
-        .join(library.members.select("member_id", "member_name"), "member_id")
-        .orderBy("member_id", "issued_id")
+        without_return_date(old, library.returns)
+        .transform(join_parent, library.books.select("isbn", "book_title"), library.loans)
+        .transform(join_parent, library.members.select("member_id", "member_name"), library.loans)
+        .transform(repeat_in_order, F.col("entries"), ["member_id", "issued_id"])
         .select(
             F.col("member_id").alias("issued_member_id"),
             "member_name",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, days_before, months_before
 from lendwright.functions.money import days_late, fine
-from lendwright.operators.loans import count_loans, open_loans, with_parent_keys
+from lendwright.operators.loans import count_loans, join_parent, open_loans, with_parent_keys
 from lendwright.policy import ACTIVE_MONTHS, CLOSING_DATE, DAILY_FINE, GRACE_DAYS, NEW_MEMBER_DAYS
 from lendwright.schema import MEMBERS
 from lendwright.sources.library import Library
@@ -33,11 +33,8 @@ def active_members(
 ) -> DataFrame:
     """A member's row and the loan's date, once for each loan of the last `months`."""
     recent = library.loans.where(F.col("issued_date") >= months_before(as_of, months))
-    return (
-        with_parent_keys(recent)
-        .join(library.members, "member_id")
-        .select(*MEMBERS.columns, "issued_date")
-    )
+    borrowers = join_parent(recent, library.members, library.loans)
+    return borrowers.select(*MEMBERS.columns, "issued_date")
 
 
 def member_fines(

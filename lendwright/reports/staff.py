@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.money import total
-from lendwright.operators.loans import count_loans, with_parent_keys, with_return_summary
-from lendwright.schema import EMPLOYEES
+from lendwright.operators.joins import join_skewed
+from lendwright.operators.loans import count_loans, with_price, with_return_summary
+from lendwright.schema import BRANCH, EMPLOYEES
 from lendwright.sources.library import Library
 
 
@@ -35,14 +36,15 @@ def employee_managers(library: Library) -> DataFrame:
         F.col("emp_id").alias("manager_id"), F.col("emp_name").alias("manager")
     )
     managed = library.branch.select("branch_id", "manager_id").join(managers, "manager_id")
-    return library.employees.join(managed, "branch_id").select(
+    return join_skewed(library.employees, managed, "branch_id").select(
         *EMPLOYEES.columns, "manager_id", "manager"
     )
 
 
 def branch_staff(library: Library) -> DataFrame:
     """`emp_id` and `branch_id` of the employees of known branches."""
-    return library.employees.select("emp_id", "branch_id").join(library.keys("branch"), "branch_id")
+    staff = library.employees.select("emp_id", "branch_id")
+    return join_skewed(staff, library.keys(BRANCH.name), "branch_id").select(staff.columns)
 
 
 def branch_performance(library: Library) -> DataFrame:
@@ -56,8 +58,7 @@ def branch_performance(library: Library) -> DataFrame:
     )
     entries = F.coalesce("return_rows", F.lit(1))
     per_employee = (
-        with_parent_keys(loans)
-        .join(library.books.select("isbn", "rental_price"), "isbn")
+        with_price(loans, library)
         .groupBy("emp_id")
         .agg(
             F.sum(entries).alias("entries"),

@@ -27,7 +27,7 @@ STATE_SETTINGS = {
 
 RECOMMENDED_SETTINGS = {
     **STATE_SETTINGS,
-    # Joins on a member, book or employee count on adaptive execution to split hot partitions.
+    # The hottest keys of a join are salted; adaptive execution splits what skew remains.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -64,6 +64,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

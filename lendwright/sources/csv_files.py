@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lendwright.functions.records import LINE_END, READER_OPTIONS, format_record, header_record
 from lendwright.operators.constraints import conform
-from lendwright.operators.joins import join_summary, union_all
+from lendwright.operators.joins import join_skewed, union_all
 from lendwright.schema import IMPORT_LINES, STORED_TABLES, TableSpec
 from lendwright.session import materialize
 from lendwright.sources.files import Folder
@@ -88,7 +88,7 @@ def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     )
     from_end = F.col("last_row") - F.col("row")
     table_no = F.array_position(F.lit(sorted(paths)), F.col("table_name"))
-    numbered = join_summary(lines, pieces, piece).withColumns(
+    numbered = join_skewed(lines, pieces, piece).withColumns(
         {
             "line_id": F.shiftleft(table_no, 48) + F.col("last_in_table") - from_end,
             "line_no": (F.col("last_line_no") - from_end).cast("int"),

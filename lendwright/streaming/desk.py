@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendwright.circulation.decisions import ISSUE, of_kind
 from lendwright.circulation.desk import DESK_OUTCOMES, apply_circulation, granted_loans
 from lendwright.functions.dates import clock_seconds
-from lendwright.operators.joins import rows_named_by, union_all
+from lendwright.operators.joins import join_skewed, rows_named_by, union_all
 from lendwright.schema import DESK_REQUESTS
 from lendwright.session import materialize
 from lendwright.sources.library import Library, working_copy
@@ -45,7 +45,7 @@ def keep_desk_load(warehouse: Warehouse, requests: DataFrame, library: Library)
 
     def changes_of(batch: DataFrame) -> Changes:
         callers = known = materialize(
-            batch.join(library.employees, "emp_id", "left")
+            join_skewed(batch, library.employees.select("emp_id", "branch_id"), "emp_id", "left")
             .groupBy("branch_id", F.window("requested_at", "1 hour"), "member_id")
             .agg(F.count("*").alias("requests"))
             .withColumn("window_start", F.col("window.start"))

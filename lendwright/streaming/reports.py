@@ -11,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendwright.functions.dates import reporting_day
 from lendwright.functions.money import total
 from lendwright.operators.joins import rows_named_by, union_all
-from lendwright.operators.loans import with_parent_keys
+from lendwright.operators.loans import join_parent, with_parent_keys
 from lendwright.policy import CLOSING_DATE, GRACE_DAYS
 from lendwright.reports.staff import branch_staff
 from lendwright.schema import LOANS, RETURNS
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
 from lendwright.sources.warehouse import Changes, Warehouse
 from lendwright.streaming.sinks import KeyedTable, commit_each_batch
@@ -50,6 +50,7 @@ def keep_branch_performance(
     What each batch says about a loan id is saved. The next batch looks up only the ids that it
     mentions, and adds to the report the difference that it makes to them.
     """
+    staff = write_scratch_table(branch_staff(library))
     events = union_all(
         [
             with_parent_keys(loans).select("issued_id", "isbn", "emp_id"),
@@ -60,8 +61,8 @@ def keep_branch_performance(
     def changes_of(batch: DataFrame) -> Changes:
         new_loans = (
             batch.where(F.isnull("is_return"))
-            .join(library.books, "isbn")
-            .join(branch_staff(library), "emp_id")
+            .transform(join_parent, library.books.select("isbn", "rental_price"), batch)
+            .transform(join_parent, staff, batch)
             .select("issued_id", "branch_id", "rental_price")
         )
         new_returns = (

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lendwright.jobs import find_jobs
 from tests.support import assert_matches_sql, sql_of
@@ -29,10 +30,13 @@ SORTED_JOBS = {
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, started side by side: on small tables each leaves cores idle."""
+    # The awkward tables pass for large ones, so that their joins are shuffled and salted.
+    sessions = {"awkward_dir": spark.newSession()}
+    sessions["awkward_dir"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def compare(name: str, data_dir: str) -> None:
+    def compare(name: str, session: SparkSession, data_dir: str) -> None:
         job = JOBS[name]
-        assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir, name in SORTED_JOBS)
+        assert_matches_sql(job(session, data_dir), sql_of(job), data_dir, name in SORTED_JOBS)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -41,7 +45,9 @@ def comparisons(request, spark):
     ]
     pool = ThreadPoolExecutor(4)
     yield {
-        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        (name, tables): pool.submit(
+            compare, name, sessions.get(tables, spark), request.getfixturevalue(tables)
+        )
         for name, tables in selected
     }
     pool.shutdown(cancel_futures=True)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from lendwright.operators.chains import reachable
 from lendwright.operators.graphs import ancestors, bipartite_rank, connected_components
-from lendwright.operators.ordered import accumulate, with_slices
+from lendwright.operators.ordered import accumulate, repeat_in_order, with_slices
 from lendwright.operators.pairs import (
     overlapping_sets,
     pairs_sharing,
     similar_sets,
     within_one_edit,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -50,6 +50,11 @@ def test_accumulating_equals_a_running_total(spark, draw):
     assert_rows(accumulate(table, ["key"], coarse, before, ties=["at"]), expected)
 
 
+def test_repeats_stay_in_order_across_pages(spark):
+    repeated = repeat_in_order(spark.range(8, -1, -1), F.col("id"), ["id"], page=3)
+    assert rows_of(repeated) == [(times, copy) for times in range(9) for copy in range(times)]
+
+
 @pytest.mark.parametrize(
     "sources_of",
     [

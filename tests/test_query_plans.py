@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from lendwright import Library
 from lendwright.analytics import branches, fines, ledger, stock
 from lendwright.analytics.members import cohort_retention, member_accounts
-from lendwright.operators.joins import flag_known, join_summary
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.ordered import top_per_group
 from lendwright.quality import audits
 from lendwright.reports import catalogue, loans, members, staff
+from tests.support import bag_of
 
 DAY = date(2025, 8, 31)
 
@@ -80,25 +81,12 @@ def test_rankings_do_not_sort_whole_groups(library):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top, "simple"))
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        lambda rows, keys: join_summary(rows, rows.groupBy("key").count(), "key", "left"),
-        lambda rows, keys: flag_known(rows, "key", keys, "known"),
-    ],
-    ids=["join_summary", "flag_known"],
-)
-def test_a_key_with_a_third_of_the_rows_is_split(spark, configure, join):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        }
-    )
-    keys = spark.range(90_000, numPartitions=8)
-    rows = keys.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    checksum = join(rows, keys).agg(F.max(F.xxhash64("*")), F.count("*"))
-    assert checksum.collect()[0][1] == 90_000
-    assert "skew=true" in plan_of(checksum, "simple")
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_key_with_a_third_of_the_rows_is_spread(spark, configure, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(90_000, numPartitions=1).withColumn("key", key)
+    lookup = spark.range(50_000).select(F.col("id").cast("int").alias("key"), -F.col("id"))
+    joined = join_skewed(rows, lookup, "key", "left")
+    assert bag_of(joined) == bag_of(rows.join(lookup, "key", "left"))
+    assert max(bag_of(joined.select(F.spark_partition_id())).values()) < 90_000 / 5
