@@ -21,7 +21,7 @@ from lendwright.operators.joins import flag_known, join_skewed, rows_named_by, u
 from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.policy import AVAILABLE, ISSUED_NOTICE, RETURNED_NOTICE, UNAVAILABLE_NOTICE
 from lendwright.schema import DESK_REQUESTS, EMPLOYEES, LOANS, MEMBERS, RETURNS
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
 
 ISSUE = "issue"
@@ -208,14 +208,14 @@ def _place_in_turns(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min("seq").alias("seq"), F.min("ends_turn").alias("turn"))
     )
     within_turns = placed.where(F.isnull("ends_turn")).drop("ends_turn", "on_shelf")
-    both = materialize(union_all([within_turns, openings]))
+    both = write_scratch_table(union_all([within_turns, openings]))
     return both.where(~F.col("is_issue")), both.where("is_issue")
 
 
 def _flag_granted(calls: DataFrame, granted: DataFrame) -> DataFrame:
     """Add `granted`, which on a return speaks of the request that asked for its loan."""
     requests = calls.withColumn("request", F.coalesce("loan_seq", "seq"))
-    return flag_known(requests, "request", granted, "granted")
+    return flag_known(requests, "request", granted, "granted", like=requests)
 
 
 def _found_book(faulty_issues: DataFrame, chances: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.loans import join_on_loan
 from lendwright.schema import RETURNS
 from lendwright.session import materialize
@@ -46,7 +47,7 @@ def consolidate_returns(library: Library) -> Changes:
     refused = (
         library.returns.groupBy(*RETURNS.columns)
         .count()
-        .transform(join_on_loan, kept, "left")
+        .transform(join_skewed, kept, "issued_id", "left", like=library.returns)
         .select(*RETURNS.columns, reason.alias("reason"), copies.alias("copies"))
         .where(F.col("copies") > 0)
     )

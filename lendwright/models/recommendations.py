@@ -103,12 +103,12 @@ def _rules(history: DataFrame, books: DataFrame) -> DataFrame:
     )
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("book", "other")
     strength = F.col("evidence") / (F.col("readers") + PRIOR_READERS)
+    others = books.select(F.col("book").alias("other"), "popularity")
     return (
-        pairs.select(both_ways, "evidence")
-        .join(books, "book")
+        join_skewed(pairs.select(both_ways, "evidence"), books, "book", like=history)
         .select("book", "other", strength.alias("strength"))
         .where(F.col("strength") >= MIN_STRENGTH)
-        .join(books.select(F.col("book").alias("other"), "popularity"), "other")
+        .transform(join_skewed, others, "other", like=history.withColumnRenamed("book", "other"))
     )
 
 

@@ -29,7 +29,7 @@ def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFra
     tasks = max(math.ceil(links.count() / links_per_task), 1)
     shortened = _shorten(links.toDF("chain", "source", "target").distinct(), tasks)
     if tasks == 1:
-        return materialize(shortened.select("target"))
+        return write_scratch_table(shortened.select("target"))
 
     shortened = write_scratch_table(shortened)
     is_settled = F.col("source").isNull()
@@ -40,6 +40,7 @@ def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFra
         "source",
         settled.join(awaited, "target", "left_semi").distinct(),
         "known",
+        like=shortened,
     ).select("chain", F.when(~F.col("known"), F.col("source")).alias("source"), "target")
     reached = reachable(materialize(skeleton), links_per_task).toDF("source")
     return write_scratch_table(

@@ -107,6 +107,7 @@ def similar_sets(rows: DataFrame, item: str, elements: str, threshold: float) ->
         .groupBy("item_no")
         .agg(rarest_first.alias("elements"), F.count("*").alias("size"))
     )
+    signed = materialize(_sign_sets(sets, ratio))
 
     def reaches(part: Column, whole: Column) -> Column:
         return part.cast("long") * ratio.denominator >= whole.cast("long") * ratio.numerator
@@ -114,12 +115,12 @@ def similar_sets(rows: DataFrame, item: str, elements: str, threshold: float) ->
     common = F.size(F.array_intersect("elements_a", "elements_b"))
     either = F.size("elements_a") + F.size("elements_b") - common
     return (
-        pairs_sharing(materialize(_sign_sets(sets, ratio)), "signature", "item_no", F.col("leads"))
+        pairs_sharing(signed, "signature", "item_no", F.col("leads"))
         .where(F.col("item_no_a") != F.col("item_no_b"))
         .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
         .select(*_in_order("item_no"))
         .distinct()
-        .transform(_with_items, items)
+        .transform(_with_items, items, signed)
         .where(reaches(common, either))
         .select(*_in_order(item), (common / either).alias("similarity"))
     )
@@ -193,7 +194,7 @@ def overlapping_sets(
         .groupBy("item_no_a", "item_no_b", F.greatest("unseen_a", "unseen_b").alias("unseen"))
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") + F.col("unseen") >= min_overlap)
-        .transform(_with_items, items)
+        .transform(_with_items, items, memberships)
     )
 
     # Every shared element not counted so far is held back by the side that starts holding first.
@@ -217,11 +218,12 @@ def overlapping_sets(
     return qualifying.select(*_in_order(item), "shared", similarity.alias("similarity"))
 
 
-def _with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of item numbers with the columns of both items."""
+def _with_items(pairs: DataFrame, items: DataFrame, paired: DataFrame) -> DataFrame:
+    """Pairs of item numbers, made from the rows `paired`, with the columns of both items."""
     for side in "ab":
         described = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = pairs.join(described, f"item_no_{side}")
+        like = paired.withColumnRenamed("item_no", f"item_no_{side}")
+        pairs = join_skewed(pairs, described, f"item_no_{side}", like=like)
     return pairs
 
 

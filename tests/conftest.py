@@ -10,9 +10,6 @@ from lendwright import Library, Warehouse, build_session
 from tests.awkward_library import awkward_tables
 from tests.support import write_tables
 
-# Many tiny jobs finish sooner without the optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +18,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
