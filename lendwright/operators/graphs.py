@@ -90,10 +90,12 @@ def bipartite_rank(
 
     numbered = join_skewed(join_skewed(edges, items, "item"), links, "link", like=edges)
     numbered = materialize(numbered.drop("item", "link"))
+    # Adaptive execution sized the checkpoint's partitions, which it cannot do for cached ones.
+    partitions = max(numbered.rdd.getNumPartitions(), numbered.rdd.context.defaultParallelism)
 
     def partitioned(own: str, degree: str, other: str) -> DataFrame:
         shard = F.pmod(F.xxhash64(other), shards(degree)).alias("shard")
-        sharded = numbered.select(own, shard, other).repartition(own, "shard")
+        sharded = numbered.select(own, shard, other).repartition(partitions, own, "shard")
         return sharded.sortWithinPartitions(own, "shard").persist()
 
     by_item = partitioned("item_no", "degree", "link_no")
