@@ -7,7 +7,7 @@ a job can be stopped and started again at any point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.circulation.decisions import (
@@ -72,10 +72,12 @@ def apply_in_batches(
 
 
 def pending_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """The requests that the warehouse has not applied yet."""
-    for procedure, last_seq in warehouse.marks.get(LAST_APPLIED, {}).items():
-        requests = requests.where((F.col("seq") > last_seq) | (_procedure() != procedure))
-    return requests
+    """The requests that the warehouse has not applied yet, by a filter that reaches the scan."""
+    last_applied, kind = warehouse.marks.get(LAST_APPLIED, {}), F.col("kind")
+    pending = {ISSUE: kind == ISSUE, RETURN: kind == RETURN, OTHER: ~kind.isin(ISSUE, RETURN)}
+    for procedure, last_seq in last_applied.items():
+        pending[procedure] &= F.col("seq") > last_seq
+    return requests.where(pending[ISSUE] | pending[RETURN] | pending[OTHER])
 
 
 def granted_loans(outcomes: DataFrame) -> DataFrame:
@@ -105,10 +107,6 @@ def book_demand(warehouse: Warehouse) -> DataFrame:
     return books.join(demand, "isbn", "left").fillna(0)
 
 
-def _procedure() -> Column:
-    return F.when(F.col("kind").isin(ISSUE, RETURN), F.col("kind")).otherwise(OTHER)
-
-
 def _used_ids(warehouse: Warehouse) -> DataFrame | None:
     if DESK_OUTCOMES not in warehouse:
         return None
@@ -118,8 +116,9 @@ def _used_ids(warehouse: Warehouse) -> DataFrame | None:
 def _settle(warehouse: Warehouse, decisions: DataFrame) -> Changes:
     """The changes that decided requests make. A table that none of them touches is left alone."""
     decisions = materialize(decisions)
-    outcome = F.col("outcome")
-    summary = decisions.groupBy(_procedure(), outcome).agg(F.max("seq")).collect()
+    outcome, kind = F.col("outcome"), F.col("kind")
+    called = F.when(kind.isin(ISSUE, RETURN), kind).otherwise(OTHER)
+    summary = decisions.groupBy(called, outcome).agg(F.max("seq")).collect()
     last_applied = dict(warehouse.marks.get(LAST_APPLIED, {}))
     for procedure, _, last_seq in summary:
         last_applied[procedure] = max(last_seq, last_applied.get(procedure, last_seq))

@@ -45,6 +45,8 @@ def join_skewed(
     same proportions as `rows` but is cheaper to read. Which are found never affects the result,
     and adaptive execution can still split the lesser ones.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else on
     like = rows if like is None else like
     if _is_small(like) or _is_small(lookup):
