@@ -7,20 +7,28 @@ broadcast: Spark picks one when a side's size allows it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.session import shuffle_partitions, write_scratch_table
 
-# This many of the most frequent keys are salted, as found in this share of the rows.
-SALTED_KEYS = 32
+# A key is hot if it would fill this much of a shuffle partition by itself. The most frequent of
+# such keys are salted, as found in a sample; one that is seen only a few times is there by chance.
+HOT_PARTITION_SHARE = 0.25
+SALTED_KEYS = 128
 SAMPLE_SHARE = 0.01
+LEAST_SIGHTINGS = 5
 
 # Salts fall on partitions by chance, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 16
+
+# Hot keys steer only the plan, so what was measured once for a table may be used again.
+REMEMBERED_MEASUREMENTS = 1024
+_measured: dict[tuple, dict[int, int]] = {}
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -39,30 +47,67 @@ def join_skewed(
 ) -> DataFrame:
     """An inner or left join of `rows`, where a key may be hot, to a `lookup` with few rows per key.
 
-    Unless one side is small, the most frequent keys are salted: their rows are spread over all
-    shuffle partitions, by the column `spread_by` or else by all columns, and their lookup rows are
-    copied to each. The keys are found in a sample of `like`, a table that has them in about the
-    same proportions as `rows` but is cheaper to read. Which are found never affects the result,
-    and adaptive execution can still split the lesser ones.
+    Unless one side is small, hot keys are salted: each gets salts in proportion to its rows, and
+    its lookup rows are copied to each salt. The keys are found in a sample of `like`, a table that
+    has them in about the same proportions as `rows` but is cheaper to read. Which are found never
+    affects the result, and adaptive execution can still split the lesser ones.
+
+    A row's salt comes from the column `spread_by`, or else from all columns, and from the number
+    of the partition that holds it. So equal rows are spread too, and a task that runs again sends
+    every row to the same place. Null keys are spread like any other.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else on
     like = rows if like is None else like
-    if _is_small(like) or _is_small(lookup):
+    if is_small(like) or is_small(lookup):
+        return rows.join(lookup, keys, how)
+    (hot,) = hot_keys(like, [keys])
+    if not hot:
         return rows.join(lookup, keys, how)
 
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    counts = like.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
-    is_hot = key.isin([row["key"] for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)])
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salt = F.when(is_hot, F.pmod(F.hash(spread_by or "*"), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    key = _key_hash(like, keys)
+    salts_of = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    salts = F.when(key.isin(list(hot)), salts_of[key]).otherwise(1)
+    salt = F.pmod(F.hash(spread_by or "*", F.spark_partition_id()), salts)
     # Spark's size estimate ignores the copies, so it must not choose a broadcast by it.
-    copies = lookup.withColumn("_salt", every_salt).hint("merge")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(table: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each key, a list of columns, how many salts its hot values need, by their hashes.
+
+    One pass measures all the keys, and later calls for the same table use its findings.
+    """
+    spark = table.sparkSession
+    partitions = shuffle_partitions(spark)
+    identity = (spark.sparkContext.applicationId, partitions, table.semanticHash())
+    found = [_measured.get((*identity, *key)) for key in keys]
+    if None not in found:
+        return found
+
+    hashes = F.array(*(_key_hash(table, key) for key in keys))
+    sightings = (
+        table.select(hashes.alias("hashes"))
+        .sample(SAMPLE_SHARE, seed=0)
+        .select(F.posexplode("hashes").alias("key_no", "hash"))
+        .groupingSets([["key_no", "hash"], ["key_no"]], "key_no", "hash")
+        .count()
+        .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
+        .take((SALTED_KEYS + 1) * len(keys))
+    )
+    found = [{} for _ in keys]
+    for key_no, value, count in sightings:
+        filled = partitions * count / sightings[0]["count"]
+        if value is not None and count >= LEAST_SIGHTINGS and filled >= HOT_PARTITION_SHARE:
+            found[key_no][value] = math.ceil(filled * SALTS_PER_PARTITION)
+    if len(_measured) > REMEMBERED_MEASUREMENTS:
+        _measured.clear()
+    _measured.update({(*identity, *key): hot for key, hot in zip(keys, found)})
+    return found
+
+
 def flag_known(
     rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
 ) -> DataFrame:
@@ -95,7 +140,11 @@ def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:
     return table.join(feed.select(*key).distinct(), list(key), "left_semi")
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _key_hash(table: DataFrame, key: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in key))

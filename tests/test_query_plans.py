@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendwright import Library
 from lendwright.analytics import branches, fines, ledger, stock
 from lendwright.analytics.members import cohort_retention, member_accounts
-from lendwright.operators.joins import join_skewed
+from lendwright.operators.joins import hot_keys, join_skewed
 from lendwright.operators.ordered import top_per_group
 from lendwright.quality import audits
 from lendwright.reports import catalogue, loans, members, staff
@@ -90,3 +90,27 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, configure, hot_key):
     joined = join_skewed(rows, lookup, "key", "left")
     assert bag_of(joined) == bag_of(rows.join(lookup, "key", "left"))
     assert max(bag_of(joined.select(F.spark_partition_id())).values()) < 90_000 / 5
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_third_of_the_rows_is_spread_although_they_are_identical(spark, configure, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(90_000, numPartitions=30).select(key.alias("key"))
+    joined = join_skewed(rows, spark.range(50_000).toDF("key"), "key", "left")
+    sizes = bag_of(joined.select(F.spark_partition_id()))
+    assert sizes.total() == 90_000
+    assert max(sizes.values()) < 90_000 / 5
+
+
+def test_salts_follow_the_measured_counts_and_one_pass_serves_all_keys(spark):
+    number = F.col("id")
+    uneven = F.when(number % 2 == 0, -1).when(number % 10 == 1, -2).otherwise(number)
+    table = spark.range(200_000).select(number.alias("even"), uneven.alias("uneven"))
+    for_even, for_uneven = hot_keys(table, [["even"], ["uneven"]])
+    assert for_even == {}
+    assert sorted(for_uneven.values()) == pytest.approx([13, 64], rel=0.25)
+
+    spark.sparkContext.setJobGroup("measured before", "")
+    assert hot_keys(table, [["uneven"]]) == [for_uneven]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("measured before")
