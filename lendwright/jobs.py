@@ -14,17 +14,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import lendwright
-
 JOB_PREFIX = "run_"
+JOB_PACKAGES = (
+    "analytics",
+    "circulation",
+    "exchange",
+    "listings",
+    "maintenance",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "streaming",
+)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by their names without the prefix, in the order of their modules."""
     jobs = {}
-    for found in pkgutil.walk_packages(lendwright.__path__, f"{lendwright.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith(JOB_PREFIX) and function.__module__ == module.__name__:
-                jobs[name.removeprefix(JOB_PREFIX)] = function
+    for package_name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{package_name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if name.startswith(JOB_PREFIX) and function.__module__ == module.__name__:
+                    jobs[name.removeprefix(JOB_PREFIX)] = function
     return jobs

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import join_skewed, union_all, with_numbers
-from lendwright.session import materialize, write_scratch_table
+from lendwright.session import ScratchTables, materialize, write_scratch_table
 
 # The edges of one vertex are spread over join keys of about this many edges each.
 EDGES_PER_SHARD = 10_000
@@ -24,23 +24,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     edges = edges.select(*ends).where(F.col("high") != F.col("low"))
-    while True:
-        edges = write_scratch_table(edges.distinct())
-        nodes = materialize(
-            edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-            .groupBy("node")
-            .agg(F.min("low").alias("least"), F.count("*").alias("degree"))
-        )
-        if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        # Each node hands its greater neighbours, and then its lesser ones, to its least neighbour.
-        lowered = join_skewed(edges, nodes.withColumnRenamed("node", "low"), "low").select(
-            "high", F.col("least").alias("low")
-        )
-        least = lowered.groupBy("high").agg(F.min("low").alias("least"))
-        handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        with_least = join_skewed(lowered, least, "high", like=edges)
-        edges = with_least.select(handed, "least").toDF("high", "low")
+    with ScratchTables(edges.sparkSession) as steps:
+        while True:
+            edges = steps.write(edges.distinct())
+            steps.keep_only(edges)
+            nodes = materialize(
+                edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+                .groupBy("node")
+                .agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+            )
+            if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+                return write_scratch_table(edges.toDF("node", "component"))
+            # Each node hands its greater neighbours, then its lesser ones, to its least neighbour.
+            lowered = join_skewed(edges, nodes.withColumnRenamed("node", "low"), "low").select(
+                "high", F.col("least").alias("low")
+            )
+            least = lowered.groupBy("high").agg(F.min("low").alias("least"))
+            handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+            with_least = join_skewed(lowered, least, "high", like=edges)
+            edges = with_least.select(handed, "least").toDF("high", "low")
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -50,23 +52,25 @@ def ancestors(parents: DataFrame) -> DataFrame:
     the length of the known paths.
     """
     is_other = F.col("node") != F.col("ancestor")
-    paths = write_scratch_table(
-        parents.toDF("node", "ancestor").where(is_other).withColumn("steps", F.lit(1))
-    )
-    length = 1
-    while not (longest := paths.where(F.col("steps") == length)).isEmpty():
-        extended = (
-            longest.select("node", F.col("ancestor").alias("via"))
-            .join(paths.withColumnRenamed("node", "via"), "via")
-            .select("node", "ancestor", (F.col("steps") + length).alias("steps"))
-        )
-        paths = write_scratch_table(
-            paths.union(extended.where(is_other))
-            .groupBy("node", "ancestor")
-            .agg(F.min("steps").alias("steps"))
+    with ScratchTables(parents.sparkSession) as passes:
+        paths = passes.write(
+            parents.toDF("node", "ancestor").where(is_other).withColumn("steps", F.lit(1))
         )
-        length *= 2
-    return paths
+        length = 1
+        while not (longest := paths.where(F.col("steps") == length)).isEmpty():
+            extended = join_skewed(
+                longest.select("node", F.col("ancestor").alias("via")),
+                paths.withColumnRenamed("node", "via"),
+                "via",
+            ).select("node", "ancestor", (F.col("steps") + length).alias("steps"))
+            paths = passes.write(
+                paths.union(extended.where(is_other))
+                .groupBy("node", "ancestor")
+                .agg(F.min("steps").alias("steps"))
+            )
+            passes.keep_only(paths)
+            length *= 2
+        return write_scratch_table(paths)
 
 
 def bipartite_rank(

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lendwright.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PACKAGE_ARCHIVE = "lendwright.zip"
+
+# Nothing reads a shuffle again once its result is saved, so Spark may free its disk at once.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Streams have no watermark, so their state belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -89,10 +98,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, cutting their lineage."""
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute `rows` once into the shared folder, cutting their lineage.
+
+    With `release_shuffles`, their shuffle files go at once rather than at some later garbage
+    collection. Leave it off if a cached table depends on those files.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if not release_shuffles:
+        return rows.checkpoint()
+    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        # A DataFrame takes the setting when it is made.
+        return rows.select("*").checkpoint()
 
 
 def write_scratch_table(rows: DataFrame) -> DataFrame:
@@ -102,9 +119,50 @@ def write_scratch_table(rows: DataFrame) -> DataFrame:
     small summary would then look too large to broadcast, and a loop that joins its result with
     itself would soon spend its time on estimates with millions of digits.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+class ScratchTables:
+    """Scratch tables for the steps of one computation, removed when its `with` block ends.
+
+    What is needed afterwards must be saved elsewhere before then.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+        self._written: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.keep_only()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        name = f"step-{uuid.uuid4().hex}"
+        self._written[name] = _write_and_read(rows, f"{self._shared.path}/{name}")
+        return self._written[name]
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Remove the tables written so far, except these."""
+        for name, written in list(self._written.items()):
+            if not any(written is table for table in tables):
+                self._shared.remove(name)
+                del self._written[name]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, even where it is not installed."""
+    context = spark.sparkContext
+    if any(path.endswith(f"/{PACKAGE_ARCHIVE}") for path in context.listFiles):
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
+        for source in package.rglob("*.py"):
+            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "code"))
+    folder.create_file(PACKAGE_ARCHIVE, archive.getvalue())
+    context.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
 
 
 def in_parallel(
@@ -114,3 +172,8 @@ def in_parallel(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

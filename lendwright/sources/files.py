@@ -49,11 +49,18 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._file_system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
+
+    def remove(self, name: str) -> None:
+        """Remove a file or folder; only for what the running job made under a name of its own."""
+        self._file_system.delete(self._locate(name), True)
