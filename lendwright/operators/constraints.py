@@ -140,9 +140,11 @@ def screen_rows(
     and the key is not among `stored_keys`; otherwise it is a 'duplicate_key'. The winners are
     found by aggregation and joined back on `arrival`, so a much repeated key burdens no task.
     """
-    checked = materialize(find_faults(feed, spec, keys_of))
+    checked = find_faults(feed, spec, keys_of)
     if spec.key is None:
-        return checked.fillna({"outcome": LOADED})
+        return materialize(checked.fillna({"outcome": LOADED}))
+    # Without parents to look up, checking the feed again is cheaper than saving it.
+    checked = materialize(checked) if spec.declared_keys else checked
     sound = checked.where(F.col("outcome").isNull())
     winners = sound.groupBy(spec.key).agg(F.min(arrival).alias(arrival))
     if stored_keys is not None:

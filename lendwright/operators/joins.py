@@ -108,6 +108,12 @@ def hot_keys(table: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int,
     return found
 
 
+def is_hot(table: DataFrame, key: Sequence[str]) -> Column | None:
+    """Whether a row of the table has a hot value of this key; None if no value is hot."""
+    (hot,) = hot_keys(table, [key])
+    return _key_hash(table, key).isin(list(hot)) if hot else None
+
+
 def flag_known(
     rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
 ) -> DataFrame:
@@ -140,6 +146,19 @@ def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:
     return table.join(feed.select(*key).distinct(), list(key), "left_semi")
 
 
+def narrowed_to(table: DataFrame, saved: DataFrame, key: str) -> DataFrame:
+    """A large `table` without the rows that can be told, before any shuffle, not to match `saved`.
+
+    `saved` is a written table, so that its size is known. If its keys are few enough they go to the
+    scan; otherwise only their range does. The caller still has to join what is left.
+    """
+    keys = saved.select(key)
+    if is_small(keys):
+        return table.join(keys, key, "left_semi")
+    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(least, greatest))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -28,6 +28,11 @@ from lendwright.sources.library import Library
 
 def insert_rows(library: Library, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """The table with `rows` added. Columns that they lack become null."""
+    return library.table(spec.name).unionByName(rows_to_insert(library, spec, rows))
+
+
+def rows_to_insert(library: Library, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Only the rows that `insert_rows` adds, which a saved table can take without a rewrite."""
     require_columns(rows, spec)
     _refuse(check_column_types(rows, spec), f"a value does not fit {spec.name}")
     table, new = library.table(spec.name), conform(rows, spec)
@@ -35,7 +40,7 @@ def insert_rows(library: Library, spec: TableSpec, rows: DataFrame) -> DataFrame
         keys = rows_named_by(table, new, spec.key).select(spec.key).union(new.select(spec.key))
         _require_key(keys, spec)
     _require_parents(library, spec, new, rows.columns)
-    return table.unionByName(new)
+    return new
 
 
 def update_where(

@@ -163,6 +163,13 @@ DESK_REQUESTS = TableSpec(
     key="seq",
 )
 
+# The desk's requests as they are uploaded: in numbered batches, out of order, and some twice.
+DESK_DELIVERIES = TableSpec(
+    "desk_deliveries",
+    (Field("delivery_id", T.LongType()), Field("batch_no", T.IntegerType()), *DESK_REQUESTS.fields),
+    key="delivery_id",
+)
+
 BOOK_INTAKE = TableSpec(
     "book_intake",
     (Field("intake_id", T.LongType()), *(_text(name) for name in BOOKS.columns)),
@@ -205,3 +212,14 @@ IMPORT_LINES = TableSpec(
     ),
     key="line_id",
 )
+
+FEEDS = (
+    DESK_REQUESTS,
+    DESK_DELIVERIES,
+    BOOK_INTAKE,
+    LOAN_INTAKE,
+    ADDRESS_CHANGES,
+    DELETE_REQUESTS,
+    IMPORT_LINES,
+)
+TABLES = STORED_TABLES | {spec.name: spec for spec in FEEDS}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -22,6 +23,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PACKAGE_ARCHIVE = "lendwright.zip"
+_shipping = threading.Lock()
 
 # Nothing reads a shuffle again once its result is saved, so Spark may free its disk at once.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -152,17 +154,17 @@ class ScratchTables:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python import this package, even where it is not installed."""
-    context = spark.sparkContext
-    if any(path.endswith(f"/{PACKAGE_ARCHIVE}") for path in context.listFiles):
-        return
-    package, archive = Path(__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in package.rglob("*.py"):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create_file(PACKAGE_ARCHIVE, archive.getvalue())
-    context.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
+    """Let the executors' Python import this package, unless it was submitted as an archive."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if not package.is_dir() or any(PACKAGE_ARCHIVE in path for path in context.listFiles):
+            return
+        with zipfile.ZipFile(archive := io.BytesIO(), "w") as files:
+            for source in package.rglob("*.py"):
+                files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.create_file(PACKAGE_ARCHIVE, archive.getvalue())
+        context.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
 
 
 def in_parallel(

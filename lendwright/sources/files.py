@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,14 +53,19 @@ class Folder:
         self.create_file(name, text.encode())
 
     def create_file(self, name: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create a small file that appears whole or not at all, and only for one of two rivals."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._file_system.create(self._locate(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name)
+        if self._file_system.getScheme() != "file":
+            self.move(draft, name)
+            return
+        # A local rename would replace a rival's file of the same moment, but a link cannot.
+        os.link(*(self._locate(file).toUri().getPath() for file in (draft, name)))
+        self.remove(draft)
 
     def remove(self, name: str) -> None:
         """Remove a file or folder; only for what the running job made under a name of its own."""

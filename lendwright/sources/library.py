@@ -5,8 +5,9 @@ from __future__ import annotations
 import copy
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from lendwright.operators.joins import union_all
 from lendwright.schema import (
     BOOKS,
     BRANCH,
@@ -15,10 +16,15 @@ from lendwright.schema import (
     MEMBERS,
     RETURNS,
     STORED_TABLES,
+    TABLES,
     TableSpec,
 )
 from lendwright.sources.files import Folder
-from lendwright.sources.warehouse import VERSIONS, Warehouse
+from lendwright.sources.warehouse import VERSIONS, Changes, Warehouse
+
+# The versions at which a warehouse got its library, and at which that was last made anew.
+FOUNDED = "founded"
+RESTARTED = "restarted"
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -31,6 +37,14 @@ def read_as_delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> Da
     return spark.read.parquet(_table_path(data_dir, spec.name))
 
 
+def read_by_name(spark: SparkSession, data_dir: str, name: str, **about_file: Column) -> DataFrame:
+    """Any table of a warehouse or of a folder of Parquet tables; see `Warehouse.read`."""
+    if Folder(spark, data_dir).holds(VERSIONS):
+        return Warehouse(spark, data_dir).read(name, **about_file)
+    reader = spark.read.schema(TABLES[name].schema) if name in TABLES else spark.read
+    return reader.parquet(_table_path(data_dir, name)).withColumns(about_file)
+
+
 class Library:
     """One consistent state of the stored tables. A table is opened when it is first used."""
 
@@ -93,22 +107,46 @@ class Library:
 def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
     """The warehouse at `out_dir`, in which a job may change the library.
 
-    Stored tables that it lacks start as those of `data_dir`. They are linked, not copied, so the
-    files in `data_dir` must stay; no job writes to them.
+    On first use, the stored tables that it lacks start as those of `data_dir`. They are linked, not
+    copied, so the files in `data_dir` must stay; no job writes to them. A table that is dropped
+    afterwards stays dropped.
     """
     warehouse = Warehouse(spark, out_dir)
-    missing = [name for name in STORED_TABLES if name not in warehouse]
-    if not missing:
+    if FOUNDED in warehouse.marks:
         return warehouse
+    missing = [name for name in STORED_TABLES if name not in warehouse]
     source = Folder(spark, data_dir)
     if source.holds(VERSIONS):
         origin = Warehouse(spark, data_dir)
         folders = {name: origin.folders(name) for name in missing if name in origin}
     else:
         folders = {name: [_table_path(source.path, name)] for name in missing}
-    warehouse.link({name: (STORED_TABLES[name].schema, folders[name]) for name in folders})
+    tables = {name: (STORED_TABLES[name].schema, folders[name]) for name in folders}
+    warehouse.link(tables, **{FOUNDED: warehouse.version + 1})
     return warehouse
 
 
+def new_library(warehouse: Warehouse) -> Changes:
+    """Drop the six tables and create them empty, and forget what jobs recorded about their rows."""
+    return Changes(
+        drop=tuple(STORED_TABLES),
+        create={name: spec.schema for name, spec in STORED_TABLES.items()},
+        marks=dict.fromkeys([FOUNDED, RESTARTED], warehouse.version + 1),
+        restart=True,
+    )
+
+
+def commit_and_report(warehouse: Warehouse, changes: Changes, spec: TableSpec) -> DataFrame:
+    """Commit, and return a stored table with what these changes noted beside the rows they wrote.
+
+    Such notes are no part of the table, so no later job sees them.
+    """
+    kept = [warehouse.read(spec.name)] if spec.name in changes.append else []
+    schema = {**changes.replace, **changes.append}[spec.name].schema
+    warehouse.commit(changes)
+    written = warehouse.spark.read.schema(schema).parquet(warehouse.folders(spec.name)[-1])
+    return union_all([*kept, written])
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

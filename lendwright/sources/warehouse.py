@@ -17,10 +17,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendwright.operators.joins import union_all
+from lendwright.schema import STORED_TABLES
 from lendwright.session import in_parallel, scratch_folder
 from lendwright.sources.files import Folder
 
@@ -36,13 +38,16 @@ class Changes:
     """What one job does to a warehouse.
 
     `marks` are small JSON values, such as the last request applied. They are published with the
-    rows, so a job's record of its progress cannot disagree with the tables.
+    rows, so a job's record of its progress cannot disagree with the tables. `restart` forgets all
+    earlier marks, and with them the tables that were published together with one.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     drop: tuple[str, ...] = ()
     marks: Mapping[str, Any] = field(default_factory=dict)
+    create: Mapping[str, StructType] = field(default_factory=dict)
+    restart: bool = False
 
     def __or__(self, other: Changes) -> Changes:
         """Both sets of changes as one; they must write different tables."""
@@ -53,6 +58,8 @@ class Changes:
             {**self.append, **other.append},
             self.drop + other.drop,
             {**self.marks, **other.marks},
+            {**self.create, **other.create},
+            self.restart or other.restart,
         )
 
 
@@ -70,6 +77,7 @@ class Warehouse:
         self.version = self._latest_version() if version is None else version
         self._tables: dict[str, dict] = {}
         self.marks: dict[str, Any] = {}
+        self._staged: dict[str, tuple[DataFrame, str]] = {}
         if self.version:
             saved = json.loads(self._folder.read_text(_version_file(self.version)))
             self._tables, self.marks = saved["tables"], saved["marks"]
@@ -90,11 +98,15 @@ class Warehouse:
             raise KeyError(f"no table {name!r} in {self.root}")
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows as of this version. Later commits do not affect the result."""
+    def read(self, name: str, **about_file: Column) -> DataFrame:
+        """A table's rows as of this version. Later commits do not affect the result.
+
+        `about_file` adds text columns that are made from Spark's `_metadata` of each row's file.
+        """
         schema, folders = self.schema(name), self.folders(name)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            no_file = dict.fromkeys(about_file, F.lit(""))
+            return self.spark.createDataFrame([], schema).limit(0).withColumns(no_file)
         # Folders of different origin may be partitioned differently, so each origin is read alone.
         origins = defaultdict(list)
         for folder in folders:
@@ -104,12 +116,12 @@ class Warehouse:
         for (parent, are_partitions), paths in origins.items():
             options = {"basePath": parent} if are_partitions else {}
             parts.append(self.spark.read.load(paths, "parquet", schema, **options))
-        return union_all(parts).select(schema.names)
+        rows = union_all(part.withColumns(about_file) for part in parts)
+        return rows.select(*schema.names, *about_file)
 
     def create_tables(self, schemas: Mapping[str, StructType]) -> None:
         """Create empty tables."""
-        self._require_free(schemas)
-        self.link({name: (schema, []) for name, schema in schemas.items()})
+        self.commit(Changes(create=schemas))
 
     def drop_tables(self, *names: str) -> None:
         """Drop those of the tables that exist. Earlier versions keep them."""
@@ -127,28 +139,52 @@ class Warehouse:
         """Rewrite a table that many appends have spread over many folders."""
         self.save(name, self.read(name), overwrite=True)
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table's next rows now, so that other changes can be derived from them.
+
+        Committing the returned rows to that table publishes these files and writes nothing again.
+        """
+        folder = self.new_folder(name)
+        rows.write.parquet(folder)
+        self._staged[name] = self.spark.read.schema(rows.schema).parquet(folder), folder
+        return self._staged[name][0]
+
+    def rewind(self, version: int, tables: Iterable[str], marks: Iterable[str]) -> None:
+        """Take these tables and marks back to an earlier version, as of the next commit."""
+        past = Warehouse(self.spark, self.root, version)
+        self._tables = _taken_from(past._tables, set(tables), self._tables)
+        self.marks = _taken_from(past.marks, set(marks), self.marks)
+
     def commit(self, changes: Changes) -> None:
-        """Write the changed tables, then publish them as the next version.
+        """Drop, create, replace and append, in that order, and publish it all as the next version.
 
         An append creates a missing table, and may bring new columns, which are null in older rows.
+        The six stored tables are the exception: they only ever have their declared columns.
         """
-        tables = {name: entry for name, entry in self._tables.items() if name not in changes.drop}
+        self._require_free(name for name in changes.create if name not in changes.drop)
+        tables = {
+            name: entry
+            for name, entry in self._tables.items()
+            if name not in changes.drop and not (changes.restart and entry.get("marked"))
+        }
+        tables |= {name: _entry(schema, []) for name, schema in changes.create.items()}
         writes = {}
-        for name, rows in changes.replace.items():
-            folder = self.new_folder(name)
-            tables[name], writes[folder] = _entry(rows.schema, [folder]), rows
-        for name, rows in changes.append.items():
-            folder = self.new_folder(name)
-            stored = tables.get(name) or _entry(rows.schema, [])
-            schema = _widen(StructType.fromJson(stored["schema"]), rows.schema)
-            tables[name], writes[folder] = _entry(schema, [*stored["folders"], folder]), rows
+        for name, rows in {**changes.replace, **changes.append}.items():
+            staged, folder = self._staged.pop(name, (None, None))
+            if staged is not rows:
+                writes[folder := self.new_folder(name)] = rows
+            schema, folders = _table_columns(name, rows.schema), [folder]
+            if name in changes.append and name in tables:
+                schema = _widen(StructType.fromJson(tables[name]["schema"]), schema)
+                folders = [*tables[name]["folders"], folder]
+            tables[name] = _entry(schema, folders) | {"marked": bool(changes.marks)}
         in_parallel(self.spark, lambda path: writes[path].write.parquet(path), writes)
-        self._publish(tables, changes.marks)
+        self._publish(tables, {**({} if changes.restart else self.marks), **changes.marks})
 
-    def link(self, tables: Mapping[str, tuple[StructType, list[str]]]) -> None:
+    def link(self, tables: Mapping[str, tuple[StructType, list[str]]], **marks: object) -> None:
         """Publish existing Parquet folders as tables, without copying them."""
         linked = {name: _entry(schema, folders) for name, (schema, folders) in tables.items()}
-        self._publish({**self._tables, **linked}, {})
+        self._publish({**self._tables, **linked}, {**self.marks, **marks})
 
     def new_folder(self, name: str) -> str:
         """An unused path for rows of the named table."""
@@ -171,8 +207,7 @@ class Warehouse:
         files = [name for name in self._folder.names(VERSIONS) if name.endswith(".json")]
         return int(files[-1].removesuffix(".json")) if files else 0
 
-    def _publish(self, tables: dict[str, dict], new_marks: Mapping[str, Any]) -> None:
-        marks = {**self.marks, **new_marks}
+    def _publish(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
         content = json.dumps({"tables": tables, "marks": marks})
         self._folder.create_text(_version_file(self.version + 1), content)
         self.version, self._tables, self.marks = self.version + 1, tables, marks
@@ -186,6 +221,17 @@ def _entry(schema: StructType, folders: list[str]) -> dict:
     return {"schema": schema.jsonValue(), "folders": folders}
 
 
+def _taken_from(past: dict, names: set[str], present: dict) -> dict:
+    others = {name: value for name, value in present.items() if name not in names}
+    return others | {name: value for name, value in past.items() if name in names}
+
+
+def _table_columns(name: str, written: StructType) -> StructType:
+    if name not in STORED_TABLES:
+        return written
+    return StructType([written[column] for column in STORED_TABLES[name].columns])
+
+
 def _widen(stored: StructType, appended: StructType) -> StructType:
     types = {column.name: column.dataType.simpleString() for column in stored}
     for column in appended:

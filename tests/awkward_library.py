@@ -126,7 +126,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for table, rows in files.items()
         for index, row in enumerate(rows)
     ] + [("books", "only header.csv", 1, "isbn")]
-    return {
+    tables = {
         "branch": [branch(f"B{101 + number}") for number in range(8)],
         "employees": [employee(f"E{101 + number}", PRICES) for number in range(15)],
         "members": [member(f"C{101 + number}", DAYS) for number in range(40)],
@@ -140,3 +140,17 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "delete_requests": [(n, table, draw.id(key, 45)) for n, (table, key) in enumerate(asked)],
         "import_lines": [(number, *line) for number, line in enumerate(lines)],
     }
+    return tables | {"desk_deliveries": _uploads(draw, sorted(tables["desk_requests"]))}
+
+
+def _uploads(draw: _Draws, requests: list[tuple]) -> list[tuple]:
+    """Two batches in order, then one that corrects the second, and one that corrects them all."""
+    uploads = []
+    for place, request in enumerate(requests):
+        due = [2, 9, 10][3 * place // len(requests)]
+        batch = draw.choice([due] * 9 + [10 if due == 9 else 11])
+        uploads.append((batch, *request))
+        if draw.random() < 0.1:
+            uploads.append((draw.choice([batch, 11]), *request[:3], "garbled", *request[4:]))
+    draw.shuffle(uploads)
+    return [(number, *upload) for number, upload in enumerate(uploads)]

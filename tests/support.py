@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -15,8 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendwright import schema
 from lendwright.jobs import JOB_PREFIX
+from lendwright.policy import CLOSING_DATE
 
-SPECS = {spec.name: spec for spec in vars(schema).values() if isinstance(spec, schema.TableSpec)}
+SPECS = schema.TABLES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -68,6 +71,12 @@ def sql_of(job: Callable) -> str | None:
     return getattr(importlib.import_module(module_name), constant, None)
 
 
+def pinned(job: Callable) -> Callable:
+    """The job for the day that its SQL speaks of, if it would otherwise take today."""
+    day = inspect.signature(job).parameters.get("as_of")
+    return partial(job, as_of=CLOSING_DATE) if day and day.default is None else job
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order delivered, with dates, times and amounts as text."""
     chosen = result.select(*columns) if columns else result
