@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, month_start
+from lendwright.operators.joins import narrowed_to
 from lendwright.operators.loans import join_parent, with_first_return
 from lendwright.policy import CLOSING_DATE, GRACE_DAYS
+from lendwright.session import write_scratch_table
 from lendwright.sources.files import Folder
 from lendwright.sources.library import Library
 from lendwright.sources.warehouse import Warehouse
@@ -24,17 +26,17 @@ def loan_ledger(
 
     `loan_state` is returned, overdue or open, and `days_out` runs to the return or to `as_of`.
     """
-    loans = library.loans
+    loans, returns = library.loans, library.returns
     if month is not None:
-        loans = loans.where(
-            F.col("issued_date").between(month.replace(day=1), F.last_day(F.lit(month)))
-        )
+        in_month = F.col("issued_date").between(month.replace(day=1), F.last_day(F.lit(month)))
+        loans = write_scratch_table(loans.where(in_month))
+        returns = narrowed_to(returns, loans, "issued_id")
     age, returned = age_in_days("issued_date", as_of), F.col("returned")
     state = F.when(returned, "returned").when(age > GRACE_DAYS, "overdue").otherwise("open")
     days_out = F.when(returned, F.datediff("return_date", "issued_date")).otherwise(age)
     books = library.books.select("isbn", "book_title", "category", "rental_price")
     return (
-        with_first_return(loans, library.returns)
+        with_first_return(loans, returns)
         .transform(join_parent, library.employees.select("emp_id", "branch_id"), loans, "left")
         .transform(join_parent, library.members.select("member_id", "member_name"), loans, "left")
         .transform(join_parent, books, loans, "left")

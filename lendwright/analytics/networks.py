@@ -33,7 +33,7 @@ def management_chain(library: Library) -> DataFrame:
     names = library.employees.select("emp_id", "emp_name").toDF("superior_id", "superior_name")
     superiors = above.union(themselves).toDF("manager_id", "superior_id", "steps")
     return (
-        join_skewed(reports_to, superiors.join(names, "superior_id"), "manager_id")
+        join_skewed(reports_to, join_skewed(superiors, names, "superior_id"), "manager_id")
         .where(F.col("emp_id") != F.col("superior_id"))
         .select("emp_id", "superior_id", "superior_name", (F.col("steps") + 1).alias("levels_up"))
     )

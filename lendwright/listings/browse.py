@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from lendwright.functions.money import mean_amount
 from lendwright.policy import CLOSING_DATE, OUT, PREMIUM_PRICE
 from lendwright.schema import LOANS
-from lendwright.sources.library import Library
+from lendwright.sources.library import Library, read_by_name
 
 
 def run_show_table(spark: SparkSession, data_dir: str, table: str = LOANS.name) -> DataFrame:
-    """Show one stored table in full."""
-    return Library.open(spark, data_dir).table(table)
+    """Show one table in full: a stored one, a feed or a saved report."""
+    return read_by_name(spark, data_dir, table)
 
 
 def run_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lendwright.circulation.decisions import RETURN, of_kind
 from lendwright.functions.text import notice
 from lendwright.operators.joins import join_skewed, rows_named_by, union_all
 from lendwright.operators.loans import join_parent, open_loans, with_parent_keys, with_price
-from lendwright.operators.ordered import repeat_in_order
+from lendwright.operators.ordered import repeat_rows
 from lendwright.policy import RETURNED_NOTICE
 from lendwright.reports.loans import without_return_date
 from lendwright.schema import DESK_REQUESTS, LOANS
@@ -19,9 +19,8 @@ from lendwright.sources.library import Library, read_table
 def run_staff_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column of each employee, with the address and number of their branch."""
     library = Library.open(spark, data_dir)
-    staff, branch = library.employees.alias("staff"), library.branch.alias("branch")
-    located = staff.join(branch, F.col("staff.branch_id") == F.col("branch.branch_id"))
-    return located.select("staff.*", "branch_address", "contact_no")
+    located = join_skewed(library.employees, library.branch, "branch_id")
+    return located.select(*library.employees.columns, "branch_address", "contact_no")
 
 
 def run_loan_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +49,23 @@ def run_loans_without_return_date(spark: SparkSession, data_dir: str) -> DataFra
     """List the open loans, and the others once for each return row that lacks a date."""
     library = Library.open(spark, data_dir)
     loans = without_return_date(library.loans, library.returns)
-    return repeat_in_order(loans, F.col("entries"), ["issued_id"]).select(LOANS.columns)
+    return repeat_rows(loans, F.col("entries")).select(LOANS.columns)
 
 
 def run_pay_against_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each employee's salary beside that of their branch's manager."""
     library = Library.open(spark, data_dir)
     managers = library.employees.select("emp_id", "salary").toDF("manager_id", "manager_salary")
-    managed = library.employees.join(library.branch.join(managers, "manager_id"), "branch_id")
+    branches = join_skewed(library.branch.select("branch_id", "manager_id"), managers, "manager_id")
+    managed = join_skewed(library.employees, branches, "branch_id", spread_by="emp_id")
     return managed.select("emp_id", "salary", "manager_id", "manager_salary")
 
 
 def run_loan_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each loan of a known member and book, with who issued it and where, if that is known."""
     library = Library.open(spark, data_dir)
-    loans, staff = library.loans, library.employees.join(library.branch, "branch_id", "left")
+    staff = join_skewed(library.employees, library.branch, "branch_id", "left", spread_by="emp_id")
+    loans = library.loans
     return (
         join_parent(loans, staff.select("emp_id", "emp_name", "branch_address"), loans, "left")
         .transform(join_parent, library.members.select("member_id", "member_name"), loans)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwright.functions.text import tidy
 from lendwright.operators.joins import join_skewed
 from lendwright.operators.ordered import first_per_group
-from lendwright.session import materialize
+from lendwright.session import write_scratch_table
 from lendwright.sources.library import Library
 
 # A token's spread over the categories is pulled towards that of all books with the weight of this
@@ -23,7 +23,7 @@ def suggest_categories(training: DataFrame, books: DataFrame) -> DataFrame:
     categories need fit one machine. A book with nothing to go by gets the largest category.
     """
     training = training.dropna(subset="category")
-    sizes = materialize(training.groupBy("category").agg(F.count("*").alias("books")))
+    sizes = write_scratch_table(training.groupBy("category").agg(F.count("*").alias("books")))
     total, most, largest = sizes.agg(
         F.sum("books"), F.max("books"), F.min_by("category", F.struct(-F.col("books"), "category"))
     ).first()
@@ -35,7 +35,7 @@ def suggest_categories(training: DataFrame, books: DataFrame) -> DataFrame:
         training.select("category", _token())
         .groupBy("token", "category")
         .count()
-        .join(sizes, "category")
+        .transform(join_skewed, sizes, "category", like=training)
         .withColumn("weight", F.log1p(F.col("count") / (PRIOR_BOOKS * prior)))
     )
     candidates = (

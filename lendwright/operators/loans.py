@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_skewed
+from lendwright.operators.joins import hot_keys, is_small, join_skewed
 from lendwright.sources.library import Library
 
 _PARENT_KEYS = {
@@ -65,8 +65,11 @@ def join_parent(
     """Loans with parent keys, joined to the books, members or employees by their first column.
 
     `stored` is the table that the loans derive from, in which the hot keys are cheaper to find.
+    One pass over it finds those of all three parents.
     """
     rows, like = with_parent_keys(loans), with_parent_keys(stored)
+    if not is_small(like) and not is_small(parent):
+        hot_keys(like, [[key] for key in _PARENT_KEYS.values() if key in like.columns])
     return join_skewed(rows, parent, parent.columns[0], how, like=like, spread_by="issued_id")
 
 

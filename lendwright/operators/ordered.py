@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwright.operators.joins import is_hot, is_small, union_all
 from lendwright.session import shuffle_partitions
 
 Merge = Callable[[str], Column]
@@ -17,6 +18,8 @@ def with_slices(rows: DataFrame, position: Column, slices: int, name: str) -> Da
 
     Slices are numbered from 0 in rising order of position; there are at most `slices` of them.
     """
+    if slices == 1:
+        return rows.withColumn(name, F.lit(0))
     value = position.cast("double")
     shares = [step / slices for step in range(1, slices)]
     cuts = sorted(set(rows.select(value.alias(name)).approxQuantile(name, shares, 0.1 / slices)))
@@ -36,26 +39,32 @@ def accumulate(
     position: Column,
     measures: Mapping[str, tuple[Merge, Column]],
     ties: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come strictly earlier; null if none do.
 
     Rows are ordered by the numeric `position` and then by `ties`, which together must be unique
     within a key. Each measure is `(F.sum, value)`, `(F.min, value)` or `(F.max, value)`.
 
-    A plain window would sort a hot key in one task. Here the order is cut into as many slices as
-    there are shuffle partitions. Each slice of each key is summarized, the summaries of the earlier
-    slices are carried into a slice as one leading row, and the window runs within the slice.
+    A plain window would sort a hot key in one task. So its order is cut into as many slices as
+    there are shuffle partitions. Each slice is summarized, the summaries of the earlier slices are
+    carried into a slice as one leading row, and the window runs within the slice. All other keys
+    are one slice each. No key is looked for if `rows` or the table that they are `like` is small.
     """
-    slices = shuffle_partitions(rows.sparkSession)
-    sliced = with_slices(rows, position, slices, "_slice").withColumns(
-        {"_order": position, **{name: value for name, (_, value) in measures.items()}}
-    )
 
     def over_earlier(partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*order)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: merge(name).over(earlier) for name, (merge, _) in measures.items()}
 
+    values = {"_order": position, **{name: value for name, (_, value) in measures.items()}}
+    hot = F.lit(True)
+    if keys and (is_small(rows if like is None else like) or (hot := is_hot(rows, keys)) is None):
+        ordered = rows.withColumns(values).withColumns(over_earlier(keys, ["_order", *ties]))
+        return ordered.drop("_order")
+
+    slices = shuffle_partitions(rows.sparkSession)
+    sliced = with_slices(rows.where(hot), position, slices, "_slice").withColumns(values)
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(merge(name).alias(name) for name, (merge, _) in measures.items()))
@@ -63,7 +72,7 @@ def accumulate(
         .dropna(how="all", subset=list(measures))
     )
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        union_all([sliced, carried, rows.where(~hot).withColumns(values)])
         .withColumns(over_earlier([*keys, "_slice"], ["_order", *ties]))
         .where(F.col("_order").isNotNull())
         .drop("_slice", "_order")
@@ -89,6 +98,15 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def repeat_rows(rows: DataFrame, times: Column, page: int = 4096) -> DataFrame:
+    """Each row so many `times`, numbered from 0 in `copy`, in no order.
+
+    Only the pages of a large count are shuffled, so that many tasks share it.
+    """
+    pages = _pages(rows.where(times > page), times, page).repartition("copy")
+    return _copies(_pages(rows.where(times <= page), times, page).union(pages), times, page)
+
+
 def repeat_in_order(
     rows: DataFrame, times: Column, order: Sequence[str], page: int = 4096
 ) -> DataFrame:
@@ -96,7 +114,14 @@ def repeat_in_order(
 
     The copies are sorted as pages and written out afterwards, so many tasks share a large count.
     """
+    return _copies(_pages(rows, times, page).orderBy(*order, "copy"), times, page)
+
+
+def _pages(rows: DataFrame, times: Column, page: int) -> DataFrame:
     first_copies = F.sequence(F.lit(0), times - 1, F.lit(page))
-    pages = rows.where(times > 0).withColumn("copy", F.explode(first_copies))
+    return rows.where(times > 0).withColumn("copy", F.explode(first_copies))
+
+
+def _copies(pages: DataFrame, times: Column, page: int) -> DataFrame:
     copies = F.sequence("copy", F.least(F.col("copy") + page, times) - 1)
-    return pages.orderBy(*order, "copy").withColumn("copy", F.explode(copies))
+    return pages.withColumn("copy", F.explode(copies))

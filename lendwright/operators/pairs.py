@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendwright.operators.joins import join_skewed, with_numbers
 from lendwright.operators.ordered import top_per_group
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 
 # The pairs of one signature are made in tiles of about this many rows a side.
 TILE_ROWS = 256
@@ -205,11 +205,14 @@ def overlapping_sets(
             "item_no": F.when(a_holds, F.col("item_no_b")).otherwise(F.col("item_no_a")),
         }
     )
+    pairs = candidates = write_scratch_table(pairs.drop("held_a", "held_b"))
     lookup = memberships.select("item_no", "element_no", F.lit(1).alias("found"))
     for index in range(min_overlap - 1):
+        # The most common item with the most common element, or with none, is a hot key.
+        asked = {"element_no": F.get("held", index)}
+        key, like = ["item_no", "element_no"], candidates.withColumns(asked)
         pairs = (
-            pairs.withColumn("element_no", F.get("held", index))
-            .join(lookup, ["item_no", "element_no"], "left")
+            join_skewed(pairs.withColumns(asked), lookup, key, "left", like=like)
             .withColumn("shared", F.col("shared") + F.coalesce("found", F.lit(0)))
             .drop("found")
         )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_skewed
+from lendwright.operators.joins import join_skewed, narrowed_to
 from lendwright.operators.loans import count_loans, join_on_loan, open_loans, with_first_return
 from lendwright.policy import AVAILABLE, OUT
 from lendwright.schema import LOANS
+from lendwright.session import write_scratch_table
 from lendwright.sources.library import Library
 
 
@@ -60,7 +61,7 @@ def reconcile_open_loans(library: Library) -> DataFrame:
     For fines, any return row closes a loan. The unreturned titles still show it if a return row
     lacks an id, and the overdue loans if one lacks a date.
     """
-    return (
+    incomplete = write_scratch_table(
         library.returns.groupBy("issued_id")
         .agg(
             F.count("*").alias("return_rows"),
@@ -68,8 +69,8 @@ def reconcile_open_loans(library: Library) -> DataFrame:
             F.count_if(F.isnull("return_date")).alias("rows_without_date"),
         )
         .where(F.col("rows_without_id") + F.col("rows_without_date") > 0)
-        .transform(join_on_loan, library.keys(LOANS.name))
     )
+    return join_on_loan(incomplete, narrowed_to(library.keys(LOANS.name), incomplete, "issued_id"))
 
 
 def overlapping_loans(library: Library) -> DataFrame:

@@ -35,7 +35,7 @@ def employee_managers(library: Library) -> DataFrame:
     managers = library.employees.select(
         F.col("emp_id").alias("manager_id"), F.col("emp_name").alias("manager")
     )
-    managed = library.branch.select("branch_id", "manager_id").join(managers, "manager_id")
+    managed = join_skewed(library.branch.select("branch_id", "manager_id"), managers, "manager_id")
     return join_skewed(library.employees, managed, "branch_id").select(
         *EMPLOYEES.columns, "manager_id", "manager"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendwright import Library
 from lendwright.analytics import branches, fines, ledger, stock
 from lendwright.analytics.members import cohort_retention, member_accounts
+from lendwright.listings.related import run_loans_without_return_date
 from lendwright.operators.joins import hot_keys, join_skewed
 from lendwright.operators.ordered import top_per_group
 from lendwright.quality import audits
@@ -75,6 +76,15 @@ def test_income_reads_one_column_of_the_loans(library):
     assert "ReadSchema: struct<issued_book_isbn:string>" in plan
 
 
+def test_a_ledger_month_narrows_the_returns_before_it_aggregates_them(spark, small_dir):
+    plan = plan_of(ledger.loan_ledger(Library.open(spark, small_dir), DAY, DAY), "simple")
+    assert re.search(r"partial_min\(return_date.*\n.*BroadcastHashJoin .* LeftSemi", plan)
+
+
+def test_loans_without_a_return_date_are_not_sorted(spark, small_dir):
+    assert "rangepartitioning" not in plan_of(run_loans_without_return_date(spark, small_dir))
+
+
 def test_rankings_do_not_sort_whole_groups(library):
     assert "TakeOrderedAndProject" in plan_of(staff.top_employees(library))
     top = top_per_group(library.loans, ["issued_member_id"], ["issued_id"], 3)
