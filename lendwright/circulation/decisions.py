@@ -84,7 +84,7 @@ def decide_log(
     if that loan's request was granted, which makes the grants a question of reachability.
     """
     calls = materialize(_screen(library, requests, used_ids))
-    chances, faulty_issues = _place_in_turns(calls)
+    chances, faulty_issues = _place_in_turns(calls, requests)
     links = chances.dropna(subset="turn").select("isbn", "loan_seq", "turn")
     granted = reachable(links, links_per_task)
 
@@ -184,7 +184,7 @@ def _decided(calls: DataFrame, verdict: Column) -> DataFrame:
     return described.select(*DESK_REQUESTS.columns, "outcome", "reason", "message")
 
 
-def _place_in_turns(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _place_in_turns(calls: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The chances that a book is freed, and the faulty issue requests, each with its `turn`.
 
     A turn is named by the seq of the sound request that ends it; a book's last turn is null. A
@@ -200,8 +200,8 @@ def _place_in_turns(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
         is_issue.alias("is_issue"),
         F.when(is_issue & is_sound, F.col("seq")).alias("ends_turn"),
     )
-    latest_first = F.bitwise_not("seq")
-    placed = accumulate(events, ["isbn"], latest_first, {"turn": (F.min, F.col("ends_turn"))})
+    latest_first, turn = F.bitwise_not("seq"), {"turn": (F.min, F.col("ends_turn"))}
+    placed = accumulate(events, ["isbn"], latest_first, turn, like=requests)
     openings = (
         events.where("on_shelf")
         .groupBy("isbn", F.lit(False).alias("is_issue"))

@@ -1,13 +1,21 @@
 """Applying desk requests to the stored tables.
 
 Each batch becomes one version of the warehouse: new loans, new returns, the books' flags, every
-request's outcome and the last `seq` applied. Requests up to that `seq` are skipped afterwards, so
-a job can be stopped and started again at any point.
+request's outcome and the last `seq` applied. A request that has an outcome is never applied again,
+so a job can be stopped and started again at any point.
+
+Every request gets exactly one outcome, even if it arrives after a higher `seq` was applied. Returns
+on their own have no order, so a late one is applied. Where order decides, a late request is
+'quarantined' with the reason out_of_order and changes nothing; its loan id stays free, so the desk
+can send it again under a new `seq`. `streaming.corrections` puts late requests in place instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.circulation.decisions import (
@@ -21,9 +29,9 @@ from lendwright.circulation.decisions import (
     route_by_availability,
 )
 from lendwright.operators.constraints import conform
+from lendwright.operators.joins import union_all
 from lendwright.policy import AVAILABLE, OUT
 from lendwright.schema import BOOKS, DESK_REQUESTS, LOANS, RETURNS
-from lendwright.session import materialize
 from lendwright.sources.library import Library, read_table, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 
@@ -32,24 +40,31 @@ DESK_OUTCOMES = "desk_outcomes"
 # Issues and returns can be applied separately, so progress is kept per procedure.
 LAST_APPLIED = "last_applied_seq"
 OTHER = "other"
+PROCEDURES = (ISSUE, RETURN, OTHER)
+
+QUARANTINED = "quarantined"
 
 
 def return_books(warehouse: Warehouse, requests: DataFrame) -> Changes:
-    """Record the pending return requests and free their books."""
-    pending = pending_requests(warehouse, requests)
-    return _settle(warehouse, decide_returns(Library.of(warehouse), pending))
+    """Record the return requests that have no outcome yet, and free their books."""
+    returns = of_kind(requests, RETURN)
+    waiting = union_all([pending_requests(warehouse, returns), *_late(warehouse, returns)])
+    return _settle(warehouse, [decide_returns(Library.of(warehouse), waiting)], [RETURN])
 
 
 def issue_books(warehouse: Warehouse, requests: DataFrame) -> Changes:
     """Lend each available book to the first sound one of the pending issue requests."""
-    pending = pending_requests(warehouse, requests)
-    return _settle(warehouse, decide_issues(Library.of(warehouse), pending, _used_ids(warehouse)))
+    issues = of_kind(requests, ISSUE)
+    pending = pending_requests(warehouse, issues)
+    decided = decide_issues(Library.of(warehouse), pending, _used_ids(warehouse))
+    return _settle(warehouse, [decided, *map(_quarantine, _late(warehouse, issues))], [ISSUE])
 
 
 def apply_circulation(warehouse: Warehouse, requests: DataFrame) -> Changes:
     """Apply the pending issues and returns in `seq` order."""
     pending = pending_requests(warehouse, requests)
-    return _settle(warehouse, decide_log(Library.of(warehouse), pending, _used_ids(warehouse)))
+    decided = decide_log(Library.of(warehouse), pending, _used_ids(warehouse))
+    return _settle(warehouse, [decided, *map(_quarantine, _late(warehouse, requests))], PROCEDURES)
 
 
 def apply_in_batches(
@@ -63,7 +78,7 @@ def apply_in_batches(
         raise ValueError("there must be at least one batch")
     shares = [step / batches for step in range(1, batches + 1)]
     ends = pending_requests(warehouse, requests).agg(F.percentile_approx("seq", shares)).first()[0]
-    if ends is None and DESK_OUTCOMES in warehouse:
+    if ends is None and DESK_OUTCOMES in warehouse and not _late(warehouse, requests):
         return
     # The ends are estimates, so the last batch takes all that is left.
     cuts = sorted(set(ends or []))[:-1]
@@ -72,12 +87,8 @@ def apply_in_batches(
 
 
 def pending_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """The requests that the warehouse has not applied yet, by a filter that reaches the scan."""
-    last_applied, kind = warehouse.marks.get(LAST_APPLIED, {}), F.col("kind")
-    pending = {ISSUE: kind == ISSUE, RETURN: kind == RETURN, OTHER: ~kind.isin(ISSUE, RETURN)}
-    for procedure, last_seq in last_applied.items():
-        pending[procedure] &= F.col("seq") > last_seq
-    return requests.where(pending[ISSUE] | pending[RETURN] | pending[OTHER])
+    """The requests after the last one applied, by a filter that reaches the scan."""
+    return requests.where(_is_pending(warehouse)) if LAST_APPLIED in warehouse.marks else requests
 
 
 def granted_loans(outcomes: DataFrame) -> DataFrame:
@@ -107,22 +118,47 @@ def book_demand(warehouse: Warehouse) -> DataFrame:
     return books.join(demand, "isbn", "left").fillna(0)
 
 
+def _is_pending(warehouse: Warehouse) -> Column:
+    kind = F.col("kind")
+    pending = {ISSUE: kind == ISSUE, RETURN: kind == RETURN, OTHER: ~kind.isin(ISSUE, RETURN)}
+    for procedure, last_seq in warehouse.marks[LAST_APPLIED].items():
+        pending[procedure] &= F.col("seq") > last_seq
+    return pending[ISSUE] | pending[RETURN] | pending[OTHER]
+
+
+def _late(warehouse: Warehouse, requests: DataFrame) -> list[DataFrame]:
+    """The requests that are not pending and yet have no outcome, if there are any."""
+    if LAST_APPLIED not in warehouse.marks:
+        return []
+    passed = requests.where(~_is_pending(warehouse))
+    least, greatest = passed.agg(F.min("seq"), F.max("seq")).first()
+    if least is None:
+        return []
+    answered = warehouse.read(DESK_OUTCOMES).where(F.col("seq").between(least, greatest))
+    late = passed.join(answered, "seq", "left_anti")
+    return [] if late.isEmpty() else [late]
+
+
+def _quarantine(requests: DataFrame) -> DataFrame:
+    verdict = {"outcome": F.lit(QUARANTINED), "reason": F.lit("out_of_order")}
+    return requests.select(DESK_REQUESTS.columns).withColumns(verdict)
+
+
 def _used_ids(warehouse: Warehouse) -> DataFrame | None:
     if DESK_OUTCOMES not in warehouse:
         return None
-    return of_kind(warehouse.read(DESK_OUTCOMES), ISSUE).select("issued_id")
+    issues = of_kind(warehouse.read(DESK_OUTCOMES), ISSUE)
+    return issues.where(F.col("outcome") != QUARANTINED).select("issued_id")
 
 
-def _settle(warehouse: Warehouse, decisions: DataFrame) -> Changes:
+def _settle(warehouse: Warehouse, decided: list[DataFrame], procedures: Sequence[str]) -> Changes:
     """The changes that decided requests make. A table that none of them touches is left alone."""
-    decisions = materialize(decisions)
-    outcome, kind = F.col("outcome"), F.col("kind")
-    called = F.when(kind.isin(ISSUE, RETURN), kind).otherwise(OTHER)
-    summary = decisions.groupBy(called, outcome).agg(F.max("seq")).collect()
-    last_applied = dict(warehouse.marks.get(LAST_APPLIED, {}))
-    for procedure, _, last_seq in summary:
+    decisions = warehouse.stage(DESK_OUTCOMES, union_all(decided))
+    outcome = F.col("outcome")
+    last_seqs = dict(decisions.groupBy(outcome).agg(F.max("seq")).collect())
+    seen, last_applied = set(last_seqs), dict(warehouse.marks.get(LAST_APPLIED, {}))
+    for procedure, last_seq in product(procedures, last_seqs.values()):
         last_applied[procedure] = max(last_seq, last_applied.get(procedure, last_seq))
-    seen = {row["outcome"] for row in summary}
 
     append, replace = {DESK_OUTCOMES: decisions}, {}
     if "issued" in seen:

@@ -5,15 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import flag_known
-from lendwright.session import materialize, write_scratch_table
+from lendwright.operators.joins import flag_known, join_skewed, union_all
+from lendwright.session import ship_package, write_scratch_table
 
-LINKS_PER_TASK = 100_000
+LINKS_PER_TASK = 500_000
+
+# A node with more origins than this stands for itself, which defers its successors to the next
+# level instead of multiplying their links.
+MAX_ORIGINS = 16
 
 
 def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -22,65 +27,87 @@ def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFra
     The three columns of `links` are a chain, a source or null, and a target. Nodes are numbers that
     belong to one chain each, and a link leads from a lower to a higher one.
 
-    The links are cut into ranges of bounded size, so a long chain spans many tasks. Each task
-    shortens its links until they start at nothing, which settles them, or at a node before its
-    range. Those few nodes form a much smaller problem of the same kind, which is solved in turn.
+    A target with a link from nothing is settled at once. The links of the others are cut into
+    ranges of bounded size, so a long chain spans many tasks. Each task shortens its links until
+    they start at nothing, which settles them, or at a node before its range. Those few nodes form a
+    much smaller problem of the same kind, which is solved in turn.
     """
-    tasks = max(math.ceil(links.count() / links_per_task), 1)
-    shortened = _shorten(links.toDF("chain", "source", "target").distinct(), tasks)
+    links = links.toDF("chain", "source", "target")
+    from_nothing = F.col("source").isNull()
+    certain = links.where(from_nothing).select("target").distinct()
+    uncertain = links.where(~from_nothing).distinct().join(certain, "target", "left_anti")
+    dependent = write_scratch_table(
+        flag_known(uncertain, "source", certain, "known", like=links).select(
+            F.xxhash64("chain").alias("chain"),
+            F.when(~F.col("known"), F.col("source")).alias("source"),
+            "target",
+        )
+    )
+    tasks = math.ceil(dependent.count() / links_per_task)
+    if tasks == 0:
+        return certain
+
+    ship_package(links.sparkSession)
+    order = ["chain", "target", "source"]
+    ranges = dependent.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    shortened = write_scratch_table(ranges.mapInArrow(_sweep, dependent.schema))
+    settled = shortened.where(from_nothing).select("target")
     if tasks == 1:
-        return write_scratch_table(shortened.select("target"))
+        return certain.union(settled)
 
-    shortened = write_scratch_table(shortened)
-    is_settled = F.col("source").isNull()
-    settled, waiting = shortened.where(is_settled).select("target"), shortened.where(~is_settled)
+    waiting = shortened.where(~from_nothing)
     awaited = waiting.select(F.col("source").alias("target")).distinct()
-    skeleton = flag_known(
-        shortened.join(awaited, "target", "left_semi"),
-        "source",
-        settled.join(awaited, "target", "left_semi").distinct(),
-        "known",
-        like=shortened,
-    ).select("chain", F.when(~F.col("known"), F.col("source")).alias("source"), "target")
-    reached = reachable(materialize(skeleton), links_per_task).toDF("source")
-    return write_scratch_table(
-        settled.union(waiting.join(reached, "source").select("target")).distinct()
-    )
+    skeleton = write_scratch_table(shortened.join(awaited, "target", "left_semi"))
+    reached = reachable(skeleton.select(links.columns), links_per_task).toDF("source")
+    found = join_skewed(waiting, reached, "source").select("target")
+    return write_scratch_table(union_all([certain, settled.union(found).distinct()]))
 
 
-def _shorten(links: DataFrame, tasks: int, max_origins: int = 16) -> DataFrame:
-    """Replace each source within a task's range by the origins that lead to it.
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each source within one sorted range by its origins: null, or nodes before it."""
+    if not (received := list(batches)):
+        return
+    links = pa.Table.from_batches(received)
+    chain, source, target = (column.fill_null(0).to_numpy() for column in links.columns)
+    from_nothing = links["source"].is_null().to_numpy()
+    continues = TaskContext.get().partitionId() > 0
+    enters = from_nothing | (continues & (chain == chain[0]) & (source <= target[0]))
 
-    An origin is null, or a node outside the range. A node with more than `max_origins` of them
-    stands for itself, which defers its successors to the next level instead of multiplying links.
-    """
+    nodes, first, degree = np.unique(target, return_index=True, return_counts=True)
+    inner = np.searchsorted(nodes, source).clip(max=len(nodes) - 1)
+    is_inner = ~enters & (nodes[inner] == source)
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        table = pa.Table.from_batches(received)
-        rows = list(zip(*(column.to_pylist() for column in table.columns)))
-        first_chain, _, first_target = rows[0]
-        continues = TaskContext.get().partitionId() > 0
-        origins: dict[tuple, set] = {}
-        for chain, source, target in rows:
-            if source is None or (continues and chain == first_chain and source <= first_target):
-                found = {source}
-            else:
-                found = origins.get((chain, source), set())
-                found = found if len(found) <= max_origins else {source}
-            if None in found:
-                origins[chain, target] = {None}
-            elif None not in origins.setdefault((chain, target), set()):
-                origins[chain, target] |= found
-        shortened = [
-            {"chain": chain, "source": origin, "target": target}
-            for (chain, target), found in origins.items()
-            for origin in found
-        ]
-        yield pa.RecordBatch.from_pylist(shortened, table.schema)
+    # Most nodes have a single link. Pointer jumping takes them all to the head of their path.
+    head = np.where((degree == 1) & is_inner[first], inner[first], np.arange(len(nodes)))
+    while (head != (further := head[head])).any():
+        head = further
 
-    order = ["chain", "target", "source"]
-    ranges = links.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return ranges.mapInArrow(sweep, links.schema.toNullable())
+    # An origin is known by the number of a link that comes from it; a node's own comes after those.
+    _, entry, same_source = np.unique(source[~from_nothing], return_index=True, return_inverse=True)
+    origin_of = np.full(len(source), -1)
+    origin_of[~from_nothing] = np.flatnonzero(~from_nothing)[entry][same_source]
+    origins = np.empty((len(nodes), MAX_ORIGINS), np.int32)
+    origins[:, 0], counts = origin_of[first], enters[first].astype(int)
+    deferred_nodes, deferred_origins = [], []
+    for node in np.flatnonzero(degree > 1).tolist():
+        found = set()
+        for link in range(first[node], first[node] + degree[node]):
+            if enters[link]:
+                found.add(origin_of[link])
+            elif is_inner[link]:
+                found.update(origins[(above := head[inner[link]]), : counts[above]].tolist())
+        if -1 in found:
+            found = {-1}
+        elif len(found) > MAX_ORIGINS:
+            deferred_nodes += [node] * len(found)
+            deferred_origins += found
+            found = {len(source) + node}
+        origins[node, : len(found)], counts[node] = list(found), len(found)
+
+    node, place = np.nonzero(np.arange(MAX_ORIGINS) < counts[head, None])
+    origin = origins[head[node], place]
+    is_other = origin != len(source) + node
+    node = np.concatenate([node[is_other], np.array(deferred_nodes, int)])
+    origin = np.concatenate([origin[is_other], np.array(deferred_origins, int)])
+    new_source = pa.array(np.concatenate([source, nodes])[origin], mask=origin < 0)
+    yield pa.record_batch([chain[first[node]], new_source, nodes[node]], links.column_names)

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendwright.operators import chains
 from lendwright.operators.chains import reachable
 from lendwright.operators.graphs import ancestors, bipartite_rank, connected_components
-from lendwright.operators.ordered import accumulate, repeat_in_order, with_slices
+from lendwright.operators.ordered import accumulate, repeat_in_order, repeat_rows, with_slices
 from lendwright.operators.pairs import (
     overlapping_sets,
     pairs_sharing,
@@ -50,6 +51,21 @@ def test_accumulating_equals_a_running_total(spark, draw):
     assert_rows(accumulate(table, ["key"], coarse, before, ties=["at"]), expected)
 
 
+def test_only_a_hot_key_is_accumulated_in_slices(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    number = F.col("id")
+    table = spark.range(60_000).withColumn("key", F.when(number % 2 == 1, number % 1000))
+    counted = accumulate(table, ["key"], number, {"earlier": (F.sum, F.lit(1))})
+    expected = [(n, n // (1000 if n % 2 else 2) or None) for n in range(60_000)]
+    assert_rows(counted.drop("key"), expected)
+    assert counted.where("key IS NULL").select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_rows_are_repeated_across_pages(spark):
+    repeated = repeat_rows(spark.range(-1, 9), F.col("id"), page=3)
+    assert_rows(repeated, [(times, copy) for times in range(9) for copy in range(times)])
+
+
 def test_repeats_stay_in_order_across_pages(spark):
     repeated = repeat_in_order(spark.range(8, -1, -1), F.col("id"), ["id"], page=3)
     assert rows_of(repeated) == [(times, copy) for times in range(9) for copy in range(times)]
@@ -75,6 +91,22 @@ def test_reachability_across_tasks(spark, sources_of):
     assert_rows(found, [(node,) for node in reached - {None}])
 
 
+def test_a_ladder_over_forty_ranges_takes_two_levels(spark, monkeypatch):
+    levels = []
+    monkeypatch.setattr(chains, "reachable", lambda *given: levels.append(1) or reachable(*given))
+    node = F.col("id")
+    sources = F.explode_outer(F.when(node > 0, F.array(node - 1, node - 2)))
+    links = spark.range(10_000).select(F.lit("K1"), sources, node)
+    assert chains.reachable(links, 500).count() == 10_000
+    assert len(levels) == 2
+
+
+def test_certain_targets_never_reach_python(spark, monkeypatch):
+    monkeypatch.delattr(chains, "_sweep")
+    links = [("K1", None, 1), ("K1", None, 2), ("K1", 1, 2)]
+    assert_rows(reachable(spark.createDataFrame(links, "c string, s long, t long")), [(1,), (2,)])
+
+
 def test_components_of_a_long_path_and_a_star(spark, draw):
     path = draw.sample(range(1000, 1400), 400)
     edges = [*itertools.pairwise(path), *((99, leaf) for leaf in range(50)), (77, 77)]
