@@ -1,78 +1,80 @@
-"""Suggesting books from association rules and popularity."""
+"""Suggesting books from the shelves that members' loans form, and from popularity.
+
+Books that the same members keep borrowing are gathered on a shelf, by label propagation on the
+graph of members and books (Barber and Clark, "Detecting Network Communities by Propagating Labels
+Under Constraints", 2009). Every loan takes part in the same way, however long its member's history
+is, and no books are paired, so the work grows in proportion to the loans.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import join_skewed, union_all
 from lendwright.operators.loans import with_parent_keys
-from lendwright.operators.ordered import accumulate, repeat_in_order, top_per_group
+from lendwright.operators.ordered import accumulate, first_per_group, repeat_rows, top_per_group
 from lendwright.schema import BOOKS, MEMBERS
-from lendwright.session import materialize, write_scratch_table
+from lendwright.session import ScratchTables, write_scratch_table
 from lendwright.sources.library import Library
 
-# Two books go together if a member first borrowed them at most this many books apart.
-NEARBY_BOOKS = 8
+# This much of a member's first loan from a shelf is put down to chance.
+COINCIDENCE = 0.8
 
-# A longer history is read as several of about this length, which share one member's weight.
-BOOKS_PER_READER = 128
+# Every shelf counts as having so many more readers, so that a tiny one cannot promise much.
+PRIOR_READERS = 20
 
-# A rule's strength is discounted for coincidence and for a book with few readers. The strengths of
-# one book's rules add up to less than 1, so the minimum also bounds how many rules it can have.
-COINCIDENCE = 0.8
-PRIOR_READERS = 5
-MIN_STRENGTH = 0.004
+# Every member counts as having made so many loans by popularity alone.
+PRIOR_LOANS = 5
 
 
-def recommend_books(library: Library, before: date, count: int = 10) -> DataFrame:
+def recommend_books(library: Library, before: date, count: int = 10, passes: int = 4) -> DataFrame:
     """For each member, the best `count` books that they have not borrowed, learned from the past.
 
-    Only loans of known members and books dated `before` a day are used. A book's `score` is its
-    share of all readers plus the strength of the rules that lead to it from the member's books.
+    Only loans of known members and books dated `before` a day are used, in so many `passes` of
+    training. A book's `score` is the member's loans from its shelf times its share of the shelf's
+    readers, plus a little for its share of all readers. The ranking by that score is exact.
     """
     pairs = _history(library, before)
     books = _by_popularity(pairs)
-    members = write_scratch_table(pairs.groupBy("member_id").agg(F.count("*").alias("books_read")))
-    history = materialize(
-        join_skewed(pairs, books, "isbn")
-        .transform(join_skewed, members, "member_id", like=pairs)
-        .select("member_id", "book", "loans", "day", "books_read")
-    )
-
-    by_rule = join_skewed(history, _rules(history, books), "book").select(
-        "member_id",
-        F.col("other").alias("book"),
-        (F.sqrt("loans") * F.col("strength")).alias("affinity"),
-        "popularity",
-    )
-    # Going as far down the chart as a member has read always leaves `count` unread books.
-    by_chart = (
-        repeat_in_order(members, F.col("books_read") + count, ["member_id"])
-        .withColumnRenamed("copy", "book")
-        .join(books, "book")
-        .select("member_id", "book", "popularity")
+    history = write_scratch_table(join_skewed(pairs, books.select("isbn", "book"), "isbn"))
+    shelved = _on_shelves(books, history, passes)
+    by_shelf = join_skewed(history, shelved.select("book", "shelf"), "book")
+    tastes = by_shelf.groupBy("member_id", "shelf").agg(
+        F.count("*").alias("read"), (F.sum("loans") - COINCIDENCE).alias("taste")
     )
-    already_read = history.select("member_id", "book", F.lit(True).alias("is_read"))
-    score = F.max("popularity") + F.coalesce(F.sum("affinity"), F.lit(0.0))
+    members = history.groupBy("member_id").agg(F.count("*").alias("read"))
+
+    # All members rank one shelf alike. So going as far down a shelf, or the whole chart, as a
+    # member has read in it always leaves the `count` best of its unread books.
+    depth, popularity = F.col("read") + count, PRIOR_LOANS * F.col("popularity")
+    down_shelves = write_scratch_table(repeat_rows(tastes, depth).withColumnRenamed("copy", "slot"))
+    down_chart = write_scratch_table(repeat_rows(members, depth).withColumnRenamed("copy", "book"))
+    offers = [
+        join_skewed(down_shelves, shelved, ["shelf", "slot"]).withColumn(
+            "score", F.col("taste") * F.col("share") + popularity
+        ),
+        join_skewed(down_chart, books, "book").withColumn("score", popularity),
+        history.withColumn("is_read", F.lit(True)),
+    ]
     scored = (
-        union_all([by_rule, by_chart, already_read])
-        .groupBy("member_id", "book")
-        .agg(_steady(score).alias("score"), F.max("is_read").alias("is_read"))
+        union_all(offers)
+        .groupBy("member_id", "book", "isbn")
+        .agg(F.max("score").alias("score"), F.max("is_read").alias("is_read"))
         .where(F.isnull("is_read"))
     )
     best = top_per_group(scored, ["member_id"], [F.desc("score"), "book"], count)
-    return best.join(books, "book").select("member_id", "place", "isbn", "score")
+    return best.select("member_id", "place", "isbn", "score")
 
 
 def _history(library: Library, before: date) -> DataFrame:
-    """Each member's books, with their number of `loans` and the `day` of the first."""
+    """Each member's books, with their number of `loans`."""
     loans = with_parent_keys(library.loans.where(F.col("issued_date") < before))
-    return materialize(
+    return write_scratch_table(
         loans.groupBy("member_id", "isbn")
-        .agg(F.count("*").alias("loans"), F.min("issued_date").alias("day"))
+        .agg(F.count("*").alias("loans"))
         .transform(join_skewed, library.keys(BOOKS.name), "isbn", like=loans)
         .transform(join_skewed, library.keys(MEMBERS.name), "member_id", like=loans)
     )
@@ -80,7 +82,7 @@ def _history(library: Library, before: date) -> DataFrame:
 
 def _by_popularity(history: DataFrame) -> DataFrame:
     """Each book's `readers`, their share as `popularity`, and its chart place from 0 as `book`."""
-    books = materialize(history.groupBy("isbn").agg(F.count("*").alias("readers")))
+    books = write_scratch_table(history.groupBy("isbn").agg(F.count("*").alias("readers")))
     # Most books have very few readers; the fraction spreads these ties over the ranking's slices.
     position = F.pmod(F.xxhash64("isbn"), F.lit(1 << 20)) / (1 << 20) - F.col("readers")
     ranked = accumulate(books, [], position, {"book": (F.sum, F.lit(1))}, ties=["isbn"])
@@ -88,37 +90,54 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     return write_scratch_table(ranked.fillna({"book": 0}).withColumn("popularity", popularity))
 
 
-def _rules(history: DataFrame, books: DataFrame) -> DataFrame:
-    """Rules that readers of `book` go on to `other`, with their `strength` and its `popularity`."""
-    parts = F.ceil(F.col("books_read") / BOOKS_PER_READER)
-    reader = Window.partitionBy("member_id", F.pmod(F.xxhash64("book"), parts))
-    following = reader.orderBy("day", "book").rowsBetween(1, NEARBY_BOOKS)
-    weight = 1 / (F.least(F.col("books_read") - 1, F.lit(2 * NEARBY_BOOKS)) * parts)
-    pairs = (
-        history.withColumn("following", F.collect_list("book").over(following))
-        .withColumn("other", F.explode("following"))
-        .groupBy(F.least("book", "other").alias("a"), F.greatest("book", "other").alias("b"))
-        .agg(_steady(F.sum(weight) * (1 - COINCIDENCE / F.count("*"))).alias("evidence"))
-        .where(F.col("evidence") >= MIN_STRENGTH * PRIOR_READERS)
-    )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("book", "other")
-    strength = F.col("evidence") / (F.col("readers") + PRIOR_READERS)
-    others = books.select(F.col("book").alias("other"), "popularity")
-    return (
-        join_skewed(pairs.select(both_ways, "evidence"), books, "book", like=history)
-        .select("book", "other", strength.alias("strength"))
-        .where(F.col("strength") >= MIN_STRENGTH)
-        .transform(join_skewed, others, "other", like=history.withColumnRenamed("book", "other"))
-    )
-
+def _on_shelves(books: DataFrame, history: DataFrame, passes: int) -> DataFrame:
+    """The books with their `shelf`, their `slot` on it from 0, and their `share` of its readers."""
+    all_loans = history.agg(F.sum("loans")).first()[0] or 1
+    with ScratchTables(books.sparkSession) as steps:
+        graph = history
+        for side in ("member_id", "book"):
+            shares = history.groupBy(side).agg((F.sum("loans") / all_loans).alias(f"{side}_share"))
+            graph = join_skewed(graph, shares, side, like=history)
+        graph = steps.write(graph.drop("isbn"))
+
+        # At first each book is a shelf of its own.
+        labels = history.groupBy("book", F.col("book").alias("shelf")).agg(F.sum("loans"))
+        labels = steps.write(labels.toDF("book", "shelf", "weight"))
+        for own, other in [("member_id", "book"), ("book", "member_id")] * passes:
+            labels = steps.write(_choose_shelves(graph, own, other, labels, all_loans))
+            steps.keep_only(graph, labels)
+
+        shelved = steps.write(books.join(labels.drop("weight"), "book"))
+        sizes = shelved.groupBy("shelf").agg((F.sum("readers") + PRIOR_READERS).alias("size"))
+        slotted = accumulate(shelved, ["shelf"], F.col("book"), {"slot": (F.sum, F.lit(1))})
+        sized = join_skewed(slotted.fillna({"slot": 0}), sizes, "shelf", like=shelved)
+        return write_scratch_table(sized.withColumn("share", F.col("readers") / F.col("size")))
+
+
+def _choose_shelves(
+    graph: DataFrame, own: str, other: str, labels: DataFrame, all_loans: int
+) -> DataFrame:
+    """Move each node of one side to the shelf with which it has the most loans beyond chance.
 
-def _steady(summed: Column) -> Column:
-    """A sum without its last digits, which vary with the order of adding and would break ties."""
-    return summed.cast("float").cast("double")
+    `labels` has the other side's nodes with their `shelf`, and their loans as `weight`.
+    """
+    share = F.col(f"{own}_share")
+    shelves = labels.groupBy("shelf").agg(F.sum("weight").alias("shelf_loans"))
+    votes = (
+        join_skewed(graph, join_skewed(labels, shelves, "shelf"), other)
+        .groupBy(own, share, "shelf", "shelf_loans")
+        .agg((F.sum("loans") - share * F.col("shelf_loans")).alias("excess"))
+    )
+    chosen = first_per_group(votes, [own], [F.desc("excess"), "shelf"])
+    return chosen.select(own, "shelf", F.round(share * all_loans).cast("long").alias("weight"))
 
 
 def run_recommend_books(
-    spark: SparkSession, data_dir: str, before: date = date(2025, 3, 1), count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    before: date = date(2025, 3, 1),
+    count: int = 10,
+    passes: int = 4,
 ) -> DataFrame:
     """Suggest books that each member has not borrowed yet."""
-    return recommend_books(Library.open(spark, data_dir), before, count)
+    return recommend_books(Library.open(spark, data_dir), before, count, passes)

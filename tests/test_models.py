@@ -85,6 +85,18 @@ def test_suggestions_beat_the_most_popular_books(spark, medium_dir):
     assert hits > 1.2 * chart_hits
 
 
+def test_a_long_history_counts_whole_and_a_shelf_beats_a_bestseller(spark, data_dir_of):
+    shelves = {name: [f"{name}{number}" for number in range(300)] for name in "AB"}
+    read = {f"C{number}": shelves["A" if number < 3 else "B"] for number in range(9)}
+    read["nearly all"] = shelves["A"][:-2]
+    loans = [(None, member, None, "2024-01-01", isbn) for member in read for isbn in read[member]]
+    data_dir = data_dir_of(
+        members=zip(read), books=zip([*shelves["A"], *shelves["B"]]), issued_status=loans
+    )
+    suggested = run_recommend_books(spark, data_dir, count=2).where("member_id = 'nearly all'")
+    assert_rows(suggested, [("A298",), ("A299",)], "isbn")
+
+
 def test_later_loans_change_no_suggestion(spark, awkward_dir, without_later):
     result = run_recommend_books(spark, awkward_dir)
     checked_suggestions(result, borrowed(awkward_dir)[0])
