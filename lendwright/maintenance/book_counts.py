@@ -10,41 +10,39 @@ from pyspark.sql import functions as F
 from lendwright.operators.loans import count_loans
 from lendwright.policy import CLOSING_DATE
 from lendwright.reports.saved import BOOK_COUNTS
+from lendwright.schema import LOANS
+from lendwright.sources.increments import increment_of
 from lendwright.sources.library import Library
 from lendwright.sources.warehouse import Changes, Warehouse
 
-MERGED_INCREMENTS = "book_cnts_increments"
+# The running counts of all isbns, so that a book which is catalogued after its loans gets them too.
+ISBN_COUNTS = "isbn_counts"
 
 
 def merge_book_counts(
-    warehouse: Warehouse, books: DataFrame, loans: DataFrame, increment: str, first: bool = False
-) -> None:
-    """Add `loans` to the saved counts, unless an increment of that name is already in them.
+    warehouse: Warehouse, books: DataFrame, loans: DataFrame, first: bool = False
+) -> Changes:
+    """Add `loans` to the saved counts; the `first` ones start them anew.
 
-    The `first` increment starts the table anew. Each row keeps its `previous_count` and the
-    `merge_action` of the latest merge: inserted, updated or unchanged.
+    Each row shows its `previous_count` and the `merge_action`: inserted, updated or unchanged.
     """
-    merged_already = warehouse.marks.get(MERGED_INCREMENTS, [])
-    if increment in merged_already:
-        return
-    counts = count_loans(loans, "isbn", "added")
+    counts = count_loans(loans, "isbn", "added").dropna(subset="isbn")
     if first:
-        counts, merged_already = counts.withColumn("previous_count", F.lit(0).cast("long")), []
+        counts = counts.withColumn("no_issued", F.lit(0).cast("long"))
     else:
-        saved = warehouse.read(BOOK_COUNTS).select("isbn", "no_issued")
-        counts = counts.join(saved.withColumnRenamed("no_issued", "previous_count"), "isbn", "full")
-
-    previous, added = F.col("previous_count"), F.col("added")
+        saved = warehouse.read(ISBN_COUNTS).select("isbn", "no_issued")
+        counts = counts.join(saved, "isbn", "full")
+    previous, added = F.col("no_issued"), F.col("added")
     action = F.when(previous == 0, "inserted").when(added == 0, "unchanged").otherwise("updated")
-    merged = books.join(counts.fillna(0), "isbn").select(
+    merged = counts.fillna(0).select(
         "isbn",
-        "book_title",
-        previous,
+        previous.alias("previous_count"),
         (previous + added).alias("no_issued"),
         action.alias("merge_action"),
     )
-    marks = {MERGED_INCREMENTS: [*merged_already, increment]}
-    warehouse.commit(Changes(replace={BOOK_COUNTS: merged}, marks=marks))
+    merged = warehouse.stage(ISBN_COUNTS, merged)
+    titled = books.select("isbn", "book_title").join(merged, "isbn")
+    return Changes(replace={ISBN_COUNTS: merged, BOOK_COUNTS: titled})
 
 
 def run_merge_book_counts(
@@ -53,10 +51,25 @@ def run_merge_book_counts(
     out_dir: str | None = None,
     since: date = CLOSING_DATE.replace(day=1),
 ) -> DataFrame:
-    """Save the loan counts up to a day, then merge in the later and the undated loans."""
-    library, warehouse = Library.open(spark, data_dir), Warehouse(spark, out_dir)
-    earlier = F.col("issued_date").isNotNull() & (F.col("issued_date") < since)
-    history, later = library.loans.where(earlier), library.loans.where(~earlier)
-    merge_book_counts(warehouse, library.books, history, f"before {since}", first=True)
-    merge_book_counts(warehouse, library.books, later, f"since {since}")
+    """Merge the loans that the saved counts per book lack, and return the counts.
+
+    The first run saves the counts of the loans before `since`, and merges in all others. A later
+    run reads only the files that have been added, and changes nothing if there are none. If loans
+    that were counted have been rewritten, it starts again as a first run.
+    """
+    books, warehouse = Library.open(spark, data_dir).books, Warehouse(spark, out_dir)
+    increment = increment_of(warehouse, data_dir, LOANS.name, BOOK_COUNTS)
+    loans = increment.rows
+    if increment.first or increment.was_rewritten:
+        earlier = F.col("issued_date").isNotNull() & (F.col("issued_date") < since)
+        history = merge_book_counts(warehouse, books, loans.where(earlier), first=True)
+        warehouse.commit(history | Changes(drop=tuple(increment.receipt.replace)))
+        loans = loans.where(~earlier)
+    if increment.has_news or not _is_merged(warehouse):
+        warehouse.commit(merge_book_counts(warehouse, books, loans) | increment.receipt)
     return warehouse.read(BOOK_COUNTS)
+
+
+def _is_merged(warehouse: Warehouse) -> bool:
+    """Whether the report is still that of a merge; another job may have replaced or dropped it."""
+    return BOOK_COUNTS in warehouse and "merge_action" in warehouse.schema(BOOK_COUNTS).names

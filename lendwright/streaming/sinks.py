@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendwright.operators.joins import rows_named_by, union_all
 from lendwright.operators.ordered import first_per_group
 from lendwright.session import materialize
+from lendwright.sources.library import RESTARTED
 from lendwright.sources.warehouse import Changes, Warehouse
 
 
@@ -23,6 +24,8 @@ def commit_each_batch(
     After a stop Spark may deliver the last batch again; its number shows that it is already in.
     """
     mark = f"{name}_batch"
+    # Once the library is made anew, a stream's marks and tables are gone, and it starts over.
+    progress = f"{warehouse.root}/_streams/{warehouse.marks.get(RESTARTED, 0)}/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped must be computed, or Spark's state would miss it.
@@ -32,7 +35,7 @@ def commit_each_batch(
 
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .foreachBatch(commit)
     )
 

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendwright.operators.ordered import with_slices
-from lendwright.schema import LOANS, RETURNS, STORED_TABLES, TableSpec
+from lendwright.schema import LOANS, RETURNS, TableSpec
 from lendwright.session import STATE_SETTINGS, default_settings, in_parallel
 from lendwright.sources.files import Folder
-from lendwright.sources.library import Library, read_table
+from lendwright.sources.increments import increment_of
 from lendwright.sources.warehouse import Changes, Warehouse
 
 DELIVERIES = 3
 
 # Stored tables are backfilled in order of these dates, and feeds in order of their first column.
+# A feed that numbers its own batches is delivered in those.
 _EVENT_DATES = {LOANS.name: "issued_date", RETURNS.name: "return_date"}
 
 
+class ChangedInputError(ValueError):
+    """Rows that a stream has taken in are no longer what they were."""
+
+
 def watch_folder(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under `inbox`, as a stream.
 
@@ -40,42 +47,59 @@ def backfill(
     """Feed stored tables through `keep(warehouse, *streams, **fixed)`, and return the warehouse.
 
     The tables arrive in `deliveries` consecutive parts. For each, the stream starts afresh from
-    what was saved and stops when it has caught up, so calling this again resumes or does nothing.
+    what was saved and stops when it has caught up, so calling this again resumes. Files that the
+    tables have gained since arrive in the same way. A stream cannot take rows back, so a table
+    whose earlier files have changed raises `ChangedInputError`.
     """
     spark, mark = warehouse.spark, f"backfill_{keep.__name__}"
-    if mark not in warehouse.marks:
-        staging = warehouse.new_folder("_backfill")
-        in_parallel(spark, lambda spec: _stage(spark, data_dir, spec, deliveries, staging), specs)
-        warehouse.commit(Changes(marks={mark: [staging, deliveries]}))
-
-    staging, deliveries = warehouse.marks[mark]
-    folder = Folder(spark, staging)
-    for number in range(deliveries):
-        for spec in specs:
-            waiting = f"waiting/{spec.name}/delivery={number}"
-            if folder.holds(waiting):
-                folder.move(waiting, f"inbox/{spec.name}/delivery-{number}")
-        streams = [watch_folder(spark, f"{staging}/inbox/{spec.name}", spec) for spec in specs]
-        writer = keep(Warehouse(spark, warehouse.root), *streams, **fixed)
-        with default_settings(spark, STATE_SETTINGS):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    return Warehouse(spark, warehouse.root)
-
-
-def _stage(spark: SparkSession, data_dir: str, spec: TableSpec, parts: int, staging: str) -> None:
-    if spec.name in STORED_TABLES:
-        rows = Library.open(spark, data_dir).table(spec.name)
-    else:
-        rows = read_table(spark, data_dir, spec)
-    parted = with_slices(rows, _arrival(spec), parts, "delivery")
-    parted.write.partitionBy("delivery").parquet(f"{staging}/waiting/{spec.name}")
-    folder = Folder(spark, staging)
-    if any(name.startswith("delivery=") for name in folder.names(f"waiting/{spec.name}")):
-        folder.make_folder(f"inbox/{spec.name}")
-    else:
-        # An empty file still makes a batch, and with it the stream's tables.
-        rows.write.parquet(f"{staging}/inbox/{spec.name}")
+    root = Folder(spark, warehouse.root)
+
+    def deliver(inbox: str, waiting: str) -> Warehouse:
+        names = {name for spec in specs for name in root.names(f"{waiting}/{spec.name}")}
+        numbers = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
+        # A stopped run may have left a delivery in the inbox, which must not merge with the next.
+        was_started = any(root.names(f"{inbox}/{spec.name}") for spec in specs)
+        for number in [None] * was_started + numbers:
+            for spec in specs:
+                if root.holds(part := f"{waiting}/{spec.name}/delivery={number}"):
+                    root.move(part, f"{inbox}/{spec.name}/{waiting.rpartition('/')[2]}-{number}")
+            streams = [watch_folder(spark, f"{root.path}/{inbox}/{s.name}", s) for s in specs]
+            writer = keep(Warehouse(spark, root.path), *streams, **fixed)
+            with default_settings(spark, STATE_SETTINGS):
+                query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+        return Warehouse(spark, root.path)
+
+    if mark in warehouse.marks:
+        warehouse = deliver(*warehouse.marks[mark])
+    gained = {spec: increment_of(warehouse, data_dir, spec.name, mark) for spec in specs}
+    if changed := [spec.name for spec in specs if gained[spec].was_rewritten]:
+        raise ChangedInputError(f"rows of {', '.join(changed)} changed after they were streamed")
+    if not any(increment.has_news for increment in gained.values()):
+        return warehouse
+
+    waiting = warehouse.new_folder("_backfill").removeprefix(f"{warehouse.root}/")
+    inbox = warehouse.marks[mark][0] if mark in warehouse.marks else f"{waiting}-inbox"
+
+    def stage(spec: TableSpec) -> None:
+        rows = gained[spec].rows
+        parted = _in_parts(rows, spec, deliveries).write.partitionBy("delivery")
+        parted.parquet(f"{root.path}/{waiting}/{spec.name}")
+        root.make_folder(f"{inbox}/{spec.name}")
+        if not any("=" in name for name in root.names(f"{waiting}/{spec.name}")):
+            # An empty file still makes a batch, and with it the stream's tables.
+            rows.write.parquet(f"{root.path}/{waiting}/{spec.name}/delivery=0")
+
+    in_parallel(spark, stage, specs)
+    receipts = (increment.receipt for increment in gained.values())
+    warehouse.commit(reduce(or_, receipts, Changes(marks={mark: [inbox, waiting]})))
+    return deliver(inbox, waiting)
+
+
+def _in_parts(rows: DataFrame, spec: TableSpec, parts: int) -> DataFrame:
+    if "batch_no" in spec.columns:
+        return rows.withColumn("delivery", F.col("batch_no"))
+    return with_slices(rows, _arrival(spec), parts, "delivery")
 
 
 def _arrival(spec: TableSpec) -> Column:
