@@ -2,42 +2,58 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.functions.records import format_record
 from lendwright.operators.joins import union_all
-from lendwright.schema import STORED_TABLES
-from lendwright.session import in_parallel
-from lendwright.sources.csv_files import read_csv, write_csv
+from lendwright.schema import RETURNS, STORED_TABLES
+from lendwright.session import in_parallel, scratch_folder
+from lendwright.sources.csv_files import (
+    FULL_RETURNS,
+    incoming_columns,
+    read_csv,
+    read_records,
+    write_csv,
+)
+from lendwright.sources.files import Folder
 from lendwright.sources.library import Library
-from lendwright.sources.warehouse import Changes, Warehouse
 
 CSV_EXPORT = "csv_export"
+OTHER_EXPORTS = "_other_exports"
+
+# Each folder of an export, with its table and columns.
+EXPORTED = {name: (name, incoming_columns(spec)) for name, spec in STORED_TABLES.items()} | {
+    FULL_RETURNS: (RETURNS.name, RETURNS.columns)
+}
 
 
-def export_library(library: Library, warehouse: Warehouse) -> str:
-    """Write one folder of CSV files per table, and return the folder that holds the six.
+def export_library(spark: SparkSession, library: Library, out_dir: str) -> str:
+    """Write one folder of CSV files per table under `<out_dir>/csv_export`, and return that path.
 
-    It takes the place of the warehouse's earlier export only once all of them are complete.
+    The export takes that place only when all its files are complete. The one that it replaces, and
+    any that was left unfinished, lie under `_other_exports` until they are expired.
     """
-    folder = warehouse.new_folder(CSV_EXPORT)
+    root, draft = Folder(spark, out_dir), f"{OTHER_EXPORTS}/{uuid.uuid4().hex}"
 
-    def export(name: str) -> None:
-        write_csv(library.table(name), f"{folder}/{name}")
+    def export(folder: str) -> None:
+        table, columns = EXPORTED[folder]
+        write_csv(library.table(table).select(columns), f"{root.path}/{draft}/{folder}")
 
-    in_parallel(warehouse.spark, export, STORED_TABLES)
-    warehouse.commit(Changes(marks={CSV_EXPORT: folder}))
-    return folder
+    in_parallel(spark, export, EXPORTED)
+    if root.holds(CSV_EXPORT):
+        root.move(CSV_EXPORT, f"{draft}-replaced")
+    root.move(draft, CSV_EXPORT)
+    return f"{root.path}/{CSV_EXPORT}"
 
 
-def exported_library(warehouse: Warehouse) -> Library:
-    """The library in the warehouse's latest export. Empty text and the word NULL read as null."""
-    folder = warehouse.marks[CSV_EXPORT]
+def exported_library(spark: SparkSession, out_dir: str) -> Library:
+    """The library in the export under `out_dir`. Empty text and the word NULL read as null."""
 
     def read(name: str) -> DataFrame:
-        spec = STORED_TABLES[name]
-        return read_csv(warehouse.spark, f"{folder}/{name}", spec, spec.columns)
+        spec, folder = STORED_TABLES[name], FULL_RETURNS if name == RETURNS.name else name
+        return read_csv(spark, f"{out_dir}/{CSV_EXPORT}/{folder}", spec, spec.columns)
 
     return Library(read)
 
@@ -45,12 +61,12 @@ def exported_library(warehouse: Warehouse) -> Library:
 def run_export_library_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the six tables as CSV files, and return each table's records."""
+    """Export the six tables as CSV files, and return the records that the files hold."""
     library = Library.open(spark, data_dir)
-    export_library(library, Warehouse(spark, out_dir))
-    return union_all(
-        library.table(name).select(
-            F.lit(name).alias("table_name"), format_record(spec.columns).alias("line")
-        )
-        for name, spec in STORED_TABLES.items()
-    )
+    path = export_library(spark, library, out_dir or scratch_folder(spark, "export"))
+
+    def written(folder: str) -> DataFrame:
+        records = read_records(spark, f"{path}/{folder}", EXPORTED[folder][1])
+        return records.select(F.lit(folder).alias("table_name"), "line")
+
+    return union_all(in_parallel(spark, written, EXPORTED))

@@ -103,10 +103,11 @@ QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY line_id) = 1
 
 EXPORT_LIBRARY_CSV_SQL = "UNION ALL".join(
     f"""
-    SELECT '{table}' AS table_name, concat_ws(',', *COLUMNS(*)) AS line
+    SELECT '{folder}' AS table_name, concat_ws(',', *COLUMNS(*)) AS line
     FROM (
-        SELECT coalesce('"' || replace(COLUMNS(*)::VARCHAR, '"', '""') || '"', 'NULL') FROM {table}
+        SELECT coalesce('"' || replace(COLUMNS(*)::VARCHAR, '"', '""') || '"', 'NULL')
+        FROM (SELECT {columns} FROM {folder.removesuffix("_full")})
     )
     """
-    for table in FILE_COLUMNS
+    for folder, columns in (FILE_COLUMNS | {"return_status_full": "*"}).items()
 )

@@ -19,6 +19,9 @@ from lendwright.sources.files import Folder
 # Files from other libraries predate this column of the returns table.
 NOT_IN_INCOMING_FILES = ("book_quality",)
 
+# So an export holds the returns a second time, with all their columns, in this folder.
+FULL_RETURNS = "return_status_full"
+
 
 def incoming_columns(spec: TableSpec) -> list[str]:
     """The fields of another library's file of this table, in order."""
@@ -52,6 +55,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
+def read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Each data record in a folder that `write_csv` made, as the text `line`.
+
+    Nearly always a record is a line that is not the header. Only a file that has a line end within
+    quotes, or a record that equals its header, is put in order to tell them apart.
+    """
+    lines = spark.read.text(path, lineSep=LINE_END).select(
+        F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_block_start"
+    )
+    is_header = F.col("line") == header_record(columns)
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    suspects = lines.where(is_header | (quotes % 2 == 1)).groupBy("file_name").count()
+    tangled = [row.file_name for row in suspects.where(F.col("count") > 1).collect()]
+    plain = lines.where(~F.col("file_name").isin(tangled) & ~is_header).select("line")
+    if not tangled:
+        return plain
+    in_order = Window.partitionBy("file_name").orderBy("place")
+    starts_record = (F.sum(quotes).over(in_order) - quotes) % 2 == 0
+    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    rejoined = (
+        lines.where(F.col("file_name").isin(tangled))
+        .withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+        .withColumn("starts_record", starts_record)
+        .withColumn("record", F.count_if("starts_record").over(in_order))
+        .where(F.col("record") > 1)
+        .groupBy("file_name", "record")
+        .agg(F.array_join(pieces, LINE_END).alias("line"))
+    )
+    return plain.union(rejoined.select("line"))
+
+
 def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Untrusted files or folders `<csv_dir>/<table>*` as a feed of numbered lines.
 
@@ -60,7 +94,7 @@ def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     """
     paths = defaultdict(list)
     for name, table in product(Folder(spark, csv_dir).names(), STORED_TABLES):
-        if name.startswith(table):
+        if name.startswith(table) and name != FULL_RETURNS:
             paths[table].append(f"{csv_dir}/{name}")
     if not paths:
         raise FileNotFoundError(f"nothing in {csv_dir} is named after a stored table")

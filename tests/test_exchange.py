@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from lendwright import Library, Warehouse
+from lendwright import Library
 from lendwright.exchange import exports, imports
 from lendwright.operators.constraints import (
     check_column_types,
@@ -107,15 +107,30 @@ def test_read_and_quarantined_lines_add_up(spark, awkward_dir, out_dir, saved):
 def test_an_export_replaces_the_earlier_one_and_reads_back(spark, small_dir, awkward_dir, out_dir):
     exports.run_export_library_csv(spark, small_dir, out_dir)
     records = exports.run_export_library_csv(spark, awkward_dir, out_dir)
-    warehouse, written = Warehouse(spark, out_dir), Counter()
-    for name, spec in STORED_TABLES.items():
-        for content in files_in(f"{warehouse.marks[exports.CSV_EXPORT]}/{name}"):
+    columns = {name: spec.columns for name, spec in STORED_TABLES.items()}
+    columns |= {"return_status": RETURNS.columns[:5], "return_status_full": RETURNS.columns}
+    written = Counter()
+    for folder, names in columns.items():
+        for content in files_in(f"{out_dir}/csv_export/{folder}"):
             header, *lines, rest = content.split("\r\n")
-            assert (header.replace('"', "").split(","), rest) == (spec.columns, "")
-            written.update((name, line) for line in lines)
-        original = Library.open(spark, awkward_dir).table(name).replace({"": None, "NULL": None})
-        assert bag_of(exports.exported_library(warehouse).table(name)) == bag_of(original)
+            assert (header.replace('"', "").split(","), rest) == (names, "")
+            written.update((folder, line) for line in lines)
     assert written == bag_of(records)
+    assert all("/csv_export/" in file for file in records.inputFiles())
+    for name in STORED_TABLES:
+        original = Library.open(spark, awkward_dir).table(name).replace({"": None, "NULL": None})
+        assert bag_of(exports.exported_library(spark, out_dir).table(name)) == bag_of(original)
+
+
+def test_records_that_span_lines_or_equal_the_header_are_read_back_whole(spark, data_dir_of):
+    rows = [tuple(BRANCH.columns), ("B1", 'a\r\n"\r\n\r\nb', "\n"), ("B2",)]
+    lines = [
+        '"branch_id","manager_id","branch_address","contact_no"',
+        '"B1","a\r\n""\r\n\r\nb","\n",NULL',
+        '"B2",NULL,NULL,NULL',
+    ]
+    records = exports.run_export_library_csv(spark, data_dir_of(branch=rows))
+    assert_rows(records, [("branch", line) for line in lines])
 
 
 @pytest.mark.parametrize(("lowest", "records"), [(0, 40), (25, 15), (40, 0)])
