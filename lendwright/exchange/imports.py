@@ -17,11 +17,11 @@ from lendwright.operators.constraints import (
     value_problem,
 )
 from lendwright.operators.joins import union_all
-from lendwright.operators.mutations import insert_rows
+from lendwright.operators.mutations import rows_to_insert
 from lendwright.schema import BOOKS, IMPORT_LINES, RETURNS, STORED_TABLES, TableSpec
 from lendwright.session import in_parallel, materialize
 from lendwright.sources.csv_files import incoming_columns, read_lines, spool_lines
-from lendwright.sources.library import Library, read_table, working_copy
+from lendwright.sources.library import Library, new_library, read_table, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 
 IMPORT_OUTCOMES = "import_outcomes"
@@ -104,7 +104,8 @@ def adopt_imported_books(library: Library, lines: DataFrame) -> Changes:
     """Insert the valid books of another library's files that the catalogue lacks."""
     offered = parse_lines(lines, BOOKS).where("well_formed")
     screened = screen_rows(offered, BOOKS, "line_id", library.keys, library.keys(BOOKS.name))
-    return Changes(replace={BOOKS.name: insert_rows(library, BOOKS, loaded_rows(screened, BOOKS))})
+    new_books = rows_to_insert(library, BOOKS, loaded_rows(screened, BOOKS))
+    return Changes(append={BOOKS.name: new_books})
 
 
 def run_import_library_csv(
@@ -119,7 +120,7 @@ def run_import_library_csv(
     else:
         lines = read_table(spark, data_dir, IMPORT_LINES)
     warehouse = Warehouse(spark, out_dir)
-    warehouse.commit(import_library(lines))
+    warehouse.commit(new_library(warehouse) | import_library(lines))
     return warehouse.read(IMPORT_OUTCOMES)
 
 

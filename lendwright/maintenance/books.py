@@ -13,13 +13,14 @@ from lendwright.operators.constraints import (
     require_columns,
     screen_rows,
 )
-from lendwright.operators.joins import flag_known
+from lendwright.operators.joins import flag_known, narrowed_to
 from lendwright.operators.loans import open_loans, with_first_return, with_parent_keys
 from lendwright.operators.mutations import update_by_keys, update_where
 from lendwright.operators.ordered import first_per_group
 from lendwright.policy import AVAILABLE, OUT
 from lendwright.schema import BOOK_INTAKE, BOOKS
-from lendwright.sources.library import Library, read_table, working_copy
+from lendwright.session import write_scratch_table
+from lendwright.sources.library import Library, commit_and_report, read_table, working_copy
 from lendwright.sources.warehouse import Changes
 
 REFUSED_BOOKS = "refused_books"
@@ -74,7 +75,9 @@ def release_returned_books(library: Library) -> Changes:
         ["isbn"],
         [F.desc_nulls_last("issued_date"), F.desc("issued_id")],
     )
-    back = with_first_return(latest, library.returns).where("returned").select("isbn")
+    latest = write_scratch_table(latest.select("isbn", "issued_id"))
+    returns = narrowed_to(library.returns, latest, "issued_id")
+    back = with_first_return(latest, returns).where("returned").select("isbn")
     is_back, status = F.col("is_back"), F.col("status")
     books = flag_known(library.books, "isbn", back, "is_back").withColumns(
         {
@@ -101,15 +104,15 @@ def normalize_book_status(library: Library) -> Changes:
 def run_add_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert the suppliers' new books, and return the catalogue."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    warehouse.commit(add_books(Library.of(warehouse), read_table(spark, data_dir, BOOK_INTAKE)))
-    return warehouse.read(BOOKS.name)
+    changes = add_books(Library.of(warehouse), read_table(spark, data_dir, BOOK_INTAKE))
+    return commit_and_report(warehouse, changes, BOOKS)
 
 
 def run_upsert_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the suppliers' new and corrected books, and return the catalogue."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    warehouse.commit(upsert_books(Library.of(warehouse), read_table(spark, data_dir, BOOK_INTAKE)))
-    return warehouse.read(BOOKS.name)
+    changes = upsert_books(Library.of(warehouse), read_table(spark, data_dir, BOOK_INTAKE))
+    return commit_and_report(warehouse, changes, BOOKS)
 
 
 def run_release_returned_books(
@@ -117,8 +120,7 @@ def run_release_returned_books(
 ) -> DataFrame:
     """Flag the books whose latest loan came back as available, and return the catalogue."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    warehouse.commit(release_returned_books(Library.of(warehouse)))
-    return warehouse.read(BOOKS.name)
+    return commit_and_report(warehouse, release_returned_books(Library.of(warehouse)), BOOKS)
 
 
 def run_flag_lent_books(

@@ -20,7 +20,13 @@ from lendwright.operators.mutations import delete_by_keys, delete_where
 from lendwright.policy import ACTIVE_MONTHS, CLOSING_DATE
 from lendwright.schema import DELETE_REQUESTS, LOAN_INTAKE, LOANS
 from lendwright.session import materialize
-from lendwright.sources.library import Library, read_as_delivered, read_table, working_copy
+from lendwright.sources.library import (
+    Library,
+    commit_and_report,
+    read_as_delivered,
+    read_table,
+    working_copy,
+)
 from lendwright.sources.warehouse import Changes
 
 REFUSED_LOANS = "refused_loans"
@@ -51,6 +57,12 @@ def delete_loans(library: Library, requests: DataFrame) -> Changes:
     return Changes(replace={LOANS.name: delete_by_keys(library, LOANS, keys)})
 
 
+def delete_loan(library: Library, issued_id: str) -> Changes:
+    """Delete one loan, if it exists. Its return rows and its book stay as they are."""
+    remaining = delete_where(library, LOANS, F.col("issued_id") == issued_id)
+    return Changes(replace={LOANS.name: remaining})
+
+
 def delete_postdated_loans(library: Library, as_of: date | None = None) -> Changes:
     """Delete the loans dated after `as_of`, which are keying errors. Undated loans stay."""
     postdated = F.col("issued_date") > reporting_day(as_of)
@@ -96,15 +108,19 @@ def run_append_offline_loans(
     """Insert the loans keyed in late from paper slips, and return the loans."""
     warehouse = working_copy(spark, data_dir, out_dir)
     intake = read_as_delivered(spark, data_dir, LOAN_INTAKE)
-    warehouse.commit(append_offline_loans(Library.of(warehouse), intake))
-    return warehouse.read(LOANS.name)
+    return commit_and_report(warehouse, append_offline_loans(Library.of(warehouse), intake), LOANS)
 
 
-def run_delete_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete the loans that staff asked to remove, and return the remaining ones."""
+def run_delete_loans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, issued_id: str | None = None
+) -> DataFrame:
+    """Delete the loans that staff asked to remove, or one given loan, and return the others."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    requests = read_table(spark, data_dir, DELETE_REQUESTS)
-    warehouse.commit(delete_loans(Library.of(warehouse), requests))
+    library = Library.of(warehouse)
+    if issued_id is None:
+        warehouse.commit(delete_loans(library, read_table(spark, data_dir, DELETE_REQUESTS)))
+    else:
+        warehouse.commit(delete_loan(library, issued_id))
     return warehouse.read(LOANS.name)
 
 
@@ -137,5 +153,4 @@ def run_backfill_loan_titles(
 ) -> DataFrame:
     """Fill in missing loan titles from the catalogue, and return the loans."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    warehouse.commit(backfill_loan_titles(Library.of(warehouse)))
-    return warehouse.read(LOANS.name)
+    return commit_and_report(warehouse, backfill_loan_titles(Library.of(warehouse)), LOANS)

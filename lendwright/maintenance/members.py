@@ -9,11 +9,11 @@ from lendwright.functions.dates import clock_seconds
 from lendwright.functions.text import fits
 from lendwright.operators.constraints import check_foreign_key
 from lendwright.operators.joins import flag_known, join_skewed
-from lendwright.operators.mutations import insert_rows, update_where
+from lendwright.operators.mutations import rows_to_insert, update_where
 from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.schema import ADDRESS_CHANGES, LOAN_INTAKE, MEMBERS
 from lendwright.session import materialize
-from lendwright.sources.library import Library, read_table, working_copy
+from lendwright.sources.library import Library, commit_and_report, read_table, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 
 REFUSED_ADDRESS_CHANGES = "refused_address_changes"
@@ -61,7 +61,8 @@ def register_unknown_borrowers(library: Library, loans: DataFrame) -> Changes:
     placeholders = unknown.select(F.col("missing_value").alias("member_id")).where(
         fits("member_id", MEMBERS.field("member_id").max_length)
     )
-    return Changes(replace={MEMBERS.name: insert_rows(library, MEMBERS, materialize(placeholders))})
+    new_members = rows_to_insert(library, MEMBERS, materialize(placeholders))
+    return Changes(append={MEMBERS.name: new_members})
 
 
 def member_address_history(library: Library, changes: DataFrame) -> DataFrame:
@@ -115,9 +116,9 @@ def run_update_member_addresses(
 ) -> DataFrame:
     """Apply the feed of address changes, and return the members."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    changes = read_table(spark, data_dir, ADDRESS_CHANGES)
-    warehouse.commit(update_member_addresses(Library.of(warehouse), changes))
-    return warehouse.read(MEMBERS.name)
+    feed = read_table(spark, data_dir, ADDRESS_CHANGES)
+    changes = update_member_addresses(Library.of(warehouse), feed)
+    return commit_and_report(warehouse, changes, MEMBERS)
 
 
 def run_set_member_address(

@@ -91,14 +91,15 @@ def library_routine(read_feed: Callable[[TableSpec], DataFrame], as_of: date) ->
     ]
 
 
-def work_through(warehouse: Warehouse, tasks: Sequence[Task], run_name: str) -> None:
-    """Do those of the tasks that the run of this name has not committed yet."""
+def work_through(warehouse: Warehouse, tasks: Sequence[Task], run_name: str) -> list[int]:
+    """Do the tasks that the run of this name has not committed yet; return each task's version."""
     progress = warehouse.marks.get(PROGRESS, {})
-    done = progress["done"] if progress.get("run") == run_name else 0
-    for stage in _stages(tasks[done:]):
-        done += len(stage)
-        mark = Changes(marks={PROGRESS: {"run": run_name, "done": done}})
+    versions = progress["versions"] if progress.get("run") == run_name else []
+    for stage in _stages(tasks[len(versions) :]):
+        versions = versions + [warehouse.version + 1] * len(stage)
+        mark = Changes(marks={PROGRESS: {"run": run_name, "versions": versions}})
         warehouse.commit(reduce(or_, (task.changes(warehouse) for task in stage), mark))
+    return versions
 
 
 def _stages(tasks: Sequence[Task]) -> Iterator[list[Task]]:
@@ -118,18 +119,19 @@ def run_all_tasks(
 ) -> DataFrame:
     """Set up the tables and run the day's nineteen tasks, resuming where a stopped run left off.
 
-    Returns one row per task, with the table that it wrote and that table's final number of rows.
+    Returns one row per task, with the table that it wrote and how many rows that had just then.
     """
     as_of = as_of or today(spark)
     warehouse = working_copy(spark, data_dir, out_dir)
     tasks = library_routine(partial(read_table, spark, data_dir), as_of)
-    work_through(warehouse, tasks, as_of.isoformat())
+    versions = work_through(warehouse, tasks, as_of.isoformat())
+    tables = (Warehouse(spark, warehouse.root, v).read(t.table) for t, v in zip(tasks, versions))
     return union_all(
-        warehouse.read(task.table).agg(
+        table.agg(
             F.lit(number).alias("task_no"),
             F.lit(task.name).alias("task_name"),
             F.lit(task.table).alias("table_name"),
             F.count("*").alias("row_count"),
         )
-        for number, task in enumerate(tasks, start=1)
+        for number, (task, table) in enumerate(zip(tasks, tables), start=1)
     )

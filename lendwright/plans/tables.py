@@ -12,7 +12,7 @@ from lendwright.operators.joins import union_all
 from lendwright.operators.loans import open_loans
 from lendwright.operators.mutations import child_columns
 from lendwright.schema import MEMBERS, RETURNS, STORED_TABLES
-from lendwright.sources.library import Library, working_copy
+from lendwright.sources.library import Library, new_library, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 
 OPEN_LOANS = "open_loans"
@@ -21,11 +21,11 @@ OPEN_LOANS = "open_loans"
 def rebuild_library_tables(source: Library, warehouse: Warehouse) -> None:
     """Drop the six tables if they exist, create them with their declared types, and fill them.
 
-    The warehouse's other tables and its records of progress stay as they are.
+    It is one version, so a stop leaves the old tables. Records of progress spoke of the old rows;
+    they go too, with the outcomes and running results that were saved beside them.
     """
-    warehouse.drop_tables(*STORED_TABLES)
-    warehouse.create_tables({name: spec.schema for name, spec in STORED_TABLES.items()})
-    warehouse.commit(Changes(append={name: source.table(name) for name in STORED_TABLES}))
+    rows = {name: source.table(name) for name in STORED_TABLES}
+    warehouse.commit(new_library(warehouse) | Changes(append=rows))
 
 
 def drop_stored_table(warehouse: Warehouse, name: str) -> None:
@@ -38,7 +38,8 @@ def drop_stored_table(warehouse: Warehouse, name: str) -> None:
 
 def describe_tables(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """One row per column of each table: its position, type, and numbers of rows and of nulls."""
-    return union_all(_describe(name, warehouse.read(name)) for name in names)
+    described = [_describe(name, warehouse.read(name)) for name in names]
+    return union_all(described or [_describe("", warehouse.spark.range(0)).limit(0)])
 
 
 def _describe(name: str, table: DataFrame) -> DataFrame:
