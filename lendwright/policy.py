@@ -25,7 +25,8 @@ RETURNED_NOTICE = "Thank you for returning the book: "
 MISSING_VALUE = "<NULL>"
 
 # The last day of the latest closed lending year, and the day on which the fines of the desk
-# period after it are billed. The run_* entry points default to these days, so that repeating
-# a job repeats its result; the command line and the functions behind them default to today.
+# period after it are billed. From Python, the run_* jobs of a closing default to these days, so
+# that repeating one repeats its result. The standard reports, the command line and the functions
+# behind all jobs default to today.
 CLOSING_DATE = date(2025, 8, 31)
 BILLING_DATE = date(2025, 10, 31)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.dates import age_in_days, days_before
-from lendwright.operators.loans import join_parent, open_loans, with_return_summary
+from lendwright.operators.loans import join_parent, with_return_summary
 from lendwright.operators.ordered import repeat_in_order
-from lendwright.policy import CLOSING_DATE, GRACE_DAYS
+from lendwright.policy import GRACE_DAYS
 from lendwright.sources.library import Library
 
 SELF_SERVICE_DESK = "E104"
@@ -76,7 +76,7 @@ def run_unreturned_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_overdue_loans(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """List the overdue loans with member, title and age."""

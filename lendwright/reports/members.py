@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendwright.functions.dates import age_in_days, days_before, months_before
 from lendwright.functions.money import days_late, fine
 from lendwright.operators.loans import count_loans, join_parent, open_loans, with_parent_keys
-from lendwright.policy import ACTIVE_MONTHS, CLOSING_DATE, DAILY_FINE, GRACE_DAYS, NEW_MEMBER_DAYS
+from lendwright.policy import ACTIVE_MONTHS, DAILY_FINE, GRACE_DAYS, NEW_MEMBER_DAYS
 from lendwright.schema import MEMBERS
 from lendwright.sources.library import Library
 
@@ -63,7 +63,7 @@ def member_fines(
 def run_new_active_members(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     days: int = NEW_MEMBER_DAYS,
 ) -> DataFrame:
     """List the newer members who have borrowed, newest first."""

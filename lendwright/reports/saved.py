@@ -7,10 +7,11 @@ snapshot raises `TableExistsError` unless `overwrite` is set.
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.policy import CLOSING_DATE
+from lendwright.policy import ACTIVE_MONTHS, DAILY_FINE, GRACE_DAYS
 from lendwright.reports.catalogue import book_loan_counts
 from lendwright.reports.members import active_members, member_fines
 from lendwright.reports.staff import branch_performance
@@ -44,10 +45,11 @@ def run_active_members(
     data_dir: str,
     out_dir: str | None = None,
     overwrite: bool = False,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
+    months: int = ACTIVE_MONTHS,
 ) -> DataFrame:
     """Save the members who borrowed lately, once per loan, as active_members."""
-    report = active_members(Library.open(spark, data_dir), as_of)
+    report = active_members(Library.open(spark, data_dir), as_of, months)
     return Warehouse(spark, out_dir).save(ACTIVE_MEMBERS, report, overwrite)
 
 
@@ -56,8 +58,10 @@ def run_member_fines(
     data_dir: str,
     out_dir: str | None = None,
     overwrite: bool = False,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
+    grace_days: int = GRACE_DAYS,
+    daily_fine: Decimal = DAILY_FINE,
 ) -> DataFrame:
     """Save each member's open loans, overdue books and fines as fines."""
-    report = member_fines(Library.open(spark, data_dir), as_of)
+    report = member_fines(Library.open(spark, data_dir), as_of, grace_days, daily_fine)
     return Warehouse(spark, out_dir).save(FINES, report, overwrite)
