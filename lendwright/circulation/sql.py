@@ -105,3 +105,20 @@ SELECT isbn,
 FROM books LEFT JOIN {REPLAYED_LOG} USING (isbn)
 GROUP BY isbn, books.status
 """
+
+BOOK_WAITING_LISTS_SQL = f"""
+WITH outcomes AS MATERIALIZED {REPLAYED_LOG},
+waiting AS (
+    SELECT isbn, member_id, count(*) AS requests, min(seq) AS first_seq,
+           arg_min(requested_at, seq) AS waiting_since
+    FROM outcomes refused SEMI JOIN members USING (member_id)
+    WHERE outcome = 'unavailable' AND NOT EXISTS (
+        FROM outcomes later
+        WHERE later.outcome = 'issued' AND later.seq > refused.seq
+          AND later.isbn = refused.isbn AND later.member_id = refused.member_id)
+    GROUP BY ALL
+)
+SELECT waiting.*, row_number() OVER (PARTITION BY isbn ORDER BY first_seq) AS queue_position,
+       queue_position = 1 AND status IS NOT DISTINCT FROM 'yes' AS ready
+FROM waiting JOIN ({RESUME_CIRCULATION_SQL}) USING (isbn)
+"""

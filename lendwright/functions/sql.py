@@ -22,6 +22,12 @@ MONTH_ENDS = """(
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",]*'
 
 
+def over(statement: str, **tables: str) -> str:
+    """The statement, in brackets, reading each named table from the query given for it."""
+    replaced = ", ".join(f"{name} AS MATERIALIZED ({query})" for name, query in tables.items())
+    return f"(WITH {replaced} SELECT * FROM ({statement}))"
+
+
 def fits(**limits: int) -> str:
     """Whether each named column is null or within its length limit."""
     tests = (f"coalesce(length(rtrim({name}, ' ')), 0) <= {most}" for name, most in limits.items())
@@ -77,3 +83,20 @@ def csv_rows(table: str, columns: str) -> str:
             FROM import_lines WHERE table_name = '{table}' AND line_no > 1
         )
     )"""
+
+
+# DuckDB's edit distance counts bytes, so single edits are tried out by code point.
+ALIKE_MEMBERS = f"""
+WITH people AS (
+    SELECT member_id, {tidy("member_name")} AS name, {tidy("member_address")} AS address
+    FROM members WHERE name <> '' AND address <> ''
+)
+SELECT a.member_id AS member_a, b.member_id AS member_b,
+       (a.name <> b.name)::INTEGER AS name_distance
+FROM people a JOIN people b ON a.address = b.address AND a.member_id < b.member_id
+WHERE list_bool_or([
+    left(a.name, n) = left(b.name, n) AND (
+        a.name[n + 2:] IN (b.name[n + 1:], b.name[n + 2:]) OR a.name[n + 1:] = b.name[n + 2:])
+    FOR n IN generate_series(0, length(a.name))
+])
+"""

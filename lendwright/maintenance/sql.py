@@ -1,6 +1,14 @@
 """The changed tables in plain DuckDB SQL, which the tests compare the jobs with."""
 
-from lendwright.functions.sql import CLOSING_DAY, LOANS_WITH_RETURN, amount, day, fits, known
+from lendwright.functions.sql import (
+    ALIKE_MEMBERS,
+    CLOSING_DAY,
+    LOANS_WITH_RETURN,
+    amount,
+    day,
+    fits,
+    known,
+)
 
 BOOK_FITS = f"""(
     {fits(isbn=50, book_title=80, category=30, status=10, author=30, publisher=30)}
@@ -196,3 +204,20 @@ SELECT isbn, book_title, count(*) FILTER (issued_date < DATE '2025-08-01') AS pr
 FROM issued_status JOIN books ON isbn = issued_book_isbn
 GROUP BY isbn, book_title
 """
+
+MERGE_DUPLICATE_MEMBERS_SQL = f"""
+WITH RECURSIVE alike AS MATERIALIZED ({ALIKE_MEMBERS}),
+links AS (SELECT member_a, member_b FROM alike UNION ALL SELECT member_b, member_a FROM alike),
+person(member_id, other) AS (
+    SELECT member_id, member_id FROM members
+    UNION SELECT member_id, member_b FROM person JOIN links ON member_a = other
+), memberships AS (
+    SELECT member_id AS other, reg_date, count(issued_id) AS loans
+    FROM members LEFT JOIN issued_status ON issued_member_id = member_id GROUP BY ALL
+)
+SELECT member_id, first(other ORDER BY reg_date, other) AS kept_id, count(*) AS memberships,
+       max(loans) FILTER (other = member_id) AS loans_before,
+       if(kept_id = member_id, sum(loans), 0)::BIGINT AS loans_after
+FROM person JOIN memberships USING (other)
+GROUP BY member_id
+"""

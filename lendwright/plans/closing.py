@@ -21,18 +21,21 @@ from lendwright.sources.library import Library, read_table, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 
 
-def refresh_saved_reports(
-    library: Library, warehouse: Warehouse, as_of: date | None = None
-) -> None:
-    """Replace all four saved reports at once with those of one day, by default today."""
-    as_of = as_of or today(warehouse.spark)
-    reports = {
+def standing_reports(library: Library, as_of: date | None) -> dict[str, DataFrame]:
+    """The four reports that are kept as tables, by the names of those."""
+    return {
         BOOK_COUNTS: book_loan_counts(library),
         PERFORMANCE_REPORT: branch_performance(library),
         ACTIVE_MEMBERS: active_members(library, as_of),
         FINES: member_fines(library, as_of),
     }
-    warehouse.commit(Changes(replace=reports))
+
+
+def refresh_saved_reports(
+    library: Library, warehouse: Warehouse, as_of: date | None = None
+) -> None:
+    """Replace all four saved reports at once with those of one day, by default today."""
+    warehouse.commit(Changes(replace=standing_reports(library, as_of or today(warehouse.spark))))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

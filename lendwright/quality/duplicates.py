@@ -37,13 +37,18 @@ def similar_titles(library: Library, threshold: float = 0.8) -> DataFrame:
     return similar_sets(words, "title", "words", threshold)
 
 
-def duplicate_members(library: Library) -> DataFrame:
-    """Pairs of members with the same tidied address and tidied names at most one edit apart."""
-    members = library.members.select(
+def tidied_members(library: Library) -> DataFrame:
+    """Each `member` with their tidied `name` and `address`, unless one of these is empty."""
+    return library.members.select(
         F.col("member_id").alias("member"),
         tidy("member_name").alias("name"),
         tidy("member_address").alias("address"),
     ).where((F.col("name") != "") & (F.col("address") != ""))
+
+
+def duplicate_members(library: Library) -> DataFrame:
+    """Pairs of members with the same tidied address and tidied names at most one edit apart."""
+    members = tidied_members(library)
     shared_addresses = members.groupBy("address").count().where(F.col("count") > 1)
     neighbours = join_skewed(members, shared_addresses, "address")
     pairs = within_one_edit(neighbours, "address", "member", "name")

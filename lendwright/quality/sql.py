@@ -1,6 +1,6 @@
 """The checks and audits in plain DuckDB SQL, which the tests compare the jobs with."""
 
-from lendwright.functions.sql import LOANS_WITH_RETURN, amount, day, tidy
+from lendwright.functions.sql import ALIKE_MEMBERS, LOANS_WITH_RETURN, amount, day, tidy
 
 CHECK_PRIMARY_KEYS_SQL = """
 WITH keys(table_name, key_value) AS (
@@ -123,18 +123,4 @@ GROUP BY a.title, b.title, a.size, b.size
 HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
 """
 
-# DuckDB's edit distance counts bytes, so single edits are tried out by code point.
-DUPLICATE_MEMBERS_SQL = f"""
-WITH people AS (
-    SELECT member_id, {tidy("member_name")} AS name, {tidy("member_address")} AS address
-    FROM members WHERE name <> '' AND address <> ''
-)
-SELECT a.member_id AS member_a, b.member_id AS member_b,
-       (a.name <> b.name)::INTEGER AS name_distance
-FROM people a JOIN people b ON a.address = b.address AND a.member_id < b.member_id
-WHERE list_bool_or([
-    left(a.name, n) = left(b.name, n) AND (
-        a.name[n + 2:] IN (b.name[n + 1:], b.name[n + 2:]) OR a.name[n + 1:] = b.name[n + 2:])
-    FOR n IN generate_series(0, length(a.name))
-])
-"""
+DUPLICATE_MEMBERS_SQL = ALIKE_MEMBERS

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from lendwright import Library, Warehouse
 from lendwright.circulation import desk
 from lendwright.circulation.decisions import decide_log
+from lendwright.circulation.waiting import run_book_waiting_lists
 from lendwright.schema import DESK_REQUESTS
 from lendwright.sources.library import read_table, working_copy
 from tests.desk_model import DeskModel
@@ -86,6 +87,45 @@ def test_a_stopped_run_resumes_with_other_cuts(spark, awkward_dir, out_dir):
     DeskModel(awkward_dir).apply().assert_equals(resumed)
 
 
+def test_returns_in_two_interleaved_batches_are_all_applied(spark, awkward_dir, out_dir):
+    requests = read_table(spark, awkward_dir, DESK_REQUESTS)
+    warehouse = working_copy(spark, awkward_dir, out_dir)
+    for batch in ("seq % 2 = 0", "seq % 2 != 0", "true"):
+        warehouse.commit(desk.return_books(warehouse, requests.where(batch)))
+    DeskModel(awkward_dir).apply("return").assert_equals(warehouse)
+
+
+@pytest.mark.parametrize("job", [desk.run_issue_books, desk.run_apply_circulation])
+def test_a_late_request_is_quarantined_once_and_can_be_sent_again(
+    spark, data_dir_of, out_dir, saved, job
+):
+    books = [(isbn, None, None, None, "yes") for isbn in ("K1", "K2")]
+    first, late = (5, NOON, *issue("N1", "K1")), (3, NOON, *issue("N2", "K2"))
+    for requests in ([first], [first, late], [late, (6, *late[1:])]):
+        job(spark, data_dir_of(books=books, desk_requests=requests), out_dir)
+    expected = [(3, "quarantined", "out_of_order"), (5, "issued", None), (6, "issued", None)]
+    assert_rows(saved(desk.DESK_OUTCOMES), expected, "seq", "outcome", "reason")
+    assert_rows(saved("issued_status"), [("N1",), ("N2",)], "issued_id")
+
+
+def test_members_queue_from_their_first_refusal_since_they_last_got_the_book(spark, data_dir_of):
+    calls = [issue("N0", "K1", "C1"), issue("N1", "K1", "C2"), give_back("L1")]
+    calls += [issue(f"N{seq}", "K1", member) for seq, member in [(3, "C1"), (4, "C1"), (5, "C2")]]
+    calls += [issue("N6", "K1", "stranger"), issue("N7", "K9", "C1"), issue(None, "K2", "C1")]
+    data_dir = data_dir_of(
+        members=[("C1",), ("C2",)],
+        books=[("K1", None, None, None, "no"), ("K2",)],
+        issued_status=[("L1", None, None, None, "K1")],
+        desk_requests=numbered([*calls, give_back("N3")]),
+    )
+    expected = [
+        ("K1", "C2", 2, 1, NOON, 1, True),
+        ("K1", "C1", 1, 4, NOON, 2, False),
+        ("K2", "C1", 1, 8, NOON, 1, False),
+    ]
+    assert_rows(run_book_waiting_lists(spark, data_dir), expected)
+
+
 def test_the_last_batch_reaches_a_seq_that_no_double_can_hold(spark, data_dir_of):
     requests = [(2**62 + 1, NOON, *issue("N1", "K1"))]
     data_dir = data_dir_of(books=[("K1", None, None, None, "yes")], desk_requests=requests)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lendwright.jobs import find_jobs
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, pinned, sql_of
 
 JOBS = {name: job for name, job in find_jobs().items() if sql_of(job)}
 
@@ -35,8 +35,8 @@ def comparisons(request, spark):
     sessions["awkward_dir"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def compare(name: str, session: SparkSession, data_dir: str) -> None:
-        job = JOBS[name]
-        assert_matches_sql(job(session, data_dir), sql_of(job), data_dir, name in SORTED_JOBS)
+        result = pinned(JOBS[name])(session, data_dir)
+        assert_matches_sql(result, sql_of(JOBS[name]), data_dir, name in SORTED_JOBS)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -59,12 +59,13 @@ def test_job_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-def test_only_estimates_models_and_the_routine_lack_sql():
+def test_only_estimates_models_the_routine_and_corrections_lack_sql():
     lacking = {job.__module__ for name, job in find_jobs().items() if name not in JOBS}
     assert {module for module in lacking if ".models." not in module} == {
         "lendwright.analytics.estimates",
         "lendwright.analytics.networks",
         "lendwright.plans.routine",
+        "lendwright.streaming.corrections",
     }
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from lendwright import Library
-from lendwright.maintenance import book_counts, books, loans, members, parents, returns
+from lendwright import Changes, Library, Warehouse
+from lendwright.exchange.imports import run_adopt_imported_books
+from lendwright.maintenance import book_counts, books, loans, members, merging, parents, returns
 from lendwright.operators.constraints import ConstraintError
-from lendwright.schema import LOAN_INTAKE, LOANS
-from lendwright.sources.library import read_table
+from lendwright.schema import BOOKS, LOAN_INTAKE, LOANS
+from lendwright.sources.increments import increment_of
+from lendwright.sources.library import read_table, working_copy
 from tests.support import assert_rows, bag_of
 
 
@@ -32,8 +36,6 @@ def test_an_invalid_row_does_not_block_a_later_valid_one(spark, data_dir_of, out
 @pytest.mark.parametrize(
     "job",
     [
-        books.run_add_books,
-        loans.run_append_offline_loans,
         loans.run_delete_loans,
         members.run_update_member_addresses,
         book_counts.run_merge_book_counts,
@@ -46,14 +48,90 @@ def test_a_second_run_gives_the_same_table(spark, awkward_dir, out_dir, job):
 @pytest.mark.parametrize(
     ("job", "was_changed"),
     [
+        (books.run_add_books, "intake_id IS NOT NULL"),
+        (loans.run_append_offline_loans, "intake_id IS NOT NULL"),
         (books.run_upsert_books, "merge_action != 'unchanged'"),
         (books.run_release_returned_books, "changed"),
         (loans.run_backfill_loan_titles, "backfilled"),
     ],
 )
 def test_a_second_run_reports_no_change(spark, awkward_dir, out_dir, job, was_changed):
-    assert not job(spark, awkward_dir, out_dir).where(was_changed).isEmpty()
-    assert job(spark, awkward_dir, out_dir).where(was_changed).isEmpty()
+    first, second = (job(spark, awkward_dir, out_dir) for _ in range(2))
+    assert not first.where(was_changed).isEmpty()
+    assert second.where(was_changed).isEmpty()
+    assert bag_of(first, *first.columns[:-1]) == bag_of(second, *first.columns[:-1])
+
+
+@pytest.mark.parametrize(
+    ("spec", "earlier", "later"),
+    [
+        (BOOKS, books.run_release_returned_books, books.run_add_books),
+        (LOANS, loans.run_backfill_loan_titles, loans.run_append_offline_loans),
+    ],
+)
+def test_no_job_sees_earlier_notes(spark, awkward_dir, out_dir, saved, spec, earlier, later):
+    earlier(spark, awkward_dir, out_dir)
+    assert later(spark, awkward_dir, out_dir).columns == [*spec.columns, "intake_id"]
+    assert saved(spec.name).schema == spec.schema
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(run_adopt_imported_books, "books"), (members.run_register_unknown_borrowers, "members")],
+)
+def test_an_insert_leaves_the_stored_rows_where_they_are(spark, awkward_dir, out_dir, job, table):
+    job(spark, awkward_dir, out_dir)
+    stored, _added = Warehouse(spark, out_dir).folders(table)
+    assert stored.endswith(f"{awkward_dir}/{table}.parquet")
+
+
+def test_one_loan_can_be_deleted_by_its_id(spark, data_dir_of):
+    requests = [(1, "issued_status", "L1")]
+    data_dir = data_dir_of(issued_status=[("L1",), ("L2",)], delete_requests=requests)
+    assert_rows(loans.run_delete_loans(spark, data_dir, issued_id="L2"), [("L1",)], "issued_id")
+
+
+def test_merged_counts_follow_the_loans_without_reading_them_again(spark, data_dir_of, out_dir):
+    def lent(*isbns: str) -> str:
+        rows = [(f"L{number}", None, None, "2024-01-01", isbn) for number, isbn in enumerate(isbns)]
+        return data_dir_of(books=[("K1",), ("K2",), ("K3",)], issued_status=rows)
+
+    def merged(**options):
+        return book_counts.run_merge_book_counts(spark, source.root, out_dir, **options)
+
+    source = working_copy(spark, lent("K1", "K2", "stranger"))
+    merged()
+    source.commit(Changes(append={LOANS.name: Library.open(spark, lent("K2", "K3")).loans}))
+    unread = increment_of(Warehouse(spark, out_dir), source.root, LOANS.name, "book_cnts")
+    assert_rows(unread.rows, [("K2",), ("K3",)], "issued_book_isbn")
+    expected = [("K1", 1, 1, "unchanged"), ("K2", 1, 2, "updated"), ("K3", 0, 1, "inserted")]
+    assert_rows(merged().drop("book_title"), expected)
+    assert_rows(merged(since=date(2020, 1, 1)).drop("book_title"), expected)
+
+    source.save(LOANS.name, Library.open(spark, lent("K3", "K3")).loans, overwrite=True)
+    assert_rows(merged(), [("K3", 2)], "isbn", "no_issued")
+
+
+def test_a_chain_of_matches_is_one_person(spark, data_dir_of, out_dir, saved):
+    people = [
+        ("C1", "Ann Lee", "1 Elm St", None),
+        ("C2", "anne lee", " 1 ELM  st", "2021-01-01"),
+        ("C3", "Anne Lea", "1 Elm St", "2020-01-01"),
+        ("C4", "Anne Lea", "1 Elm St", "2020-01-01"),
+        ("C5", "Ann Lee", "2 Oak Rd", None),
+        ("C6", "", "2 Oak Rd", None),
+    ]
+    borrowers = {"L1": "C1", "L2": "C1", "L3": "C3", "L4": "c1", "L5": None}
+    data_dir = data_dir_of(members=people, issued_status=borrowers.items())
+    one_person = [("C1", "C3", 4, 2, 0), ("C2", "C3", 4, 0, 0), ("C4", "C3", 4, 0, 0)]
+    kept = [("C3", "C3", 4, 1, 3), ("C5", "C5", 1, 0, 0), ("C6", "C6", 1, 0, 0)]
+    assert_rows(merging.run_merge_duplicate_members(spark, data_dir, out_dir), one_person + kept)
+    again = merging.run_merge_duplicate_members(spark, data_dir, out_dir)
+    assert_rows(again, [("C3", "C3", 1, 3, 3), *kept[1:]])
+    assert_rows(saved("members"), [people[2], *people[4:]])
+    assert_rows(saved(merging.REMOVED_MEMBERS), [(*people[at], "C3") for at in (0, 1, 3)])
+    moved = borrowers | {"L1": "C3", "L2": "C3"}
+    assert_rows(saved(LOANS.name), moved.items(), "issued_id", "issued_member_id")
 
 
 def test_a_feed_with_a_foreign_column_is_refused(spark, awkward_dir):

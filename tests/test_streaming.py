@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lendwright import Library, Warehouse
-from lendwright.streaming import desk, intake, reports, sql
+from lendwright import Changes, Library, Warehouse
+from lendwright.jobs import find_jobs
+from lendwright.plans.tables import run_rebuild_library_tables
+from lendwright.sources.library import working_copy
+from lendwright.streaming import corrections, desk, intake, reports, sql
 from lendwright.streaming.sinks import KeyedTable
-from lendwright.streaming.sources import watch_folder
+from lendwright.streaming.sources import ChangedInputError, watch_folder
 from tests.awkward_library import awkward_tables
-from tests.support import SPECS, arrow_table, assert_matches_sql, assert_rows
+from tests.desk_model import DeskModel
+from tests.support import SPECS, arrow_table, assert_matches_sql, assert_rows, fetch, sql_of
+
+STREAMS = {name: job for name, job in find_jobs().items() if "stream_" in name and sql_of(job)}
 
 
 @pytest.fixture
@@ -101,30 +109,83 @@ def test_returns_clear_or_withdraw_alerts_whenever_they_arrive(deliver):
     assert_rows(later, [("L2", "2025-02-01")])
 
 
-@pytest.mark.parametrize(
-    ("job", "expected", "published"),
-    [
-        (intake.run_stream_distinct_returns, sql.STREAM_DISTINCT_RETURNS_SQL, False),
-        (intake.run_stream_distinct_returns, sql.STREAM_DISTINCT_RETURNS_SQL, True),
-        (intake.run_stream_loan_intake, sql.STREAM_LOAN_INTAKE_SQL, True),
-    ],
-    ids=["before the commit", "after the commit", "after the commit, without state"],
-)
-def test_a_crash_loses_and_doubles_nothing(
-    spark, awkward_dir, out_dir, monkeypatch, job, expected, published
-):
+@pytest.fixture
+def crash(spark, out_dir, monkeypatch):
+    """Runs a stream job until it dies in its first batch, just before or after committing it."""
     commit = Warehouse.commit
 
-    def crash_in_the_first_batch(warehouse, changes):
-        if published or not changes.append:
-            commit(warehouse, changes)
-        if changes.append:
-            raise OSError("power cut")
+    def run(job, data_dir: str, published: bool, **options) -> None:
+        def fail_in_a_batch(warehouse, changes):
+            is_batch = any(mark.endswith("_batch") for mark in changes.marks)
+            if published or not is_batch:
+                commit(warehouse, changes)
+            if is_batch:
+                raise OSError("power cut")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+            patch.setattr(Warehouse, "commit", fail_in_a_batch)
+            job(spark, data_dir, out_dir, **options)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Warehouse, "commit", crash_in_the_first_batch)
-        job(spark, awkward_dir, out_dir, deliveries=2)
-    assert_matches_sql(job(spark, awkward_dir, out_dir), expected, awkward_dir)
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "published"), [*((name, True) for name in STREAMS), ("stream_distinct_returns", False)]
+)
+def test_a_crash_loses_and_doubles_nothing(spark, awkward_dir, out_dir, crash, name, published):
+    job = STREAMS[name]
+    crash(job, awkward_dir, published, deliveries=2)
+    assert_matches_sql(job(spark, awkward_dir, out_dir), sql_of(job), awkward_dir)
+
+
+def test_late_calls_are_put_in_their_place_even_after_a_crash(spark, awkward_dir, out_dir, crash):
+    job = corrections.run_stream_out_of_order_circulation
+    crash(job, awkward_dir, published=False)
+    histories = job(spark, awkward_dir, out_dir)
+
+    deliveries = fetch(awkward_dir, "FROM desk_deliveries ORDER BY batch_no, delivery_id")
+    counts, requests, arrivals = Counter(row[2] for row in deliveries), {}, {}
+    for batch_no, rows in itertools.groupby(deliveries, lambda row: row[1]):
+        highest = max(requests, default=-math.inf)
+        for row in rows:
+            requests.setdefault(row[2], row[2:])
+        model = DeskModel(awkward_dir)
+        model.requests = sorted(requests.values())
+        for seq, outcome in model.apply().outcomes.items():
+            arrival = requests[seq][2], batch_no, counts[seq], seq < highest, outcome
+            arrivals.setdefault(seq, arrival)
+    expected = [(seq, *arrival, model.outcomes[seq]) for seq, arrival in arrivals.items()]
+    assert any(row[-2] == "issued" != row[-1] for row in expected)
+    assert_rows(histories, expected)
+    model.assert_equals(Warehouse(spark, out_dir))
+
+
+def test_corrections_refuse_to_undo_another_jobs_work(spark, data_dir_of, out_dir, deliver):
+    def upload(seq: int):
+        rows = [(1, 1, seq, "2025-09-01", "return")]
+        return deliver(corrections.keep_corrected_circulation, {"desk_deliveries": rows})
+
+    working_copy(spark, data_dir_of(), out_dir)
+    upload(5).compact("books")
+    with pytest.raises(StreamingQueryException, match="another job has changed books"):
+        upload(4)
+
+
+def test_a_backfill_takes_new_files_but_no_changed_ones(spark, library_of, data_dir_of, out_dir):
+    def streamed():
+        return intake.run_stream_distinct_returns(spark, source.root, out_dir, deliveries=1)
+
+    source = working_copy(spark, data_dir_of(return_status=[("R1",)]))
+    streamed()
+    more = library_of(return_status=[("R1",), ("R2",)]).returns
+    source.commit(Changes(append={"return_status": more}))
+    assert_rows(streamed(), [("R1",), ("R2",)], "return_id")
+
+    source.save("return_status", more.where("return_id = 'R2'"), overwrite=True)
+    with pytest.raises(ChangedInputError, match="return_status"):
+        streamed()
+    run_rebuild_library_tables(spark, source.root, out_dir)
+    assert_rows(streamed(), [("R2",)], "return_id")
 
 
 def test_a_copy_in_a_later_batch_is_dropped(deliver):

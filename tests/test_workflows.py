@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 import pytest
 
 from lendwright import Library, Warehouse
 from lendwright.analytics.ledger import LOAN_LEDGER, run_loan_ledger
+from lendwright.circulation.desk import run_issue_books
 from lendwright.cli import main
+from lendwright.exchange.imports import run_import_library_csv
+from lendwright.listings.browse import run_show_table
 from lendwright.maintenance.sql import ADD_BOOKS_SQL, DELETE_LOANS_SQL, UPDATE_MEMBER_ADDRESSES_SQL
 from lendwright.operators.constraints import ConstraintError
-from lendwright.plans import closing, routine, tables
+from lendwright.plans import closing, comparisons, repair, routine, tables
 from lendwright.policy import CLOSING_DATE
 from lendwright.reports import sql as report_sql
+from lendwright.reports.saved import run_member_fines
+from lendwright.reports.year_end import year_end_fines
+from lendwright.schema import STORED_TABLES
 from lendwright.sources.library import read_table, working_copy
 from tests.desk_model import DeskModel
 from tests.support import SPECS, assert_matches_sql, assert_rows, bag_of, connect
@@ -35,6 +42,92 @@ def test_children_are_dropped_before_their_parents(spark, awkward_dir):
     assert warehouse.table_names == ["branch", "employees", "books", "return_status"]
 
 
+def test_drops_last_until_no_table_is_left(spark, awkward_dir, out_dir):
+    remaining = list(STORED_TABLES)
+    while remaining:
+        described = tables.run_drop_table(spark, awkward_dir, out_dir, remaining.pop())
+        assert Warehouse(spark, out_dir).table_names == remaining
+    assert described.isEmpty()
+
+
+def test_a_rebuild_is_one_version_that_forgets_the_old_rows_progress(spark, awkward_dir, out_dir):
+    run_issue_books(spark, awkward_dir, out_dir)
+    year_end_fines(spark, awkward_dir, out_dir)
+    version = Warehouse(spark, out_dir).version
+    tables.run_rebuild_library_tables(spark, awkward_dir, out_dir)
+    rebuilt = Warehouse(spark, out_dir)
+    assert (rebuilt.version, set(rebuilt.table_names)) == (version + 1, {*STORED_TABLES, "fines"})
+    run_issue_books(spark, awkward_dir, out_dir)
+    DeskModel(awkward_dir).apply("issue").assert_equals(Warehouse(spark, out_dir))
+
+    run_import_library_csv(spark, awkward_dir, out_dir)
+    imported = Warehouse(spark, out_dir)
+    assert "desk_outcomes" not in imported and "last_applied_seq" not in imported.marks
+
+
+def test_fines_take_today_and_other_rules_and_can_be_shown(spark, data_dir_of, out_dir):
+    data_dir = data_dir_of(members=[("C1",)], issued_status=[("L1", "C1", None, "2025-08-21")])
+    assert_rows(year_end_fines(spark, data_dir), [("C1", 0, "0.00", 1)])
+    assert_rows(run_member_fines(spark, data_dir), [(1,)], "overdue_books")
+    rules = {"as_of": CLOSING_DATE, "grace_days": 7, "daily_fine": Decimal("0.10")}
+    run_member_fines(spark, data_dir, out_dir, **rules)
+    assert_rows(run_show_table(spark, out_dir, "fines"), [("C1", 1, "0.30", 1)])
+
+
+def test_a_stopped_repair_logs_its_net_changes(spark, data_dir_of, out_dir, saved, monkeypatch):
+    back = ("R1", "L1", None, "2025-01-09")
+    data_dir = data_dir_of(
+        books=[("K1", "Old", None, None, "no"), ("K2", "Same")],
+        issued_status=[("L1", None, None, "2025-01-01", "K1")],
+        return_status=[back, back, ("R2", None)],
+        book_intake=[(1, "K1", "New"), (2, "K2", "Same"), (3, "K3", "Fresh")],
+        loan_intake=[(1, "L2", None, None, "K3"), (2, "L3", None, None, "K9")],
+    )
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(repair, "release_returned_books", lambda _: 1 / 0)
+        repair.run_repair_library(spark, data_dir, out_dir)
+    expected = [
+        ("books", "K1", 1, 1, ["book_title", "status"]),
+        ("books", "K3", 0, 1, []),
+        ("issued_status", "L1", 1, 1, ["issued_book_name"]),
+        ("issued_status", "L2", 0, 1, []),
+        ("return_status", "L1", 2, 1, ["return_book_name", "return_book_isbn"]),
+        ("return_status", None, 1, 0, []),
+    ]
+    assert_rows(repair.run_repair_library(spark, data_dir, out_dir), expected)
+    assert repair.run_repair_library(spark, data_dir, out_dir).isEmpty()
+    assert_rows(saved(repair.REMOVED_RETURNS), [("surplus_return",), ("unknown_loan",)], "reason")
+
+
+def test_an_audit_lists_what_a_deleted_and_a_late_loan_outdate(spark, data_dir_of, out_dir, saved):
+    data_dir = data_dir_of(
+        members=[("C1",)],
+        books=[("K1",), ("K2",)],
+        issued_status=[("IS104", "C1", None, "2025-07-30", "K1")],
+        loan_intake=[(1, "IS104", "C1", "2025-08-30", "K2")],
+    )
+    expected = [
+        ("book_cnts", "K1", "no_issued", "1.00", None),
+        ("book_cnts", "K2", "no_issued", None, "1.00"),
+        ("fines", "C1", "overdue_books", "1.00", "0.00"),
+        ("fines", "C1", "total_fines", "1.00", "0.00"),
+    ]
+    assert_rows(comparisons.run_audit_saved_reports(spark, data_dir, out_dir), expected)
+    assert_rows(saved("fines"), [("C1", 1, "1.00", 1)])
+
+
+def test_only_members_whose_figures_differ_notice_a_new_policy(spark, data_dir_of):
+    days = {"C1": "2025-08-10", "C2": "2025-08-09", "C3": "2024-08-30", "C4": "2025-07-23"}
+    data_dir = data_dir_of(
+        members=zip(days),
+        issued_status=[(member, member, None, day) for member, day in days.items()],
+        return_status=[(None, "C3")],
+    )
+    # C4's 39 days cost 4.50 either way.
+    expected = [("C2", 0, "0.00", 1, 1, "0.25", 1), ("C3", 0, "0.00", 1, 0, "0.00", 0)]
+    assert_rows(comparisons.run_compare_lending_policies(spark, data_dir), expected)
+
+
 def test_a_refresh_replaces_all_reports_in_one_version(spark, awkward_dir, data_dir_of, out_dir):
     closing.run_refresh_saved_reports(spark, awkward_dir, out_dir)
     totals = closing.run_refresh_saved_reports(spark, data_dir_of(), out_dir, as_of=None)
@@ -75,6 +168,8 @@ def test_the_routine_resumes_and_each_task_sees_the_earlier_ones(
             for name, spec in SPECS.items()
         }
     state_dir = data_dir_of(**state)
+    counted = [(len(state[name]),) for name in changed]
+    assert_rows(summary.where("task_no <= 3"), counted, "row_count")
     model = DeskModel(state_dir)
     for task in tasks[3:]:
         if task.name in ("return_books", "issue_books"):
