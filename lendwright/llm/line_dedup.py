@@ -26,7 +26,7 @@ from lendwright.llm.arrays import (
 )
 from lendwright.llm.blocks import BLOCK_BYTES, Blocks, totals
 from lendwright.llm.suffix_array import earlier_repeats
-from lendwright.llm.tokens import Tokens, lines, terminated_bytes
+from lendwright.llm.tokens import Tokens, lines, span_hashes, terminated_bytes
 from lendwright.session import ScratchTables, materialize
 
 # Shorter runs, such as a lone "Yes." or a closing bracket, repeat by chance and belong where they
@@ -34,7 +34,7 @@ from lendwright.session import ScratchTables, materialize
 MIN_RUN_CHARS = 50
 
 _SUFFIX_COLUMNS = (
-    "block long, at long, symbol long, ties long, remaining long, length long, origin long"
+    "block long, at long, symbol long, ties long, remaining long, sequence long, origin long"
 )
 
 
@@ -84,6 +84,7 @@ def _suffixes(min_run_chars: int, block: int, docs: pa.Table, counted: pa.Table)
     stretch = owners(stretches)
     is_long = np.diff(_characters_before(content, found)[stretches]) >= min_run_chars
     at = np.flatnonzero((counts > 1) & is_long[stretch])
+    stretch_hashes = span_hashes(found.hashes, stretches[:-1], stretches[1:])
     return pa.table(
         {
             "block": np.full(len(at), block),
@@ -91,7 +92,7 @@ def _suffixes(min_run_chars: int, block: int, docs: pa.Table, counted: pa.Table)
             "symbol": found.hashes[at].view(np.int64),
             "ties": counts[at],
             "remaining": stretches[stretch[at] + 1] - at,
-            "length": np.diff(stretches)[stretch[at]],
+            "sequence": stretch_hashes[stretch[at]].view(np.int64),
             "origin": docs["doc_id"].cast(pa.int64()).take(owner[at]),
         }
     )

@@ -4,7 +4,7 @@ There is one row per suffix:
 
 - `block` and `at` are its address; the next symbol of its sequence is at `at + 1`.
 - `symbol` is its first symbol, a 64-bit hash, and `ties` is about how many suffixes share it.
-- `remaining` is its length, and `length` that of its whole sequence.
+- `remaining` is its length, and `sequence` a hash of its whole sequence.
 - `origin` is any sortable value. With the address, it says which of two suffixes comes earlier.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import SALTS_PER_PARTITION, union_all
+from lendwright.operators.ordered import first_per_group
 from lendwright.session import ScratchTables, shuffle_partitions
 
 # Suffixes that are still tied are spread over salts of at least this many rows.
@@ -34,8 +35,11 @@ def earlier_repeats(
     suffixes: DataFrame, steps: ScratchTables, slice_width: int = SLICE_WIDTH
 ) -> DataFrame:
     """For each address, `repeated`: how many symbols from there on also occur somewhere earlier."""
-    ranked = sort_suffixes(suffixes, steps)
-    # Equal suffixes share a rank. The earliest stands for them, and the others repeat it wholly.
+    # Of equal sequences, and then of equal suffixes, the earliest stands for all. The others repeat
+    # it wholly.
+    by_earliness = [F.asc_nulls_last(name) for name in _EARLINESS]
+    originals = steps.write(first_per_group(suffixes, ["sequence", "remaining"], by_earliness))
+    ranked = sort_suffixes(originals, steps)
     earliest = F.struct(F.isnull("origin").alias("unplaced"), *_EARLINESS, "remaining", "ranks")
     distinct = steps.write(
         ranked.groupBy("rank")
@@ -44,7 +48,7 @@ def earlier_repeats(
     )
     common = common_prefixes(distinct, ranked, steps)
     array = distinct.select("rank", *_EARLINESS).join(common, "rank", "left").fillna({"common": 0})
-    partly = _close_intervals(array, suffixes.count(), steps, slice_width)
+    partly = _close_intervals(array, originals.count(), steps, slice_width)
     return suffixes.join(partly, _ADDRESS, "left").select(
         *_ADDRESS, F.coalesce("repeated", "remaining").alias("repeated")
     )
@@ -53,27 +57,29 @@ def earlier_repeats(
 def sort_suffixes(suffixes: DataFrame, steps: ScratchTables) -> DataFrame:
     """Add `rank`, the number of smaller suffixes, by prefix doubling (Manber and Myers, 1993).
 
-    `ranks` lists the ranks by the first 1, 2, 4... symbols. A sequence leaves the work as soon as
-    the prefixes cover it, so only long sequences take many passes.
+    `ranks` lists the ranks by the first 1, 2, 4... symbols. It ends once the suffix is alone in its
+    rank or shorter than the prefixes, so only long repeats take many passes.
     """
-    total, longest = suffixes.agg(F.count("*"), F.max("length")).first()
     # Both the slices of one group of ties and the ranks of one slice are about this many.
-    root = math.isqrt(total) + 1
+    root = math.isqrt(suffixes.count()) + 1
     unsorted = suffixes.withColumns(
         {"rank": F.lit(0), "next": F.col("symbol"), "ranks": F.array().cast("array<long>")}
     )
     by_leading_bits = F.shiftright("next", 64 - root.bit_length())
-    ranked = steps.write(_break_ties(unsorted.drop("symbol"), by_leading_bits))
+    ranked = _break_ties(unsorted.drop("symbol", "sequence"), by_leading_bits)
     sequence = Window.partitionBy("block", F.col("at") + F.col("remaining")).orderBy("at")
     finished, span = [], 1
-    while span < (longest or 0):
-        finished.append(ranked.where(F.col("length") < span))
-        paired = ranked.where(F.col("length") >= span).withColumn(
-            "next", F.lead("rank", span, -1).over(sequence)
-        )
-        ranked = steps.write(_break_ties(paired, F.floor(F.col("next") / root)))
+    while True:
+        is_tied, is_needed = (F.col("ties") > 1) & (F.col("remaining") >= span), F.col("is_needed")
+        # A settled suffix stays in the work while a tied one before it may ask for its rank.
+        paired = {"next": F.lead("rank", span, -1), "is_needed": F.max(is_tied)}
+        ranked = steps.write(ranked.withColumns({n: v.over(sequence) for n, v in paired.items()}))
+        finished.append(ranked.where(~is_needed))
+        if (tied := ranked.where(is_tied)).isEmpty():
+            return steps.write(union_all(finished).drop("next", "is_needed"))
+        refined = _break_ties(tied, F.floor(F.col("next") / root))
+        ranked = union_all([refined, ranked.where(is_needed & ~is_tied)])
         span *= 2
-    return union_all([*finished, ranked])
 
 
 def common_prefixes(distinct: DataFrame, ranked: DataFrame, steps: ScratchTables) -> DataFrame:

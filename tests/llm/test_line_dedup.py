@@ -12,7 +12,7 @@ from lendwright.session import ScratchTables, ship_package
 from tests.llm.corpus import fetch, frame, prose
 from tests.support import assert_rows
 
-SUFFIXES = "block long, at long, symbol long, ties long, remaining long, length long, origin long"
+SUFFIXES = "block long, at long, symbol long, ties long, remaining long, sequence long, origin long"
 
 
 def brute_force(rows, min_run_chars: int):
@@ -38,7 +38,10 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(spark, monkeypatch):
     sequences += [sequences[0], sequences[1][1:], [5] * 16, [5] * 15 + [-1], [-1, 5] * 7]
     suffixes = {(b, at): one[at:] for b, one in enumerate(sequences) for at in range(len(one))}
     ties = Counter(suffix[0] for suffix in suffixes.values())
-    rows = [(b, at, s[0], ties[s[0]], len(s), at + len(s), b) for (b, at), s in suffixes.items()]
+    rows = [
+        (number, at, one[0], ties[one[0]], len(one), sequences.index(sequences[number]), number)
+        for (number, at), one in suffixes.items()
+    ]
     ordered, in_order = sorted(suffixes.values()), list(suffixes.values())
     longest = [
         max((len(commonprefix([suffix, other])) for other in in_order[:number]), default=0)
