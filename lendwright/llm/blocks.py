@@ -1,9 +1,7 @@
-"""Looking up corpus-wide counts for every n-gram or line of every document.
+"""Documents saved in blocks of a few megabytes, for operators that visit them more than once.
 
-Joining one row per n-gram to a table of counts would shuffle many times the size of the text, and
-would pile the common n-grams on a few tasks. Here the documents are saved in blocks of a few
-megabytes. A block sends each of its keys once, packed by hash range, and gets the totals back in
-the same order. So even the most common key costs one entry per block.
+A block is one compressed row. It asks for the corpus-wide counts of all its n-grams or lines at
+once (see `counting`), and whatever is found out about its documents finds it again by its number.
 """
 
 from __future__ import annotations
@@ -19,19 +17,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendwright.llm.arrays import as_binary, from_binary, offsets_of, runs
+from lendwright.llm.arrays import mix
+from lendwright.llm.counting import QUESTIONS, Route
 from lendwright.llm.frames import text_slices
 from lendwright.session import materialize, ship_package
 
-# A task needs about fifty times this much memory. Larger blocks pack more keys into each shuffled
-# row, so give a corpus of many terabytes the largest blocks that its executors allow.
+# A task needs about fifty times this much memory, or fifty times its longest text.
 BLOCK_BYTES = 4 << 20
 
-# Most counts are tiny and travel as one byte. This value stands for one that is listed apart.
-LARGE = 255
-
 _KNOWN_COLUMNS = ("doc_id", "text")
-_COUNT_COLUMNS = "block long, shard long, small binary, large binary"
 
 
 @dataclass(frozen=True)
@@ -63,45 +57,20 @@ class Blocks:
         return cls(table, seen.get["blocks"], docs.schema, names)
 
     def count_keys(self, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Total the counts of keys over all blocks; `totals` reads one block's rows of the result.
+        """Total the counts of keys over all blocks; `counting.totals` reads one block's answers.
 
         `keys_of` gives the distinct 64-bit hashes of a block in rising order, and their counts.
-        There are as many shards as blocks, so a shard is about as large as a block. Every row also
-        has its shard's number of keys with a positive total, and the sum of its counts.
         """
-        shards = self.count
+        route = Route.of(self.count)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, docs in zip(batch["block"].to_pylist(), batch["docs"]):
-                    keys, counts = keys_of(_unpack(docs))
-                    shard = ((keys >> 32) * shards >> 32).view(np.int64)
-                    offsets = runs(shard)
-                    address = {"block": np.full(len(offsets) - 1, block)}
-                    address["shard"] = shard[offsets[:-1]]
-                    keyed = {**_pack_counts(counts, offsets), "keys": as_binary(keys, offsets)}
-                    yield pa.record_batch(address | keyed)
-
-        def answer(asked: pa.Table) -> pa.Table:
-            keys, offsets = from_binary(asked["keys"], np.uint64)
-            _, key_numbers = np.unique(keys, return_inverse=True)
-            sums = np.bincount(key_numbers, _unpack_counts(asked)).astype(np.int64)
-            return pa.table(
-                {
-                    "block": asked["block"],
-                    "shard": asked["shard"],
-                    **_pack_counts(sums[key_numbers], offsets),
-                    "shard_keys": np.full(len(asked), np.count_nonzero(sums)),
-                    "shard_sum": np.full(len(asked), sums.sum()),
-                }
-            )
-
-        answers = (
-            self.table.mapInArrow(ask, f"{_COUNT_COLUMNS}, keys binary")
-            .groupBy("shard")
-            .applyInArrow(answer, f"{_COUNT_COLUMNS}, shard_keys long, shard_sum long")
-        )
-        return materialize(answers, release_shuffles=True)
+                blocks = batch["block"].to_numpy()
+                groups = mix(blocks.view(np.uint64)).tolist()
+                for block, group, docs in zip(blocks, groups, batch["docs"]):
+                    yield from route.ask(block, group, *keys_of(_unpack(docs))).to_batches()
+
+        return route.answer(self.table.mapInArrow(ask, QUESTIONS))
 
     def apply(
         self,
@@ -132,11 +101,6 @@ class Blocks:
         return changed.select(*kept, *extra.names)
 
 
-def totals(counted: pa.Table) -> np.ndarray:
-    """The corpus totals of one block's keys, in their order, from its rows of `count_keys`."""
-    return _unpack_counts(counted.sort_by("shard"))
-
-
 def _pack(docs: pa.RecordBatch) -> bytes:
     packed = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -148,17 +112,3 @@ def _pack(docs: pa.RecordBatch) -> bytes:
 def _unpack(packed: pa.BinaryScalar) -> pa.Table:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(packed.as_buffer(), options=options).read_all()
-
-
-def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    is_large = counts >= LARGE
-    return {
-        "small": as_binary(np.minimum(counts, LARGE).astype(np.uint8), offsets),
-        "large": as_binary(counts[is_large].astype(np.int64), offsets_of(is_large)[offsets]),
-    }
-
-
-def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    counts = from_binary(rows["small"], np.uint8)[0].astype(np.int64)
-    counts[counts == LARGE] = from_binary(rows["large"], np.int64)[0]
-    return counts

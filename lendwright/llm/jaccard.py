@@ -32,7 +32,8 @@ from lendwright.llm.arrays import (
     row_sums,
     tally,
 )
-from lendwright.llm.blocks import BLOCK_BYTES, Blocks, totals
+from lendwright.llm.blocks import BLOCK_BYTES, Blocks
+from lendwright.llm.counting import totals
 from lendwright.llm.prefixes import CLASS_LIMITS, least_overlap, signatures
 from lendwright.llm.tokens import ngram_hashes, spaced_words
 from lendwright.operators.graphs import connected_components

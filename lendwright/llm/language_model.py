@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm.arrays import owners, row_sums
-from lendwright.llm.blocks import BLOCK_BYTES, Blocks, totals
+from lendwright.llm.blocks import BLOCK_BYTES, Blocks
+from lendwright.llm.counting import totals
 from lendwright.llm.frames import working_name
 from lendwright.llm.tokens import ngram_hashes, spaced_words
 from lendwright.operators.joins import union_all
@@ -80,8 +81,7 @@ def count_ngrams(blocks: Blocks, order: int) -> tuple[DataFrame, Vocabulary]:
         blocks.count_keys(partial(_training_counts, length)).withColumn("length", F.lit(length))
         for length in range(order, 0, -1)
     ]
-    shards = counted[-1].select("shard", "shard_sum", "shard_keys").distinct()
-    tokens, distinct = shards.agg(F.sum("shard_sum"), F.sum("shard_keys")).first()
+    tokens, distinct = counted[-1].agg(F.sum("sum_share"), F.sum("key_share")).first()
     return union_all(counted), Vocabulary(tokens or 0, distinct or 0)
 
 

@@ -24,7 +24,8 @@ from lendwright.llm.arrays import (
     runs,
     tally,
 )
-from lendwright.llm.blocks import BLOCK_BYTES, Blocks, totals
+from lendwright.llm.blocks import BLOCK_BYTES, Blocks
+from lendwright.llm.counting import totals
 from lendwright.llm.suffix_array import earlier_repeats
 from lendwright.llm.tokens import Tokens, lines, span_hashes, terminated_bytes
 from lendwright.session import ScratchTables, materialize

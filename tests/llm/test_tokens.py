@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lendwright.llm import counting
 from lendwright.llm.arrays import as_lists, even_slices, tally
-from lendwright.llm.blocks import Blocks, totals
+from lendwright.llm.blocks import Blocks
 from lendwright.llm.tokens import fold, lines, plain_words, spaced_words, terminated_bytes
 from tests.llm.corpus import frame, prose, words_of
 from tests.support import assert_rows
@@ -42,7 +44,9 @@ def test_slices_cover_all_rows_and_exceed_the_limit_by_one_row_at_most(sizes, li
     assert all(part and sum(part[:-1]) <= limit for part in parts)
 
 
-def test_every_block_learns_the_corpus_counts_of_its_words(spark):
+@pytest.mark.parametrize("fan_out", [counting.FAN_OUT, 3], ids=["directly", "through relays"])
+def test_every_block_learns_the_corpus_counts_of_its_words(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
     chance = random.Random(1)
     rows = [(number, f"{prose(chance, 20, 300)} {'common ' * 9}") for number in range(60)]
     rows += [(60, None), (61, "")]
@@ -51,10 +55,11 @@ def test_every_block_learns_the_corpus_counts_of_its_words(spark):
 
     def with_counts(docs, counted):
         words = spaced_words(docs["text"])
-        counts = totals(counted)[np.unique(words.hashes, return_inverse=True)[1]]
+        counts = counting.totals(counted)[np.unique(words.hashes, return_inverse=True)[1]]
         return docs.append_column("counts", as_lists(counts, words.offsets))
 
     counted = blocks.count_keys(lambda docs: tally(spaced_words(docs["text"]).hashes))
     counts = Counter(word for _, text in rows for word in words_of(text))
     expected = [(*row, [counts[word] for word in words_of(row[1])]) for row in rows]
     assert_rows(blocks.rewrite(counted, with_counts, "counts array<long>"), expected)
+    assert_rows(counted.groupBy().sum("key_share", "sum_share"), [(len(counts), counts.total())])
