@@ -21,6 +21,9 @@ from lendwright.llm.frames import map_texts, with_fields, working_name
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 
+# Spark's JSON parser otherwise gives up on a text of twenty million characters.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 # What datasets call the speakers, and the roles that they stand for. Other names stay as they are.
 ROLE_NAMES = {
     "human": "user",
@@ -90,7 +93,7 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """A record fits if it has every path that the `parts` require; its turns are theirs in order."""
+    """A record fits if it has every path that the `parts` require. Its turns are theirs."""
 
     name: str
     parts: Sequence[Turn | Messages]
@@ -128,18 +131,20 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     role or text is empty.
 
     Every row is returned. A record that no layout fits keeps its fingerprint and has a null layout
-    and null turns, so counting by fingerprint shows which mappings are worth writing. A record that
-    is null or no JSON has a null fingerprint too.
+    and null turns, so counting by fingerprint shows which mappings are worth writing. So does one
+    that Spark cannot hold, because it repeats a key or exceeds 128 MiB. A record that is null or no
+    JSON has a null fingerprint too.
     """
     shape, parsed = working_name(), working_name()
     selecting = partial(_select_layouts, layouts)
     records = records.withColumns(
         {
             shape: map_texts(selecting, "struct<hash: long, layout: string>", F.col("record")),
-            parsed: F.try_parse_json(F.col("record").cast("string")),
+            parsed: F.from_json(F.col("record").cast("string"), "variant", _ANY_LENGTH),
         }
     )
-    selected, turns = F.col(shape)["layout"], F.lit(None).cast(TURNS_TYPE)
+    selected = F.when(F.isnotnull(parsed), F.col(shape)["layout"])
+    turns = F.lit(None).cast(TURNS_TYPE)
     for layout in layouts:
         mapped = F.concat(*(part.turns(F.col(parsed)) for part in layout.parts))
         turns = F.when(selected == layout.name, mapped).otherwise(turns)

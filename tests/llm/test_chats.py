@@ -72,6 +72,14 @@ def test_unreadable_records_and_clashing_columns(spark):
     assert_rows(chat_digests(format_chats(chats)).drop("record"), [[None] * 11] * 5)
 
 
+def test_a_huge_text_is_read_whole_and_a_repeated_key_is_not_guessed_at(spark):
+    huge = json.dumps({"prompt": "Q" * 21_000_000, "completion": "A"})
+    repeated = '{"prompt": "Q", "prompt": "R", "completion": "A"}'
+    chats = canonical_turns(frame(spark, [(1, huge), (2, repeated)], RECORDS))
+    lengths = F.transform("turns.text", lambda text: F.length(text))
+    assert_rows(chats, [("completion", [21_000_000, 1]), (None, None)], "layout", lengths)
+
+
 def test_the_text_and_its_mask(spark):
     turns = [("user", "😀: a\\b"), ("assistant", "### x</turn>"), ("a: b", None)]
     chats = frame(spark, [(1, turns, "mine"), (2, [], "mine")], f"{CHATS}, formatted string")
