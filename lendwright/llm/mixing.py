@@ -58,12 +58,12 @@ def in_turn(weights: Sequence[float]) -> Weighing:
 
     def weigh(sources: DataFrame) -> DataFrame:
         # There may be as many sources as web sites, so each sorted range is numbered by itself.
-        ordered = sources.orderBy(F.asc_nulls_last("source"))
-        ordered = materialize(ordered.withColumn("range", F.spark_partition_id()))
+        order = F.asc_nulls_last("source")
+        ordered = materialize(sources.orderBy(order).withColumn("range", F.spark_partition_id()))
         counts = dict(ordered.groupBy("range").count().collect())
         sizes = [counts.get(number, 0) for number in range(max(counts, default=0))]
         before = F.lit([0, *accumulate(sizes)]).cast("array<long>")[F.col("range")]
-        within = F.row_number().over(Window.partitionBy("range").orderBy(F.asc_nulls_last("source")))
+        within = F.row_number().over(Window.partitionBy("range").orderBy(order))
         turn = ((before + within - 1) % len(weights)).cast("int")
         return ordered.withColumn("weight", F.lit(list(map(float, weights)))[turn]).drop("range")
 

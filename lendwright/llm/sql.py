@@ -47,8 +47,8 @@ GROUP BY doc_id
 
 PAGE_VERDICTS_SQL = """
 WITH rules(host, path, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+           ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ), parsed AS (
     SELECT row_number() OVER () AS row_no, page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm.arrays import as_structs, offsets_of, owners, tally
-from lendwright.llm.frames import SLICE_BYTES, map_texts, text_slices, with_fields
+from lendwright.llm.frames import map_texts, with_fields
 from lendwright.llm.sparse import VECTOR_TYPE, SparseRows
 from lendwright.llm.tokens import fold, plain_words, span_hashes
 from lendwright.operators.joins import union_all
+from lendwright.operators.ordered import first_per_group
 from lendwright.session import materialize
 
 # Names of groups, in lower case. The words of one line can take each other's place in a sentence.
@@ -85,10 +86,11 @@ def train_classifier(
 ) -> Classifier:
     """Learn from the `text` of the documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
-    Other labels and null ids teach nothing, and a text counts once per label however often it is
-    repeated. Both labels weigh the same, whatever their shares. The sample is chosen by the hash of
-    the id, so the model does not depend on the order of the rows. Without examples of both labels
-    no word can be told toxic, and every text gets a score of 0.
+    Other labels and null ids teach nothing. A text counts once per label however often it is
+    repeated, and of different texts under one id only the first by code point. Both labels weigh
+    the same, whatever their shares. The sample is chosen by the hash of the id, so the model does
+    not depend on the order of the rows. Without examples of both labels no word can be told toxic,
+    and every text gets a score of 0.
     """
     sample = materialize(_sample(docs, labels, training.max_examples))
     counts = dict(sample.groupBy("toxic").count().collect())
@@ -164,7 +166,9 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
         drawn.where(F.col("toxic") == label).limit(max_examples // 2) for label in (0, 1)
     )
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    one_per_id = first_per_group(labelled, ["doc_id", "toxic"], ["text"])
+    return one_per_id.select("toxic", "text").distinct()
 
 
 def _telling_features(sample: DataFrame, toxic: int, clean: int, most: int) -> np.ndarray:

@@ -75,7 +75,9 @@ class RuleTrie:
         return fits
 
 
-def rules_of(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
+def rules_of(
+    spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()
+) -> DataFrame:
     """A table of rules from entries such as `example.org` or `example.org/private/`."""
     rules = [(*_split(entry), ALLOW) for entry in allow]
     rules += [(*_split(entry), BLOCK) for entry in block]

@@ -122,5 +122,6 @@ def test_the_job_counts_exactly_and_beats_its_yardstick_on_held_out_texts(spark,
     for row in rows:
         own = np.array([counts[token] for token in tokens_of(texts[row.doc_id])])
         assert row[1:5] == (row.doc_id in held_out, len(own), np.count_nonzero(own), total)
-        assert row.base_score == pytest.approx(np.log10((own + 1) / (total + len(counts) + 1)).sum())
+        add_one = (own + 1) / (total + len(counts) + 1)
+        assert row.base_score == pytest.approx(np.log10(add_one).sum())
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import frame
-from tests.support import rows_of
+from tests.support import bag_of, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 ITEMS = "item_id long, text string"
@@ -49,5 +51,25 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     assert set(rows_of(mixed, "copy")) == {(0,), (1,)}
 
 
+@pytest.mark.parametrize(
+    ("name", "wordless", "repeated"),
+    [
+        ("language_id", 0, 2),
+        ("line_dedup", 0, 1),
+        ("ngram_jaccard_join", 2, 1),
+        ("benchmark_decontamination", 2, 2),
+        ("mix_sources", 2, 2),
+    ],
+)
+def test_each_stage_on_odd_rows_of_its_own(spark, tmp_path, name, wordless, repeated):
+    text = speak(random.Random(22), 30)
+    rows = [(None, None, None, None, None, None), (1, "", "aa", None, 0, "mine")]
+    rows.append((None, text, "aa", None, len(text), "mine"))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, frame(spark, rows * 2, DOCUMENTS), tables_of(spark, tmp_path, [], []))
+    counts = bag_of(kept.where("copy = 0").drop("copy") if name == "mix_sources" else kept)
+    assert [counts[row] for row in rows] == [wordless, wordless, repeated]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables_of(spark, tmp_path, [], [])).count() == 0

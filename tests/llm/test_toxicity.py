@@ -62,7 +62,8 @@ def test_odd_rows_and_clashing_columns(spark, classifier):
     padding = "calm words " * 100_000
     texts = {None: 0, "": 0, "ROTTEN!": 1, padding: 0, padding + "vile rotten filth " * 200: 1}
     rows = [(None, text, "mine") for text in texts] * 2
-    scored = score_toxicity(frame(spark, rows, "doc_id long, text string, score string"), classifier)
+    docs = frame(spark, rows, "doc_id long, text string, score string")
+    scored = score_toxicity(docs, classifier)
     assert scored.columns == ["doc_id", "text", "score", "predicted"]
     assert_rows(scored.where("score BETWEEN 0 AND 1"), [*texts.items()] * 2, "text", "predicted")
 

@@ -70,6 +70,15 @@ def test_empty_tables(spark):
     assert nearest_neighbours(one, nothing).count() == 0
 
 
+def test_the_job_rounds_down_and_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
+    rows = [(-100, [1.0, -0.0001]), (1, [0.5, 0.9999]), (2, [3e38, 0.0]), (3, [math.nan, 1.0])]
+    rows += [(4, [-math.inf, 1.0]), (100, [None, 1.0]), (200, None)]
+    vectors = frame(spark, rows, "vec_id long, embedding array<float>")
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [(-100, 1, 2, 2**63 - 1), (-100, 2, 1, 1024 * 512 - 1023)]
+    assert_rows(embedding_neighbours(spark, str(tmp_path)), expected)
+
+
 def test_the_job_matches_its_sql(spark, medium_dir):
     found = embedding_neighbours(spark, medium_dir)
     assert_matches_sql(found, EMBEDDING_NEIGHBOURS_SQL, medium_dir)
