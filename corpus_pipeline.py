@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, whatever those are. An empty table passes
-through every stage.
+Documents have `doc_id`, `text`, `lang`, `source` and `n_chars`, any of which may be null; further
+columns pass through. So does an empty table.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from lendwright.session import scratch_folder
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is not clearly in one of the languages that `lang` names.
 
-    Null texts and texts without a letter always go; all go if no row names a language. A document
-    is judged by its text alone, so one whose own `lang` is null or wrong can stay, unchanged.
+    Null texts and texts without a letter always go; all go if no row names a language. Only the
+    text decides, so repeated rows fare alike, and one whose own `lang` is null or wrong can stay.
     """
     return keep_languages(docs, train_identifier(docs))
 
@@ -32,7 +32,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and drop the documents left without a word.
 
-    `n_chars` is counted anew. Of a repeated row with a long enough text, one stays.
+    Null and empty texts go too. `n_chars` is counted anew. Of a repeated row with a long enough
+    text, one stays.
     """
     cleaned = remove_repeated_lines(docs, report=False)
     return cleaned.where(F.col("text").rlike(WORD_PATTERN)).withColumn(
@@ -41,17 +42,27 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, with the least id. Wordless ones all stay."""
+    """Keep one document of each group of near copies: one with the least id, a null id last.
+
+    Of a repeated row, one stays. Null texts and those without a word are in no group, and all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more. Null and empty texts stay."""
+    """Drop the documents that hold half of a benchmark item or more, in whatever order.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source, the null one too, to its target; `copy` numbers the repeats."""
+    """Repeat or thin each source, the null one too, to its target; `copy` numbers the repeats.
+
+    Null and empty texts have a size of 0, and are taken like the rest of their source. Repeated
+    rows are taken equally often.
+    """
     return mix_sources(docs, TRAINING_MIXTURE)
 
 
