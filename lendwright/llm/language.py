@@ -121,10 +121,11 @@ def keep_languages(
 
 
 def ngram_counts(texts: pa.Array) -> SparseRows:
-    """How often each text has each feature. Case is ignored, and punctuation is a space."""
+    """How often each text has each feature. Case is ignored; digits and signs are spaces."""
     characters, bounds = fold(texts)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(bounds))
-    is_space = characters == SPACE
+    is_space = (characters == SPACE) | ((characters >= ord("0")) & (characters <= ord("9")))
+    characters[is_space] = SPACE
     is_extra = is_space & np.roll(is_space, 1)
     is_extra[bounds[:-1]] = False
     characters, owner = characters[~is_extra], owner[~is_extra]

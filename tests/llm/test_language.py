@@ -45,6 +45,7 @@ def test_new_and_odd_texts(spark, identifier):
     texts = {
         speak(chance, "aa", 8): "aa",
         speak(chance, "bb", 8).upper(): "bb",
+        "kalomi tunelo 4734663219866878 126.57.31.34": "aa",
         mostly_late: "cc",
         None: "und",
         "": "und",
