@@ -258,10 +258,10 @@ def _components(index: _Index) -> DataFrame:
     signature is finished once its nodes are in one component. Every pair that is never compared is
     connected already, so the components are exact.
     """
-    steps, postings = index.steps, index.postings()
+    steps, pivots_each = index.steps, 1
     labels = index.nodes.select("node", F.col("node").alias("component")).limit(0)
-    pivots_each = 1
-    while not (postings := steps.write(_unfinished(postings, labels))).isEmpty():
+    postings = steps.write(_labelled(index.postings(), labels))
+    while not (postings := steps.write(_unfinished(postings))).isEmpty():
         steps.keep_only(index.sets, index.nodes, labels, postings)
         # Nodes without a link go first, since their leaving finishes a signature soonest. Of those,
         # the one with the least of its own is likely the text that the others were copied from.
@@ -277,19 +277,24 @@ def _components(index: _Index) -> DataFrame:
             merged = connected_components(links.union(labels))
             roots = merged.select("component", "component").distinct()
             labels = steps.write(merged.union(roots))
-        postings = postings.join(pivots, ["signature", "node"], "left_anti")
+        remaining = postings.join(pivots, ["signature", "node"], "left_anti")
+        postings = steps.write(_labelled(remaining, labels))
         pivots_each = min(pivots_each * PIVOT_GROWTH, MOST_PIVOTS)
     return labels
 
 
-def _unfinished(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """The postings that may still link two components, with their `component`."""
+def _labelled(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The postings with their node's present `component`, and whether it is `linked` at all."""
     labelled = postings.drop("component", "linked").join(labels, "node", "left")
-    labelled = labelled.withColumns(
+    return labelled.withColumns(
         {"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")}
     )
+
+
+def _unfinished(postings: DataFrame) -> DataFrame:
+    """The postings that may still link two components."""
     mixed = (
-        labelled.groupBy("signature")
+        postings.groupBy("signature")
         .agg(
             (F.min("component") != F.max("component")).alias("is_mixed"),
             F.min("size").alias("least_size"),
@@ -298,9 +303,9 @@ def _unfinished(postings: DataFrame, labels: DataFrame) -> DataFrame:
         .where("is_mixed")
     )
     return (
-        join_skewed(labelled, mixed, "signature", like=postings)
+        join_skewed(postings, mixed, "signature")
         .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
-        .select(labelled.columns)
+        .select(postings.columns)
     )
 
 
