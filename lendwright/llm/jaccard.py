@@ -49,10 +49,15 @@ MOST_PIVOTS = 900
 # Listing every link compares the nodes of one signature in tiles of about this many a side.
 TILE_NODES = 1000
 
+# A set's sketch has this many 64-bit words. Each of its shared shingles flips one bit.
+SKETCH_WORDS = 4
+
+# `shared` are the shingles that other documents have too, and `own` counts the rest.
 _SET_COLUMNS = (
-    "block long, place long, doc_id long, size long, fingerprint binary, shared array<long>, "
-    "signatures array<struct<signature: long, reach: long>>"
+    "block long, place long, doc_id long, size long, fingerprint binary, own long, "
+    "shared array<long>, sketch array<long>, signatures array<struct<signature: long, reach: long>>"
 )
+_ABOUT_SET = ("size", "own", "shared", "sketch", "signatures")
 
 
 @dataclass(frozen=True)
@@ -113,7 +118,8 @@ def jaccard_join(
     never needs to list.
     """
     with _indexed(docs.select("doc_id", "text"), similarity) as index:
-        links = index.verify(_all_candidates(index.steps.write(index.postings())))
+        pairs = _sharing_a_signature(index.steps.write(index.postings()))
+        links = index.verify(pairs.where(_may_link(index.threshold)).select("node_a", "node_b"))
         classes = index.nodes.select("node", F.col("first.doc_id"))
         for side in "ab":
             named = classes.toDF(f"node_{side}", side)
@@ -137,12 +143,12 @@ class _Index:
     steps: ScratchTables
 
     def postings(self) -> DataFrame:
-        return self.nodes.select("node", "size", F.inline("signatures"))
+        return self.nodes.select("node", "size", "own", "sketch", F.inline("signatures"))
 
     def members(self, by_fingerprint: DataFrame) -> DataFrame:
         """The documents that have a node, each with what is known about it."""
-        rows = self.sets.drop("shared", "signatures").where(F.col("fingerprint").isNotNull())
-        return join_skewed(rows, by_fingerprint, "fingerprint")
+        rows = self.sets.select("fingerprint", "block", "place", "doc_id", "size")
+        return join_skewed(rows.dropna(subset="fingerprint"), by_fingerprint, "fingerprint")
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates (`node_a`, `node_b`) that are links, with their `jaccard`."""
@@ -170,7 +176,7 @@ def _indexed(docs: DataFrame, similarity: Similarity) -> Iterator[_Index]:
             .agg(
                 F.min(_precedence()).alias("first"),
                 F.count("*").alias("members"),
-                *(F.first(name).alias(name) for name in ("size", "shared", "signatures")),
+                *(F.first(name).alias(name) for name in _ABOUT_SET),
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -218,6 +224,9 @@ def _describe(similarity: Similarity, block: int, docs: pa.Table, counted: pa.Ta
     places = np.arange(len(docs) + 1)
     two_sums = np.column_stack([row_sums(tokens, offsets), row_sums(mix(tokens), offsets)])
     fingerprints = as_binary(two_sums.ravel(), 2 * places)
+    sketches = np.zeros(len(docs) * SKETCH_WORDS, np.int64)
+    word, bit = np.divmod(tokens[kept].view(np.int64) % (64 * SKETCH_WORDS), 64)
+    np.bitwise_xor.at(sketches, owner[kept] * SKETCH_WORDS + word, 1 << bit)
     return pa.table(
         {
             "block": np.full(len(docs), block),
@@ -225,7 +234,9 @@ def _describe(similarity: Similarity, block: int, docs: pa.Table, counted: pa.Ta
             "doc_id": docs["doc_id"].cast(pa.int64()),
             "size": sizes,
             "fingerprint": fingerprints.take(pa.array(places[:-1], mask=~may_link)),
+            "own": sizes - shared,
             "shared": as_lists(tokens[kept].view(np.int64), offsets_of(shared * may_link)),
+            "sketch": as_lists(sketches, SKETCH_WORDS * places),
             "signatures": as_lists(
                 as_structs(signature=found.hash.view(np.int64), reach=found.reach),
                 np.searchsorted(found.owner, places),
@@ -269,7 +280,7 @@ def _components(index: _Index) -> DataFrame:
         pivots = steps.write(top_per_group(postings, ["signature"], order, pivots_each))
         candidates = (
             join_skewed(_side(postings, "a"), _side(pivots, "b"), "signature")
-            .where((F.col("component_a") != F.col("component_b")) & _within_reach())
+            .where((F.col("component_a") != F.col("component_b")) & _may_link(index.threshold))
             .select("node_a", "node_b", "component_a", "component_b")
         )
         links = steps.write(index.verify(candidates).select("component_a", "component_b"))
@@ -309,19 +320,18 @@ def _unfinished(postings: DataFrame) -> DataFrame:
     )
 
 
-def _all_candidates(postings: DataFrame) -> DataFrame:
-    """The pairs of nodes that share a signature and pass its filters, found tile by tile."""
+def _sharing_a_signature(postings: DataFrame) -> DataFrame:
+    """The pairs of postings of one signature, found tile by tile."""
     tiles = postings.groupBy("signature").agg(F.ceil(F.count("*") / TILE_NODES).alias("tiles"))
     tiled = join_skewed(postings, tiles, "signature").select(
         *postings.columns,
-        F.pmod(F.xxhash64("node"), "tiles").alias("own"),
+        F.pmod(F.xxhash64("node"), "tiles").alias("tile"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
     )
-    rows = _side(tiled, "a").withColumnsRenamed({"own_a": "row", "other_a": "column"})
-    columns = _side(tiled, "b").withColumnsRenamed({"own_b": "column", "other_b": "row"})
+    rows = _side(tiled, "a").withColumnsRenamed({"tile_a": "row", "other_a": "column"})
+    columns = _side(tiled, "b").withColumnsRenamed({"tile_b": "column", "other_b": "row"})
     pairs = rows.join(columns, ["signature", "row", "column"])
-    ordered = F.col("node_a") < F.col("node_b")
-    return pairs.where(ordered & _within_reach()).select("node_a", "node_b")
+    return pairs.where(F.col("node_a") < F.col("node_b"))
 
 
 def _side(postings: DataFrame, side: str) -> DataFrame:
@@ -329,5 +339,15 @@ def _side(postings: DataFrame, side: str) -> DataFrame:
     return postings.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
 
-def _within_reach() -> Column:
-    return (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a"))
+def _may_link(threshold: Fraction) -> Column:
+    """Whether two postings pass the cheap tests, which every link passes at some signature.
+
+    Two sets differ at least by the shingles that each has alone, and by one more for each bit in
+    which their sketches differ. That tells apart most texts that were only made from one template.
+    """
+    flipped = (F.col("sketch_a")[n].bitwiseXOR(F.col("sketch_b")[n]) for n in range(SKETCH_WORDS))
+    differing = sum(map(F.bit_count, flipped), F.col("own_a") + F.col("own_b"))
+    least, whole = threshold.as_integer_ratio()
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    within_reach = (size_a <= F.col("reach_b")) & (size_b <= F.col("reach_a"))
+    return within_reach & (differing * (whole + least) <= (size_a + size_b) * (whole - least))

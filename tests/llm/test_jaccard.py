@@ -113,6 +113,26 @@ def test_the_join_lists_every_link_between_different_sets(spark, monkeypatch):
     assert_rows(members, [(doc_id, classes.get(one, doc_id)) for doc_id, one in sets.items()])
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_a_large_family_is_settled_without_verifying_its_pairs(spark, monkeypatch, with_original):
+    chance, verified, verify = random.Random(23), [], jaccard._Index.verify
+    original = some_words(chance, 150)
+
+    def edited() -> str:
+        """Close enough to the original, but hardly ever to another copy."""
+        places = chance.sample(range(150), 3)
+        return " ".join(prose(chance, 1) if at in places else w for at, w in enumerate(original))
+
+    def counting(index, candidates):
+        verified.append(candidates.distinct().count())
+        return verify(index, candidates)
+
+    monkeypatch.setattr(jaccard._Index, "verify", counting)
+    rows = list(enumerate([edited() for _ in range(400)] + [" ".join(original)] * with_original))
+    assert_rows(near_duplicate_groups(frame(spark, rows)), brute_force_groups(rows, Similarity()))
+    assert sum(verified) < 10 * len(rows)
+
+
 def odd_rows() -> list[tuple]:
     chance = random.Random(10)
     long, nine = prose(chance, 100_000), "a b c d e f g h i"
