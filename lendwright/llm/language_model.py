@@ -23,6 +23,7 @@ from lendwright.llm.counting import totals
 from lendwright.llm.frames import working_name
 from lendwright.llm.tokens import ngram_hashes, spaced_words
 from lendwright.operators.joins import union_all
+from lendwright.session import materialize
 
 MAX_ORDER = 4
 
@@ -95,9 +96,8 @@ def learn_weights(
         blocks.apply(counts, partial(_held_out_pools, vocabulary, order), schema)
         .groupBy("pool")
         .agg(*(F.sum(name).alias(name) for name in sums))
-        .toArrow()
-        .sort_by("pool")
     )
+    pools = materialize(pools, release_shuffles=True).toArrow().sort_by("pool")
     tokens, *estimates = (pools[name].to_numpy() for name in sums)
     buckets = pools["pool"].to_numpy() // POOL_LEVELS ** (order + 1)
     return maximise_expectation(np.array(estimates), buckets, tokens)
