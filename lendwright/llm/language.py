@@ -21,8 +21,9 @@ from lendwright.llm.arrays import as_structs, offsets_of, row_sums, tally
 from lendwright.llm.frames import SLICE_BYTES, map_texts, text_slices, with_fields
 from lendwright.llm.sparse import VECTOR_TYPE, SparseRows
 from lendwright.llm.tokens import SPACE, fold
+from lendwright.operators.joins import join_skewed
 from lendwright.operators.ordered import top_per_group
-from lendwright.session import materialize, ship_package
+from lendwright.session import ship_package, write_scratch_table
 
 UNDETERMINED = "und"
 
@@ -226,14 +227,17 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     """Distinct examples, with their `draw` and their `place` by it within their language.
 
-    Only the draws are ranked. The chosen ones are few enough to broadcast, and fetch their texts.
+    Only draws are ranked, and of each language only the lowest: about twice as many as it needs.
+    The chosen ones are few enough to broadcast, and fetch their texts.
     """
     examples = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = materialize(examples.select("lang", "draw").distinct())
-    each = max(max_examples // max(draws.select("lang").distinct().count(), 1), 1)
-    chosen = top_per_group(draws, ["lang"], ["draw"], each).orderBy("place", "draw", "lang")
-    chosen = F.broadcast(chosen.limit(max_examples))
-    return examples.join(chosen, ["lang", "draw"]).distinct()
+    draws = write_scratch_table(examples.select("lang", "draw").distinct())
+    sizes = write_scratch_table(draws.groupBy("lang").count())
+    each = max(max_examples // max(sizes.count(), 1), 1)
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * each + 20
+    low = join_skewed(draws, sizes, "lang").where(is_low).drop("count")
+    chosen = top_per_group(low, ["lang"], ["draw"], each).orderBy("place", "draw", "lang")
+    return examples.join(F.broadcast(chosen.limit(max_examples)), ["lang", "draw"]).distinct()
 
 
 def _prediction(docs: DataFrame, model: Identifier) -> Column:
