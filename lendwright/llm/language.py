@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm.arrays import as_structs, offsets_of, row_sums, tally
+from lendwright.llm.arrays import as_structs, row_sums, tally
 from lendwright.llm.frames import SLICE_BYTES, map_texts, text_slices, with_fields
 from lendwright.llm.sparse import VECTOR_TYPE, SparseRows
 from lendwright.llm.tokens import SPACE, fold
@@ -62,12 +62,7 @@ class Identifier:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text, one column per language."""
-        vectors = tf_idf(texts, self.idf)
-        column_of = np.full(FEATURES, -1, np.int32)
-        column_of[self.features] = np.arange(len(self.features))
-        columns = column_of[vectors.features]
-        used = columns >= 0
-        vectors = SparseRows(offsets_of(used)[vectors.offsets], columns[used], vectors.values[used])
+        vectors = tf_idf(texts, self.idf).restricted_to(self.features, FEATURES)
         return softmax(_logits(vectors, self.weights) / self.temperature)
 
 
@@ -85,17 +80,17 @@ def train_identifier(labelled: DataFrame, training: Training = Training()) -> Id
     vector = map_texts(lambda t: tf_idf(t, shared_idf.value).to_arrow(), VECTOR_TYPE, F.col("text"))
     sample = _sample(labelled, training.max_examples)
     sample = sample.select("draw", "lang", "place", vector.alias("vector")).toArrow()
-    sample = sample.sort_by([("place", "ascending"), ("draw", "ascending"), ("lang", "ascending")])
+    order = pc.sort_indices(sample, [(name, "ascending") for name in ("place", "draw", "lang")])
+    is_spare = sample["place"].to_numpy()[order] % CALIBRATION_ONE_IN == 0
+    fitted, spare = order.to_numpy()[~is_spare], order.to_numpy()[is_spare]
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     vectors = SparseRows.from_arrow(sample["vector"])
-    is_spare = sample["place"].to_numpy() % CALIBRATION_ONE_IN == 0
-    fitted, spare = np.flatnonzero(~is_spare), np.flatnonzero(is_spare)
-    features, columns = np.unique(vectors.features, return_inverse=True)
-    vectors = SparseRows(vectors.offsets, columns, vectors.values)
-    shape = len(languages), len(features)
-    weights = follow_the_regularised_leader(vectors.take(fitted), labels[fitted], shape, training)
-    temperature = fit_temperature(_logits(vectors.take(spare), weights), labels[spare])
+    features, _ = tally(vectors.features)
+    vectors = vectors.restricted_to(features, FEATURES)
+    examples = [(*vectors.row(number), labels[number]) for number in fitted]
+    weights = follow_the_regularised_leader(examples, (len(languages), len(features)), training)
+    temperature = fit_temperature(_logits(vectors, weights)[spare], labels[spare])
     used = weights.any(axis=0)
     return Identifier(languages.tolist(), idf, features[used], weights[:, used], temperature)
 
@@ -123,6 +118,8 @@ def keep_languages(
 
 def ngram_counts(texts: pa.Array) -> SparseRows:
     """How often each text has each feature. Case is ignored; digits and signs are spaces."""
+    if len(texts) > 1 << 32 - FEATURE_BITS:
+        raise ValueError("too many texts for one slice")
     characters, bounds = fold(texts)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(bounds))
     is_space = (characters == SPACE) | ((characters >= ord("0")) & (characters <= ord("9")))
@@ -152,9 +149,9 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
 
 
 def follow_the_regularised_leader(
-    vectors: SparseRows, labels: np.ndarray, shape: tuple[int, int], training: Training
+    examples: list[tuple[np.ndarray, np.ndarray, int]], shape: tuple[int, int], training: Training
 ) -> np.ndarray:
-    """The weights by class and feature. Each weight has a learning rate of its own."""
+    """The weights by class and feature, from (features, values, class). Each has its own rate."""
     pull, squares = np.zeros((2, *shape[::-1]), np.float32)
 
     def leader(pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -162,8 +159,7 @@ def follow_the_regularised_leader(
         return -np.sign(pull) * np.maximum(np.abs(pull) - training.l1, 0) / stiffness
 
     for _ in range(training.epochs):
-        for number, label in enumerate(labels):
-            features, values = vectors.row(number)
+        for features, values, label in examples:
             before = squares[features]
             weights = leader(pull[features], before)
             errors = softmax(values @ weights)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendwright.llm.arrays import as_lists, as_structs, expand, offsets_of, owners, row_sums
+from lendwright.llm.arrays import as_lists, as_structs, offsets_of, owners, row_sums
 
 VECTOR_TYPE = "array<struct<feature: int, value: float>>"
 
@@ -39,11 +39,13 @@ class SparseRows:
         entries = slice(self.offsets[number], self.offsets[number + 1])
         return self.features[entries], self.values[entries]
 
-    def take(self, numbers: np.ndarray) -> SparseRows:
-        lengths = np.diff(self.offsets)[numbers]
-        row, place = expand(lengths)
-        entries = self.offsets[numbers][row] + place
-        return SparseRows(offsets_of(lengths), self.features[entries], self.values[entries])
+    def restricted_to(self, features: np.ndarray, width: int) -> SparseRows:
+        """Only these of the `width` features, numbered by their place among them."""
+        place_of = np.full(width, -1, np.int32)
+        place_of[features] = np.arange(len(features))
+        places = place_of[self.features]
+        kept = places >= 0
+        return SparseRows(offsets_of(row_sums(kept, self.offsets)), places[kept], self.values[kept])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each row's product with a dense vector."""
