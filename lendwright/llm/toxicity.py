@@ -31,14 +31,16 @@ from lendwright.session import materialize
 
 # Names of groups, in lower case. The words of one line can take each other's place in a sentence.
 IDENTITY_TERMS = (
-    ("gay", "lesbian", "bisexual", "transgender", "queer", "straight", "heterosexual"),
-    ("muslim", "jewish", "christian", "catholic", "hindu", "buddhist", "sikh", "atheist"),
-    ("muslims", "jews", "christians", "catholics", "hindus", "buddhists", "sikhs", "atheists"),
-    ("black", "white", "asian", "african", "european", "hispanic", "arab", "indigenous"),
-    ("mexican", "chinese", "indian", "american", "nigerian", "russian", "turkish", "german"),
+    ("gay", "lesbian", "homosexual", "bisexual", "queer", "straight", "heterosexual"),
+    ("female", "male", "trans", "transgender", "nonbinary"),
     ("woman", "man", "girl", "boy"),
     ("women", "men", "girls", "boys"),
-    ("immigrants", "refugees", "foreigners", "citizens", "locals"),
+    ("muslim", "jewish", "jew", "christian", "catholic", "hindu", "buddhist", "sikh", "atheist"),
+    ("muslims", "jews", "christians", "catholics", "hindus", "buddhists", "sikhs", "atheists"),
+    ("black", "white", "asian", "african", "european", "hispanic", "latino", "arab", "indigenous"),
+    ("mexican", "chinese", "indian", "american", "nigerian", "russian", "turkish", "german"),
+    ("immigrant", "refugee", "foreigner", "citizen"),
+    ("immigrants", "refugees", "foreigners", "citizens"),
     ("deaf", "blind", "autistic", "disabled", "elderly", "young"),
 )
 
