@@ -8,14 +8,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import flag_known, join_skewed, union_all
+from lendwright.operators.joins import flag_known, join_skewed
 from lendwright.session import ship_package, write_scratch_table
 
 LINKS_PER_TASK = 500_000
 
+# Folding a chain within one row costs the square of its links, which is cheap up to this many.
+SHORT_CHAIN = 4096
+
 # A node with more origins than this stands for itself, which defers its successors to the next
 # level instead of multiplying their links.
 MAX_ORIGINS = 16
@@ -25,14 +28,41 @@ def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFra
     """Each `target` that a chain of links leads to from a link without a source.
 
     The three columns of `links` are a chain, a source or null, and a target. Nodes are numbers that
-    belong to one chain each, and a link leads from a lower to a higher one.
+    belong to one non-null chain each, and a link leads from a lower to a higher one.
+
+    Nearly all chains are short, and Spark folds each of those in one expression. Only the long ones
+    are swept in pieces.
+    """
+    links = links.toDF("chain", "source", "target")
+    sizes = links.groupBy("chain").count()
+    long_chains = sizes.where(F.col("count") > min(SHORT_CHAIN, links_per_task)).select("chain")
+    if long_chains.isEmpty():
+        return write_scratch_table(_fold(links))
+    links = flag_known(links, "chain", write_scratch_table(long_chains), "is_long", like=links)
+    swept = _in_pieces(links.where("is_long").drop("is_long"), links_per_task)
+    return write_scratch_table(_fold(links.where(~F.col("is_long"))).union(swept))
+
+
+def _fold(links: DataFrame) -> DataFrame:
+    def follow(reached: Column, link: Column) -> Column:
+        leads_on = link["source"].isNull() | F.array_contains(reached, link["source"])
+        return F.when(leads_on, F.concat(F.array(link["target"]), reached)).otherwise(reached)
+
+    in_order = F.sort_array(F.collect_list(F.struct("target", "source")))
+    reached = F.aggregate(in_order, F.array().cast("array<long>"), follow)
+    chains = links.groupBy("chain").agg(F.array_distinct(reached).alias("reached"))
+    # A plain explode would have Spark fold each chain twice, once to see that it is not empty.
+    return chains.select(F.explode_outer("reached").alias("target")).dropna()
+
+
+def _in_pieces(links: DataFrame, links_per_task: int) -> DataFrame:
+    """The reachable targets of chains of any length.
 
     A target with a link from nothing is settled at once. The links of the others are cut into
     ranges of bounded size, so a long chain spans many tasks. Each task shortens its links until
     they start at nothing, which settles them, or at a node before its range. Those few nodes form a
     much smaller problem of the same kind, which is solved in turn.
     """
-    links = links.toDF("chain", "source", "target")
     from_nothing = F.col("source").isNull()
     certain = links.where(from_nothing).select("target").distinct()
     uncertain = links.where(~from_nothing).distinct().join(certain, "target", "left_anti")
@@ -60,7 +90,7 @@ def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFra
     skeleton = write_scratch_table(shortened.join(awaited, "target", "left_semi"))
     reached = reachable(skeleton.select(links.columns), links_per_task).toDF("source")
     found = join_skewed(waiting, reached, "source").select("target")
-    return write_scratch_table(union_all([certain, settled.union(found).distinct()]))
+    return certain.union(settled.union(found).distinct())
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

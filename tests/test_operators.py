@@ -91,6 +91,12 @@ def test_reachability_across_tasks(spark, sources_of):
     assert_rows(found, [(node,) for node in reached - {None}])
 
 
+def test_a_long_chain_within_one_range(spark):
+    node = F.col("id")
+    links = spark.range(9000).select(F.lit("K1"), F.when(node > 0, node - 1), node)
+    assert_rows(reachable(links.where(node != 7000)), zip(range(7000)))
+
+
 def test_a_ladder_over_forty_ranges_takes_two_levels(spark, monkeypatch):
     levels = []
     monkeypatch.setattr(chains, "reachable", lambda *given: levels.append(1) or reachable(*given))
@@ -101,10 +107,11 @@ def test_a_ladder_over_forty_ranges_takes_two_levels(spark, monkeypatch):
     assert len(levels) == 2
 
 
-def test_certain_targets_never_reach_python(spark, monkeypatch):
+def test_certain_targets_and_short_chains_never_reach_python(spark, monkeypatch):
     monkeypatch.delattr(chains, "_sweep")
-    links = [("K1", None, 1), ("K1", None, 2), ("K1", 1, 2)]
-    assert_rows(reachable(spark.createDataFrame(links, "c string, s long, t long")), [(1,), (2,)])
+    links = [("K1", None, 1), ("K1", None, 2), ("K1", 1, 2), ("K2", None, 3), ("K2", 3, 4)]
+    table = spark.createDataFrame([*links, ("K3", 5, 6)], "c string, s long, t long")
+    assert_rows(reachable(table, links_per_task=2), [(1,), (2,), (3,), (4,)])
 
 
 def test_components_of_a_long_path_and_a_star(spark, draw):
