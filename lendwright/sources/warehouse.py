@@ -177,7 +177,8 @@ class Warehouse:
             if name in changes.append and name in tables:
                 schema = _widen(StructType.fromJson(tables[name]["schema"]), schema)
                 folders = [*tables[name]["folders"], folder]
-            tables[name] = _entry(schema, folders) | {"marked": bool(changes.marks)}
+            marked = bool(changes.marks or tables.get(name, {}).get("marked"))
+            tables[name] = _entry(schema, folders) | {"marked": marked}
         in_parallel(self.spark, lambda path: writes[path].write.parquet(path), writes)
         self._publish(tables, {**({} if changes.restart else self.marks), **changes.marks})
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendwright.operators.ordered import with_slices
 from lendwright.schema import LOANS, RETURNS, TableSpec
-from lendwright.session import STATE_SETTINGS, default_settings, in_parallel
+from lendwright.session import STATE_SETTINGS, default_settings, in_parallel, materialize
 from lendwright.sources.files import Folder
 from lendwright.sources.increments import increment_of
 from lendwright.sources.warehouse import Changes, Warehouse
@@ -47,48 +47,32 @@ def backfill(
     """Feed stored tables through `keep(warehouse, *streams, **fixed)`, and return the warehouse.
 
     The tables arrive in `deliveries` consecutive parts. For each, the stream starts afresh from
-    what was saved and stops when it has caught up, so calling this again resumes. Files that the
-    tables have gained since arrive in the same way. A stream cannot take rows back, so a table
-    whose earlier files have changed raises `ChangedInputError`.
+    what was saved and stops when it has caught up, so calling this again resumes. Rows that the
+    tables have gained since arrive in the same way. A stream cannot take rows back, so a table that
+    has lost or changed some raises `ChangedInputError`.
     """
     spark, mark = warehouse.spark, f"backfill_{keep.__name__}"
     root = Folder(spark, warehouse.root)
-
-    def deliver(inbox: str, waiting: str) -> Warehouse:
-        names = {name for spec in specs for name in root.names(f"{waiting}/{spec.name}")}
-        numbers = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
-        # A stopped run may have left a delivery in the inbox, which must not merge with the next.
-        was_started = any(root.names(f"{inbox}/{spec.name}") for spec in specs)
-        for number in [None] * was_started + numbers:
-            for spec in specs:
-                if root.holds(part := f"{waiting}/{spec.name}/delivery={number}"):
-                    root.move(part, f"{inbox}/{spec.name}/{waiting.rpartition('/')[2]}-{number}")
-            streams = [watch_folder(spark, f"{root.path}/{inbox}/{s.name}", s) for s in specs]
-            writer = keep(Warehouse(spark, root.path), *streams, **fixed)
-            with default_settings(spark, STATE_SETTINGS):
-                query = writer.trigger(availableNow=True).start()
-            query.awaitTermination()
-        return Warehouse(spark, root.path)
-
+    deliver = partial(_deliver, spark, root, specs, partial(keep, **fixed))
     if mark in warehouse.marks:
         warehouse = deliver(*warehouse.marks[mark])
     gained = {spec: increment_of(warehouse, data_dir, spec.name, mark) for spec in specs}
-    if changed := [spec.name for spec in specs if gained[spec].was_rewritten]:
-        raise ChangedInputError(f"rows of {', '.join(changed)} changed after they were streamed")
     if not any(increment.has_news for increment in gained.values()):
         return warehouse
 
-    waiting = warehouse.new_folder("_backfill").removeprefix(f"{warehouse.root}/")
+    waiting = warehouse.new_folder("_backfill").removeprefix(f"{root.path}/")
     inbox = warehouse.marks[mark][0] if mark in warehouse.marks else f"{waiting}-inbox"
 
     def stage(spec: TableSpec) -> None:
-        rows = gained[spec].rows
-        parted = _in_parts(rows, spec, deliveries).write.partitionBy("delivery")
-        parted.parquet(f"{root.path}/{waiting}/{spec.name}")
+        rows, folder = gained[spec].rows, f"{waiting}/{spec.name}"
+        if gained[spec].was_rewritten:
+            rows = _not_yet_in(f"{root.path}/{inbox}/{spec.name}", rows, spec)
+        parts = _in_parts(rows, spec, deliveries)
+        parts.write.partitionBy("delivery").parquet(f"{root.path}/{folder}")
         root.make_folder(f"{inbox}/{spec.name}")
-        if not any("=" in name for name in root.names(f"{waiting}/{spec.name}")):
+        if not any("=" in name for name in root.names(folder)):
             # An empty file still makes a batch, and with it the stream's tables.
-            rows.write.parquet(f"{root.path}/{waiting}/{spec.name}/delivery=0")
+            rows.write.parquet(f"{root.path}/{folder}/delivery=0")
 
     in_parallel(spark, stage, specs)
     receipts = (increment.receipt for increment in gained.values())
@@ -96,6 +80,39 @@ def backfill(
     return deliver(inbox, waiting)
 
 
+def _deliver(
+    spark: SparkSession,
+    root: Folder,
+    specs: Sequence[TableSpec],
+    keep: Callable[..., DataStreamWriter],
+    inbox: str,
+    waiting: str,
+) -> Warehouse:
+    """Move the `waiting` deliveries to the `inbox` one by one, and let the stream catch up."""
+    names = {name for spec in specs for name in root.names(f"{waiting}/{spec.name}")}
+    numbers = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
+    # A stopped run may have left a delivery in the inbox, which must not merge with the next.
+    was_started = any(root.names(f"{inbox}/{spec.name}") for spec in specs)
+    for number in [None] * was_started + numbers:
+        for spec in specs:
+            if root.holds(part := f"{waiting}/{spec.name}/delivery={number}"):
+                root.move(part, f"{inbox}/{spec.name}/{waiting.rpartition('/')[2]}-{number}")
+        streams = [watch_folder(spark, f"{root.path}/{inbox}/{spec.name}", spec) for spec in specs]
+        writer = keep(Warehouse(spark, root.path), *streams)
+        with default_settings(spark, STATE_SETTINGS):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    return Warehouse(spark, root.path)
+
+
+def _not_yet_in(inbox: str, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a table whose files were replaced has gained, found by comparing whole rows."""
+    streamed = rows.sparkSession.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    if not streamed.exceptAll(rows).isEmpty():
+        raise ChangedInputError(f"rows of {spec.name} changed after they were streamed")
+    return materialize(rows.exceptAll(streamed))
+
+
 def _in_parts(rows: DataFrame, spec: TableSpec, parts: int) -> DataFrame:
     if "batch_no" in spec.columns:
         return rows.withColumn("delivery", F.col("batch_no"))

@@ -160,6 +160,23 @@ def test_late_calls_are_put_in_their_place_even_after_a_crash(spark, awkward_dir
     model.assert_equals(Warehouse(spark, out_dir))
 
 
+def test_a_batch_that_came_since_withdraws_a_loan(spark, data_dir_of, out_dir, saved):
+    def after(*uploads: tuple):
+        data_dir = data_dir_of(books=[("K1", None, None, None, "yes")], desk_deliveries=uploads)
+        return corrections.run_stream_out_of_order_circulation(spark, data_dir, out_dir)
+
+    first = (1, 1, 20, "2025-09-01", "issue", "N1", None, "K1")
+    late = (2, 2, 10, "2025-09-01", "issue", "N2", None, "K1")
+    assert after().isEmpty()
+    assert_rows(after(first), [(20, "issue", 1, 1, False, "issued", "issued")])
+    expected = [
+        (20, "issue", 1, 2, False, "issued", "unavailable"),
+        (10, "issue", 2, 1, True, "issued", "issued"),
+    ]
+    assert_rows(after(first, late, (3, 3, 20, "2025-09-01", "return")), expected)
+    assert_rows(saved("issued_status"), [("N2",)], "issued_id")
+
+
 def test_corrections_refuse_to_undo_another_jobs_work(spark, data_dir_of, out_dir, deliver):
     def upload(seq: int):
         rows = [(1, 1, seq, "2025-09-01", "return")]
@@ -171,7 +188,7 @@ def test_corrections_refuse_to_undo_another_jobs_work(spark, data_dir_of, out_di
         upload(4)
 
 
-def test_a_backfill_takes_new_files_but_no_changed_ones(spark, library_of, data_dir_of, out_dir):
+def test_a_backfill_takes_new_rows_but_no_changed_ones(spark, library_of, data_dir_of, out_dir):
     def streamed():
         return intake.run_stream_distinct_returns(spark, source.root, out_dir, deliveries=1)
 
@@ -180,6 +197,9 @@ def test_a_backfill_takes_new_files_but_no_changed_ones(spark, library_of, data_
     more = library_of(return_status=[("R1",), ("R2",)]).returns
     source.commit(Changes(append={"return_status": more}))
     assert_rows(streamed(), [("R1",), ("R2",)], "return_id")
+    source.commit(Changes(append={"return_status": library_of(return_status=[("R3",)]).returns}))
+    source.compact("return_status")
+    assert_rows(streamed(), [("R1",), ("R2",), ("R3",)], "return_id")
 
     source.save("return_status", more.where("return_id = 'R2'"), overwrite=True)
     with pytest.raises(ChangedInputError, match="return_status"):
