@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DecimalType
 from lendwright.functions.dates import parse_date
 from lendwright.functions.money import is_number, parse_amount
 from lendwright.functions.text import fits
-from lendwright.operators.joins import flag_known, rows_named_by
+from lendwright.operators.joins import flag_known, is_small, rows_named_by
 from lendwright.schema import Field, TableSpec
 from lendwright.session import materialize
 
@@ -104,9 +104,11 @@ def check_foreign_key(rows: DataFrame, column: str, parent_keys: DataFrame) -> D
         .groupBy(F.col(column).alias("missing_value"))
         .agg(F.count("*").alias("row_count"))
     )
+    parents = parent_keys.toDF("missing_value")
+    if is_small(counts) and not is_small(parents):
+        parents = rows_named_by(parents, counts, "missing_value")
     # The counts are already partitioned by the key, and the parent may be the largest table.
-    parents = parent_keys.toDF("missing_value").hint("merge")
-    return counts.join(parents, "missing_value", "left_anti")
+    return counts.join(parents.hint("merge"), "missing_value", "left_anti")
 
 
 def find_faults(feed: DataFrame, spec: TableSpec, keys_of: Callable[[str], DataFrame]) -> DataFrame:

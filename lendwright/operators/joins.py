@@ -25,6 +25,7 @@ LEAST_SIGHTINGS = 5
 
 # Salts fall on partitions by chance, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 16
+LEAST_ROWS_PER_SALT = 100
 
 # Hot keys steer only the plan, so what was measured once for a table may be used again.
 REMEMBERED_MEASUREMENTS = 1024
@@ -101,7 +102,8 @@ def hot_keys(table: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int,
     for key_no, value, count in sightings:
         filled = partitions * count / sightings[0]["count"]
         if value is not None and count >= LEAST_SIGHTINGS and filled >= HOT_PARTITION_SHARE:
-            found[key_no][value] = math.ceil(filled * SALTS_PER_PARTITION)
+            worthwhile = count / SAMPLE_SHARE / LEAST_ROWS_PER_SALT
+            found[key_no][value] = math.ceil(min(filled * SALTS_PER_PARTITION, worthwhile))
     if len(_measured) > REMEMBERED_MEASUREMENTS:
         _measured.clear()
     _measured.update({(*identity, *key): hot for key, hot in zip(keys, found)})

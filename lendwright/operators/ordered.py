@@ -103,7 +103,7 @@ def repeat_rows(rows: DataFrame, times: Column, page: int = 4096) -> DataFrame:
 
     Only the pages of a large count are shuffled, so that many tasks share it.
     """
-    pages = _pages(rows.where(times > page), times, page).repartition("copy")
+    pages = _pages(rows.where(times > page), times, page).repartition(*rows.columns, "copy")
     return _copies(_pages(rows.where(times <= page), times, page).union(pages), times, page)
 
 
