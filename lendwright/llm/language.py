@@ -172,21 +172,20 @@ def follow_the_regularised_leader(
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits that gives the labels the least cross-entropy; 1 without any.
+    """The likeliest divisor of the logits, given these labels; 1 without any.
 
-    As in Platt's scaling, the targets stop short of certainty by what so many examples cannot
-    prove. Without that, a sample with no mistakes would drive the temperature to zero.
+    Its logarithm has a standard normal prior. Otherwise a sample with no mistakes would drive the
+    temperature to zero, and a handful of examples could move it anywhere.
     """
-    examples, classes = logits.shape
-    if examples == 0:
+    if len(labels) == 0:
         return 1.0
-    targets = (1 + examples * np.eye(classes)[labels]) / (examples + classes)
 
-    def cross_entropy(temperature: float) -> float:
+    def surprise(temperature: float) -> float:
         scaled = logits / temperature
-        return np.sum(targets * (np.logaddexp.reduce(scaled, axis=1, keepdims=True) - scaled))
+        losses = np.logaddexp.reduce(scaled, axis=1) - scaled[np.arange(len(labels)), labels]
+        return losses.sum() + np.log(temperature) ** 2 / 2
 
-    return float(min(TEMPERATURES, key=cross_entropy))
+    return float(min(TEMPERATURES, key=surprise))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -87,6 +87,13 @@ def test_the_temperature_undoes_overconfidence():
     assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.1)
 
 
+def test_a_handful_of_examples_is_enough_to_keep_clear_texts(spark):
+    chance = random.Random(24)
+    rows = [(speak(chance, language, 20), language) for language in ["aa"] * 6 + ["bb", "cc"]]
+    docs = frame(spark, rows, LABELLED)
+    assert_rows(keep_languages(docs, train_identifier(docs), min_score=0.7), rows)
+
+
 def test_empty_tables(spark, identifier):
     assert identify_language(frame(spark, []), identifier).count() == 0
     ignorant = train_identifier(frame(spark, [], LABELLED))
