@@ -46,6 +46,16 @@ def test_copies_are_the_whole_rate_and_one_more_by_chance(spark):
     assert mixed == Counter((r.doc_id, r.source, copy) for r in plan for copy in range(r.copies))
 
 
+def test_a_hot_source_is_spread_when_the_sources_are_too_many_to_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    source = "if(id % 3 = 0, NULL, string(id)) AS source"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'word' AS text", source)
+    mixed = mix_sources(docs, Mixture(in_turn([1]), budget=1, max_repeats=1))
+    sizes = bag_of(mixed.selectExpr("spark_partition_id()"))
+    assert sizes.total() == 60_000
+    assert max(sizes.values()) < 60_000 / 5
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "word " * 200_000
     rows = [(None, long, None), (1, "a b", "s"), (1, "a b", "s"), (2, None, "s"), (3, "", "silent")]
