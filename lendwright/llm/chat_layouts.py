@@ -153,19 +153,6 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     return with_fields(records, added).drop(shape, parsed)
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """Each `conv_id` with its `turns`, from a table with a row per `turn`, `role` and `text`.
-
-    Null roles and texts are empty, and the null id is one conversation. Rows without a turn number
-    come last, and rows of one number are ordered by role and text; a repeated row is a repeated
-    turn. A conversation is one training example, so it must fit into one row.
-    """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    numbered = F.struct(F.isnull("turn"), "turn", _turn(role, text).alias("said"))
-    ordered = F.sort_array(F.collect_list(numbered))
-    return rows.groupBy("conv_id").agg(ordered["said"].alias("turns"))
-
-
 def field_paths(value: object, above: str = "") -> Iterator[str]:
     """The path of every field in a parsed JSON value, such as `messages[].role`."""
     if isinstance(value, dict):

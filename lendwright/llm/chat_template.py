@@ -124,17 +124,29 @@ def chat_digests(chats: DataFrame, template: Template = Template()) -> DataFrame
     Comparing them with those of the source proves that formatting lost nothing. `turns_sha256`
     covers each turn's role and text, each followed by a line feed; `loss_sha256` the masked text.
     """
+    n_turns, said, loss_chars, masked, formatted_chars = read_back(template)
+    digests = F.struct(
+        n_turns,
+        F.sha2(said, 256).alias("turns_sha256"),
+        loss_chars,
+        F.sha2(masked, 256).alias("loss_sha256"),
+        formatted_chars,
+    )
+    return with_fields(chats, digests)
+
+
+def read_back(template: Template) -> list[Column]:
+    """The counts of `chat_digests`, and as `said` and `masked` the bytes that its digests cover."""
     turns = template.parse(F.col("formatted"))
     said = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
     masked = template.masked_text(F.col("formatted"), F.col("loss_spans"))
-    digests = F.struct(
+    return [
         F.array_size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.array_join(said, "").cast("binary").alias("said"),
         F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
+        masked.cast("binary").alias("masked"),
         F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    return with_fields(chats, digests)
+    ]
 
 
 # Spark's own functions would need time in the square of a conversation's turns for these two steps.

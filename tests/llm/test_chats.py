@@ -9,13 +9,15 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from lendwright.llm.chat_layouts import TURNS_TYPE, Layout, Messages, canonical_turns, gather_turns
+from lendwright.llm.chat_layouts import TURNS_TYPE, Layout, Messages, canonical_turns
+from lendwright.llm.chat_parts import conversation_digests, gather_turns
 from lendwright.llm.chat_template import Template, chat_digests, format_chats
 from tests.llm.corpus import frame
-from tests.support import assert_rows
+from tests.support import assert_rows, bag_of
 
 RECORDS = "id long, record string"
 CHATS = f"id long, turns {TURNS_TYPE}"
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 
@@ -126,10 +128,50 @@ def test_markers_that_could_be_misread_are_refused(closing):
 def test_turns_are_gathered_in_order(spark):
     rows = [(1, None, "z", "last"), (1, 2, "b", None), (1, 2, None, "x"), (1, 0, "user", "Q")]
     rows += [(None, 0, "user", "Q")] * 2
-    gathered = gather_turns(frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    gathered = gather_turns(frame(spark, rows, TURN_ROWS))
     first = [("user", "Q"), ("", "x"), ("b", ""), ("z", "last")]
-    assert_rows(gathered, [(1, first), (None, [("user", "Q")] * 2)])
+    assert_rows(gathered, [(1, None, first), (None, None, [("user", "Q")] * 2)])
+
+
+def long_and_short_conversations() -> list[tuple]:
+    chance = random.Random(21)
+    texts = [None, "", "é😀", "\\### a: </turn>\n", "word " * 30]
+    roles = ["user", "assistant", None]
+    rows = [
+        (conv_id, chance.choice([None, 5, number]), chance.choice(roles), chance.choice(texts))
+        for conv_id, count in ((1, 300), (None, 200), (2, 3))
+        for number in range(count)
+    ]
+    return [*rows, *[(3, 0, "assistant", "again")] * 200, (4, 0, "user", "x" * 9000)]
+
+
+def test_long_conversations_are_cut_into_bounded_parts_that_lose_nothing(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = long_and_short_conversations()
+    table = frame(spark, [(*row, "mine", 1) for row in rows], f"{TURN_ROWS}, part string, size int")
+    parts = gather_turns(table, part_bytes=2000).orderBy("part").collect()
+    assert [row.conv_id for row in parts if row.part is None] == [2]
+    assert max(sum(64 + len(turn.text) for turn in row.turns[:-1]) for row in parts) <= 2000
+    for conv_id in (1, 2, 3, 4, None):
+        own = [(n is None, n or 0, r or "", t or "") for c, n, r, t in rows if c == conv_id]
+        found = [turn for row in parts if row.conv_id == conv_id for turn in row.turns]
+        assert found == [turn[2:] for turn in sorted(own)]
+    assert_rows(gather_turns(table.repartition(5), part_bytes=2000), parts)
+
+
+def test_the_digests_of_parts_are_those_of_the_whole(spark):
+    table = frame(spark, long_and_short_conversations(), TURN_ROWS)
+    in_parts = conversation_digests(format_chats(gather_turns(table, part_bytes=2000)))
+    whole = chat_digests(format_chats(gather_turns(table)))
+    assert bag_of(in_parts) == bag_of(whole, *in_parts.columns)
+
+
+def test_a_part_without_a_text_gives_no_digest(spark):
+    parts = [(1, 0, EXCHANGE), (1, 1, None)]
+    chats = format_chats(frame(spark, parts, f"conv_id long, part long, turns {TURNS_TYPE}"))
+    assert_rows(conversation_digests(chats), [(1, *[None] * 5)])
 
 
 def test_an_empty_table(spark):
     assert chat_digests(format_chats(canonical_turns(frame(spark, [], RECORDS)))).collect() == []
+    assert conversation_digests(format_chats(gather_turns(frame(spark, [], TURN_ROWS)))).isEmpty()
