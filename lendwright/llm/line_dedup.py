@@ -27,15 +27,18 @@ from lendwright.llm.arrays import (
 from lendwright.llm.blocks import BLOCK_BYTES, Blocks
 from lendwright.llm.counting import totals
 from lendwright.llm.suffix_array import earlier_repeats
-from lendwright.llm.tokens import Tokens, lines, span_hashes, terminated_bytes
+from lendwright.llm.tokens import WORD_PATTERN, Tokens, lines, span_hashes, terminated_bytes
 from lendwright.session import ScratchTables, materialize
 
-# Shorter runs, such as a lone "Yes." or a closing bracket, repeat by chance and belong where they
-# stand.
+# A shorter run of rare lines may repeat by chance, and then belongs where it stands.
 MIN_RUN_CHARS = 50
 
+# A line that keeps coming back, such as a header, footer or licence, is boilerplate at any length.
+FREQUENT_COPIES = 3
+
 _SUFFIX_COLUMNS = (
-    "block long, at long, symbol long, ties long, remaining long, sequence long, origin long"
+    "block long, at long, symbol long, ties long, remaining long, sequence long, origin long, "
+    "needed long"
 )
 
 
@@ -44,11 +47,15 @@ def remove_repeated_lines(
     min_run_chars: int = MIN_RUN_CHARS,
     report: bool = True,
     block_bytes: int = BLOCK_BYTES,
+    frequent_copies: int = FREQUENT_COPIES,
 ) -> DataFrame:
-    """Delete from `text` every run of whole lines that also occurs earlier and is long enough.
+    """Delete from `text` every run of whole lines that also occurs earlier, unless short and rare.
+
+    A run, which may be a single line, goes if it has `min_run_chars` characters, line feeds not
+    counted, or if it holds a frequent line: one that occurs at least `frequent_copies` times in the
+    corpus and is not just ASCII white space.
 
-    A run is long enough with `min_run_chars` characters, line feeds not counted; it may be a single
-    line. Lines end at line feeds and must be exactly equal. Earlier means in a document with a
+    Lines end at line feeds and must be exactly equal. Earlier means in a document with a
     smaller `doc_id`, or starting higher up in the same one, so the first occurrence of every line
     stays. `report` adds `n_lines`, as counted before, and `removed_lines`, their numbers from 0.
 
@@ -61,11 +68,13 @@ def remove_repeated_lines(
     blocks = Blocks.of(docs, block_bytes)
     counts = blocks.count_keys(lambda block: tally(lines(*terminated_bytes(block["text"])).hashes))
     with ScratchTables(docs.sparkSession) as steps:
-        suffixes = blocks.apply(counts, partial(_suffixes, min_run_chars), _SUFFIX_COLUMNS)
-        repeats = earlier_repeats(steps.write(suffixes), steps)
-        repeats = materialize(repeats.where("repeated > 0"))
+        suffixes_of = partial(_suffixes, min_run_chars, frequent_copies)
+        suffixes = steps.write(blocks.apply(counts, suffixes_of, _SUFFIX_COLUMNS))
+        repeats = earlier_repeats(suffixes.drop("needed"), steps)
+        repeats = repeats.join(suffixes.select("block", "at", "needed"), ["block", "at"])
+        repeats = materialize(repeats.where("repeated >= needed").drop("needed"))
     added = "n_lines long, removed_lines array<long>" if report else None
-    return blocks.rewrite(repeats, partial(_delete, min_run_chars, report), added)
+    return blocks.rewrite(repeats, partial(_delete, report), added)
 
 
 def _characters_before(content: np.ndarray, found: Tokens) -> np.ndarray:
@@ -75,15 +84,30 @@ def _characters_before(content: np.ndarray, found: Tokens) -> np.ndarray:
     return starts - np.searchsorted(continuing, starts) - np.arange(len(starts))
 
 
-def _suffixes(min_run_chars: int, block: int, docs: pa.Table, counted: pa.Table) -> pa.Table:
-    """One row per line of the stretches that are long enough to hold a run."""
+def _not_blank(content: np.ndarray, found: Tokens, at: np.ndarray) -> np.ndarray:
+    """Those of the lines numbered `at` that hold a word."""
+    chosen = as_binary(content, np.append(found.starts, len(content))).take(at)
+    return at[pc.match_substring_regex(chosen, WORD_PATTERN).to_numpy(zero_copy_only=False)]
+
+
+def _suffixes(
+    min_run_chars: int, frequent_copies: int, block: int, docs: pa.Table, counted: pa.Table
+) -> pa.Table:
+    """One row per line of the stretches that can hold a run to delete.
+
+    A run that starts at the line goes if at least `needed` of its lines repeat.
+    """
     content, bounds = terminated_bytes(docs["text"])
     found = lines(content, bounds)
     counts = totals(counted)[np.unique(found.hashes, return_inverse=True)[1]]
     owner = owners(found.offsets)
     stretches = runs(owner, counts > 1)
     stretch = owners(stretches)
-    is_long = np.diff(_characters_before(content, found)[stretches]) >= min_run_chars
+    # A frequent line counts as long enough by itself.
+    lengths = np.diff(_characters_before(content, found))
+    lengths[_not_blank(content, found, np.flatnonzero(counts >= frequent_copies))] = min_run_chars
+    before = offsets_of(lengths)
+    is_long = np.diff(before[stretches]) >= min_run_chars
     at = np.flatnonzero((counts > 1) & is_long[stretch])
     stretch_hashes = span_hashes(found.hashes, stretches[:-1], stretches[1:])
     return pa.table(
@@ -95,19 +119,18 @@ def _suffixes(min_run_chars: int, block: int, docs: pa.Table, counted: pa.Table)
             "remaining": stretches[stretch[at] + 1] - at,
             "sequence": stretch_hashes[stretch[at]].view(np.int64),
             "origin": docs["doc_id"].cast(pa.int64()).take(owner[at]),
+            "needed": np.searchsorted(before, before[at] + min_run_chars) - at,
         }
     )
 
 
-def _delete(min_run_chars: int, report: bool, docs: pa.Table, repeats: pa.Table) -> pa.Table:
+def _delete(report: bool, docs: pa.Table, repeats: pa.Table) -> pa.Table:
     texts = docs["text"]
     content, bounds = terminated_bytes(texts)
     found = lines(content, bounds)
-    before = _characters_before(content, found)
     starts = repeats["at"].to_numpy()
-    ends = starts + repeats["repeated"].to_numpy()
     reached = np.zeros(len(found.hashes), np.int64)
-    reached[starts] = np.where(before[ends] - before[starts] >= min_run_chars, ends, 0)
+    reached[starts] = starts + repeats["repeated"].to_numpy()
     removed = np.maximum.accumulate(reached) > np.arange(len(reached))
 
     line_bytes = found.ends - found.starts + 1

@@ -4,26 +4,30 @@ import random
 from collections import Counter
 from os.path import commonprefix
 
+import pytest
+
 from lendwright.llm import suffix_array
-from lendwright.llm.line_dedup import MIN_RUN_CHARS, remove_repeated_lines
+from lendwright.llm.line_dedup import FREQUENT_COPIES, MIN_RUN_CHARS, remove_repeated_lines
 from lendwright.llm.queries import texts_without_repeats
 from lendwright.llm.suffix_array import earlier_repeats, sort_suffixes
 from lendwright.session import ScratchTables, ship_package
-from tests.llm.corpus import fetch, frame, prose
+from tests.llm.corpus import fetch, frame, prose, words_of
 from tests.support import assert_rows
 
 SUFFIXES = "block long, at long, symbol long, ties long, remaining long, sequence long, origin long"
 
 
-def brute_force(rows, min_run_chars: int):
+def brute_force(rows, min_run_chars: int, frequent_copies: int = FREQUENT_COPIES):
     """Each (doc_id, text, removed lines), by comparing every suffix with all earlier ones."""
+    counts = Counter(line for _, text in rows for line in text.split("\n"))
+    frequent = {line for line in counts if counts[line] >= frequent_copies and words_of(line)}
     earlier: dict[str, list] = {}
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         for at, line in enumerate(lines):
             same_start = earlier.setdefault(line, [])
             run = max((commonprefix([lines[at:], one]) for one in same_start), key=len, default=[])
-            if sum(map(len, run)) >= min_run_chars:
+            if sum(map(len, run)) >= min_run_chars or frequent.intersection(run):
                 removed.update(range(at, at + len(run)))
             same_start.append(lines[at:])
         kept = [line for at, line in enumerate(lines) if at not in removed]
@@ -55,7 +59,9 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(spark, monkeypatch):
         assert_rows(earlier_repeats(table, steps, slice_width=5), repeats)
 
 
-def test_deletions_equal_brute_force(spark):
+# All, some and none of the repeated lines are frequent.
+@pytest.mark.parametrize("copies", [FREQUENT_COPIES, 101, 1000])
+def test_deletions_equal_brute_force(spark, copies):
     chance, choices = random.Random(17), ["", "a", "éé", "ccc", "dddd"]
 
     def line() -> str:
@@ -63,8 +69,29 @@ def test_deletions_equal_brute_force(spark):
 
     texts = ["\n".join(line() for _ in range(chance.randint(2, 12))) for _ in range(80)]
     rows = list(zip(chance.sample(range(1000), 90), texts + texts[:10]))
-    cleaned = remove_repeated_lines(frame(spark, rows), min_run_chars=9, block_bytes=1500)
-    assert_rows(cleaned, brute_force(rows, 9), "doc_id", "text", "removed_lines")
+    docs = frame(spark, rows)
+    cleaned = remove_repeated_lines(docs, min_run_chars=9, block_bytes=1500, frequent_copies=copies)
+    assert_rows(cleaned, brute_force(rows, 9, copies), "doc_id", "text", "removed_lines")
+
+
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark):
+    # The footer, of 30 characters, is made up for the test.
+    footer = "(c) Example Press, do not copy"
+    rows = [(number, f"body {number}\n{footer}") for number in range(60)]
+    cleaned = remove_repeated_lines(frame(spark, reversed(rows)), block_bytes=50)
+    expected = [(*rows[0], []), *[(number, f"body {number}", [1]) for number in range(1, 60)]]
+    assert_rows(cleaned, expected, "doc_id", "text", "removed_lines")
+
+
+def test_blank_and_rare_short_lines_go_only_in_a_run_with_a_frequent_one(spark):
+    rows = [
+        (1, "é\n\nmenu\na\n\n \t\r\nb\nYes."),
+        (2, "é\n\nmenu\nc\n\n \t\r\nd\nYes."),
+        (3, "e\n\n \t\r\né"),
+    ]
+    expected = [(*rows[0], []), (2, "c\n\n \t\r\nd\nYes.", [0, 1, 2]), (3, "e\n\n \t\r", [3])]
+    cleaned = remove_repeated_lines(frame(spark, rows))
+    assert_rows(cleaned, expected, "doc_id", "text", "removed_lines")
 
 
 def test_odd_rows_and_clashing_columns(spark):
