@@ -8,16 +8,18 @@ is, and no books are paired, so the work grows in proportion to the loans.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import join_skewed, union_all
 from lendwright.operators.loans import with_parent_keys
 from lendwright.operators.ordered import accumulate, first_per_group, repeat_rows, top_per_group
 from lendwright.schema import BOOKS, MEMBERS
-from lendwright.session import ScratchTables, write_scratch_table
+from lendwright.session import ScratchTables, shuffle_partitions, write_scratch_table
 from lendwright.sources.library import Library
 
 # This much of a member's first loan from a shelf is put down to chance.
@@ -29,6 +31,15 @@ PRIOR_READERS = 20
 # Every member counts as having made so many loans by popularity alone.
 PRIOR_LOANS = 5
 
+# A member or book with more loans than this is shared among tasks.
+LOANS_PER_PIECE = 4096
+
+# Shelves are cut into pages, so that one number has a bit for each book of a page.
+PAGE = 32
+
+# The chart of all books is searched like a shelf for which nobody has a taste.
+CHART = -1
+
 
 def recommend_books(library: Library, before: date, count: int = 10, passes: int = 4) -> DataFrame:
     """For each member, the best `count` books that they have not borrowed, learned from the past.
@@ -39,31 +50,22 @@ def recommend_books(library: Library, before: date, count: int = 10, passes: int
     """
     pairs = _history(library, before)
     books = _by_popularity(pairs)
-    history = write_scratch_table(join_skewed(pairs, books.select("isbn", "book"), "isbn"))
+    weights = pairs.groupBy("member_id").agg(F.sum("loans").alias("member_id_weight"))
+    numbered = join_skewed(pairs, books.select("isbn", "book", "book_weight"), "isbn").drop("isbn")
+    history = write_scratch_table(join_skewed(numbered, weights, "member_id", like=pairs))
     shelved = _on_shelves(books, history, passes)
-    by_shelf = join_skewed(history, shelved.select("book", "shelf"), "book")
-    tastes = by_shelf.groupBy("member_id", "shelf").agg(
-        F.count("*").alias("read"), (F.sum("loans") - COINCIDENCE).alias("taste")
-    )
-    members = history.groupBy("member_id").agg(F.count("*").alias("read"))
-
-    # All members rank one shelf alike. So going as far down a shelf, or the whole chart, as a
-    # member has read in it always leaves the `count` best of its unread books.
-    depth, popularity = F.col("read") + count, PRIOR_LOANS * F.col("popularity")
-    down_shelves = write_scratch_table(repeat_rows(tastes, depth).withColumnRenamed("copy", "slot"))
-    down_chart = write_scratch_table(repeat_rows(members, depth).withColumnRenamed("copy", "book"))
-    offers = [
-        join_skewed(down_shelves, shelved, ["shelf", "slot"]).withColumn(
-            "score", F.col("taste") * F.col("share") + popularity
-        ),
-        join_skewed(down_chart, books, "book").withColumn("score", popularity),
-        history.withColumn("is_read", F.lit(True)),
-    ]
+    pages = _pages(shelved)
+    promising = _promising(_visits(history, shelved, count), pages, count)
+
+    # A member now has a bounded number of offers, so one shuffle serves to merge and rank them.
     scored = (
-        union_all(offers)
+        join_skewed(promising, pages, ["shelf", "page"])
+        .select("member_id", "floor", F.inline(_offers(count)))
+        .where(F.col("score") >= F.col("floor"))
+        .drop("floor")
+        .repartition(shuffle_partitions(pages.sparkSession), "member_id")
         .groupBy("member_id", "book", "isbn")
-        .agg(F.max("score").alias("score"), F.max("is_read").alias("is_read"))
-        .where(F.isnull("is_read"))
+        .agg(F.max("score").alias("score"))
     )
     best = top_per_group(scored, ["member_id"], [F.desc("score"), "book"], count)
     return best.select("member_id", "place", "isbn", "score")
@@ -82,7 +84,8 @@ def _history(library: Library, before: date) -> DataFrame:
 
 def _by_popularity(history: DataFrame) -> DataFrame:
     """Each book's `readers`, their share as `popularity`, and its chart place from 0 as `book`."""
-    books = write_scratch_table(history.groupBy("isbn").agg(F.count("*").alias("readers")))
+    totals = F.count("*").alias("readers"), F.sum("loans").alias("book_weight")
+    books = write_scratch_table(history.groupBy("isbn").agg(*totals))
     # Most books have very few readers; the fraction spreads these ties over the ranking's slices.
     position = F.pmod(F.xxhash64("isbn"), F.lit(1 << 20)) / (1 << 20) - F.col("readers")
     ranked = accumulate(books, [], position, {"book": (F.sum, F.lit(1))}, ties=["isbn"])
@@ -93,19 +96,17 @@ def _by_popularity(history: DataFrame) -> DataFrame:
 def _on_shelves(books: DataFrame, history: DataFrame, passes: int) -> DataFrame:
     """The books with their `shelf`, their `slot` on it from 0, and their `share` of its readers."""
     all_loans = history.agg(F.sum("loans")).first()[0] or 1
-    with ScratchTables(books.sparkSession) as steps:
-        graph = history
-        for side in ("member_id", "book"):
-            shares = history.groupBy(side).agg((F.sum("loans") / all_loans).alias(f"{side}_share"))
-            graph = join_skewed(graph, shares, side, like=history)
-        graph = steps.write(graph.drop("isbn"))
-
+    with (
+        ScratchTables(books.sparkSession) as steps,
+        _edges(history, "member_id", "book") as to_members,
+        _edges(history, "book", "member_id") as to_books,
+    ):
         # At first each book is a shelf of its own.
-        labels = history.groupBy("book", F.col("book").alias("shelf")).agg(F.sum("loans"))
-        labels = steps.write(labels.toDF("book", "shelf", "weight"))
-        for own, other in [("member_id", "book"), ("book", "member_id")] * passes:
-            labels = steps.write(_choose_shelves(graph, own, other, labels, all_loans))
-            steps.keep_only(graph, labels)
+        labels = books.select("book", "book", "book_weight").toDF("book", "shelf", "weight")
+        sides = [(to_members, "member_id", "book"), (to_books, "book", "member_id")]
+        for edges, own, other in sides * passes:
+            labels = steps.write(_choose_shelves(edges, own, other, labels, all_loans))
+            steps.keep_only(labels)
 
         shelved = steps.write(books.join(labels.drop("weight"), "book"))
         sizes = shelved.groupBy("shelf").agg((F.sum("readers") + PRIOR_READERS).alias("size"))
@@ -114,22 +115,126 @@ def _on_shelves(books: DataFrame, history: DataFrame, passes: int) -> DataFrame:
         return write_scratch_table(sized.withColumn("share", F.col("readers") / F.col("size")))
 
 
+@contextmanager
+def _edges(history: DataFrame, own: str, other: str) -> Iterator[DataFrame]:
+    """The history, kept partitioned by the `other` side, so that no pass shuffles it again."""
+    piece = F.pmod(F.xxhash64(own), _pieces(f"{other}_weight")).alias("piece")
+    edges = (
+        history.select(other, piece, own, F.col(f"{own}_weight").alias("weight"), "loans")
+        .repartition(shuffle_partitions(history.sparkSession), other, "piece")
+        .sortWithinPartitions(other, "piece")
+        .persist()
+    )
+    try:
+        # Spark relies on a cache's partitioning only once it is filled.
+        edges.count()
+        yield edges
+    finally:
+        edges.unpersist()
+
+
+def _pieces(weight: str) -> Column:
+    return F.ceil(F.col(weight) / LOANS_PER_PIECE)
+
+
 def _choose_shelves(
-    graph: DataFrame, own: str, other: str, labels: DataFrame, all_loans: int
+    edges: DataFrame, own: str, other: str, labels: DataFrame, all_loans: int
 ) -> DataFrame:
     """Move each node of one side to the shelf with which it has the most loans beyond chance.
 
     `labels` has the other side's nodes with their `shelf`, and their loans as `weight`.
     """
-    share = F.col(f"{own}_share")
+
+    def choose(votes: DataFrame) -> DataFrame:
+        excess = F.sum("loans") - F.col("weight") / all_loans * F.col("shelf_loans")
+        totals = votes.groupBy(own, "weight", "shelf", "shelf_loans").agg(excess.alias("excess"))
+        return first_per_group(totals, [own], [F.desc("excess"), "shelf"])
+
     shelves = labels.groupBy("shelf").agg(F.sum("weight").alias("shelf_loans"))
-    votes = (
-        join_skewed(graph, join_skewed(labels, shelves, "shelf"), other)
-        .groupBy(own, share, "shelf", "shelf_loans")
-        .agg((F.sum("loans") - share * F.col("shelf_loans")).alias("excess"))
+    piece = F.explode(F.sequence(F.lit(0), _pieces("weight") - 1)).alias("piece")
+    per_piece = join_skewed(labels, shelves, "shelf").select(other, piece, "shelf", "shelf_loans")
+    votes = edges.join(per_piece.hint("merge"), [other, "piece"]).drop(other, "piece")
+
+    # Most nodes' votes go straight to one task. Those of a heavy node are added up on the way.
+    is_heavy = F.col("weight") > LOANS_PER_PIECE
+    parts = votes.where(~is_heavy).repartition(own), votes.where(is_heavy)
+    return union_all(map(choose, parts)).select(own, "shelf", "weight")
+
+
+def _pages(shelved: DataFrame) -> DataFrame:
+    """Each `page` of each `shelf` and of the chart, with its `books` in order."""
+    chart = shelved.withColumns({"shelf": F.lit(CHART), "slot": F.col("book")})
+    book = F.struct(_line("slot").alias("line"), "book", "isbn", "share", "popularity")
+    return write_scratch_table(
+        shelved.unionByName(chart)
+        .groupBy("shelf", _page("slot"))
+        .agg(F.sort_array(F.collect_list(book)).alias("books"))
+    )
+
+
+def _page(slot: str) -> Column:
+    return F.floor(F.col(slot) / PAGE).alias("page")
+
+
+def _line(slot: str) -> Column:
+    return (F.col(slot) % PAGE).cast("int")
+
+
+def _visits(history: DataFrame, shelved: DataFrame, count: int) -> DataFrame:
+    """The pages to search for each member, with their `taste` and a bit per book `seen` there.
+
+    All members rank one shelf alike. So going as far down a shelf, or the whole chart, as a member
+    has read in it always leaves the `count` best of its unread books.
+    """
+    placed = write_scratch_table(
+        join_skewed(history.drop("book_weight"), shelved.select("book", "shelf", "slot"), "book")
+    )
+    read = placed.unionByName(placed.withColumns({"shelf": F.lit(CHART), "slot": F.col("book")}))
+    taste = F.when(F.col("shelf") == CHART, 0.0).otherwise(F.sum("loans") - COINCIDENCE)
+    tastes = read.groupBy("member_id", "shelf").agg(
+        F.ceil((F.count("*") + count) / PAGE).alias("pages"), taste.alias("taste")
+    )
+    marks = (
+        read.where(F.col("slot") - _line("slot") < F.col("member_id_weight") + count)
+        .groupBy("member_id", "shelf", _page("slot"))
+        .agg(F.bit_or(F.pow(F.lit(2), _line("slot")).cast("long")).alias("seen"))
+    )
+    visits = repeat_rows(tastes, F.col("pages")).drop("pages").withColumnRenamed("copy", "page")
+    marked = visits.join(marks.hint("merge"), ["member_id", "shelf", "page"], "left")
+    return write_scratch_table(marked.fillna({"seen": 0}))
+
+
+def _offers(count: int) -> Column:
+    """The first `count` books of a page that its visitor has not seen, with their scores."""
+
+    def offer(book: Column) -> Column:
+        score = F.col("taste") * book["share"] + PRIOR_LOANS * book["popularity"]
+        return book.withField("score", score).dropFields("line", "share", "popularity")
+
+    unread = F.filter("books", lambda book: F.getbit("seen", book["line"]) == 0)
+    return F.transform(F.slice(unread, 1, max(count, 0)), offer)
+
+
+def _promising(visits: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """The visits that may yield one of the member's best books, which all score `floor` or more.
+
+    A page with `count` offers sets a floor by its last. And a book is on two pages only, so the
+    first offers of twice `count` pages are enough different books to beat all other pages.
+    """
+    first, last = F.get("offers", 0), F.get("offers", count - 1)
+    bounds = {"best": first["score"], "book": first["book"], "floor": last["score"]}
+    bounded = (
+        join_skewed(visits, pages, ["shelf", "page"])
+        .withColumn("offers", _offers(count))
+        .withColumns(bounds)
+    )
+    floor = F.coalesce(F.max("floor").over(Window.partitionBy("member_id")), F.lit(0.0))
+    return write_scratch_table(
+        top_per_group(bounded, ["member_id"], [F.desc("best"), "book"], 2 * count)
+        .withColumn("floor", floor)
+        .where(F.col("best") >= F.col("floor"))
+        .select(*visits.columns, "floor")
     )
-    chosen = first_per_group(votes, [own], [F.desc("excess"), "shelf"])
-    return chosen.select(own, "shelf", F.round(share * all_loans).cast("long").alias("weight"))
 
 
 def run_recommend_books(

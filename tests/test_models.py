@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lendwright.models import sql
+from lendwright.models import recommendations, sql
 from lendwright.models.categories import run_suggest_categories
 from lendwright.models.forecast import run_forecast_category_loans
 from lendwright.models.late_returns import run_predict_late_returns
@@ -97,6 +97,46 @@ def test_a_long_history_counts_whole_and_a_shelf_beats_a_bestseller(spark, data_
     assert_rows(suggested, [("A298",), ("A299",)], "isbn")
 
 
+def test_few_offers_are_ranked_and_yet_the_best_are_found(spark, data_dir_of, monkeypatch):
+    draw, loans = np.random.default_rng(3), defaultdict(Counter)
+    for number in range(160):
+        home = [f"K{number % 8}-{book}" for book in draw.integers(45, size=30)]
+        loans[f"C{number}"].update(home + [f"K{shelf}-{draw.integers(45)}" for shelf in range(8)])
+    rows = [(member, isbn) for member in loans for isbn in loans[member].elements()]
+    data_dir = data_dir_of(
+        members=zip(loans),
+        books=zip({isbn for _, isbn in rows}),
+        issued_status=[(None, member, None, "2024-01-01", isbn) for member, isbn in rows],
+    )
+    shelve, rank = recommendations._on_shelves, recommendations.top_per_group
+    books, ranked = {}, []
+
+    def record_shelves(*given):
+        shelved = shelve(*given)
+        books.update({book["isbn"]: book for book in shelved.collect()})
+        return shelved
+
+    def record_ranking(offers, *given):
+        ranked.append(offers.count())
+        return rank(offers, *given)
+
+    monkeypatch.setattr(recommendations, "_on_shelves", record_shelves)
+    monkeypatch.setattr(recommendations, "top_per_group", record_ranking)
+    monkeypatch.setattr(recommendations, "LOANS_PER_PIECE", 16, raising=False)
+    suggested, expected = run_recommend_books(spark, data_dir), []
+    for member, read in loans.items():
+        per_shelf = Counter(books[isbn]["shelf"] for isbn in read.elements())
+        offers = []
+        for book in (book for isbn, book in books.items() if isbn not in read):
+            taste = max(per_shelf[book["shelf"]] - recommendations.COINCIDENCE, 0)
+            score = taste * book["share"] + recommendations.PRIOR_LOANS * book["popularity"]
+            offers.append((-score, book["book"], book["isbn"]))
+        best = enumerate(sorted(offers)[:10], start=1)
+        expected += [(member, place, isbn, -loss) for place, (loss, _, isbn) in best]
+    assert_rows(suggested, expected)
+    assert max(ranked) < 3 * len(expected)
+
+
 def test_later_loans_change_no_suggestion(spark, awkward_dir, without_later):
     result = run_recommend_books(spark, awkward_dir)
     checked_suggestions(result, borrowed(awkward_dir)[0])
