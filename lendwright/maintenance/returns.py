@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import join_skewed
+from lendwright.operators.joins import aggregate_by_near_key, join_skewed, sifted_by, union_all
 from lendwright.operators.loans import join_on_loan
 from lendwright.schema import RETURNS
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import Library
 from lendwright.sources.warehouse import Changes, Warehouse
 
@@ -28,12 +28,13 @@ def consolidate_returns(library: Library) -> Changes:
     sort_key = F.struct(
         *(part for name in PREFERENCE for part in (F.isnull(name).alias(f"no_{name}"), name))
     )
-    kept = materialize(
-        library.returns.groupBy("issued_id")
-        .agg(F.min(sort_key).alias("kept"), F.count("*").alias("return_rows"))
-        .transform(join_on_loan, library.loans)
-        .select("issued_id", "kept", "return_rows", "issued_book_name", "issued_book_isbn")
+    measures = F.min(sort_key).alias("kept"), F.count("*").alias("return_rows")
+    firsts = aggregate_by_near_key(library.returns, "issued_id", *measures)
+    loans = library.loans.select(
+        "issued_id", "issued_book_name", "issued_book_isbn", F.lit(True).alias("has_loan")
     )
+    named = materialize(join_on_loan(firsts, loans, "left"))
+    kept = named.where("has_loan")
     loan_title = F.substring("issued_book_name", 1, RETURNS.field("return_book_name").max_length)
     consolidated = kept.select("*", "kept.*").withColumns(
         {
@@ -42,12 +43,21 @@ def consolidate_returns(library: Library) -> Changes:
         }
     )
 
+    # Few loans have rows left over, so only their returns are read into the join.
+    untidy = write_scratch_table(
+        named.where(F.isnull("has_loan") | (F.col("return_rows") > 1)).select(
+            "issued_id", F.when(F.col("has_loan"), F.col("kept")).alias("kept")
+        )
+    )
+    counted = sifted_by(library.returns, untidy, "issued_id").groupBy(*RETURNS.columns).count()
+    left_over = [
+        join_skewed(counted, untidy, "issued_id", like=library.returns),
+        library.returns.where(F.isnull("issued_id")).groupBy(*RETURNS.columns).count(),
+    ]
     reason = F.when(F.col("kept").isNull(), "unknown_loan").otherwise("surplus_return")
     copies = F.col("count") - sort_key.eqNullSafe(F.col("kept")).cast("int")
     refused = (
-        library.returns.groupBy(*RETURNS.columns)
-        .count()
-        .transform(join_skewed, kept, "issued_id", "left", like=library.returns)
+        union_all(left_over)
         .select(*RETURNS.columns, reason.alias("reason"), copies.alias("copies"))
         .where(F.col("copies") > 0)
     )

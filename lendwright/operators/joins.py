@@ -1,7 +1,7 @@
 """Joins that stay balanced when one member, book or employee holds a large share of the rows.
 
 Jobs aggregate before they join wherever the result allows it, which leaves one row per key. Where
-every row must survive the join, `join_skewed` salts the hot keys. No side is ever forced into a
+every row must survive the join, `join_skewed` salts the hot keys. No table is ever forced into a
 broadcast: Spark picks one when a side's size allows it.
 """
 
@@ -31,6 +31,10 @@ LEAST_ROWS_PER_SALT = 100
 REMEMBERED_MEASUREMENTS = 1024
 _measured: dict[tuple, dict[int, int]] = {}
 
+# A sieve has a 64-bit word for every few keys. Beyond its largest size it only lets more through.
+KEYS_PER_WORD = 8
+MOST_SIEVE_WORDS = 1 << 21
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; columns that a part lacks are null."""
@@ -116,6 +120,19 @@ def is_hot(table: DataFrame, key: Sequence[str]) -> Column | None:
     return _key_hash(table, key).isin(list(hot)) if hot else None
 
 
+def aggregate_by_near_key(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Like `groupBy(key).agg(*measures)`, where most keys have only a row or two.
+
+    Partial aggregates of such keys are larger than their rows, so the rows themselves are shuffled.
+    Only those of hot keys are aggregated first.
+    """
+    hot = None if is_small(rows) else is_hot(rows, [key])
+    if hot is None:
+        return rows.repartition(key).groupBy(key).agg(*measures)
+    parts = rows.where(~hot).repartition(key), rows.where(hot)
+    return union_all(part.groupBy(key).agg(*measures) for part in parts)
+
+
 def flag_known(
     rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
 ) -> DataFrame:
@@ -148,6 +165,26 @@ def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:
     return table.join(feed.select(*key).distinct(), list(key), "left_semi")
 
 
+def sifted_by(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+    """The rows of a large `table` whose key occurs in `feed`, and a few percent of the others.
+
+    Once a feed has too many keys to broadcast, a join would shuffle the whole table. So a Bloom
+    filter of bounded size goes to the scan instead. The caller still has to join what is left, and
+    gets a small table back whole. `feed` should be cheap to read again.
+    """
+    if is_small(table):
+        return table
+    words = min(feed.count() // KEYS_PER_WORD + 1, MOST_SIEVE_WORDS)
+    hashed, one = _key_hash(table, [key]), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(hashed, 24) % words
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    single_bits = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
+    sieve = feed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def narrowed_to(table: DataFrame, saved: DataFrame, key: str) -> DataFrame:
     """A large `table` without the rows that can be told, before any shuffle, not to match `saved`.
 

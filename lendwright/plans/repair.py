@@ -15,7 +15,7 @@ from lendwright.maintenance.returns import (
     REFUSED_RETURNS,
     consolidate_returns,
 )
-from lendwright.operators.joins import union_all
+from lendwright.operators.joins import aggregate_by_near_key, union_all
 from lendwright.schema import BOOK_INTAKE, BOOKS, LOAN_INTAKE, LOANS, RETURNS
 from lendwright.sources.library import Library, read_as_delivered, read_table, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
@@ -69,20 +69,23 @@ def _differences(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
         some_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(some_null | (F.min(name) != F.max(name)), name)
 
+    key = ROW_KEYS[table]
     is_after, rows_before, rows_after = map(F.col, ("is_after", "rows_before", "rows_after"))
     changed = F.when(F.least(rows_before, rows_after) > 0, F.col("varying")).otherwise(F.array())
-    return (
-        union_all([before, after.withColumn("is_after", F.lit(True))])
-        .groupBy(F.lit(table).alias("table_name"), F.col(ROW_KEYS[table]).alias("row_key"))
-        .agg(
-            F.count_if(is_after.isNull()).alias("rows_before"),
-            F.count(is_after).alias("rows_after"),
-            F.array_compact(F.array(*map(if_it_varies, before.columns))).alias("varying"),
-        )
-        .withColumn("changed_columns", changed)
-        .where((rows_before != rows_after) | (F.size("changed_columns") > 0))
-        .drop("varying")
+    compared = aggregate_by_near_key(
+        union_all([before, after.withColumn("is_after", F.lit(True))]),
+        key,
+        F.count_if(is_after.isNull()).alias("rows_before"),
+        F.count(is_after).alias("rows_after"),
+        F.array_compact(F.array(*map(if_it_varies, before.drop(key).columns))).alias("varying"),
     )
+    return compared.select(
+        F.lit(table).alias("table_name"),
+        F.col(key).alias("row_key"),
+        rows_before,
+        rows_after,
+        changed.alias("changed_columns"),
+    ).where((rows_before != rows_after) | (F.size("changed_columns") > 0))
 
 
 def run_repair_library(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,11 +14,13 @@ from lendwright import Library
 from lendwright.analytics import branches, fines, ledger, stock
 from lendwright.analytics.members import cohort_retention, member_accounts
 from lendwright.listings.related import run_loans_without_return_date
-from lendwright.operators.joins import hot_keys, join_skewed
+from lendwright.maintenance.returns import REFUSED_RETURNS, consolidate_returns
+from lendwright.operators.joins import aggregate_by_near_key, hot_keys, join_skewed, sifted_by
 from lendwright.operators.ordered import top_per_group
+from lendwright.plans import repair
 from lendwright.quality import audits
 from lendwright.reports import catalogue, loans, members, staff
-from tests.support import bag_of
+from tests.support import assert_rows, bag_of
 
 DAY = date(2025, 8, 31)
 
@@ -124,3 +126,42 @@ def test_salts_follow_the_measured_counts_and_one_pass_serves_all_keys(spark):
     spark.sparkContext.setJobGroup("measured before", "")
     assert hot_keys(table, [["uneven"]]) == [for_uneven]
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("measured before")
+
+
+def test_the_repair_log_shuffles_rows_rather_than_their_larger_aggregates(library):
+    log = repair._differences("books", library.books, library.books)
+    assert "partial_min" not in plan_of(log, "simple").partition("Exchange")[2]
+    assert log.isEmpty()
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_hot_value_of_a_near_key_is_aggregated_before_the_shuffle(spark, configure, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(9000).withColumn("key", key)
+    sums = aggregate_by_near_key(rows, "key", F.sum("id"))
+    assert re.search(r"Exchange .*\n.*partial_sum", plan_of(sums, "simple"))
+    assert bag_of(sums) == bag_of(rows.groupBy("key").sum("id"))
+
+
+@pytest.mark.parametrize("named", [0, 3000])
+def test_a_sieve_keeps_all_named_rows_and_few_others(spark, configure, named):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feed = spark.range(named).select(F.col("id").cast("int"))
+    sifted = sifted_by(spark.range(100_000), feed, "id")
+    assert sifted.where(F.col("id") < named).count() == named
+    assert sifted.count() < named + 5000
+
+
+def test_left_over_returns_are_found_without_broadcasts(library_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    returns = [("R1", "L1")] * 2000 + [("R2", "L1"), ("R3", "L2"), ("R4", "L9"), ("R5", None)]
+    library = library_of(issued_status=[("L1",), ("L2",)], return_status=returns)
+    expected = [
+        ("R1", "surplus_return", 1999),
+        ("R2", "surplus_return", 1),
+        ("R4", "unknown_loan", 1),
+        ("R5", "unknown_loan", 1),
+    ]
+    refused = consolidate_returns(library).replace[REFUSED_RETURNS]
+    assert_rows(refused, expected, "return_id", "reason", "copies")
