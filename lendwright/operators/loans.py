@@ -1,7 +1,7 @@
 """Views of the loans that many jobs start from.
 
-Returns have no key, so they are reduced to one row per loan before they meet the loans. The join
-is then one to one and reuses the aggregation's partitioning.
+Returns have no key, so a summary reduces them to one row per loan before they meet the loans. The
+join is then one to one and reuses the aggregation's partitioning.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.joins import hot_keys, is_small, join_skewed
+from lendwright.operators.joins import hot_keys, is_hot, is_small, join_skewed
 from lendwright.sources.library import Library
 
 _PARENT_KEYS = {
@@ -39,8 +39,19 @@ def join_on_loan(rows: DataFrame, others: DataFrame, how: str = "inner") -> Data
 
 
 def open_loans(loans: DataFrame, returns: DataFrame) -> DataFrame:
-    """The loans that no return row names."""
-    return join_on_loan(loans, returns.select("issued_id").distinct(), "left_anti")
+    """The loans that no return row names.
+
+    Few returns repeat, so only hot ids are made distinct: a task would otherwise hold all its ids
+    in a hash table beside their sort. The join is an outer one because Spark repeats an anti join,
+    over all returns, for each part of a table that has been appended to.
+    """
+    closed = returns.select("issued_id").dropna()
+    if is_small(closed):
+        closed = closed.distinct()
+    elif (hot := is_hot(closed, ["issued_id"])) is not None:
+        closed = closed.where(~hot).union(closed.where(hot).distinct())
+    flagged = join_on_loan(loans, closed.withColumn("_closed", F.lit(True)), "left")
+    return flagged.where(F.isnull("_closed")).drop("_closed")
 
 
 def with_return_summary(loans: DataFrame, returns: DataFrame, /, **measures: Column) -> DataFrame:

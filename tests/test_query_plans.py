@@ -16,6 +16,7 @@ from lendwright.analytics.members import cohort_retention, member_accounts
 from lendwright.listings.related import run_loans_without_return_date
 from lendwright.maintenance.returns import REFUSED_RETURNS, consolidate_returns
 from lendwright.operators.joins import aggregate_by_near_key, hot_keys, join_skewed, sifted_by
+from lendwright.operators.loans import open_loans
 from lendwright.operators.ordered import top_per_group
 from lendwright.plans import repair
 from lendwright.quality import audits
@@ -165,3 +166,14 @@ def test_left_over_returns_are_found_without_broadcasts(library_of, configure):
     ]
     refused = consolidate_returns(library).replace[REFUSED_RETURNS]
     assert_rows(refused, expected, "return_id", "reason", "copies")
+
+
+def test_open_loans_of_an_appended_table_sort_the_returns_once_and_hash_none(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lent = spark.range(900).union(spark.range(900, 1000)).toDF("issued_id")
+    returns = spark.range(2, 999).union(spark.range(2, 9)).toDF("issued_id")
+    plan = plan_of(open_loans(lent, returns), "simple")
+    assert (plan.count("SortMergeJoin"), plan.count("HashAggregate")) == (1, 0)
+    repeats = spark.range(9000).select(F.when(F.col("id") % 2 == 0, 1))
+    assert_rows(open_loans(lent, returns), [(0,), (1,), (999,)])
+    assert_rows(open_loans(lent, returns.union(repeats)), [(0,), (999,)])
