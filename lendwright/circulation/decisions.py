@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.text import fits, notice
 from lendwright.operators.chains import LINKS_PER_TASK, reachable
-from lendwright.operators.joins import flag_known, join_skewed, rows_named_by, union_all
+from lendwright.operators.joins import flag_known, join_skewed, sifted_by, union_all
 from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.policy import AVAILABLE, ISSUED_NOTICE, RETURNED_NOTICE, UNAVAILABLE_NOTICE
 from lendwright.schema import DESK_REQUESTS, EMPLOYEES, LOANS, MEMBERS, RETURNS
@@ -101,7 +101,8 @@ def decide_log(
 
 
 def _stored_loans(library: Library, requests: DataFrame) -> DataFrame:
-    return rows_named_by(library.loans, requests, "issued_id").select(
+    """The loans that the requests name, among others that no join with them will match."""
+    return sifted_by(library.loans, requests, "issued_id").select(
         "issued_id",
         F.col("issued_book_isbn").alias("loan_isbn"),
         F.col("issued_book_name").alias("title"),
@@ -114,7 +115,7 @@ def _id_owners(library: Library, requests: DataFrame, used_ids: DataFrame | None
     issues = of_kind(requests, ISSUE).select("issued_id", "isbn", "seq")
     claims = [_stored_loans(library, requests), issues.toDF("issued_id", "loan_isbn", "owner_seq")]
     if used_ids is not None:
-        claims.append(rows_named_by(used_ids, requests, "issued_id"))
+        claims.append(sifted_by(used_ids, requests, "issued_id"))
     precedence = [F.desc_nulls_last("stored"), F.asc_nulls_first("owner_seq")]
     return first_per_group(union_all(claims), ["issued_id"], precedence)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendwright import Library
 from lendwright.analytics import branches, fines, ledger, stock
 from lendwright.analytics.members import cohort_retention, member_accounts
+from lendwright.circulation import decisions
 from lendwright.listings.related import run_loans_without_return_date
 from lendwright.maintenance.returns import REFUSED_RETURNS, consolidate_returns
 from lendwright.operators.joins import aggregate_by_near_key, hot_keys, join_skewed, sifted_by
@@ -21,6 +22,8 @@ from lendwright.operators.ordered import top_per_group
 from lendwright.plans import repair
 from lendwright.quality import audits
 from lendwright.reports import catalogue, loans, members, staff
+from lendwright.schema import DESK_REQUESTS
+from lendwright.sources.library import read_table
 from tests.support import assert_rows, bag_of
 
 DAY = date(2025, 8, 31)
@@ -177,3 +180,11 @@ def test_open_loans_of_an_appended_table_sort_the_returns_once_and_hash_none(spa
     repeats = spark.range(9000).select(F.when(F.col("id") % 2 == 0, 1))
     assert_rows(open_loans(lent, returns), [(0,), (1,), (999,)])
     assert_rows(open_loans(lent, returns.union(repeats)), [(0,), (999,)])
+
+
+def test_a_large_batch_finds_its_loans_without_shuffling_them(spark, small_dir, library):
+    requests = read_table(spark, small_dir, DESK_REQUESTS)
+    found = decisions._stored_loans(library, requests)
+    assert "hashpartitioning(issued_id" not in plan_of(found, "simple")
+    named = library.loans.join(requests, "issued_id", "left_semi")
+    assert bag_of(named, "issued_id") <= bag_of(found, "issued_id")
