@@ -95,7 +95,7 @@ def hot_keys(table: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int,
     hashes = F.array(*(_key_hash(table, key) for key in keys))
     sightings = (
         table.select(hashes.alias("hashes"))
-        .sample(SAMPLE_SHARE, seed=0)
+        .sample(fraction=SAMPLE_SHARE, seed=0)
         .select(F.posexplode("hashes").alias("key_no", "hash"))
         .groupingSets([["key_no", "hash"], ["key_no"]], "key_no", "hash")
         .count()
