@@ -12,12 +12,22 @@ ids on issue requests of earlier batches: an id counts as used whatever became o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.functions.text import fits, notice
 from lendwright.operators.chains import LINKS_PER_TASK, reachable
-from lendwright.operators.joins import flag_known, join_skewed, sifted_by, union_all
+from lendwright.operators.joins import (
+    flag_known,
+    hot_keys,
+    is_small,
+    join_skewed,
+    sifted_by,
+    union_all,
+    with_hash,
+)
 from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.policy import AVAILABLE, ISSUED_NOTICE, RETURNED_NOTICE, UNAVAILABLE_NOTICE
 from lendwright.schema import DESK_REQUESTS, EMPLOYEES, LOANS, MEMBERS, RETURNS
@@ -27,6 +37,8 @@ from lendwright.sources.library import Library
 ISSUE = "issue"
 RETURN = "return"
 RETURN_ARGUMENTS = ("return_id", "issued_id", "book_quality")
+HASHED_ISBN = ["isbn_hash", "isbn"]
+LEAST_SEQ = -(2**63)
 
 
 def of_kind(requests: DataFrame, kind: str) -> DataFrame:
@@ -45,17 +57,17 @@ def decide_returns(library: Library, requests: DataFrame) -> DataFrame:
     """Decide the return requests alone, against the stored loans. Their order does not matter."""
     returns = of_kind(requests, RETURN)
     named = join_skewed(returns, _stored_loans(library, returns), "issued_id", "left")
-    calls = named.withColumns({"isbn": F.col("loan_isbn"), "fault": _return_fault()})
-    return _decided(calls, _return_outcome(F.col("stored")))
+    facts = {"isbn": F.col("loan_isbn"), "fault": _return_fault(), "thanks": _thanks()}
+    return _decided(named.withColumns(facts), _return_outcome(F.col("stored")))
 
 
 def decide_issues(
     library: Library, requests: DataFrame, used_ids: DataFrame | None = None
 ) -> DataFrame:
     """Decide the issue requests alone: the first sound request for an available book gets it."""
-    screened = _screen(library, of_kind(requests, ISSUE), used_ids)
+    screened = screen_requests(library, of_kind(requests, ISSUE), used_ids)
     # No message names a title here, so the loans' titles need not be read.
-    calls = materialize(screened.withColumn("title", F.lit(None).cast("string")))
+    calls = materialize(screened.withColumn("thanks", F.lit(None).cast("string")))
     winners = (
         calls.where(F.col("on_shelf") & F.isnull("fault"))
         .groupBy("isbn")
@@ -83,13 +95,26 @@ def decide_log(
     something frees the book during that turn. A return of a loan from this log frees the book only
     if that loan's request was granted, which makes the grants a question of reachability.
     """
-    calls = materialize(_screen(library, requests, used_ids))
-    chances, faulty_issues = _place_in_turns(calls, requests)
-    links = chances.dropna(subset="turn").select("isbn", "loan_seq", "turn")
+    calls = write_scratch_table(screen_requests(library, requests, used_ids))
+    return decide_calls(calls, book_events(calls), links_per_task)
+
+
+def decide_calls(
+    calls: DataFrame,
+    events: DataFrame,
+    links_per_task: int = LINKS_PER_TASK,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Decide screened requests by the `events` of their books, and `keep` further columns."""
+    chances, faulty_issues = _place_in_turns(events)
+    # Books that share a hash share a chain, but no node, so they cannot affect each other.
+    links = chances.dropna(subset="turn").select("isbn_hash", "loan_seq", "turn")
     granted = reachable(links, links_per_task)
 
-    found_book = _found_book(faulty_issues, _flag_granted(chances, granted))
-    flagged = flag_known(_flag_granted(calls, granted), "seq", found_book, "found_book")
+    seqs = {"granted": granted, "found_book": _found_book(faulty_issues, chances, granted)}
+    verdicts = union_all(seqs[flag].toDF("request").withColumn(flag, F.lit(True)) for flag in seqs)
+    asking = _with_request(calls.withColumn("loan_seq", F.when(_may_free(), F.col("loan_seq"))))
+    flagged = join_skewed(asking, verdicts, "request", "left", like=_with_request(events))
     outcome = (
         F.when(F.col("kind") == RETURN, _return_outcome(F.col("stored") | F.col("granted")))
         .when(F.col("kind") != ISSUE, "ignored")
@@ -97,7 +122,26 @@ def decide_log(
         .when(F.col("found_book"), "rejected")
         .otherwise("unavailable")
     )
-    return _decided(flagged, outcome)
+    return _decided(flagged, outcome, keep)
+
+
+def book_events(calls: DataFrame) -> DataFrame:
+    """The screened requests that ask for a book of the catalogue, or that may free a book."""
+    is_issue = F.col("kind") == ISSUE
+    return with_hash(calls.where(F.isnotnull("on_shelf") | _may_free()), "isbn").select(
+        *HASHED_ISBN,
+        "seq",
+        "loan_seq",
+        "on_shelf",
+        (~is_issue).alias("is_chance"),
+        F.when(is_issue & F.isnull("fault"), F.col("seq")).alias("ends_turn"),
+    )
+
+
+def shelf_events(books: DataFrame) -> DataFrame:
+    """Events that put the available ones of these books on the shelf before any request."""
+    available = with_hash(books.where(F.col("status") == AVAILABLE), "isbn").select(HASHED_ISBN)
+    return available.withColumns({"seq": F.lit(LEAST_SEQ), "is_chance": F.lit(True)})
 
 
 def _stored_loans(library: Library, requests: DataFrame) -> DataFrame:
@@ -120,22 +164,31 @@ def _id_owners(library: Library, requests: DataFrame, used_ids: DataFrame | None
     return first_per_group(union_all(claims), ["issued_id"], precedence)
 
 
-def _screen(library: Library, requests: DataFrame, used_ids: DataFrame | None) -> DataFrame:
+def screen_requests(library: Library, requests: DataFrame, used_ids: DataFrame | None) -> DataFrame:
     """The requests with all that can be known of them without the order of events.
 
     That is their `fault`, if any; for an issue, whether its book starts `on_shelf`, which is null
-    for an unknown book; and for a return, its loan's `isbn` and `title`, and whether that loan is
+    for an unknown book; and for a return, its `thanks`, its loan's `isbn`, and whether that loan is
     `stored` or was asked for by the earlier request `loan_seq`.
+
+    `used_ids` may give each request's seq as `owner_seq` and its book as `loan_isbn`. They then
+    count as part of this log, and their further columns go to the requests whose id they own.
     """
     shelf = library.books.select("isbn", F.col("status").eqNullSafe(AVAILABLE).alias("on_shelf"))
     members, employees = library.keys(MEMBERS.name), library.keys(EMPLOYEES.name)
     owners = _id_owners(library, requests, used_ids)
-    calls = flag_known(requests, "member_id", members, "member_known", like=requests)
-    calls = flag_known(calls, "emp_id", employees, "employee_known", like=requests)
-    calls = join_skewed(calls, shelf, "isbn", "left", like=requests)
+    is_issue, is_return = F.col("kind") == ISSUE, F.col("kind") == RETURN
+    issues = with_hash(requests.where(is_issue), "isbn")
+    if not is_small(issues):
+        # One pass finds the hot keys for all three joins.
+        hot_keys(issues, [["member_id"], ["emp_id"], HASHED_ISBN])
+    members, shelf = sifted_by(members, issues, "member_id"), sifted_by(shelf, issues, "isbn")
+    calls = flag_known(issues, "member_id", members, "member_known", like=issues)
+    calls = flag_known(calls, "emp_id", employees, "employee_known", like=issues)
+    calls = join_skewed(calls, with_hash(shelf, "isbn"), HASHED_ISBN, "left", like=issues)
+    calls = union_all([calls.drop("isbn_hash"), requests.where(~is_issue.eqNullSafe(True))])
     calls = join_skewed(calls, owners, "issued_id", "left", like=requests)
 
-    is_issue, is_return = F.col("kind") == ISSUE, F.col("kind") == RETURN
     owner_seq = F.col("owner_seq")
     issue_fault = (
         F.when(F.isnull("issued_id"), "null_key")
@@ -150,11 +203,20 @@ def _screen(library: Library, requests: DataFrame, used_ids: DataFrame | None) -
         "isbn": F.when(is_return, F.col("loan_isbn")).otherwise(F.col("isbn")),
         "stored": is_return & F.col("stored"),
         "loan_seq": F.when(is_return & (owner_seq < F.col("seq")), owner_seq),
+        "thanks": F.when(is_return, _thanks()),
     }
-    helpers = ("member_known", "employee_known", "loan_isbn", "owner_seq")
+    helpers = ("member_known", "employee_known", "loan_isbn", "owner_seq", "title")
     return calls.withColumns(facts).drop(*helpers)
 
 
+def _thanks() -> Column:
+    return notice(RETURNED_NOTICE, "title")
+
+
+def _may_free() -> Column:
+    return F.isnull("fault") & F.isnotnull("isbn") & (F.col("stored") | F.isnotnull("loan_seq"))
+
+
 def _return_fault() -> Column:
     all_fit = F.least(*(fits(name, RETURNS.field(name).max_length) for name in RETURN_ARGUMENTS))
     return F.when(~all_fit, "too_long")
@@ -168,12 +230,12 @@ def _return_outcome(loan_exists: Column) -> Column:
     )
 
 
-def _decided(calls: DataFrame, verdict: Column) -> DataFrame:
+def _decided(calls: DataFrame, verdict: Column, keep: Sequence[str] = ()) -> DataFrame:
     outcome, is_return = F.col("outcome"), F.col("kind") == RETURN
     message = (
         F.when(outcome == "issued", notice(ISSUED_NOTICE, "isbn"))
         .when(outcome == "unavailable", notice(UNAVAILABLE_NOTICE, "isbn"))
-        .when(is_return & (outcome != "rejected"), notice(RETURNED_NOTICE, "title"))
+        .when(is_return & (outcome != "rejected"), F.col("thanks"))
     )
     described = calls.withColumn("outcome", verdict).withColumns(
         {
@@ -182,53 +244,45 @@ def _decided(calls: DataFrame, verdict: Column) -> DataFrame:
             "message": message,
         }
     )
-    return described.select(*DESK_REQUESTS.columns, "outcome", "reason", "message")
+    return described.select(*DESK_REQUESTS.columns, "outcome", "reason", "message", *keep)
 
 
-def _place_in_turns(calls: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _place_in_turns(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The chances that a book is freed, and the faulty issue requests, each with its `turn`.
 
     A turn is named by the seq of the sound request that ends it; a book's last turn is null. A
     chance is certain unless it has a `loan_seq`. Starting on the shelf is a certain chance too.
     """
-    is_issue, is_sound = F.col("kind") == ISSUE, F.isnull("fault")
-    may_free = is_sound & F.isnotnull("isbn") & (F.col("stored") | F.isnotnull("loan_seq"))
-    events = calls.where(F.isnotnull("on_shelf") | may_free).select(
-        "isbn",
-        "seq",
-        "loan_seq",
-        "on_shelf",
-        is_issue.alias("is_issue"),
-        F.when(is_issue & is_sound, F.col("seq")).alias("ends_turn"),
-    )
     latest_first, turn = F.bitwise_not("seq"), {"turn": (F.min, F.col("ends_turn"))}
-    placed = accumulate(events, ["isbn"], latest_first, turn, like=requests)
+    placed = accumulate(events, HASHED_ISBN, latest_first, turn, ties=["is_chance"])
     openings = (
         events.where("on_shelf")
-        .groupBy("isbn", F.lit(False).alias("is_issue"))
+        .groupBy(*HASHED_ISBN, F.lit(True).alias("is_chance"))
         .agg(F.min("seq").alias("seq"), F.min("ends_turn").alias("turn"))
     )
     within_turns = placed.where(F.isnull("ends_turn")).drop("ends_turn", "on_shelf")
     both = write_scratch_table(union_all([within_turns, openings]))
-    return both.where(~F.col("is_issue")), both.where("is_issue")
+    return both.where("is_chance"), both.where(~F.col("is_chance"))
 
 
-def _flag_granted(calls: DataFrame, granted: DataFrame) -> DataFrame:
-    """Add `granted`, which on a return speaks of the request that asked for its loan."""
-    requests = calls.withColumn("request", F.coalesce("loan_seq", "seq"))
-    return flag_known(requests, "request", granted, "granted", like=requests)
+def _with_request(calls: DataFrame) -> DataFrame:
+    """Add `request`: a call's own seq, but on a return that of the request for its loan."""
+    return calls.withColumn("request", F.coalesce("loan_seq", "seq"))
 
 
-def _found_book(faulty_issues: DataFrame, chances: DataFrame) -> DataFrame:
+def _found_book(faulty_issues: DataFrame, chances: DataFrame, granted: DataFrame) -> DataFrame:
     """The `seq` of the faulty issue requests that came after their turn's book was freed."""
     turn = F.struct("isbn", "turn").alias("book_turn")
+    faulty, chances = faulty_issues.select("seq", turn), _with_request(chances.select("*", turn))
+    near = sifted_by(chances, faulty, "book_turn")
     freed = (
-        chances.where(F.isnull("loan_seq") | F.col("granted"))
-        .groupBy(turn)
+        flag_known(near, "request", granted, "granted", like=chances)
+        .where(F.isnull("loan_seq") | F.col("granted"))
+        .groupBy("book_turn")
         .agg(F.min("seq").alias("freed_at"))
     )
     return (
-        join_skewed(faulty_issues.select("seq", turn), freed, "book_turn")
+        join_skewed(faulty, freed, "book_turn")
         .where(F.col("freed_at") <= F.col("seq"))
         .select("seq")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.circulation.decisions import (
+    HASHED_ISBN,
     ISSUE,
     RETURN,
     RETURN_ARGUMENTS,
@@ -28,8 +29,9 @@ from lendwright.circulation.decisions import (
     of_kind,
     route_by_availability,
 )
+from lendwright.circulation.reopening import IS_NEW, DecidedLog, revise_log
 from lendwright.operators.constraints import conform
-from lendwright.operators.joins import union_all
+from lendwright.operators.joins import union_all, with_hash
 from lendwright.policy import AVAILABLE, OUT
 from lendwright.schema import BOOKS, DESK_REQUESTS, LOANS, RETURNS
 from lendwright.sources.library import Library, read_table, working_copy
@@ -60,10 +62,19 @@ def issue_books(warehouse: Warehouse, requests: DataFrame) -> Changes:
     return _settle(warehouse, [decided, *map(_quarantine, _late(warehouse, issues))], [ISSUE])
 
 
-def apply_circulation(warehouse: Warehouse, requests: DataFrame) -> Changes:
-    """Apply the pending issues and returns in `seq` order."""
-    pending = pending_requests(warehouse, requests)
-    decided = decide_log(Library.of(warehouse), pending, _used_ids(warehouse))
+def apply_circulation(
+    warehouse: Warehouse, requests: DataFrame, into: DecidedLog | None = None
+) -> Changes:
+    """Apply the pending issues and returns in `seq` order.
+
+    They can be put `into` a decided log, once books, loans and outcomes have been taken back to its
+    `kept_seq`. Its later requests then apply too, except that their returns are already recorded.
+    """
+    library, pending = Library.of(warehouse), pending_requests(warehouse, requests)
+    if into is None:
+        decided = decide_log(library, pending, _used_ids(warehouse))
+    else:
+        decided = revise_log(library, pending, into)
     return _settle(warehouse, [decided, *map(_quarantine, _late(warehouse, requests))], PROCEDURES)
 
 
@@ -164,7 +175,8 @@ def _settle(warehouse: Warehouse, decided: list[DataFrame], procedures: Sequence
     if "issued" in seen:
         append[LOANS.name] = conform(granted_loans(decisions), LOANS)
     if seen & {"returned", "unknown_loan"}:
-        recorded = decisions.where(outcome.isin("returned", "unknown_loan")).select(
+        new = decisions.where(IS_NEW) if IS_NEW in decisions.columns else decisions
+        recorded = new.where(outcome.isin("returned", "unknown_loan")).select(
             *RETURN_ARGUMENTS, F.col("requested_at").cast("date").alias("return_date")
         )
         append[RETURNS.name] = conform(recorded, RETURNS)
@@ -175,13 +187,14 @@ def _settle(warehouse: Warehouse, decided: list[DataFrame], procedures: Sequence
 
 def _with_final_status(books: DataFrame, decisions: DataFrame) -> DataFrame:
     last_moves = (
-        decisions.where(F.col("outcome").isin("issued", "returned"))
-        .groupBy("isbn")
+        with_hash(decisions.where(F.col("outcome").isin("issued", "returned")), "isbn")
+        .groupBy(HASHED_ISBN)
         .agg(F.max_by(F.col("outcome") == "issued", "seq").alias("is_out"))
     )
     is_out = F.col("is_out")
     status = F.when(is_out, OUT).when(~is_out, AVAILABLE).otherwise(F.col("status"))
-    return books.join(last_moves, "isbn", "left").withColumn("status", status).drop("is_out")
+    moved = with_hash(books, "isbn").join(last_moves, HASHED_ISBN, "left")
+    return moved.withColumn("status", status).select(books.columns)
 
 
 def run_route_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:

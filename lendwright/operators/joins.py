@@ -156,6 +156,14 @@ def with_numbers(rows: DataFrame, name: str) -> DataFrame:
     return write_scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def with_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Add `<key>_hash`, to put before `key` in a join or window.
+
+    Spark sorts fast only by a key's first eight bytes, which in an isbn are nearly always the same.
+    """
+    return rows.withColumn(f"{key}_hash", F.xxhash64(key))
+
+
 def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:
     """The rows of a large `table` whose key occurs in `feed`.
 
@@ -165,6 +173,48 @@ def rows_named_by(table: DataFrame, feed: DataFrame, *key: str) -> DataFrame:
     return table.join(feed.select(*key).distinct(), list(key), "left_semi")
 
 
+class Sieve:
+    """A Bloom filter of bounded size, passed by the keys of `feed` and a few percent of all others.
+
+    A key fares the same in every table. It must have the type that it has in `like`, or else in
+    `feed`, which should be cheap to read again.
+    """
+
+    def __init__(self, feed: DataFrame, key: str, like: DataFrame | None = None):
+        words = min(feed.count() // KEYS_PER_WORD + 1, MOST_SIEVE_WORDS)
+        self._hash = _key_hash(feed if like is None else like, [key])
+        hashed, one = F.col("_hash"), F.lit(1).cast("long")
+        word = F.shiftrightunsigned(F.shiftrightunsigned(hashed, 24) * words, 40)
+        places = (F.shiftright(hashed, by).bitwiseAND(63).cast("int") for by in range(0, 24, 6))
+        single_bits = (F.call_function("shiftleft", one, place) for place in places)
+        bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
+        filled = self._hashed(feed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._words = F.broadcast(filled)
+        self._is_word = word == F.col("_word")
+        self._has_bits = F.bitwise_not("_bits").bitwiseAND(bits) == 0
+
+    def passed(self, table: DataFrame) -> DataFrame:
+        """The rows whose key passes."""
+        return self._filter(table, "left_semi")
+
+    def stopped(self, table: DataFrame) -> DataFrame:
+        """The rows whose key does not pass, and so is certainly not in the feed."""
+        return self._filter(table, "left_anti")
+
+    def flag(self, table: DataFrame, flag: str) -> DataFrame:
+        """Add the boolean `flag`: whether the row's key passes."""
+        met = self._hashed(table).join(self._words, self._is_word, "left")
+        return met.select(*table.columns, self._has_bits.eqNullSafe(True).alias(flag))
+
+    def _filter(self, table: DataFrame, how: str) -> DataFrame:
+        passes = self._is_word & self._has_bits
+        return self._hashed(table).join(self._words, passes, how).drop("_hash")
+
+    def _hashed(self, table: DataFrame) -> DataFrame:
+        # Within a join's condition, Spark would hash the key again for every bit.
+        return table.withColumn("_hash", self._hash)
+
+
 def sifted_by(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """The rows of a large `table` whose key occurs in `feed`, and a few percent of the others.
 
@@ -172,17 +222,7 @@ def sifted_by(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     filter of bounded size goes to the scan instead. The caller still has to join what is left, and
     gets a small table back whole. `feed` should be cheap to read again.
     """
-    if is_small(table):
-        return table
-    words = min(feed.count() // KEYS_PER_WORD + 1, MOST_SIEVE_WORDS)
-    hashed, one = _key_hash(table, [key]), F.lit(1).cast("long")
-    word = F.shiftrightunsigned(hashed, 24) % words
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
-    single_bits = (F.call_function("shiftleft", one, place) for place in places)
-    bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
-    sieve = feed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(sieve), passes, "left_semi")
+    return table if is_small(table) else Sieve(feed, key, like=table).passed(table)
 
 
 def narrowed_to(table: DataFrame, saved: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -70,6 +70,10 @@ class Library:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> Library:
+        """The same library, but for these tables."""
+        return Library(lambda name: tables[name] if name in tables else self.table(name))
+
     def keys(self, name: str) -> DataFrame:
         """A table's key column."""
         return self.table(name).select(STORED_TABLES[name].key)

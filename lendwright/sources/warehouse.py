@@ -28,6 +28,9 @@ from lendwright.sources.files import Folder
 
 VERSIONS = "_versions"
 
+# A column with this prefix is written to a table's files, but is no part of the table.
+NOTE = "_note_"
+
 
 class TableExistsError(ValueError):
     """A table was to be created under a name that is taken."""
@@ -119,6 +122,13 @@ class Warehouse:
         rows = union_all(part.withColumns(about_file) for part in parts)
         return rows.select(*schema.names, *about_file)
 
+    def read_with_notes(self, name: str, notes: Mapping[str, str]) -> DataFrame:
+        """The rows of a table that jobs have written, with the notes of these names and types."""
+        schema = self.schema(name)
+        for note, data_type in notes.items():
+            schema.add(NOTE + note, data_type)
+        return self.spark.read.load(self.folders(name), "parquet", schema)
+
     def create_tables(self, schemas: Mapping[str, StructType]) -> None:
         """Create empty tables."""
         self.commit(Changes(create=schemas))
@@ -229,7 +239,7 @@ def _taken_from(past: dict, names: set[str], present: dict) -> dict:
 
 def _table_columns(name: str, written: StructType) -> StructType:
     if name not in STORED_TABLES:
-        return written
+        return StructType([column for column in written if not column.name.startswith(NOTE)])
     return StructType([written[column] for column in STORED_TABLES[name].columns])
 
 

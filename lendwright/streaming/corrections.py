@@ -2,20 +2,34 @@
 
 A late request takes its place by `seq`, which can grant or withdraw later loans. So every batch
 leaves a savepoint: a version of the warehouse, and the highest `seq` in it. A batch goes back to
-the last savepoint before its earliest new request and applies all requests from there. One that
-comes in order costs only its own requests, and the stored loans and returns are never rewritten.
+the last savepoint before its earliest new request. Of the requests since, it decides again those
+of the books that its late ones disturb, and copies the other outcomes. A batch that comes in order
+costs only its own requests. The stored loans are never rewritten, nor is any return.
 """
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendwright.circulation.desk import DESK_OUTCOMES, LAST_APPLIED, apply_circulation
-from lendwright.operators.joins import narrowed_to, union_all
-from lendwright.schema import BOOKS, DESK_DELIVERIES, DESK_REQUESTS, LOANS, RETURNS
-from lendwright.sources.library import working_copy
+from lendwright.circulation.reopening import IS_NEW, NOTED_FACTS, DecidedLog
+from lendwright.operators.joins import is_small, narrowed_to, sifted_by
+from lendwright.schema import (
+    BOOKS,
+    DESK_DELIVERIES,
+    DESK_REQUESTS,
+    EMPLOYEES,
+    LOANS,
+    MEMBERS,
+    RETURNS,
+)
+from lendwright.session import write_scratch_table
+from lendwright.sources.library import Library, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 from lendwright.streaming.sinks import commit_each_batch
 from lendwright.streaming.sources import backfill
@@ -26,6 +40,8 @@ RECEIVED_REQUESTS = "received_requests"
 FIRST_OUTCOMES = "first_outcomes"
 
 SAVEPOINTS = "circulation_savepoints"
+# A return is recorded whether or not it finds its loan, so no late request takes one back.
+REWOUND_TABLES = (BOOKS.name, LOANS.name, DESK_OUTCOMES)
 CORRECTED_TABLES = (BOOKS.name, LOANS.name, RETURNS.name, DESK_OUTCOMES)
 
 
@@ -41,7 +57,7 @@ def keep_corrected_circulation(warehouse: Warehouse, deliveries: DataFrame) -> D
     `ForeignChangeError` rather than undo the other job's work.
     """
     return commit_each_batch(
-        deliveries, warehouse, "corrected_circulation", lambda batch: _take_in(warehouse, batch)
+        deliveries, warehouse, "corrected_circulation", partial(_take_in, warehouse), read_once=True
     )
 
 
@@ -65,7 +81,7 @@ def _take_in(warehouse: Warehouse, batch: DataFrame) -> Changes:
 
     received = [warehouse.read(RECEIVED_REQUESTS)] if RECEIVED_REQUESTS in warehouse else []
     for earlier in received:
-        new = new.join(narrowed_to(earlier, arrivals, "seq"), "seq", "left_anti")
+        new = new.join(_seqs_near(earlier, arrivals), "seq", "left_anti")
     late = (F.col("seq") < F.lit(savepoints[-1]["last_seq"])).eqNullSafe(True).alias("late")
     new = warehouse.stage(RECEIVED_REQUESTS, new.select(*DESK_REQUESTS.columns, "batch_no", late))
     changes = Changes(append={ARRIVALS: arrivals, RECEIVED_REQUESTS: new})
@@ -74,19 +90,46 @@ def _take_in(warehouse: Warehouse, batch: DataFrame) -> Changes:
         return changes
 
     kept = [one for one in savepoints if one["last_seq"] is None or one["last_seq"] < earliest]
-    warehouse.rewind(kept[-1]["version"], CORRECTED_TABLES, [LAST_APPLIED])
+    log = _decided_log(warehouse, savepoints, len(kept))
+    warehouse.rewind(kept[-1]["version"], REWOUND_TABLES, [LAST_APPLIED])
     # Naming the catalogue's folders keeps them from being listed as unused.
     kept[-1] = kept[-1] | {"books": warehouse.folders(BOOKS.name)}
-    requests = union_all([*received, new]).select(DESK_REQUESTS.columns)
-    applied = apply_circulation(warehouse, requests)
+    applied = apply_circulation(warehouse, new.select(DESK_REQUESTS.columns), into=log)
 
-    outcomes = applied.append[DESK_OUTCOMES].join(new, "seq", "left_semi")
+    outcomes = applied.append[DESK_OUTCOMES].where(IS_NEW)
     first_outcomes = outcomes.select("seq", F.col("outcome").alias("first_outcome"))
-    last_seq = max({latest, savepoints[-1]["last_seq"]} - {None}, default=None)
-    marks = {SAVEPOINTS: [*kept, {"version": warehouse.version + 1, "last_seq": last_seq}]}
+    last_seq = max({latest, log.last_seq} - {None}, default=None)
+    reached = {"version": warehouse.version + 1, "last_seq": last_seq, "people": _people(warehouse)}
+    marks = {SAVEPOINTS: [*kept, reached]}
     return changes | applied | Changes(append={FIRST_OUTCOMES: first_outcomes}, marks=marks)
 
 
+def _seqs_near(received: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The received seqs that arrive again, among a few others."""
+    seqs = narrowed_to(received.select("seq"), arrivals, "seq")
+    return seqs if is_small(seqs) else write_scratch_table(sifted_by(seqs, arrivals, "seq"))
+
+
+def _decided_log(warehouse: Warehouse, savepoints: list[dict], kept: int) -> DecidedLog:
+    """The log as it is saved, to be revised after the first `kept` savepoints."""
+    start = Warehouse(warehouse.spark, warehouse.root, savepoints[0]["version"])
+    has_begun = DESK_OUTCOMES in warehouse
+    return DecidedLog(
+        outcomes=warehouse.read_with_notes(DESK_OUTCOMES, NOTED_FACTS) if has_begun else None,
+        stored_loans=Library.of(start).loans,
+        books=Library.of(warehouse).books,
+        kept_seq=savepoints[kept - 1]["last_seq"],
+        last_seq=savepoints[-1]["last_seq"],
+        notes_hold=all(one.get("people") == _people(warehouse) for one in savepoints[kept:]),
+    )
+
+
+def _people(warehouse: Warehouse) -> str:
+    """A digest that changes whenever a job writes the members or the employees."""
+    folders = [*warehouse.folders(MEMBERS.name), *warehouse.folders(EMPLOYEES.name)]
+    return hashlib.sha256("\n".join(folders).encode()).hexdigest()
+
+
 def _savepoints(warehouse: Warehouse) -> list[dict]:
     if SAVEPOINTS not in warehouse.marks:
         if LAST_APPLIED in warehouse.marks:

@@ -17,11 +17,16 @@ from lendwright.sources.warehouse import Changes, Warehouse
 
 
 def commit_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, changes_of: Callable[[DataFrame], Changes]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    changes_of: Callable[[DataFrame], Changes],
+    read_once: bool = False,
 ) -> DataStreamWriter:
     """A writer that commits each batch's changes together with the batch's number.
 
     After a stop Spark may deliver the last batch again; its number shows that it is already in.
+    A batch is saved first, unless it is `read_once`, which only a stream without state may be.
     """
     mark = f"{name}_batch"
     # Once the library is made anew, a stream's marks and tables are gone, and it starts over.
@@ -29,7 +34,7 @@ def commit_each_batch(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped must be computed, or Spark's state would miss it.
-        rows = materialize(batch)
+        rows = batch if read_once else materialize(batch)
         if batch_id > warehouse.marks.get(mark, -1):
             warehouse.commit(changes_of(rows) | Changes(marks={mark: batch_id}))
 
