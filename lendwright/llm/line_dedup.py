@@ -69,7 +69,9 @@ def remove_repeated_lines(
     counts = blocks.count_keys(lambda block: tally(lines(*terminated_bytes(block["text"])).hashes))
     with ScratchTables(docs.sparkSession) as steps:
         suffixes_of = partial(_suffixes, min_run_chars, frequent_copies)
-        suffixes = steps.write(blocks.apply(counts, suffixes_of, _SUFFIX_COLUMNS))
+        suffixes = blocks.apply(counts, suffixes_of, _SUFFIX_COLUMNS)
+        # Most lines do not repeat, so every task that reads text would write a tiny file.
+        suffixes = steps.write(suffixes.hint("rebalance", "block"))
         repeats = earlier_repeats(suffixes.drop("needed"), steps)
         repeats = repeats.join(suffixes.select("block", "at", "needed"), ["block", "at"])
         repeats = materialize(repeats.where("repeated >= needed").drop("needed"))

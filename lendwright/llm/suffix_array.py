@@ -21,6 +21,10 @@ from lendwright.operators.joins import SALTS_PER_PARTITION, union_all
 from lendwright.operators.ordered import first_per_group
 from lendwright.session import ScratchTables, shuffle_partitions
 
+# A pass makes the sorted prefixes this many times as long, which is four doublings at once. Every
+# pass has its own shuffles and files, however few suffixes are left.
+PREFIX_GROWTH = 16
+
 # Suffixes that are still tied are spread over salts of at least this many rows.
 ROWS_PER_SALT = 200
 
@@ -46,7 +50,7 @@ def earlier_repeats(
         .agg(F.min(earliest).alias("earliest"), F.count("*").alias("ties"))
         .select("rank", "ties", "earliest.*")
     )
-    common = common_prefixes(distinct, ranked, steps)
+    common = common_prefixes(distinct, ranked)
     array = distinct.select("rank", *_EARLINESS).join(common, "rank", "left").fillna({"common": 0})
     partly = _close_intervals(array, originals.count(), steps, slice_width)
     return suffixes.join(partly, _ADDRESS, "left").select(
@@ -57,36 +61,35 @@ def earlier_repeats(
 def sort_suffixes(suffixes: DataFrame, steps: ScratchTables) -> DataFrame:
     """Add `rank`, the number of smaller suffixes, by prefix doubling (Manber and Myers, 1993).
 
-    `ranks` lists the ranks by the first 1, 2, 4... symbols. It ends once the suffix is alone in its
-    rank or shorter than the prefixes, so only long repeats take many passes.
+    A pass takes several doublings at once, by comparing tuples of ranks in place of pairs
+    (Dementiev et al., 2008). `ranks` lists the first symbol, then the ranks by the first 16, 256...
+    symbols. It ends once the suffix is alone in its rank or shorter than the prefixes.
     """
-    # Both the slices of one group of ties and the ranks of one slice are about this many.
-    root = math.isqrt(suffixes.count()) + 1
     unsorted = suffixes.withColumns(
-        {"rank": F.lit(0), "next": F.col("symbol"), "ranks": F.array().cast("array<long>")}
+        {"rank": F.lit(0), "next": _ahead(F.col("symbol"), 1), "ranks": F.array("symbol")}
     )
-    by_leading_bits = F.shiftright("next", 64 - root.bit_length())
-    ranked = _break_ties(unsorted.drop("symbol", "sequence"), by_leading_bits)
-    sequence = Window.partitionBy("block", F.col("at") + F.col("remaining")).orderBy("at")
-    finished, span = [], 1
+    ranked = _break_ties(unsorted.drop("symbol", "sequence"), steps)
+    finished, span = [], PREFIX_GROWTH
     while True:
         is_tied, is_needed = (F.col("ties") > 1) & (F.col("remaining") >= span), F.col("is_needed")
         # A settled suffix stays in the work while a tied one before it may ask for its rank.
-        paired = {"next": F.lead("rank", span, -1), "is_needed": F.max(is_tied)}
-        ranked = steps.write(ranked.withColumns({n: v.over(sequence) for n, v in paired.items()}))
+        paired = {
+            "next": F.when(is_tied, _ahead(F.col("rank"), span)),
+            "is_needed": F.max(is_tied).over(_sequence()),
+        }
+        ranked = steps.write(ranked.withColumns(paired))
         finished.append(ranked.where(~is_needed))
         if (tied := ranked.where(is_tied)).isEmpty():
-            return steps.write(union_all(finished).drop("next", "is_needed"))
-        refined = _break_ties(tied, F.floor(F.col("next") / root))
-        ranked = union_all([refined, ranked.where(is_needed & ~is_tied)])
-        span *= 2
+            return union_all(finished).drop("next", "is_needed")
+        ranked = union_all([_break_ties(tied, steps), ranked.where(is_needed & ~is_tied)])
+        span *= PREFIX_GROWTH
 
 
-def common_prefixes(distinct: DataFrame, ranked: DataFrame, steps: ScratchTables) -> DataFrame:
+def common_prefixes(distinct: DataFrame, ranked: DataFrame) -> DataFrame:
     """For each `rank` of distinct suffixes, the symbols it has in `common` with the one before.
 
-    Ranks that share no symbol are left out. Two suffixes whose first m ranks agree share at least
-    2 ** (m - 1) symbols; both skip those and are compared again, once per binary digit.
+    Ranks that share no symbol are left out. Two suffixes skip the longest spans whose ranks agree
+    and are compared again by the next shorter spans, once per pass of the sort.
     """
     place = ["remaining", "ranks", *_ADDRESS]
     before = distinct.select((F.col("rank") + F.col("ties")).alias("rank"), *_suffixed(place, "a"))
@@ -95,27 +98,38 @@ def common_prefixes(distinct: DataFrame, ranked: DataFrame, steps: ScratchTables
         .where(F.col("ranks_a")[0] == F.col("ranks_b")[0])
         .withColumns({"common": F.lit(0), "limit": F.least("remaining_a", "remaining_b")})
     )
-    agreeing = F.size(F.filter(F.zip_with("ranks_a", "ranks_b", lambda a, b: a == b), lambda x: x))
-    skip = F.floor(F.pow(2, agreeing - 1))
-    may_go_on = (F.col("skip") > 1) & (F.col("common") < F.col("limit"))
-    finished = []
-    while True:
-        advanced = {name: F.col(name) + F.col("skip") for name in ("common", "at_a", "at_b")}
-        pairs = pairs.withColumn("skip", skip).withColumns(advanced)
-        pairs = steps.write(pairs.drop("ranks_a", "ranks_b"))
-        finished.append(pairs.where(~may_go_on).select("rank", "common"))
-        if (pairs := pairs.where(may_go_on)).isEmpty():
-            return union_all(finished)
+    alike = F.zip_with("next_a", "next_b", lambda a, b: a.eqNullSafe(b))
+    # Past the end of a suffix, its address belongs to another sequence.
+    agreeing = F.when(F.col("common") < F.col("limit"), F.array_position(alike, False) - 1)
+    passes = ranked.agg(F.max(F.size("ranks") - 1)).first()[0] or 0
+    for level in reversed(range(passes)):
+        span, rank = PREFIX_GROWTH**level, F.coalesce(F.get("ranks", level), "rank")
+        tied = ranked.withColumn("next", _ahead(rank, span)).where(F.size("ranks") > level + 1)
         for side in "ab":
-            ranks = ranked.select(*_suffixed(["ranks", *_ADDRESS], side))
-            pairs = pairs.join(ranks, [f"{name}_{side}" for name in _ADDRESS])
+            # The tuples are far larger than the files they come from, so they are never broadcast.
+            ahead = tied.select(*_suffixed(["next", *_ADDRESS], side)).hint("merge")
+            pairs = pairs.join(ahead, [f"{name}_{side}" for name in _ADDRESS], "left")
+        pairs = pairs.withColumn("skip", F.coalesce(agreeing, F.lit(0)) * span)
+        advanced = {name: F.col(name) + F.col("skip") for name in ("common", "at_a", "at_b")}
+        pairs = pairs.withColumns(advanced).drop("next_a", "next_b")
+    return pairs.select("rank", "common")
 
 
 def _suffixed(names: list[str], side: str) -> list[Column]:
     return [F.col(name).alias(f"{name}_{side}") for name in names]
 
 
-def _break_ties(suffixes: DataFrame, slice_of_next: Column) -> DataFrame:
+def _sequence() -> WindowSpec:
+    return Window.partitionBy("block", F.col("at") + F.col("remaining")).orderBy("at")
+
+
+def _ahead(rank: Column, span: int) -> Column:
+    """The ranks of a suffix's first `PREFIX_GROWTH` spans, or of as many as it has."""
+    ranks = [F.lead(rank, span * step).over(_sequence()) for step in range(1, PREFIX_GROWTH)]
+    return F.array_compact(F.array(rank, *ranks))
+
+
+def _break_ties(suffixes: DataFrame, steps: ScratchTables) -> DataFrame:
     """Raise each `rank` by the number of suffixes of that rank with a smaller `next`.
 
     One rank may hold most suffixes, with one value of `next` or with as many as it has rows. So the
@@ -125,10 +139,12 @@ def _break_ties(suffixes: DataFrame, slice_of_next: Column) -> DataFrame:
     salts = F.least(F.ceil(F.col("ties") / ROWS_PER_SALT), F.lit(most_salts))
     salted = suffixes.withColumn("salt", F.pmod(F.xxhash64(*_ADDRESS), salts)).drop("ties")
     cell, piece = ["rank", "next", "salt"], ["rank", "slice"]
-    values = (
+    # Spark draws the bounds of the ranges anew for every reader, so the slices are saved.
+    values = steps.write(
         salted.groupBy("rank", "next")
         .agg(F.count("*").alias("ties"), F.collect_set("salt").alias("salts"))
-        .withColumn("slice", slice_of_next)
+        .repartitionByRange("rank", "next")
+        .withColumn("slice", F.spark_partition_id())
     )
 
     def smaller(window: WindowSpec) -> Column:
@@ -136,8 +152,8 @@ def _break_ties(suffixes: DataFrame, slice_of_next: Column) -> DataFrame:
 
     # Each slice gets one leading row, without `next`, that counts the slices before it.
     carried = (
-        salted.groupBy("rank", slice_of_next.alias("slice"))
-        .agg(F.count("*").alias("ties"))
+        values.groupBy(*piece)
+        .agg(F.sum("ties").alias("ties"))
         .withColumn("ties", smaller(Window.partitionBy("rank").orderBy("slice")))
         .where(F.col("ties") > 0)
     )
@@ -148,7 +164,7 @@ def _break_ties(suffixes: DataFrame, slice_of_next: Column) -> DataFrame:
     )
     rank = F.col("rank") + F.col("rise")
     return (
-        salted.join(rises, cell)
+        salted.join(rises.hint("merge"), cell)
         .withColumns({"rank": rank, "ranks": F.array_append("ranks", rank)})
         .drop("next", "salt", "rise")
     )

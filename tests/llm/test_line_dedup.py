@@ -74,6 +74,44 @@ def test_deletions_equal_brute_force(spark, copies):
     assert_rows(cleaned, brute_force(rows, 9, copies), "doc_id", "text", "removed_lines")
 
 
+def test_a_long_repeat_takes_few_scratch_files(spark, monkeypatch):
+    files, write = [], ScratchTables.write
+
+    def write_and_note(steps, rows):
+        table = write(steps, rows)
+        files.extend(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(ScratchTables, "write", write_and_note)
+    shared = "\n".join(f"line {number}" for number in range(1023))
+    rows = [(1, f"{shared}\na"), (2, f"{shared}\nb"), (3, "a"), (4, "b")]
+    cleaned = remove_repeated_lines(frame(spark, rows))
+    assert_rows(cleaned, [rows[0], (2, "b"), *rows[2:]], "doc_id", "text")
+    assert len(files) <= 12
+
+
+def test_repeats_that_end_around_the_span_of_a_pass_equal_brute_force(spark, configure):
+    # With partitions left apart, the values of one rank lie in several slices.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ship_package(spark)
+    shared = random.Random(19).choices([-7, 3], [9, 1], k=290)
+    lengths = (15, 16, 17, 32, 255, 256, 257, 273, 290)
+    sequences = [shared[:length] + end for length in lengths for end in ([], [-9], [8, 3])]
+    sequences += [[-7] * 40, [-7] * 300, [8, *shared]]
+    places = [(number, one[at:]) for number, one in enumerate(sequences) for at in range(len(one))]
+    ties = Counter(suffix[0] for _, suffix in places)
+    rows, repeats, seen = [], [], {}
+    for at, (number, suffix) in enumerate(places):
+        rows.append((0, at, suffix[0], ties[suffix[0]], len(suffix), number, number))
+        branch, length = seen, 0
+        for symbol in suffix:
+            length += symbol in branch
+            branch = branch.setdefault(symbol, {})
+        repeats.append((0, at, length))
+    with ScratchTables(spark) as steps:
+        assert_rows(earlier_repeats(steps.write(frame(spark, rows, SUFFIXES)), steps), repeats)
+
+
 def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark):
     # The footer, of 30 characters, is made up for the test.
     footer = "(c) Example Press, do not copy"
