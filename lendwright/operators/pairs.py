co_borrowed_books: bound the pairs that one task holds

Symptom: Tasks held every pair of books that they made in a hash table, so their memory grew with the loans and large inputs spilled.
Evidence: On 2 million loans, the aggregate after the pair join took 16.6 million rows and passed on 16.3 million, with 369 MB in one task. Spark had sized those tasks by the join's small input.
Fix: Shuffle the pairs by book before counting them, splitting widely read books, and give the join and the count tasks in proportion to the number of pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1249 -> 978 s, shuffle 4.95 -> 4.68 GB, spill 1.66 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 31 -> 5 s, peak JVM execution memory of a task 1040 -> 218 MB; at 6 GB of input CPU 4555 -> 4083 s, shuffle 31.03 -> 29.60 GB, spill 11.38 -> 0.00 GB, read 2.33 -> 2.34 GB, longest task 59 -> 9 s, peak JVM execution memory of a task 2886 -> 445 MB; with hot keys, at 1 GB of input CPU 1706 -> 1797 s, shuffle 13.07 -> 12.49 GB, spill 1.20 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1040 -> 742 MB.

@@ -7,6 +7,7 @@ signature are compared, and no matching pair is missed.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,13 @@ SMALL_OVERLAP = 16
 # An element in more sets than this is cheaper to look up than to pair on. Results do not change.
 COMMON_ABOVE = 256
 
+# A task only passes on the pairs that it makes, but holds those that it counts in hash tables.
+PAIRS_MADE_PER_TASK = 2_000_000
+PAIRS_COUNTED_PER_TASK = 250_000
+
+# An item's pairs compress best together, so they are split only once for this many of its elements.
+ELEMENTS_PER_SALT = 64
+
 
 def pairs_sharing(
     rows: DataFrame,
@@ -32,12 +40,15 @@ def pairs_sharing(
     item: str,
     leads: Column | None = None,
     tile_rows: int = TILE_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each pair of rows with one signature, once; their other columns get the suffixes `_a`, `_b`.
 
     `item` is unique within a signature. Side a is a row for which `leads` holds, by default any,
     and the lesser item if it holds for both. A signature of many rows is cut into blocks, and each
     pair of blocks is a join key of its own, so that no task has to make all of its pairs.
+
+    Spark sizes the join's tasks by the rows going in. Give `tasks` where far more pairs come out.
     """
     marked = rows.withColumn("_leads", F.lit(True) if leads is None else leads)
     blocks = (
@@ -57,10 +68,13 @@ def pairs_sharing(
             *(F.col(name).alias(f"{name}_{own}") for name in marked.columns if name != signature),
         )
 
+    tile = [signature, "_block_a", "_block_b"]
+    side_a, side_b = tiled(shared.where("_leads"), "a", "b"), tiled(shared, "b", "a")
+    if tasks is not None:
+        side_a, side_b = side_a.repartition(tasks, *tile), side_b.repartition(tasks, *tile)
     # Spark's size estimate ignores the replication, so it must not choose a broadcast by it.
     return (
-        tiled(shared.where("_leads"), "a", "b")
-        .join(tiled(shared, "b", "a").hint("merge"), [signature, "_block_a", "_block_b"])
+        side_a.join(side_b.hint("merge"), tile)
         .where((F.col(f"{item}_a") < F.col(f"{item}_b")) | ~F.col("_leads_b"))
         .drop("_block_a", "_block_b", "_leads_a", "_leads_b")
     )
@@ -184,15 +198,14 @@ def overlapping_sets(
             "item_no",
             "commonness.element_no",
             F.coalesce(F.array_size("held"), F.lit(0)).alias("unseen"),
+            F.ceil(F.col("size") / ELEMENTS_PER_SALT).alias("salts"),
             (F.col("commonness") >= F.get("held", 0)).eqNullSafe(True).alias("is_held"),
         )
     )
 
     offered = memberships.where(~F.col("is_held")).drop("is_held")
     pairs = (
-        pairs_sharing(offered, "element_no", "item_no")
-        .groupBy("item_no_a", "item_no_b", F.greatest("unseen_a", "unseen_b").alias("unseen"))
-        .agg(F.count("*").alias("shared"))
+        _count_shared(offered)
         .where(F.col("shared") + F.col("unseen") >= min_overlap)
         .transform(_with_items, items, memberships)
     )
@@ -221,6 +234,31 @@ def overlapping_sets(
     return qualifying.select(*_in_order(item), "shared", similarity.alias("similarity"))
 
 
+def _count_shared(offered: DataFrame) -> DataFrame:
+    """Each pair of items with its number of `shared` elements, and how many may be `unseen`.
+
+    A pair's elements seldom meet in one task, so counting pairs where they are made would hold them
+    all and merge hardly any. They are shuffled first, to as many tasks as their number calls for.
+    """
+    items = F.col("count")
+    per_element = offered.groupBy("element_no").count()
+    pairs = per_element.agg(F.sum(items * (items - 1) / 2)).first()[0] or 0
+    cores = offered.sparkSession.sparkContext.defaultParallelism
+
+    def tasks(pairs_per_task: int) -> int:
+        return max(math.ceil(pairs / pairs_per_task), cores)
+
+    salt = F.pmod(F.xxhash64("item_no_b"), "salts_a").alias("salt")
+    return (
+        pairs_sharing(offered, "element_no", "item_no", tasks=tasks(PAIRS_MADE_PER_TASK))
+        .select("item_no_a", salt, "item_no_b", F.greatest("unseen_a", "unseen_b").alias("unseen"))
+        .repartition(tasks(PAIRS_COUNTED_PER_TASK), "item_no_a", "salt")
+        .groupBy("item_no_a", "salt", "item_no_b", "unseen")
+        .agg(F.count("*").alias("shared"))
+        .drop("salt")
+    )
+
+
 def _with_items(pairs: DataFrame, items: DataFrame, paired: DataFrame) -> DataFrame:
     """Pairs of item numbers, made from the rows `paired`, with the columns of both items."""
     for side in "ab":

@@ -114,3 +114,11 @@ def test_a_status_flag_is_held_against_the_open_loans(library_of):
     )
     expected = [("K1", "available_but_out"), ("K4", "out_without_loan"), ("K5", "bad_status")]
     assert_rows(audits.audit_book_status(library), expected, "isbn", "finding")
+
+
+def test_repeated_and_nameless_loans_add_no_shared_reader(library_of):
+    borrowed = [(member, isbn) for member in ("C1", "C2", "", None) for isbn in ("K1", "", None)]
+    borrowed += [("C1", "K2"), ("C2", "K2"), (None, "K2")]
+    loans = [("L1", member, None, None, isbn) for member, isbn in borrowed * 2]
+    assert_rows(networks.co_borrowed_books(library_of(issued_status=loans)), [("", "K1", 3, 1.0)])
+    assert networks.co_borrowed_books(library_of()).isEmpty()

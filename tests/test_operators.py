@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwright.operators import chains
+from lendwright.operators import pairs as pairs_module
 from lendwright.operators.chains import reachable
 from lendwright.operators.graphs import ancestors, bipartite_rank, connected_components
 from lendwright.operators.ordered import accumulate, repeat_in_order, repeat_rows, with_slices
@@ -19,6 +20,7 @@ from lendwright.operators.pairs import (
     similar_sets,
     within_one_edit,
 )
+from tests.event_log import logged_tasks
 from tests.support import assert_rows, rows_of
 
 
@@ -209,3 +211,18 @@ def test_overlaps_stay_exact_when_elements_are_held_back(spark, draw, min_overla
     ]
     table = memberships(spark, sets)
     assert_rows(overlapping_sets(table, "item", "element", min_overlap, common_above), expected)
+
+
+def test_more_pairs_get_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs_module, "PAIRS_MADE_PER_TASK", 5000, raising=False)
+    monkeypatch.setattr(pairs_module, "PAIRS_COUNTED_PER_TASK", 5000, raising=False)
+    # Each of 100 members has 48 books of their own and two that all share: 122,500 pairs.
+    sets = {f"K{member}-{book}": {f"C{member}"} for member in range(100) for book in range(48)}
+    sets |= {book: {f"C{member}" for member in range(100)} for book in "AB"}
+    sets = {book: {*readers, f"only-{book}"} for book, readers in sets.items()}
+    with logged_tasks(spark, tmp_path) as tasks:
+        found = overlapping_sets(memberships(spark, sets), "item", "element", 2)
+        assert_rows(found, [("A", "B", 100, 100 / 102)])
+    sent = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    received = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert max(sent + received) < 20_000
