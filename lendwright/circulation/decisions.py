@@ -31,7 +31,7 @@ from lendwright.operators.joins import (
 from lendwright.operators.ordered import accumulate, first_per_group
 from lendwright.policy import AVAILABLE, ISSUED_NOTICE, RETURNED_NOTICE, UNAVAILABLE_NOTICE
 from lendwright.schema import DESK_REQUESTS, EMPLOYEES, LOANS, MEMBERS, RETURNS
-from lendwright.session import materialize, write_scratch_table
+from lendwright.session import materialize, write_measured, write_scratch_table
 from lendwright.sources.library import Library
 
 ISSUE = "issue"
@@ -106,15 +106,19 @@ def decide_calls(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Decide screened requests by the `events` of their books, and `keep` further columns."""
+    events = _with_request(events)
+    if not is_small(events):
+        # One pass finds the hot books for the turns and the hot requests for both joins.
+        hot_keys(events, [HASHED_ISBN, ["request"]])
     chances, faulty_issues = _place_in_turns(events)
     # Books that share a hash share a chain, but no node, so they cannot affect each other.
     links = chances.dropna(subset="turn").select("isbn_hash", "loan_seq", "turn")
     granted = reachable(links, links_per_task)
 
-    seqs = {"granted": granted, "found_book": _found_book(faulty_issues, chances, granted)}
+    seqs = {"granted": granted, "found_book": _found_book(faulty_issues, chances, granted, events)}
     verdicts = union_all(seqs[flag].toDF("request").withColumn(flag, F.lit(True)) for flag in seqs)
     asking = _with_request(calls.withColumn("loan_seq", F.when(_may_free(), F.col("loan_seq"))))
-    flagged = join_skewed(asking, verdicts, "request", "left", like=_with_request(events))
+    flagged = join_skewed(asking, verdicts, "request", "left", like=events)
     outcome = (
         F.when(F.col("kind") == RETURN, _return_outcome(F.col("stored") | F.col("granted")))
         .when(F.col("kind") != ISSUE, "ignored")
@@ -144,9 +148,9 @@ def shelf_events(books: DataFrame) -> DataFrame:
     return available.withColumns({"seq": F.lit(LEAST_SEQ), "is_chance": F.lit(True)})
 
 
-def _stored_loans(library: Library, requests: DataFrame) -> DataFrame:
+def _stored_loans(library: Library, requests: DataFrame, count: int | None = None) -> DataFrame:
     """The loans that the requests name, among others that no join with them will match."""
-    return sifted_by(library.loans, requests, "issued_id").select(
+    return sifted_by(library.loans, requests, "issued_id", count).select(
         "issued_id",
         F.col("issued_book_isbn").alias("loan_isbn"),
         F.col("issued_book_name").alias("title"),
@@ -154,12 +158,15 @@ def _stored_loans(library: Library, requests: DataFrame) -> DataFrame:
     )
 
 
-def _id_owners(library: Library, requests: DataFrame, used_ids: DataFrame | None) -> DataFrame:
+def _id_owners(
+    library: Library, requests: DataFrame, count: int | None, used_ids: DataFrame | None
+) -> DataFrame:
     """Who has each loan id: a `stored` loan, else an earlier batch, else request `owner_seq`."""
     issues = of_kind(requests, ISSUE).select("issued_id", "isbn", "seq")
-    claims = [_stored_loans(library, requests), issues.toDF("issued_id", "loan_isbn", "owner_seq")]
+    stored = _stored_loans(library, requests, count)
+    claims = [stored, issues.toDF("issued_id", "loan_isbn", "owner_seq")]
     if used_ids is not None:
-        claims.append(sifted_by(used_ids, requests, "issued_id"))
+        claims.append(sifted_by(used_ids, requests, "issued_id", count))
     precedence = [F.desc_nulls_last("stored"), F.asc_nulls_first("owner_seq")]
     return first_per_group(union_all(claims), ["issued_id"], precedence)
 
@@ -176,13 +183,18 @@ def screen_requests(library: Library, requests: DataFrame, used_ids: DataFrame |
     """
     shelf = library.books.select("isbn", F.col("status").eqNullSafe(AVAILABLE).alias("on_shelf"))
     members, employees = library.keys(MEMBERS.name), library.keys(EMPLOYEES.name)
-    owners = _id_owners(library, requests, used_ids)
     is_issue, is_return = F.col("kind") == ISSUE, F.col("kind") == RETURN
+    count = issue_count = None
+    if not is_small(library.loans):
+        # One pass sizes all four sieves.
+        count, issue_count = requests.agg(F.count("*"), F.count_if(is_issue)).first()
+    owners = _id_owners(library, requests, count, used_ids)
     issues = with_hash(requests.where(is_issue), "isbn")
     if not is_small(issues):
         # One pass finds the hot keys for all three joins.
         hot_keys(issues, [["member_id"], ["emp_id"], HASHED_ISBN])
-    members, shelf = sifted_by(members, issues, "member_id"), sifted_by(shelf, issues, "isbn")
+    members = sifted_by(members, issues, "member_id", issue_count)
+    shelf = sifted_by(shelf, issues, "isbn", issue_count)
     calls = flag_known(issues, "member_id", members, "member_known", like=issues)
     calls = flag_known(calls, "emp_id", employees, "employee_known", like=issues)
     calls = join_skewed(calls, with_hash(shelf, "isbn"), HASHED_ISBN, "left", like=issues)
@@ -260,7 +272,7 @@ def _place_in_turns(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(*HASHED_ISBN, F.lit(True).alias("is_chance"))
         .agg(F.min("seq").alias("seq"), F.min("ends_turn").alias("turn"))
     )
-    within_turns = placed.where(F.isnull("ends_turn")).drop("ends_turn", "on_shelf")
+    within_turns = placed.where(F.isnull("ends_turn")).drop("ends_turn", "on_shelf", "request")
     both = write_scratch_table(union_all([within_turns, openings]))
     return both.where("is_chance"), both.where(~F.col("is_chance"))
 
@@ -270,13 +282,19 @@ def _with_request(calls: DataFrame) -> DataFrame:
     return calls.withColumn("request", F.coalesce("loan_seq", "seq"))
 
 
-def _found_book(faulty_issues: DataFrame, chances: DataFrame, granted: DataFrame) -> DataFrame:
+def _found_book(
+    faulty_issues: DataFrame, chances: DataFrame, granted: DataFrame, events: DataFrame
+) -> DataFrame:
     """The `seq` of the faulty issue requests that came after their turn's book was freed."""
     turn = F.struct("isbn", "turn").alias("book_turn")
     faulty, chances = faulty_issues.select("seq", turn), _with_request(chances.select("*", turn))
-    near = sifted_by(chances, faulty, "book_turn")
+    count = None
+    if not is_small(chances):
+        # The few faulty requests share their files with the many chances.
+        faulty, count = write_measured(faulty, F.count("*"))
+    near = sifted_by(chances, faulty, "book_turn", count)
     freed = (
-        flag_known(near, "request", granted, "granted", like=chances)
+        flag_known(near, "request", granted, "granted", like=events)
         .where(F.isnull("loan_seq") | F.col("granted"))
         .groupBy("book_turn")
         .agg(F.min("seq").alias("freed_at"))

@@ -13,7 +13,7 @@ can send it again under a new `seq`. `streaming.corrections` puts late requests
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ from lendwright.operators.constraints import conform
 from lendwright.operators.joins import union_all, with_hash
 from lendwright.policy import AVAILABLE, OUT
 from lendwright.schema import BOOKS, DESK_REQUESTS, LOANS, RETURNS
+from lendwright.session import write_measured
 from lendwright.sources.library import Library, read_table, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 
@@ -164,11 +165,12 @@ def _used_ids(warehouse: Warehouse) -> DataFrame | None:
 
 def _settle(warehouse: Warehouse, decided: list[DataFrame], procedures: Sequence[str]) -> Changes:
     """The changes that decided requests make. A table that none of them touches is left alone."""
-    decisions = warehouse.stage(DESK_OUTCOMES, union_all(decided))
-    outcome = F.col("outcome")
-    last_seqs = dict(decisions.groupBy(outcome).agg(F.max("seq")).collect())
-    seen, last_applied = set(last_seqs), dict(warehouse.marks.get(LAST_APPLIED, {}))
-    for procedure, last_seq in product(procedures, last_seqs.values()):
+    outcome, stage = F.col("outcome"), partial(warehouse.stage, DESK_OUTCOMES)
+    decisions, outcomes, last_seq = write_measured(
+        union_all(decided), F.collect_set(outcome), F.max("seq"), write=stage
+    )
+    seen, last_applied = set(outcomes), dict(warehouse.marks.get(LAST_APPLIED, {}))
+    for procedure in procedures if seen else ():
         last_applied[procedure] = max(last_seq, last_applied.get(procedure, last_seq))
 
     append, replace = {DESK_OUTCOMES: decisions}, {}

@@ -25,9 +25,9 @@ from lendwright.circulation.decisions import (
     screen_requests,
     shelf_events,
 )
-from lendwright.operators.joins import Sieve, flag_known, union_all
+from lendwright.operators.joins import Sieve, flag_known, is_small, union_all
 from lendwright.schema import BOOKS, DESK_REQUESTS, LOANS
-from lendwright.session import write_scratch_table
+from lendwright.session import write_measured, write_scratch_table
 from lendwright.sources.library import Library
 from lendwright.sources.warehouse import NOTE
 
@@ -65,19 +65,23 @@ def revise_log(library: Library, requests: DataFrame, log: DecidedLog) -> DataFr
     """
     seq, new = F.col("seq"), requests.withColumn(IS_NEW, F.lit(True))
     if log.kept_seq == log.last_seq:
-        calls = _with_grants_up_to(_screen(library, new, log), F.lit(log.last_seq))
+        screened, _ = _screen(library, new, log)
+        calls = _with_grants_up_to(screened, F.lit(log.last_seq))
         return _decide(calls, book_events(calls))
 
     undone = log.outcomes if log.kept_seq is None else log.outcomes.where(seq > log.kept_seq)
     contested, others = undone, undone.limit(0)
     if log.notes_hold:
         contested, others = _split_by_ids(undone, of_kind(new, ISSUE).where(seq < log.last_seq))
-    screened = _screen(library, union_all([new, contested.select(DESK_REQUESTS.columns)]), log)
+    unscreened = union_all([new, contested.select(DESK_REQUESTS.columns)])
+    screened, late_count = _screen(library, unscreened, log)
 
     book = F.coalesce("isbn", f"{NOTE}loan_isbn")
     screened, others = screened.withColumn("book", book), others.withColumn("book", book)
-    disturbed = Sieve(screened.where(seq <= log.last_seq).dropna(subset="book"), "book")
-    reopened = _as_calls(disturbed.passed(others)).withColumn("disturbed", F.lit(True))
+    late = screened.where(seq <= log.last_seq).dropna(subset="book")
+    disturbed = Sieve(late, "book", feed_rows=late_count, saved=True)
+    reopened = write_scratch_table(disturbed.passed(others))
+    reopened = _as_calls(reopened).withColumn("disturbed", F.lit(True))
     calls = union_all([disturbed.flag(screened, "disturbed"), reopened])
 
     # A disturbed book starts as it was at `kept_seq`, and any other as the log has left it.
@@ -91,16 +95,22 @@ def revise_log(library: Library, requests: DataFrame, log: DecidedLog) -> DataFr
 
 def _split_by_ids(outcomes: DataFrame, issues: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The outcomes that share their loan id with one of the `issues`, and the others."""
-    ids = issues.select("issued_id").dropna()
-    sieve = Sieve(ids, "issued_id")
-    near = flag_known(sieve.passed(outcomes), "issued_id", ids.distinct(), "shared", like=outcomes)
-    near = write_scratch_table(near)
+    ids, count = write_measured(issues.select("issued_id").dropna().distinct(), F.count("*"))
+    sieve = Sieve(ids, "issued_id", feed_rows=count, saved=True)
+    near = sieve.passed(outcomes)
+    if not is_small(ids):
+        # The join will look for hot ids, which should not take another scan of all outcomes.
+        near = write_scratch_table(near)
+    near = write_scratch_table(flag_known(near, "issued_id", ids, "shared", like=near))
     others = sieve.stopped(outcomes).unionByName(near.where(~F.col("shared")).drop("shared"))
     return near.where("shared"), others
 
 
-def _screen(library: Library, requests: DataFrame, log: DecidedLog) -> DataFrame:
-    """Screen as part of the whole log, so that the notes hold however far back a revision goes."""
+def _screen(library: Library, requests: DataFrame, log: DecidedLog) -> tuple[DataFrame, int]:
+    """The screened requests, and how many of them fall within the log.
+
+    They are screened as part of the whole log, so the notes hold however far back a revision goes.
+    """
     library = library.with_tables({LOANS.name: log.stored_loans, BOOKS.name: log.books})
     if log.outcomes is None:
         calls = screen_requests(library, requests, None).withColumn("was_granted", F.lit(False))
@@ -114,7 +124,8 @@ def _screen(library: Library, requests: DataFrame, log: DecidedLog) -> DataFrame
         calls = screen_requests(library, requests, used_ids)
     facts = {name: F.col(name) for name in NOTED_FACTS}
     facts["loan_isbn"] = F.when(F.isnotnull("loan_seq"), F.col("isbn"))
-    return write_scratch_table(calls).withColumns({NOTE + name: facts[name] for name in facts})
+    calls, late_count = write_measured(calls, F.count_if(F.col("seq") <= log.last_seq))
+    return calls.withColumns({NOTE + name: facts[name] for name in facts}), late_count
 
 
 def _as_calls(outcomes: DataFrame) -> DataFrame:

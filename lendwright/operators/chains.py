@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import flag_known, join_skewed
-from lendwright.session import ship_package, write_scratch_table
+from lendwright.session import ship_package, write_measured, write_scratch_table
 
 LINKS_PER_TASK = 500_000
 
@@ -36,9 +36,10 @@ def reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFra
     links = links.toDF("chain", "source", "target")
     sizes = links.groupBy("chain").count()
     long_chains = sizes.where(F.col("count") > min(SHORT_CHAIN, links_per_task)).select("chain")
-    if long_chains.isEmpty():
+    long_chains, long_count = write_measured(long_chains, F.count("*"))
+    if long_count == 0:
         return write_scratch_table(_fold(links))
-    links = flag_known(links, "chain", write_scratch_table(long_chains), "is_long", like=links)
+    links = flag_known(links, "chain", long_chains, "is_long", like=links)
     swept = _in_pieces(links.where("is_long").drop("is_long"), links_per_task)
     return write_scratch_table(_fold(links.where(~F.col("is_long"))).union(swept))
 
@@ -64,16 +65,17 @@ def _in_pieces(links: DataFrame, links_per_task: int) -> DataFrame:
     much smaller problem of the same kind, which is solved in turn.
     """
     from_nothing = F.col("source").isNull()
-    certain = links.where(from_nothing).select("target").distinct()
+    certain = write_scratch_table(links.where(from_nothing).select("target").distinct())
     uncertain = links.where(~from_nothing).distinct().join(certain, "target", "left_anti")
-    dependent = write_scratch_table(
+    dependent, dependent_count = write_measured(
         flag_known(uncertain, "source", certain, "known", like=links).select(
             F.xxhash64("chain").alias("chain"),
             F.when(~F.col("known"), F.col("source")).alias("source"),
             "target",
-        )
+        ),
+        F.count("*"),
     )
-    tasks = math.ceil(dependent.count() / links_per_task)
+    tasks = math.ceil(dependent_count / links_per_task)
     if tasks == 0:
         return certain
 

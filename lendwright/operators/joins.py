@@ -177,11 +177,20 @@ class Sieve:
     """A Bloom filter of bounded size, passed by the keys of `feed` and a few percent of all others.
 
     A key fares the same in every table. It must have the type that it has in `like`, or else in
-    `feed`, which should be cheap to read again.
+    `feed`. The feed is counted unless `feed_rows` is given, and read again by every job that uses
+    the sieve unless that is `saved`.
     """
 
-    def __init__(self, feed: DataFrame, key: str, like: DataFrame | None = None):
-        words = min(feed.count() // KEYS_PER_WORD + 1, MOST_SIEVE_WORDS)
+    def __init__(
+        self,
+        feed: DataFrame,
+        key: str,
+        like: DataFrame | None = None,
+        feed_rows: int | None = None,
+        saved: bool = False,
+    ):
+        feed_rows = feed.count() if feed_rows is None else feed_rows
+        words = min(feed_rows // KEYS_PER_WORD + 1, MOST_SIEVE_WORDS)
         self._hash = _key_hash(feed if like is None else like, [key])
         hashed, one = F.col("_hash"), F.lit(1).cast("long")
         word = F.shiftrightunsigned(F.shiftrightunsigned(hashed, 24) * words, 40)
@@ -189,7 +198,7 @@ class Sieve:
         single_bits = (F.call_function("shiftleft", one, place) for place in places)
         bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
         filled = self._hashed(feed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        self._words = F.broadcast(filled)
+        self._words = F.broadcast(write_scratch_table(filled) if saved else filled)
         self._is_word = word == F.col("_word")
         self._has_bits = F.bitwise_not("_bits").bitwiseAND(bits) == 0
 
@@ -215,26 +224,31 @@ class Sieve:
         return table.withColumn("_hash", self._hash)
 
 
-def sifted_by(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+def sifted_by(
+    table: DataFrame, feed: DataFrame, key: str, feed_rows: int | None = None
+) -> DataFrame:
     """The rows of a large `table` whose key occurs in `feed`, and a few percent of the others.
 
     Once a feed has too many keys to broadcast, a join would shuffle the whole table. So a Bloom
     filter of bounded size goes to the scan instead. The caller still has to join what is left, and
-    gets a small table back whole. `feed` should be cheap to read again.
+    gets a small table back whole. `feed` should be cheap to read again; give `feed_rows` if known.
     """
-    return table if is_small(table) else Sieve(feed, key, like=table).passed(table)
+    return table if is_small(table) else Sieve(feed, key, table, feed_rows).passed(table)
 
 
-def narrowed_to(table: DataFrame, saved: DataFrame, key: str) -> DataFrame:
+def narrowed_to(
+    table: DataFrame, saved: DataFrame, key: str, key_range: Sequence | None = None
+) -> DataFrame:
     """A large `table` without the rows that can be told, before any shuffle, not to match `saved`.
 
     `saved` is a written table, so that its size is known. If its keys are few enough they go to the
-    scan; otherwise only their range does. The caller still has to join what is left.
+    scan; otherwise only their range does, which is looked up unless `key_range` gives it. The
+    caller still has to join what is left.
     """
     keys = saved.select(key)
     if is_small(keys):
         return table.join(keys, key, "left_semi")
-    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    least, greatest = key_range or keys.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(least, greatest))
 
 

@@ -14,7 +14,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lendwright.sources.files import Folder
 
@@ -124,6 +124,19 @@ def write_scratch_table(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def write_measured(
+    rows: DataFrame,
+    *measures: Column,
+    write: Callable[[DataFrame], DataFrame] = write_scratch_table,
+) -> tuple:
+    """The written rows, followed by these aggregates of them, which cost no scan of their own."""
+    seen, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
+    named = (measure.alias(name) for measure, name in zip(measures, names))
+    written = write(rows.observe(seen, *named))
+    values = seen.get
+    return written, *(values[name] for name in names)
+
+
 class ScratchTables:
     """Scratch tables for the steps of one computation, removed when its `with` block ends.
 

@@ -28,7 +28,7 @@ from lendwright.schema import (
     MEMBERS,
     RETURNS,
 )
-from lendwright.session import write_scratch_table
+from lendwright.session import write_measured, write_scratch_table
 from lendwright.sources.library import Library, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 from lendwright.streaming.sinks import commit_each_batch
@@ -77,15 +77,26 @@ def _take_in(warehouse: Warehouse, batch: DataFrame) -> Changes:
     savepoints = _savepoints(warehouse)
     first = F.min(F.struct("batch_no", "delivery_id", *DESK_REQUESTS.columns)).alias("first")
     arrivals = batch.groupBy("seq").agg(first, F.count("*").alias("deliveries"))
-    arrivals = new = warehouse.stage(ARRIVALS, arrivals.select("first.*", "deliveries"))
+    arrivals, count, *seq_range = write_measured(
+        arrivals.select("first.*", "deliveries"),
+        F.count("*"),
+        F.min("seq"),
+        F.max("seq"),
+        write=partial(warehouse.stage, ARRIVALS),
+    )
 
+    new = arrivals
     received = [warehouse.read(RECEIVED_REQUESTS)] if RECEIVED_REQUESTS in warehouse else []
     for earlier in received:
-        new = new.join(_seqs_near(earlier, arrivals), "seq", "left_anti")
+        new = new.join(_seqs_near(earlier, arrivals, count, seq_range), "seq", "left_anti")
     late = (F.col("seq") < F.lit(savepoints[-1]["last_seq"])).eqNullSafe(True).alias("late")
-    new = warehouse.stage(RECEIVED_REQUESTS, new.select(*DESK_REQUESTS.columns, "batch_no", late))
+    new, earliest, latest = write_measured(
+        new.select(*DESK_REQUESTS.columns, "batch_no", late),
+        F.min("seq"),
+        F.max("seq"),
+        write=partial(warehouse.stage, RECEIVED_REQUESTS),
+    )
     changes = Changes(append={ARRIVALS: arrivals, RECEIVED_REQUESTS: new})
-    earliest, latest = new.agg(F.min("seq"), F.max("seq")).first()
     if received and earliest is None:
         return changes
 
@@ -104,10 +115,10 @@ def _take_in(warehouse: Warehouse, batch: DataFrame) -> Changes:
     return changes | applied | Changes(append={FIRST_OUTCOMES: first_outcomes}, marks=marks)
 
 
-def _seqs_near(received: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _seqs_near(received: DataFrame, arrivals: DataFrame, count: int, seq_range: list) -> DataFrame:
     """The received seqs that arrive again, among a few others."""
-    seqs = narrowed_to(received.select("seq"), arrivals, "seq")
-    return seqs if is_small(seqs) else write_scratch_table(sifted_by(seqs, arrivals, "seq"))
+    seqs = narrowed_to(received.select("seq"), arrivals, "seq", seq_range)
+    return seqs if is_small(seqs) else write_scratch_table(sifted_by(seqs, arrivals, "seq", count))
 
 
 def _decided_log(warehouse: Warehouse, savepoints: list[dict], kept: int) -> DecidedLog:

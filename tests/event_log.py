@@ -32,3 +32,7 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
         logger.stop()
     events = map(json.loads, (folder / name).read_text().splitlines())
     tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendwright import Changes, Warehouse
 from lendwright.circulation import decisions
 from lendwright.circulation.desk import run_apply_circulation
 from lendwright.operators.chains import reachable
 from lendwright.operators.joins import Sieve
+from lendwright.session import write_measured
 from lendwright.streaming.corrections import CORRECTED_TABLES, run_stream_out_of_order_circulation
+from tests.event_log import logged_tasks, rows_read
 from tests.support import assert_rows, rows_of
 
 NOON = "2025-09-01 12:00:00"
@@ -100,6 +103,48 @@ def test_corrected_calls_see_a_member_who_has_joined_since(spark, stream, librar
     assert_rows(histories, expected, "seq", "first_outcome", "outcome")
 
 
+def test_a_batch_and_the_log_that_it_corrects_are_read_few_times(
+    spark, stream, tmp_path, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    size, books = 2000, [book("K1"), book("K2")]
+    batches = [[issue(seq, f"N{seq}", f"X{seq}") for seq in range(size)], [issue(-1, "N", "K1")]]
+    with logged_tasks(spark, tmp_path) as tasks:
+        histories = stream(batches, books=books)
+    assert_rows(histories.where("outcome = 'issued'"), [(-1,)], "seq")
+    assert rows_read(tasks) < 21 * size
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_late_calls_may_lack_or_repeat_their_ids(stream, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    first = [issue(10, "N1", "K1"), issue(11, None, "K2"), give_back(12, "N1"), give_back(13, None)]
+    late = [issue(1, None, None), issue(2, "N1", None), issue(3, "", "K2"), issue(4, "L1", "K1")]
+    # The second batch holds nothing but resends.
+    histories = stream(
+        [first, first, late * 2], books=[book("K1"), book("K2")], issued_status=[("L1",), ("L1",)]
+    )
+    expected = [
+        (1, 2, "unavailable", "unavailable"),
+        (2, 2, "unavailable", "unavailable"),
+        (3, 2, "issued", "issued"),
+        (4, 2, "rejected", "rejected"),
+        (10, 2, "issued", "rejected"),
+        (11, 2, "rejected", "unavailable"),
+        (12, 2, "returned", "unknown_loan"),
+        (13, 2, "unknown_loan", "unknown_loan"),
+    ]
+    assert_rows(histories, expected, "seq", "deliveries", "first_outcome", "outcome")
+
+
+@pytest.mark.parametrize(("size", "greatest"), [(0, None), (50, 49)])
+def test_rows_are_measured_as_they_are_written(spark, tmp_path, size, greatest):
+    with logged_tasks(spark, tmp_path) as tasks:
+        written, *measures = write_measured(spark.range(size), F.count("*"), F.max("id"))
+    assert measures == [size, greatest] and rows_read(tasks) == size
+    assert_rows(written, zip(range(size)))
+
+
 def test_a_sieve_passes_or_stops_each_row_and_flags_it_alike(spark):
     table, sieve = spark.range(5000), Sieve(spark.range(0, 5000, 50), "id")
     passed, stopped = rows_of(sieve.passed(table)), rows_of(sieve.stopped(table))
