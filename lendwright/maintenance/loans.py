@@ -14,12 +14,12 @@ from lendwright.operators.constraints import (
     require_columns,
     screen_rows,
 )
-from lendwright.operators.joins import join_skewed
+from lendwright.operators.joins import is_small, join_skewed
 from lendwright.operators.loans import with_first_return
 from lendwright.operators.mutations import delete_by_keys, delete_where
 from lendwright.policy import ACTIVE_MONTHS, CLOSING_DATE
 from lendwright.schema import DELETE_REQUESTS, LOAN_INTAKE, LOANS
-from lendwright.session import materialize
+from lendwright.session import materialize, write_scratch_table
 from lendwright.sources.library import (
     Library,
     commit_and_report,
@@ -92,12 +92,12 @@ def backfill_loan_titles(library: Library) -> Changes:
     """
     has_title = F.col("issued_book_name").isNotNull()
     titles = library.books.select("isbn", "book_title").toDF("issued_book_isbn", "issued_book_name")
-    looked_up = (
-        library.loans.where(~has_title)
-        .drop("issued_book_name")
-        .transform(join_skewed, titles, "issued_book_isbn", "left")
-        .withColumn("backfilled", has_title)
-    )
+    untitled = library.loans.where(~has_title).drop("issued_book_name")
+    if not is_small(untitled) and not is_small(titles):
+        # The join will look for hot books, which should not take another scan of all loans.
+        untitled = write_scratch_table(untitled)
+    looked_up = join_skewed(untitled, titles, "issued_book_isbn", "left")
+    looked_up = looked_up.withColumn("backfilled", has_title)
     untouched = library.loans.where(has_title).withColumn("backfilled", F.lit(False))
     return Changes(replace={LOANS.name: untouched.unionByName(looked_up)})
 

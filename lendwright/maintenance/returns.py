@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwright.operators.joins import aggregate_by_near_key, join_skewed, sifted_by, union_all
 from lendwright.operators.loans import join_on_loan
 from lendwright.schema import RETURNS
-from lendwright.session import materialize, write_scratch_table
+from lendwright.session import materialize, write_measured
 from lendwright.sources.library import Library
 from lendwright.sources.warehouse import Changes, Warehouse
 
@@ -44,15 +44,18 @@ def consolidate_returns(library: Library) -> Changes:
     )
 
     # Few loans have rows left over, so only their returns are read into the join.
-    untidy = write_scratch_table(
+    untidy, untidy_count = write_measured(
         named.where(F.isnull("has_loan") | (F.col("return_rows") > 1)).select(
             "issued_id", F.when(F.col("has_loan"), F.col("kept")).alias("kept")
-        )
+        ),
+        F.count("*"),
     )
-    counted = sifted_by(library.returns, untidy, "issued_id").groupBy(*RETURNS.columns).count()
+    # A null id has no loan, so it is among the untidy ones and its rows pass the sieve too.
+    near = sifted_by(library.returns, untidy, "issued_id", untidy_count)
+    counted = materialize(near.groupBy(*RETURNS.columns).count())
     left_over = [
         join_skewed(counted, untidy, "issued_id", like=library.returns),
-        library.returns.where(F.isnull("issued_id")).groupBy(*RETURNS.columns).count(),
+        counted.where(F.isnull("issued_id")),
     ]
     reason = F.when(F.col("kept").isNull(), "unknown_loan").otherwise("surplus_return")
     copies = F.col("count") - sort_key.eqNullSafe(F.col("kept")).cast("int")

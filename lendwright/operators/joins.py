@@ -120,13 +120,16 @@ def is_hot(table: DataFrame, key: Sequence[str]) -> Column | None:
     return _key_hash(table, key).isin(list(hot)) if hot else None
 
 
-def aggregate_by_near_key(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+def aggregate_by_near_key(
+    rows: DataFrame, key: str, *measures: Column, like: DataFrame | None = None
+) -> DataFrame:
     """Like `groupBy(key).agg(*measures)`, where most keys have only a row or two.
 
     Partial aggregates of such keys are larger than their rows, so the rows themselves are shuffled.
-    Only those of hot keys are aggregated first.
+    Only those of hot keys are aggregated first. They are looked for in `like`, if that is given.
     """
-    hot = None if is_small(rows) else is_hot(rows, [key])
+    like = rows if like is None else like
+    hot = None if is_small(like) else is_hot(like, [key])
     if hot is None:
         return rows.repartition(key).groupBy(key).agg(*measures)
     parts = rows.where(~hot).repartition(key), rows.where(hot)

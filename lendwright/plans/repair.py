@@ -16,7 +16,7 @@ from lendwright.maintenance.returns import (
     consolidate_returns,
 )
 from lendwright.operators.joins import aggregate_by_near_key, union_all
-from lendwright.schema import BOOK_INTAKE, BOOKS, LOAN_INTAKE, LOANS, RETURNS
+from lendwright.schema import BOOK_INTAKE, BOOKS, LOAN_INTAKE, LOANS, RETURNS, STORED_TABLES
 from lendwright.sources.library import Library, read_as_delivered, read_table, working_copy
 from lendwright.sources.warehouse import Changes, Warehouse
 
@@ -45,8 +45,8 @@ def repair_library(warehouse: Warehouse, book_intake: DataFrame, loan_intake: Da
     for number, repair in enumerate(repairs[done:], start=done + 1):
         progress = Changes(marks={PROGRESS: [began_at, number]})
         warehouse.commit(repair(Library.of(warehouse)) | progress)
-    before = Warehouse(warehouse.spark, warehouse.root, began_at)
-    logs = (_differences(name, before.read(name), warehouse.read(name)) for name in ROW_KEYS)
+    before = Library.of(Warehouse(warehouse.spark, warehouse.root, began_at))
+    logs = (_differences(name, before.table(name), warehouse.read(name)) for name in ROW_KEYS)
     warehouse.commit(Changes(replace={REPAIR_LOG: union_all(logs)}, marks={PROGRESS: None}))
 
 
@@ -72,12 +72,15 @@ def _differences(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     key = ROW_KEYS[table]
     is_after, rows_before, rows_after = map(F.col, ("is_after", "rows_before", "rows_after"))
     changed = F.when(F.least(rows_before, rows_after) > 0, F.col("varying")).otherwise(F.array())
+    # A declared key is never hot, and the returns' hot keys are known from consolidating them.
+    may_repeat = before.limit(0) if key == STORED_TABLES[table].key else before
     compared = aggregate_by_near_key(
         union_all([before, after.withColumn("is_after", F.lit(True))]),
         key,
         F.count_if(is_after.isNull()).alias("rows_before"),
         F.count(is_after).alias("rows_after"),
         F.array_compact(F.array(*map(if_it_varies, before.drop(key).columns))).alias("varying"),
+        like=may_repeat,
     )
     return compared.select(
         F.lit(table).alias("table_name"),

@@ -24,6 +24,7 @@ from lendwright.quality import audits
 from lendwright.reports import catalogue, loans, members, staff
 from lendwright.schema import DESK_REQUESTS
 from lendwright.sources.library import read_table
+from tests.event_log import logged_tasks, rows_read
 from tests.support import assert_rows, bag_of
 
 DAY = date(2025, 8, 31)
@@ -132,6 +133,42 @@ def test_salts_follow_the_measured_counts_and_one_pass_serves_all_keys(spark):
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("measured before")
 
 
+def test_a_repair_reads_loans_and_returns_few_times(spark, data_dir_of, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    size, loan_scans, return_scans = 5000, 7, 6
+    data_dir = data_dir_of(
+        books=[("K1", "Emma")],
+        issued_status=[(f"L{n}", None, "Emma" if n else None, None, "K1") for n in range(size)],
+        return_status=[(f"R{n}", f"L{n}" if n else None) for n in range(size)],
+        loan_intake=[(1, "L1", None, None, "K1")],
+    )
+    with logged_tasks(spark, tmp_path) as tasks:
+        repair.run_repair_library(spark, data_dir)
+    assert rows_read(tasks) // size <= loan_scans + return_scans
+
+
+def test_a_repair_without_broadcasts_takes_null_and_repeated_keys(
+    spark, data_dir_of, configure, out_dir, saved
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    untitled = ("L1", None, None, None, "K1")
+    data_dir = data_dir_of(
+        books=[("K1", "Emma")],
+        issued_status=[untitled, untitled, ("L2", "C1"), ("L2", "C2"), (None,), ("",)],
+        return_status=[("R1", None), ("R2", "")] * 1500 + [("R3", None)],
+    )
+    expected = [
+        ("issued_status", "L1", 2, 2, ["issued_book_name"]),
+        ("issued_status", "L2", 2, 2, ["issued_member_id"]),
+        ("return_status", None, 1501, 0, []),
+        ("return_status", "", 1500, 1, []),
+    ]
+    assert_rows(repair.run_repair_library(spark, data_dir, out_dir), expected)
+    removed = [("R1", 1500), ("R2", 1499), ("R3", 1)]
+    assert_rows(saved(repair.REMOVED_RETURNS), removed, "return_id", "copies")
+    assert repair.run_repair_library(spark, data_dir_of()).isEmpty()
+
+
 def test_the_repair_log_shuffles_rows_rather_than_their_larger_aggregates(library):
     log = repair._differences("books", library.books, library.books)
     assert "partial_min" not in plan_of(log, "simple").partition("Exchange")[2]
